@@ -115,10 +115,9 @@ class JoinedVectors:
         return np.array(sum_vectors(measured, [], self.block_count).first().vector)
 
     def map_blocks(self, blocks: DataFrame, compute: BlockFunction, schema: StructType | str) -> DataFrame:
-        left, right = (
-            side.repartitionById(self.block_count, "block").groupBy("block")
-            for side in (blocks, self.wanted.join(self.stored, "key"))
-        )
+        sent = self.wanted.join(self.stored, "key").withColumnRenamed("block", "recipient")
+        left = blocks.repartitionById(self.block_count, "block").groupBy("block")
+        right = sent.repartitionById(self.block_count, "recipient").groupBy("recipient")
         return left.cogroup(right).applyInArrow(lambda block, shared: compute(block, shared), schema)
 
 
