@@ -12,12 +12,6 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product in double precision, added up from the first element to the last."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
-
-
 def scale(vector: Column, factor: Column) -> Column:
     return F.transform(vector, lambda value: value * factor)
 

@@ -21,6 +21,7 @@ from basketwise.functions.hashing import bucket
 from basketwise.functions.matrices import from_matrix
 from basketwise.functions.vectors import add_all
 from basketwise.limits import BLOCK_PAIRS, BROADCAST_VECTORS
+from basketwise.operators.interactions import by_customer
 from basketwise.sources.storage import checkpoint
 
 # How many blocks' results meet in one task.
@@ -36,7 +37,7 @@ BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
 def baskets(pairs: DataFrame, weight: Column) -> DataFrame:
     """One row per customer of distinct pairs, with the ``products`` of positive weight and their ``weights``."""
     bought = F.sort_array(F.collect_list(F.when(weight > 0, F.struct("stock_code", weight.alias("weight")))))
-    gathered = pairs.groupBy("customer_id").agg(bought.alias("bought"))
+    gathered = by_customer(pairs).groupBy("customer_id").agg(bought.alias("bought"))
     return gathered.selectExpr("customer_id", "bought.stock_code AS products", "bought.weight AS weights")
 
 

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from basketwise.functions.matrices import SparseRows, to_lists, to_matrix, to_numpy
+from basketwise.functions.matrices import SparseRows, list_lengths, positions_in, to_lists, to_matrix, to_numpy
 
 # Matrix cells that are computed at a time; few enough to stay in the processor's cache.
 CELLS_AT_A_TIME = 500_000
@@ -54,6 +55,14 @@ class Catalogue:
         self.vectors = to_matrix(products["vector"])
         self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
 
+    def scores_of(self, customers: pa.Table) -> pa.Array:
+        """For each customer, the scores of their ``wanted`` products; null without a ``vector`` or the product."""
+        known, lengths = to_numpy(customers["vector"].is_valid()), list_lengths(customers["wanted"])
+        rows, columns = np.repeat(np.cumsum(known) - 1, lengths), positions_in(pc.list_flatten(customers["wanted"]), self.codes)
+        found, scores = np.repeat(known, lengths) & (columns >= 0), np.zeros(len(columns))
+        scores[found] = _exact_scores(to_matrix(customers["vector"].drop_null()), rows[found], self.vectors, columns[found])
+        return to_lists(pa.array(scores, mask=~found), lengths)
+
     def top_lists(self, customers: pa.Table, decimals: int | None = None) -> pa.Array:
         """For each customer ``vector``, its ``top_n`` best products outside ``excluded`` as (stock_code, score)."""
         vectors = to_matrix(customers["vector"])

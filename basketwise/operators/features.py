@@ -36,9 +36,11 @@ def product_documents(lines: DataFrame) -> DataFrame:
 
 def description_terms(documents: DataFrame, stop_words: Collection[str] = (), word_pairs: bool = False) -> DataFrame:
     """A row per document and ``term``, with its count ``tf``. Pairs are formed after stop words are removed."""
-    worded = documents.select(*DOCUMENT, words(F.col("description"), stop_words).alias("words"))
-    terms = with_word_pairs(F.col("words")) if word_pairs else F.col("words")
-    return worded.withColumn("term", F.explode(terms)).groupBy(*DOCUMENT, "term").agg(F.count("*").alias("tf"))
+    terms = words(F.col("description"), stop_words)
+    if word_pairs:
+        documents, terms = documents.withColumn("words", terms), with_word_pairs(F.col("words"))
+    # Exploding a plain column would make Spark test it for emptiness at the scan, tokenizing every line.
+    return documents.withColumn("term", F.explode(terms)).groupBy(*DOCUMENT, "term").agg(F.count("*").alias("tf"))
 
 
 def term_vocabulary(documents: DataFrame, stop_words: Collection[str], settings: TextSettings) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.money import ratio
+from basketwise.limits import task_count
 from basketwise.operators.ordering import with_position
 from basketwise.operators.skew import join_lookup
 from basketwise.sources.storage import materialize
@@ -57,9 +58,17 @@ def interaction_matrix(lines: DataFrame, *by: str) -> DataFrame:
     return lines.groupBy(*PAIR, *by).agg(weight.alias("weight"), F.count("*").alias("lines"))
 
 
+def by_customer(rows: DataFrame) -> DataFrame:
+    """Shuffle distinct pairs, or per-customer rows, over all tasks. Frames placed this way join without a shuffle.
+
+    Gathering distinct pairs into lists before the shuffle would save nothing, and would sort them twice.
+    """
+    return rows.repartition(task_count(rows.sparkSession), "customer_id")
+
+
 def product_sets(pairs: DataFrame, name: str) -> DataFrame:
     """Gather distinct pairs into one array of stock codes per customer."""
-    return pairs.groupBy("customer_id").agg(F.collect_list("stock_code").alias(name))
+    return by_customer(pairs).groupBy("customer_id").agg(F.collect_list("stock_code").alias(name))
 
 
 def interaction_profile(lines: DataFrame, subsets: Mapping[str, Column]) -> DataFrame:

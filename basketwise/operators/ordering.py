@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import wall_clock
+from basketwise.functions.hashing import uniform
 from basketwise.limits import task_count
 
-RANGES_PER_TASK = 4
-SAMPLES_PER_RANGE = 4
+RANGES_PER_TASK = 16
+MAX_RANGES = 32_768
 
 
 def running_totals(
@@ -29,7 +30,7 @@ def running_totals(
 ) -> DataFrame:
     """Add each amount's sum up to and including the row under its name, and its whole sum as ``<name>_total``.
 
-    The frame is read up to three times, so pass a stored table where it is costly.
+    The frame is read several times, so pass a stored table where it is costly.
 
     Args:
         order: SQL expressions, ascending with nulls first. They must tell all rows of a group apart.
@@ -37,12 +38,11 @@ def running_totals(
         by: columns of a few large groups that are totalled separately.
         ranges: SQL for a small integer that never falls along the order, if one is known; else ranges are sampled.
     """
-    ranged = frame.withColumn("_range", F.expr(ranges or sample_ranges(frame, [*by, *order])))
+    ranged = frame.selectExpr("*", *([f"{ranges} AS _range"] if ranges else sample_ranges(frame, [*by, *order])))
     in_order = Window.partitionBy(*by, "_range").orderBy(*map(F.expr, order))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    # One row per range, so the broadcast is bounded by the number of tasks and not by the data.
-    joined = within.join(F.broadcast(_range_offsets(ranged, amounts, by)), [*by, "_range"])
+    joined = within.join(_range_offsets(ranged, amounts, by), [*by, "_range"])
     running = [(F.col(name) + F.col(f"{name}_before")).alias(name) for name in amounts]
     return joined.select(*frame.columns, *running, *(f"{name}_total" for name in amounts))
 
@@ -54,50 +54,67 @@ def with_position(
     return running_totals(frame, order, {"position": F.lit(1)}, by, ranges)
 
 
-def tile(tiles: int) -> str:
-    """SQL for ``ntile`` from the columns of ``with_position``: equal runs, the earlier ones taking the remainder."""
-    size, longer_runs = f"(position_total div {tiles})", f"(position_total % {tiles})"
-    return f"""CAST(1 + IF(position <= {longer_runs} * ({size} + 1),
-                           (position - 1) div ({size} + 1),
-                           (position - 1 - {longer_runs}) div {size}) AS INT)"""
+def with_tile(frame: DataFrame, order: Sequence[str], tiles: int, ranges: str) -> DataFrame:
+    """Add SQL's ``ntile`` as ``tile``. Only the few ranges in which a tile ends are shuffled and sorted."""
+    ranged = frame.selectExpr("*", f"{ranges} AS _range")
+    placed = ranged.join(_range_offsets(ranged, {"rows": F.lit(1)}, ()), "_range")
+    first, last = (F.expr(tile(f"rows_before + {place}", "rows_total", tiles)) for place in (1, "rows_inside"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.expr, order)))
+    divided = placed.where(first != last).withColumn("_place", place)
+    numbered = placed.where(first == last).withColumn("_place", F.lit(1)).unionByName(divided)
+    return numbered.select(*frame.columns, F.expr(tile("rows_before + _place", "rows_total", tiles)).alias("tile"))
+
+
+def tile(position: str, total: str, tiles: int) -> str:
+    """SQL for the tile of a position from 1 among ``total``: equal runs, the earlier ones taking the remainder."""
+    size, longer_runs = f"({total} div {tiles})", f"({total} % {tiles})"
+    return f"""CAST(1 + IF({position} <= {longer_runs} * ({size} + 1),
+                           ({position} - 1) div ({size} + 1),
+                           ({position} - 1 - {longer_runs}) div {size}) AS INT)"""
 
 
 def range_count(frame: DataFrame) -> int:
-    return RANGES_PER_TASK * task_count(frame.sparkSession)
+    return min(RANGES_PER_TASK * task_count(frame.sparkSession), MAX_RANGES)
 
 
-def sample_ranges(frame: DataFrame, order: Sequence[str]) -> str:
-    """SQL for the number of a row's range: a binary search among sampled boundaries, which it holds as a literal.
+def sample_ranges(frame: DataFrame, order: Sequence[str]) -> list[str]:
+    """SQL select items that end in ``_range``: the steps of a binary search among sampled, literal boundaries.
 
     The boundaries decide how evenly the tasks are loaded but never the result, so the SQL stays right as data changes.
     """
-    key = "struct(" + ", ".join(f"{part} AS part{number}" for number, part in enumerate(order)) + ")"
-    keys, draw = frame.select(F.expr(key).alias("key")), F.xxhash64("key")
-    slots = keys.groupBy(F.pmod(draw, F.lit(range_count(frame) * SAMPLES_PER_RANGE)))
-    sample = slots.agg(F.min_by("key", draw).alias("key"))
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % SAMPLES_PER_RANGE == 0)
-    count, packed = sample.agg(spaced.alias("keys")).select(F.size("keys"), F.hex(F.to_json("keys"))).first()
-    boundaries = f"sort_array(from_json(string(X'{packed}'), 'array<{keys.schema['key'].dataType.simpleString()}>'))"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length() or 1)))
-    reached = f"get({boundaries}, _low + _step - 1) <= {key}"
-    return f"aggregate(array({steps}), 0, (_low, _step) -> IF({reached}, _low + _step, _low))"
+    key = "struct(" + ", ".join(f"{part} AS part{number}" for number, part in enumerate(order)) + ") AS _key"
+    keys = frame.selectExpr(key)
+    sample = keys.where(uniform(0, "_key") * keys.count() < range_count(frame)).select(F.to_json("_key")).collect()
+    packed = f"[{','.join(row[0] for row in sample)}]".encode().hex()
+    boundaries = f"sort_array(from_json(string(X'{packed}'), 'array<{keys.dtypes[0][1]}>')) AS _boundaries"
+    items, low = [key, boundaries], "0"
+    for bit in reversed(range(len(sample).bit_length())):
+        items.append(f"{low} + IF(get(_boundaries, {low} + {(1 << bit) - 1}) <= _key, {1 << bit}, 0) AS _low{bit}")
+        low = f"_low{bit}"
+    return [*items, f"{low} AS _range"]
 
 
 def _range_offsets(ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    """For each range and amount, ``<name>_before`` over the earlier ranges and ``<name>_total`` over all."""
-    sums = ranged.groupBy(*by, "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    """Each amount's sum ``_before`` each range, ``_inside`` it and in ``_total``.
+
+    The number of ranges is bounded whatever the size of the data, so this table is broadcast.
+    """
+    inside = [F.sum(amount).alias(f"{name}_inside") for name, amount in amounts.items()]
+    sums = ranged.groupBy(*by, "_range").agg(*inside)
     if by:
         group = Window.partitionBy(*by)
-        before = {f"{name}_before": F.sum(name).over(group.orderBy("_range")) - F.col(name) for name in amounts}
-        totals = {f"{name}_total": F.sum(name).over(group) for name in amounts}
-        return sums.withColumns(before | totals).drop(*amounts)
+        for name in amounts:
+            own = F.col(f"{name}_inside")
+            before, total = F.sum(own).over(group.orderBy("_range")) - own, F.sum(own).over(group)
+            sums = sums.withColumns({f"{name}_before": before, f"{name}_total": total})
+        return F.broadcast(sums)
     table = sums.toArrow().sort_by("_range")
-    offsets = {"_range": table["_range"]}
     for name in amounts:
-        *before, total = accumulate(table[name].to_pylist(), initial=0)
-        offsets[f"{name}_before"] = pa.array(before, table[name].type)
-        offsets[f"{name}_total"] = pa.array([total] * len(before), table[name].type)
-    return ranged.sparkSession.createDataFrame(pa.table(offsets))
+        own = table[f"{name}_inside"]
+        *before, total = accumulate(own.to_pylist(), initial=0)
+        table = table.append_column(f"{name}_before", pa.array(before, own.type))
+        table = table.append_column(f"{name}_total", pa.array([total] * len(before), own.type))
+    return F.broadcast(ranged.sparkSession.createDataFrame(table))
 
 
 def time_quantile(frame: DataFrame, column: str, share: float) -> datetime | None:

@@ -28,37 +28,36 @@ RFM_BASE = """
         FROM {staged} GROUP BY customer_id
     )"""
 
-# The three measures are stacked, so that one shuffle ranks them all.
-_MEASURES = "SELECT * FROM {base} UNPIVOT INCLUDE NULLS (value FOR measure IN (recency, frequency, monetary))"
-
-# From the worst customer to the best: an unknown recency sorts last, and an unknown amount first.
-_ORDER = ("measure = 'recency' AND value IS NULL", "IF(measure = 'recency', -value, value)", "customer_id")
-
-# Customers are ranked within ranges of the order, as in ``ordering``. The broadcast side has one row per range.
-_SCORES = """
-    WITH ranged AS (SELECT *, {ranges} AS part FROM ({measures})),
-    offsets AS (
-        SELECT measure, part,
-               SUM(COUNT(*)) OVER (PARTITION BY measure ORDER BY part) - COUNT(*) AS earlier,
-               SUM(COUNT(*)) OVER (PARTITION BY measure) AS position_total
-        FROM ranged GROUP BY measure, part
+# Each measure's order from the worst customer to the best: an unknown recency sorts last, and an unknown amount first.
+# The keys have one type, so that the three orders can be stacked and searched together.
+_KEYS = {
+    "recency": "struct(coalesce(-bigint(recency), 1) AS level, NULL::DECIMAL(38, 4) AS amount, customer_id)",
+    "frequency": "struct(frequency AS level, NULL::DECIMAL(38, 4) AS amount, customer_id)",
+    "monetary": "struct(0L AS level, monetary::DECIMAL(38, 4) AS amount, customer_id)",
+}
+_STACKED = f"SELECT posexplode(array({', '.join(_KEYS.values())})) AS (measure, key) FROM {{base}}"
+
+# The keys at which a new tile starts, for each measure. Counting the customers in each range of an order shows which
+# few ranges hold such a key; these are broadcast, and only their customers are sorted.
+_TILE_STARTS = """
+    WITH ranged AS (SELECT measure, key, _range FROM (SELECT *, {ranges} FROM ({stacked}))),
+    counted AS (
+        SELECT measure, _range, COUNT(*) AS inside,
+               SUM(COUNT(*)) OVER (PARTITION BY measure ORDER BY _range) - COUNT(*) AS earlier,
+               SUM(COUNT(*)) OVER (PARTITION BY measure) AS total
+        FROM ranged GROUP BY measure, _range
     ),
-    ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY measure, part ORDER BY {order}) AS place FROM ranged),
-    scored AS (
-        SELECT /*+ BROADCAST(offsets) */ customer_id, measure, value, earlier + place AS position, {tile} AS score
-        FROM ranked JOIN offsets USING (measure, part)
+    divided AS (SELECT * FROM counted WHERE {tile_before_range} < {tile_after_range}),
+    ranked AS (
+        SELECT /*+ BROADCAST(divided) */ measure, key, total,
+               earlier + ROW_NUMBER() OVER (PARTITION BY measure, _range ORDER BY key) AS position
+        FROM ranged JOIN divided USING (measure, _range)
     )
-    SELECT *, concat_ws('', recency_score, frequency_score, monetary_score) AS rfm_segment
-    FROM (
-        SELECT customer_id,
-               CAST(MAX(value) FILTER (WHERE measure = 'recency') AS INT) AS recency,
-               CAST(MAX(value) FILTER (WHERE measure = 'frequency') AS BIGINT) AS frequency,
-               MAX(value) FILTER (WHERE measure = 'monetary') AS monetary,
-               MAX(score) FILTER (WHERE measure = 'recency') AS recency_score,
-               MAX(score) FILTER (WHERE measure = 'frequency') AS frequency_score,
-               MAX(score) FILTER (WHERE measure = 'monetary') AS monetary_score
-        FROM scored GROUP BY customer_id
-    )"""
+    SELECT array({starts}) FROM ranked WHERE {tile_before_row} < {tile_of_row}"""
+
+_SCORES = """
+    SELECT * EXCEPT (starts), {scores}, concat_ws('', recency_score, frequency_score, monetary_score) AS rfm_segment
+    FROM (SELECT *, ({tile_starts}) AS starts FROM {{base}})"""
 
 
 def rfm_base(staged: DataFrame) -> DataFrame:
@@ -68,8 +67,20 @@ def rfm_base(staged: DataFrame) -> DataFrame:
 
 def scores_template(base: DataFrame, tiles: int = TILES) -> str:
     """SQL that scores the table ``{base}``, with its work balanced for a table like this one."""
-    ranges = sample_ranges(base.sparkSession.sql(_MEASURES, base=base), ["measure", *_ORDER])
-    return _SCORES.format(measures=_MEASURES, ranges=ranges, order=", ".join(_ORDER), tile=tile(tiles))
+    tile_starts = _TILE_STARTS.format(
+        stacked=_STACKED,
+        ranges=", ".join(sample_ranges(base.sparkSession.sql(_STACKED, base=base), ["measure", "key"])),
+        tile_before_range=tile("earlier", "total", tiles),
+        tile_after_range=tile("earlier + inside", "total", tiles),
+        tile_before_row=tile("position - 1", "total", tiles),
+        tile_of_row=tile("position", "total", tiles),
+        starts=", ".join(f"collect_list(key) FILTER (WHERE measure = {measure})" for measure in range(len(_KEYS))),
+    )
+    scores = []
+    for measure, (name, key) in enumerate(_KEYS.items()):
+        reached = (f" + IF(get(starts[{measure}], {start}) <= {key}, 1, 0)" for start in range(tiles - 1))
+        scores.append(f"1{''.join(reached)} AS {name}_score")
+    return _SCORES.format(scores=", ".join(scores), tile_starts=tile_starts)
 
 
 def rfm_scores(base: DataFrame, tiles: int = TILES) -> DataFrame:

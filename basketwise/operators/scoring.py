@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from basketwise.functions.hashing import bucket
-from basketwise.functions.vectors import dot
 from basketwise.limits import BROADCAST_VECTORS, task_count
 from basketwise.models.factors import FactorModel
 from basketwise.operators.catalogue import Catalogue, ClusteredCatalogue
-from basketwise.operators.interactions import product_sets
+from basketwise.operators.interactions import PAIR, by_customer, product_sets
 from basketwise.operators.skew import join_lookup
 from basketwise.schemas import BIGINT, DOUBLE, TEXT, struct
 from basketwise.sources.storage import materialize
@@ -30,12 +29,15 @@ ITEMS = ArrayType(struct(stock_code=TEXT, score=DOUBLE))
 
 
 def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
-    """Add the ``score`` of distinct customer and product pairs; null where the model lacks either."""
-    customers = model.customer_vectors().withColumnRenamed("vector", "customer_vector")
-    # Customers first: if only the products can be broadcast, no vector is shuffled once per pair.
-    with_customer = pairs.join(customers, [*model.keys, "customer_id"], "left")
-    with_both = join_lookup(with_customer, model.product_vectors(), [*model.keys, "stock_code"], "left")
-    return with_both.select(*pairs.columns, dot(F.col("customer_vector"), F.col("vector")).alias("score"))
+    """The ``score`` of distinct customer and product pairs under one model; null where it lacks either.
+
+    The pairs are gathered per customer, so that no vector is copied once for each of them.
+    """
+    asking = product_sets(pairs, "wanted").join(model.customer_vectors(), "customer_id", "left")
+    answers = F.collect_list("answer")
+    merged = F.aggregate(answers, answers[0], lambda left, right: F.zip_with(left, right, lambda a, b: F.coalesce(a, b)))
+    scored = _ask_catalogue(model, asking, ["customer_id", "wanted"], Catalogue.scores_of, ArrayType(DOUBLE), merged)
+    return scored.select("customer_id", F.inline(F.arrays_zip("wanted", "answer"))).toDF(*PAIR, "score")
 
 
 def recommend_top_n(model: FactorModel, n: int = DEFAULT_REQUEST_LENGTH, decimals: int | None = None) -> DataFrame:
@@ -95,7 +97,7 @@ def held_out_rank(model: FactorModel, pairs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("held_out"), F.col("stock_code"))).alias("stock_code"),
         F.bool_or(F.col("held_out") & remaining).alias("repurchase"),
     )
-    customers = _spread(model.customer_vectors()).join(baskets, "customer_id")
+    customers = by_customer(model.customer_vectors()).join(baskets, "customer_id")
     targets = model.product_vectors().withColumnRenamed("vector", "target")
     asking = join_lookup(customers, targets, [*model.keys, "stock_code"])
     keys = [*model.keys, "customer_id", "stock_code"]
@@ -103,11 +105,6 @@ def held_out_rank(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return counted.select(*keys, (F.col("answer") + 1).alias("rank"))
 
 
-def _spread(customers: DataFrame) -> DataFrame:
-    """Scoring costs far more per byte than reading, so it gets all tasks even where the input is small."""
-    return customers.repartition(task_count(customers.sparkSession), "customer_id")
-
-
 def _top_lists(
     model: FactorModel,
     customers: DataFrame,
@@ -118,9 +115,9 @@ def _top_lists(
     """Replace each customer's ``vector`` by their ``top_n`` best ``items``."""
     keys = customers.drop("vector").columns
     if bought is None:
-        asking = _spread(customers).withColumn("excluded", F.lit(None).cast("array<string>"))
+        asking = by_customer(customers).withColumn("excluded", F.lit(None).cast("array<string>"))
     else:
-        asking = _spread(customers).join(product_sets(bought, "excluded"), "customer_id", "left")
+        asking = by_customer(customers).join(product_sets(bought, "excluded"), "customer_id", "left")
 
     def sortable(item: Column) -> Column:
         merit = item["score"] if decimals is None else F.round(item["score"], decimals)

@@ -4,6 +4,7 @@ Random choices hash the seed with a row's own values. They are the same on every
 of the input, and when a lost task is run again. Identical lines count as separate lines and may part.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.dates import newest_first, wall_clock
 from basketwise.functions.hashing import uniform
-from basketwise.operators.interactions import PAIR, filter_active_customers
-from basketwise.operators.ordering import range_count, tile, time_quantile, with_position
+from basketwise.operators.interactions import PAIR, by_customer, filter_active_customers
+from basketwise.operators.ordering import range_count, time_quantile, with_position, with_tile
 from basketwise.operators.skew import hot_keys, join_lookup, number_copies, with_slices
 from basketwise.sources.storage import materialize
 
@@ -59,10 +60,9 @@ def drop_cold_start(pairs: DataFrame) -> DataFrame:
     return warm.select(*PAIR, F.col("test_weight").alias("weight"), (F.col("train_lines") > 0).alias("repurchase"))
 
 
-def _shuffled(lines: DataFrame, seed: int) -> tuple[DataFrame, list[str]]:
-    """The lines with a random ``draw`` from 0 up to 1, and the columns that order them by it without ties."""
-    identity = [*lines.columns, "copy"]
-    return number_copies(lines).withColumn("draw", uniform(seed, *identity)), ["draw", *identity]
+def _with_draw(lines: DataFrame, values: Sequence[str], seed: int) -> DataFrame:
+    """Add ``copy`` and a random ``draw`` from 0 up to 1. With ``values`` they order the lines without ties."""
+    return number_copies(lines).withColumn("draw", uniform(seed, *values, "copy"))
 
 
 def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -> DataFrame:
@@ -70,16 +70,16 @@ def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -
 
     A customer's only line trains. The lines of a very large customer are ranked by several tasks.
     """
-    drawn, order = _shuffled(lines, seed)
-    customer = Window.partitionBy("customer_id")
+    customer, order = Window.partitionBy("customer_id"), ["draw", *lines.columns, "copy"]
     places = {"position": F.row_number().over(customer.orderBy(*order)), "position_total": F.count("*").over(customer)}
     hot = hot_keys(lines, ["customer_id"])
     if hot is None:
-        placed = drawn.withColumns(places)
+        placed = _with_draw(lines, lines.columns, seed).withColumns(places)
     else:
-        sliced = with_slices(drawn, hot, ["customer_id"])
-        large = with_position(sliced.where("slices > 1"), order, ["customer_id"], "floor(draw * slices)")
-        placed = sliced.where("slices = 1").withColumns(places).unionByName(large)
+        sliced = with_slices(lines, hot, ["customer_id"])
+        small, large = (_with_draw(sliced.where(size), lines.columns, seed) for size in ("slices = 1", "slices > 1"))
+        ranked = with_position(large, order, by=["customer_id"], ranges="floor(draw * slices)")
+        placed = small.withColumns(places).unionByName(ranked)
     exact, total = Fraction(str(share)), F.col("position_total")
     is_train = (F.col("position").cast("bigint") * exact.denominator <= total * exact.numerator) | (total == 1)
     return placed.select(*lines.columns, total.alias("customer_lines"), _split_label(is_train))
@@ -87,9 +87,9 @@ def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -
 
 def kfold_split(lines: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add a random ``fold`` from 1. The folds differ by at most one line, the earlier ones being larger."""
-    drawn, order = _shuffled(lines, seed)
-    placed = with_position(drawn, order, ranges=f"floor(draw * {range_count(lines)})")
-    return placed.select(*lines.columns, F.expr(tile(folds)).alias("fold"))
+    drawn, order = _with_draw(lines, lines.columns, seed), ["draw", *lines.columns, "copy"]
+    tiled = with_tile(drawn, order, folds, ranges=f"floor(draw * {range_count(lines)})")
+    return tiled.select(*lines.columns, F.col("tile").alias("fold"))
 
 
 def leave_last_out_split(lines: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def leave_last_out_pairs(lines: DataFrame) -> DataFrame:
     customer = Window.partitionBy("customer_id")
     is_latest = F.row_number().over(customer.orderBy(F.desc("last_date"), "stock_code")) == 1
     taken = F.col("held_out").cast("int")
-    return pairs.withColumn("held_out", is_latest & (F.sum("lines").over(customer) > 1)).select(
+    return by_customer(pairs).withColumn("held_out", is_latest & (F.sum("lines").over(customer) > 1)).select(
         *PAIR,
         (F.col("weight") - taken * F.col("last_quantity")).alias("weight"),
         (F.col("lines") - taken).alias("lines"),
