@@ -70,9 +70,9 @@ def scores_template(base: DataFrame, tiles: int = TILES) -> str:
     tile_starts = _TILE_STARTS.format(
         stacked=_STACKED,
         ranges=", ".join(sample_ranges(base.sparkSession.sql(_STACKED, base=base), ["measure", "key"])),
-        tile_before_range=tile("earlier", "total", tiles),
+        tile_before_range=tile("greatest(earlier, 1)", "total", tiles),
         tile_after_range=tile("earlier + inside", "total", tiles),
-        tile_before_row=tile("position - 1", "total", tiles),
+        tile_before_row=tile("greatest(position - 1, 1)", "total", tiles),
         tile_of_row=tile("position", "total", tiles),
         starts=", ".join(f"collect_list(key) FILTER (WHERE measure = {measure})" for measure in range(len(_KEYS))),
     )
