@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -28,5 +30,14 @@ BLOCK_PAIRS = Limit("spark.basketwise.blockPairs", 500_000)
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage should have: one per core, or the configured number of shuffle partitions if larger."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = configured or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    # A cluster may not have all of its executors yet, so there Spark's default number counts as well.
+    fallback = 1 if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(context.defaultParallelism, int(configured or fallback))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -22,7 +22,7 @@ from basketwise.functions.matrices import from_matrix
 from basketwise.functions.vectors import add_all
 from basketwise.limits import BLOCK_PAIRS, BROADCAST_VECTORS
 from basketwise.operators.interactions import by_customer
-from basketwise.sources.storage import checkpoint
+from basketwise.sources.storage import checkpoint, materialize
 
 # How many blocks' results meet in one task.
 FAN_IN = 16
@@ -45,7 +45,8 @@ def assign_blocks(customers: DataFrame) -> tuple[DataFrame, int]:
     """Add a ``block`` to stored ``baskets``. There are enough blocks to bound each one and to use every core."""
     spark = customers.sparkSession
     load = customers.agg(F.sum(F.size("products") + PAIRS_PER_CUSTOMER)).first()[0] or 1
-    count = math.ceil(max(load / BLOCK_PAIRS.get(spark), min(spark.sparkContext.defaultParallelism, load / MIN_BLOCK_PAIRS)))
+    useful_cores = min(spark.sparkContext.defaultParallelism, load / MIN_BLOCK_PAIRS)
+    count = math.ceil(max(load / BLOCK_PAIRS.get(spark), useful_cores))
     return customers.withColumn("block", bucket("customer_id", count)), count
 
 
@@ -99,7 +100,7 @@ class JoinedVectors:
     """Shared vectors that stay in a table. Each block is sent only the rows that it wants."""
 
     def __init__(self, frame: DataFrame, wanted: DataFrame, block_count: int):
-        self.stored, self.wanted, self.block_count = checkpoint(frame), wanted, block_count
+        self.stored, self.wanted, self.block_count = materialize(frame), wanted, block_count
 
     def replaced_by(self, frame: DataFrame) -> JoinedVectors:
         return JoinedVectors(frame, self.wanted, self.block_count)
@@ -129,4 +130,4 @@ def share_vectors(frame: DataFrame, count: int, wanted: DataFrame, block_count:
     """Share a table of ``count`` rows, one per ``key``. ``wanted`` says which ``block`` uses which ``key``."""
     if count <= BROADCAST_VECTORS.get(frame.sparkSession):
         return BroadcastVectors(frame)
-    return JoinedVectors(frame, checkpoint(wanted.distinct()), block_count)
+    return JoinedVectors(frame, materialize(wanted.distinct()), block_count)

@@ -66,13 +66,40 @@ def tfidf(
     """A row per document and known term: count times idf, scaled so that the document has length 1."""
     terms = description_terms(_by_document(documents), stop_words, word_pairs)
     known = join_lookup(terms, vocabulary.select("term", "idf"), ["term"])
-    return unit_length(known.select(*DOCUMENT, "term", (F.col("tf") * F.col("idf")).alias("weight")), DOCUMENT)
+    weight = F.col("tf") * F.col("idf")
+    # Adding in a fixed order gives equal documents equal lengths, down to the last bit.
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("term")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = F.sqrt(F.sum(weight * weight).over(whole))
+    return known.select(*DOCUMENT, "term", F.try_divide(weight, length).alias("weight"))
 
 
 def product_features(document_weights: DataFrame) -> DataFrame:
-    """One vector per product: the sum of its documents' ``tfidf`` vectors, scaled to length 1 again."""
-    summed = document_weights.groupBy("stock_code", "term").agg(_orderless_sum(F.col("weight")).alias("weight"))
-    return unit_length(summed, ["stock_code"])
+    """One vector per product: the sum of its documents' ``tfidf`` vectors, scaled to length 1 again.
+
+    A product with personalised descriptions can have any number of terms, so they are never gathered in one window.
+    """
+    weight = F.col("weight")
+    summed = materialize(document_weights.groupBy("stock_code", "term").agg(_orderless_sum(weight).alias("weight")))
+    lengths = summed.groupBy("stock_code").agg(F.sqrt(_orderless_sum(weight * weight)).alias("length"))
+    scaled = F.try_divide(weight, F.col("length"))
+    return join_lookup(summed, lengths, ["stock_code"]).select("stock_code", "term", scaled.alias("weight"))
+
+
+def fit_product_features(
+    lines: DataFrame, stop_words: Collection[str], settings: TextSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The ``term_vocabulary`` and the ``product_features`` of the lines, which are read once.
+
+    A product without a kept term has one row, with a null term and weight 0.
+    """
+    variants = materialize(lines.select(*DOCUMENT).dropna(subset="stock_code").distinct())
+    documents = variants.dropna()
+    vocabulary = term_vocabulary(documents, stop_words, settings)
+    weights = product_features(tfidf(documents, vocabulary, stop_words, settings.word_pairs))
+    products, described = (rows.select("stock_code").distinct() for rows in (variants, weights))
+    wordless = products.join(described, "stock_code", "anti")
+    return vocabulary, weights.unionByName(wordless.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
 
 
 def new_product_features(lines: DataFrame, known_products: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -92,18 +119,11 @@ def history_features(pairs: DataFrame) -> DataFrame:
     return pairs.select("customer_id", F.col("stock_code").alias("feature"), F.lit(1.0).alias("weight"))
 
 
-def unit_length(weights: DataFrame, owner: Sequence[str]) -> DataFrame:
-    """Scale ``weight`` to Euclidean length 1 for each owner, who has at most one row per term of the vocabulary."""
-    weight = F.col("weight")
-    # Adding in a fixed order gives equal vectors equal lengths, down to the last bit.
-    whole = Window.partitionBy(*owner).orderBy(weight).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return weights.withColumn("weight", F.try_divide(weight, F.sqrt(F.sum(weight * weight).over(whole))))
-
-
 def _by_document(documents: DataFrame) -> DataFrame:
     """Shuffle whole documents once, so that counting and scaling their terms needs no shuffle of a text per term."""
     return documents.repartition(*DOCUMENT)
 
 
 def _orderless_sum(value: Column) -> Column:
-    return F.sum(value.cast("decimal(28,24)")).cast("double")
+    """A sum that doesn't depend on the order of the rows, so that equally described products get equal weights."""
+    return F.sum(value.cast("decimal(38,18)")).cast("double")

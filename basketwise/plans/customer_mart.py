@@ -34,11 +34,11 @@ class CustomerMart:
         version = self.table.version()
         if version < 0:
             raise RuntimeError("create the mart before applying an export to it")
-        exported = clean_lines.dropna(subset="invoice")
+        exported = materialize(_orders(clean_lines.dropna(subset="invoice")))
         # Orders of a later version come from an attempt that stopped before it reached the mart.
         recorded = self.spark.read.schema("invoice STRING, version BIGINT").parquet(self.orders_folder)
         known = narrow_to(recorded.where(F.col("version") <= version), exported, "invoice").select("invoice").distinct()
-        added = _totals(self._record(_orders(exported).join(known, "invoice", "anti"), version + 1))
+        added = _totals(self._record(exported.join(known, "invoice", "anti"), version + 1))
 
         stored = narrow_to(self.read(), added, "customer_id")
         both = added.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))

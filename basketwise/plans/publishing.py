@@ -42,12 +42,13 @@ def refresh_recommendations(run: Run, model: FactorModel, sales: DataFrame, publ
     bought = run.snapshot("bought", lambda: bought_pairs(sales))
 
     def find_due() -> DataFrame:
-        listed = published.read().select(*PAIR).distinct().join(bought.withColumn("stale", F.lit(True)), list(PAIR), "left")
-        lists = listed.groupBy("customer_id").agg((F.count("stale") > 0).alias("stale"))
+        listed = published.read().select(*PAIR).distinct()
+        marked = listed.join(bought.withColumn("stale", F.lit(True)), list(PAIR), "left")
+        lists = marked.groupBy("customer_id").agg((F.count("stale") > 0).alias("stale"))
         action = F.when(F.col("stale").isNull(), "inserted").when(F.col("stale"), "replaced")
         return model.customers.join(lists, "customer_id", "left").select("customer_id", action.alias("action")).dropna()
 
     due = run.snapshot("due", find_due)
     renewed = run.snapshot("renewed", lambda: recommend_unseen(model.for_customers(due, skip_unknown=True), bought, n))
-    run.step("upsert", lambda: published.upsert(run.id(), renewed, due.select("customer_id")))
+    run.step("upsert", lambda: published.upsert(renewed, due.select("customer_id"), run.id()))
     return due

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.models.hybrid import describe_products
 from basketwise.operators import features
 from basketwise.operators.interactions import bought_pairs
 from basketwise.queries import inputs
@@ -85,8 +84,9 @@ DESCRIPTION_TFIDF_SQL = f"""
 
 def product_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One TF-IDF word vector per product. A product without words has one row, with a null term and weight 0."""
-    text = describe_products(inputs.sales(spark, data_dir), inputs.stop_words(spark, data_dir), features.ALL_WORDS)
-    return text.products.select("stock_code", F.inline_outer("features")).fillna({"weight": 0.0})
+    sales, stop_words = inputs.sales(spark, data_dir), inputs.stop_words(spark, data_dir)
+    _, weights = features.fit_product_features(sales, stop_words, features.ALL_WORDS)
+    return weights
 
 
 PRODUCT_TEXT_FEATURES_SQL = f"""

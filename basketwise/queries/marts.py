@@ -146,7 +146,9 @@ BUILD_MARTS_SQL = """
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six not-null tests on the staging model and the marts."""
     staged = inputs.staged(spark, data_dir)
-    models = {"staging": staged, "rfm": rfm.rfm(staged), "product_performance": marts.product_performance(staged)}
+    # Scoring adds columns to the RFM mart but no rows, so its key can be tested without ranking anyone.
+    customers, products = rfm.rfm_base(staged), marts.product_performance(staged)
+    models = {"staging": staged, "rfm": customers, "product_performance": products}
     return mart_build.run_data_tests(models).where("test = 'not_null'").drop("test")
 
 

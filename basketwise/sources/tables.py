@@ -1,8 +1,10 @@
 """Catalog tables over plain Parquet folders, which any engine can read."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +32,33 @@ class Partitioning:
 
 
 BY_MONTH = Partitioning("invoice_month", "coalesce(year(invoice_date) * 100 + month(invoice_date), 0)")
-BY_CUSTOMER = Partitioning("customer_bucket", "int(pmod(xxhash64(customer_id), 16))")
 
 
+@dataclass(frozen=True)
 class Table:
-    """A table with a declared schema. Opening it creates it, or registers the files that are already at ``location``.
+    """A table with a declared schema, and one writer at a time.
 
-    One job at a time may write to a table.
+    An append or upsert writes its files aside and is noted as pending before it touches the table. Whoever next opens
+    or writes the table finishes a pending change, and a ``change_id`` that was applied before is skipped, so a job
+    that stopped can simply repeat its last step.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, location: str, schema: StructType, partitioning: Partitioning | None = None
-    ):
-        self.spark, self.name, self.location, self.schema, self.partitioning = spark, name, location, schema, partitioning
-        partitioned = f"PARTITIONED BY ({partitioning.column} INT)" if partitioning else ""
-        quoted = storage.make_folder(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioned} LOCATION '{quoted}'")
+    spark: SparkSession
+    name: str
+    location: str
+    schema: StructType
+    partitioning: Partitioning | None = None
+
+    def open(self) -> "Table":
+        """Create the table, or register the files that are already at its location."""
+        partitioned = f"PARTITIONED BY ({self.partitioning.column} INT)" if self.partitioning else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet {partitioned} LOCATION :at",
+            {"at": storage.make_folder(self.spark, self.location)},
+        )
         self._finish_pending()
         self._refresh()
+        return self
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
@@ -56,61 +67,69 @@ class Table:
         return rows.select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that such rows belong to. The calendar, or the number of buckets, bounds the list."""
-        return _distinct_values(rows.select(F.expr(self.partitioning.expression)))
-
-    def replace(self, rows: DataFrame) -> None:
-        self._finish_pending()
-        self._write(storage.materialize(rows) if storage.reads_from(rows, self.location) else rows, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        self._finish_pending()
-        self._write(rows, "append")
+        """The partitions that such rows belong to."""
+        return [value for (value,) in rows.selectExpr(self.partitioning.expression).distinct().collect()]
 
     def require_empty(self) -> None:
+        self._finish_pending()
         if not self.read().isEmpty():
             raise TableNotEmptyError(f"{self.name} already holds rows")
 
-    def upsert(self, change_id: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace the stored rows that match ``keys``, a stored table of distinct values of one column, by ``rows``.
+    def replace(self, rows: DataFrame) -> None:
+        if storage.reads_from(rows, self.location):
+            rows = storage.materialize(rows)
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.location, "overwrite")
+        self._refresh()
+
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        change_id = change_id or uuid.uuid4().hex
+        if not self._is_applied(change_id):
+            self._commit(change_id, rows, replaced_files=[])
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, change_id: str) -> None:
+        """Replace the stored rows that match ``keys``, a stored table of distinct keys, by ``rows``.
 
-        Only the partitions that change are rewritten. Their new content is staged and noted as pending before the
-        table is touched, and whoever next opens or writes the table finishes a pending change. A ``change_id`` that
-        was applied before is skipped.
+        Only the files that hold such a row are rewritten. Their old versions are kept under ``_replaced``.
         """
-        self._finish_pending()
-        if storage.exists(self.spark, f"{self.location}/_applied/{change_id}"):
+        if self._is_applied(change_id):
             return
-        matching = join_lookup(self.spark.table(self.name), keys, keys.columns, "semi")
-        touched = _distinct_values(matching.select(self.partitioning.column).union(rows.selectExpr(self.partitioning.expression)))
-        kept = join_lookup(self.read(touched), keys, keys.columns, "anti")
+        located = self.spark.table(self.name).select(*keys.columns, "_metadata.file_path")
+        matching = join_lookup(located, keys, keys.columns, "semi")
+        files = [unquote(path) for (path,) in matching.select("file_path").distinct().collect()]
+        kept = join_lookup(self.spark.read.schema(self.schema).parquet(*files), keys, keys.columns, "anti")
+        self._commit(change_id, kept.unionByName(self._checked(rows)), files)
+
+    def _is_applied(self, change_id: str) -> bool:
+        self._finish_pending()
+        return storage.exists(self.spark, f"{self.location}/_applied/{change_id}")
+
+    def _commit(self, change_id: str, rows: DataFrame, replaced_files: list[str]) -> None:
         with storage.staging_folder(self.spark, f"{self.location}/_staged") as staged:
-            self._writer(kept.unionByName(self._checked(rows))).mode("append").parquet(staged)
-            change = {"staged": staged, "partitions": touched}
+            self._writer(rows).parquet(staged, "append")
+            change = {"staged": staged, "replaced_files": replaced_files}
             storage.write_marker(self.spark, f"{self.location}/_pending/{change_id}", change)
             self._finish_pending()
 
     def _finish_pending(self) -> None:
         for change_id in storage.list_names(self.spark, f"{self.location}/_pending"):
             marker = f"{self.location}/_pending/{change_id}"
-            self._swap_in(**storage.read_json(self.spark, marker))
+            change = storage.read_json(self.spark, marker)
+            for number, file in enumerate(change["replaced_files"]):
+                if storage.exists(self.spark, file):
+                    storage.rename(self.spark, file, f"{self.location}/_replaced/{change_id}/{number}.parquet")
+            self._move_in(change["staged"], self.location)
             storage.rename(self.spark, marker, f"{self.location}/_applied/{change_id}")
+            self._refresh()
 
-    def _swap_in(self, staged: str, partitions: Sequence[int]) -> None:
-        column = self.partitioning.column
-        rows = self.spark.read.schema(f"{self.schema.toDDL()}, {column} INT").parquet(staged)
-        rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite")
-        # A dynamic overwrite passes over the partitions that it has no rows for.
-        emptied = {f"{column}={value}" for value in partitions} - set(storage.list_names(self.spark, staged))
-        for folder in emptied:
-            rows.drop(column).limit(0).write.parquet(f"{self.location}/{folder}", "overwrite")
-        self._refresh()
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        self._writer(self._checked(rows)).option("partitionOverwriteMode", "static").parquet(self.location, mode)
-        self._refresh()
+    def _move_in(self, source: str, target: str) -> None:
+        for name in storage.list_names(self.spark, source):
+            if name.endswith(".parquet"):
+                storage.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
+            else:
+                self._move_in(f"{source}/{name}", f"{target}/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self._checked(rows)
         if not self.partitioning:
             return rows.write
         column = self.partitioning.column
@@ -132,17 +151,17 @@ class Table:
 
 def warehouse_table(spark: SparkSession, name: str, location: str) -> Table:
     """A table of clean invoice lines, with a folder per month."""
-    return Table(spark, name, location, INVOICE_LINES, BY_MONTH)
+    return Table(spark, name, location, INVOICE_LINES, BY_MONTH).open()
 
 
 def list_table(spark: SparkSession, name: str, location: str) -> Table:
-    """A table of recommendation lists that can be renewed customer by customer."""
-    return Table(spark, name, location, RECOMMENDATIONS, BY_CUSTOMER)
+    """A table of recommendation lists."""
+    return Table(spark, name, location, RECOMMENDATIONS).open()
 
 
 def delivery_table(spark: SparkSession, name: str, location: str) -> Table:
     """A table of recommendations in the layout of outside consumers."""
-    return Table(spark, name, location, DELIVERED_RECOMMENDATIONS)
+    return Table(spark, name, location, DELIVERED_RECOMMENDATIONS).open()
 
 
 def scan_sales(spark: SparkSession, table: str, columns: Sequence[str], predicate: Column | str = "true") -> DataFrame:
@@ -150,17 +169,20 @@ def scan_sales(spark: SparkSession, table: str, columns: Sequence[str], predicat
     return spark.table(table).where(predicate).select(*columns)
 
 
-def load_table(uri: str, table: Table, mode: Literal["overwrite", "append"] = "overwrite") -> None:
+def load_table(
+    uri: str, table: Table, mode: Literal["overwrite", "append"] = "overwrite", change_id: str | None = None
+) -> None:
     """Load published Parquet files. Their own schema is taken, and refused unless it is the table's."""
-    write = {"overwrite": table.replace, "append": table.append}[mode]
-    write(table.spark.read.option("mergeSchema", True).parquet(uri))
+    rows = table.spark.read.option("mergeSchema", True).parquet(uri)
+    if mode == "append":
+        table.append(rows, change_id)
+    elif mode == "overwrite":
+        table.replace(rows)
+    else:
+        raise ValueError(f"unknown load mode {mode!r}")
 
 
 def write_table_if_empty(rows: DataFrame, table: Table) -> None:
-    """Load rows, cast to the declared schema. A table that holds rows raises ``TableNotEmptyError`` and is unchanged."""
+    """Load rows, cast to the declared schema. A table that holds rows raises ``TableNotEmptyError``."""
     table.require_empty()
     table.append(conform(rows, table.schema))
-
-
-def _distinct_values(column: DataFrame) -> list[int]:
-    return sorted(row[0] for row in column.distinct().collect())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from basketwise.limits import SHUFFLE_PARTITIONS, task_count
 from basketwise.sources import storage
 
 # State without a watermark grows with the data, so it is kept on disk and only its changes are checkpointed.
@@ -48,10 +49,11 @@ def start(
     settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(stream.sparkSession))}
+    unset = [name for name in wanted if settings.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
+            settings.set(name, wanted[name])
         return writer.foreachBatch(write_batch).trigger(**trigger).start()
     finally:
         for name in unset:

@@ -58,11 +58,18 @@ def test_a_load_with_another_schema_is_refused(tmp_path, new_table, old_lines, c
     assert_same_rows(warehouse.read(), old_lines)
 
 
+def test_an_append_that_stopped_half_way_adds_each_line_once(new_run, new_table, raw, tmp_path):
+    run, warehouse = new_run(), new_table(warehouse_table, clean_sales(raw))
+    with stopping_in(Table, "_move_in", after_calls=2):
+        ingest.append_load(run, raw, str(tmp_path / "published"), warehouse)
+    ingest.append_load(run, raw, str(tmp_path / "published"), warehouse)
+    assert_same_rows(warehouse.read(), rows_of(clean_sales(raw)) * 2)
+
+
 def test_a_merge_that_stopped_half_way_neither_loses_nor_doubles_lines(new_run, new_table, raw, old_lines, either_plan):
     run, warehouse = new_run(), new_table(warehouse_table, old_lines)
-    with stopping_in(Table, "append"):
+    with stopping_in(Table, "_move_in", after_calls=2):
         ingest.merge_new_lines(run, raw, warehouse)
-    warehouse.append(clean_sales(raw).where("customer_id = 1"))
     assert_same_rows(ingest.merge_new_lines(run, raw, warehouse), clean_sales(raw))
     assert ingest.merge_new_lines(new_run(), raw, warehouse).isEmpty()
     assert_same_rows(warehouse.read(), old_lines.union(clean_sales(raw)))
@@ -81,7 +88,7 @@ def test_an_upsert_replaces_whole_invoices_and_can_be_repeated(spark, new_run, n
 def test_opening_a_table_finishes_an_upsert_that_stopped_half_way(spark, new_run, new_table, raw, old_lines):
     run, warehouse = new_run(), new_table(warehouse_table, old_lines)
     untouched = set(warehouse.read().where("stock_code = 'OLD'").selectExpr("input_file_name()").collect())
-    with stopping_in(Table, "_swap_in"):
+    with stopping_in(Table, "_move_in"):
         ingest.upsert_invoices(run, raw, warehouse)
     reopened = warehouse_table(spark, f"{warehouse.name}_again", warehouse.location)
     assert_same_rows(reopened.read().where("invoice = '500001'").select("stock_code"), [("10001",), ("10002A",)])
