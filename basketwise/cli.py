@@ -64,7 +64,8 @@ def _ingest(shop: Shop) -> None:
 def _marts(shop: Shop) -> DataFrame:
     """build the staging view and the six marts, and test them"""
     options = shop.options
-    return marts.build_marts(shop.spark, shop.warehouse().name, shop.path("data_tests"), options.database, options.strict)
+    results = shop.path("data_tests")
+    return marts.build_marts(shop.spark, shop.warehouse().name, results, options.database, options.strict)
 
 
 def _dashboards(shop: Shop) -> DataFrame:
@@ -119,7 +120,8 @@ def _nightly(shop: Shop) -> DataFrame:
         dashboard_folder=shop.path("dashboards"),
         mart_database=shop.options.database,
     )
-    return nightly.nightly_refresh(shop.run(), shop.options.exports, shop.stop_words(), outputs, strict=shop.options.strict)
+    exports, strict = shop.options.exports, shop.options.strict
+    return nightly.nightly_refresh(shop.run(), exports, shop.stop_words(), outputs, strict=strict)
 
 
 # Each job, and the options that it takes besides the root and the database.

@@ -31,11 +31,12 @@ class FactorModel:
 
     def named(self, name: str) -> FactorModel:
         """One of several models."""
-        customers, products = (side.where(F.col("model") == name).drop("model") for side in (self.customers, self.products))
+        is_named = F.col("model") == name
+        customers, products = (side.where(is_named).drop("model") for side in (self.customers, self.products))
         return replace(self, customers=customers, products=products)
 
     def for_customers(self, wanted: DataFrame | Collection[int] | int, skip_unknown: bool = False) -> FactorModel:
-        """The model for one id, a list of ids or a frame's ``customer_id`` only. An unknown id raises ``ValueError``."""
+        """The model for one id, a list of ids or a frame's ``customer_id``. An unknown id raises ``ValueError``."""
         if not isinstance(wanted, DataFrame):
             ids = array_literal([wanted] if isinstance(wanted, int) else list(wanted), "bigint")
             wanted = self.customers.sparkSession.range(1).select(F.explode(ids).alias("customer_id"))
@@ -69,7 +70,8 @@ class FactorModel:
     def save(self, folder: str) -> FactorModel:
         """Save the model in place of any earlier one, and return it as read from there."""
         spark = self.customers.sparkSession
-        save_model(spark, folder, {"customer_factors": self.customers, "product_factors": self.products}, self.parameters)
+        parts = {"customer_factors": self.customers, "product_factors": self.products}
+        save_model(spark, folder, parts, self.parameters)
         return FactorModel.load(spark, folder)
 
     @classmethod

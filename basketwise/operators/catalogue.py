@@ -58,9 +58,10 @@ class Catalogue:
     def scores_of(self, customers: pa.Table) -> pa.Array:
         """For each customer, the scores of their ``wanted`` products; null without a ``vector`` or the product."""
         known, lengths = to_numpy(customers["vector"].is_valid()), list_lengths(customers["wanted"])
-        rows, columns = np.repeat(np.cumsum(known) - 1, lengths), positions_in(pc.list_flatten(customers["wanted"]), self.codes)
+        vectors, rows = to_matrix(customers["vector"].drop_null()), np.repeat(np.cumsum(known) - 1, lengths)
+        columns = positions_in(pc.list_flatten(customers["wanted"]), self.codes)
         found, scores = np.repeat(known, lengths) & (columns >= 0), np.zeros(len(columns))
-        scores[found] = _exact_scores(to_matrix(customers["vector"].drop_null()), rows[found], self.vectors, columns[found])
+        scores[found] = _exact_scores(vectors, rows[found], self.vectors, columns[found])
         return to_lists(pa.array(scores, mask=~found), lengths)
 
     def top_lists(self, customers: pa.Table, decimals: int | None = None) -> pa.Array:
@@ -168,7 +169,8 @@ class ClusteredCatalogue(Catalogue):
             rows = np.flatnonzero(preference[:, cluster] < probes)
             met = vectors[rows] @ self.vectors[members].T
             barred = in_reach & (barred_cluster == cluster)
-            met[np.searchsorted(rows, barred_rows[barred]), np.searchsorted(members, excluded.columns[barred])] = -np.inf
+            barred_members = np.searchsorted(members, excluded.columns[barred])
+            met[np.searchsorted(rows, barred_rows[barred]), barred_members] = -np.inf
             keep = min(n, len(members))
             best = np.argpartition(met, -keep, axis=1)[:, -keep:]
             scores[rows, preference[rows, cluster], :keep] = np.take_along_axis(met, best, axis=1)

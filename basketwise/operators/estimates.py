@@ -13,7 +13,12 @@ SKETCH_BITS = 14
 # Approximate quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
 
-REACH_LEVELS = {"country_month": ["country", "year_month"], "country": ["country"], "month": ["year_month"], "total": []}
+REACH_LEVELS = {
+    "country_month": ["country", "year_month"],
+    "country": ["country"],
+    "month": ["year_month"],
+    "total": [],
+}
 
 
 def _sketch(column: str) -> Column:

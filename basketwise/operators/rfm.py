@@ -21,7 +21,8 @@ SEGMENT_RULES = {
 OTHER_SEGMENT = "Others"
 
 RFM_BASE = """
-    SELECT customer_id, datediff((SELECT MAX(invoice_date) FROM {staged}), last_purchase) AS recency, frequency, monetary
+    SELECT customer_id, datediff((SELECT MAX(invoice_date) FROM {staged}), last_purchase) AS recency,
+           frequency, monetary
     FROM (
         SELECT customer_id, MAX(invoice_date) AS last_purchase, COUNT(DISTINCT invoice) AS frequency,
                SUM(total_price) AS monetary

@@ -35,7 +35,7 @@ def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """
     asking = product_sets(pairs, "wanted").join(model.customer_vectors(), "customer_id", "left")
     answers = F.collect_list("answer")
-    merged = F.aggregate(answers, answers[0], lambda left, right: F.zip_with(left, right, lambda a, b: F.coalesce(a, b)))
+    merged = F.aggregate(answers, answers[0], lambda left, right: F.zip_with(left, right, F.ifnull))
     scored = _ask_catalogue(model, asking, ["customer_id", "wanted"], Catalogue.scores_of, ArrayType(DOUBLE), merged)
     return scored.select("customer_id", F.inline(F.arrays_zip("wanted", "answer"))).toDF(*PAIR, "score")
 
@@ -123,9 +123,10 @@ def _top_lists(
         merit = item["score"] if decimals is None else F.round(item["score"], decimals)
         return F.struct((-merit).alias("demerit"), item.alias("item"))
 
-    merged = F.sort_array(F.transform(F.flatten(F.collect_list("answer")), sortable))["item"]
+    ordered = F.sort_array(F.transform(F.flatten(F.collect_list("answer")), sortable))["item"]
+    merged = F.slice(ordered, 1, F.greatest("top_n", F.lit(0)))
     question = partial(Catalogue.top_lists, decimals=decimals)
-    lists = _ask_catalogue(model, asking, keys, question, ITEMS, F.slice(merged, 1, F.greatest("top_n", F.lit(0))), search)
+    lists = _ask_catalogue(model, asking, keys, question, ITEMS, merged, search)
     return lists.withColumnRenamed("answer", "items")
 
 

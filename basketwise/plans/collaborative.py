@@ -43,7 +43,8 @@ def dated_purchases(spark: SparkSession, table: str) -> DataFrame:
 
 def time_holdout(lines: DataFrame, cutoff: datetime | None) -> TimeHoldout:
     pairs = splits.split_pairs(splits.time_split(lines, cutoff))
-    return TimeHoldout(pairs, splits.side_of(pairs, "train"), materialize(metrics.truth_sets(splits.drop_cold_start(pairs))))
+    truth = materialize(metrics.truth_sets(splits.drop_cold_start(pairs)))
+    return TimeHoldout(pairs, splits.side_of(pairs, "train"), truth)
 
 
 def evaluate_models(models: FactorModel, holdout: TimeHoldout, k: int = metrics.TOP_K) -> DataFrame:
@@ -66,8 +67,8 @@ def recommend_from_purchases(
     lists = parquet_snapshot(recommend_unseen(fit_als(holdout.train, settings), holdout.train, n), f"{folder}/lists")
     export_recommendations_csv(lists, f"{folder}/csv", with_rank=False)
     sizes = holdout.pairs.select(F.struct(*(F.sum(name).alias(name) for name in ("train_lines", "test_lines"))))
-    judged = metrics.ranking_metrics(lists, holdout.truth, n).withColumn("sizes", sizes.scalar())
-    report = judged.select(wall_clock(cutoff).alias("cutoff"), "sizes.*", F.lit(n).alias("k"), "*").drop("sizes")
+    assessed = metrics.ranking_metrics(lists, holdout.truth, n).withColumn("sizes", sizes.scalar())
+    report = assessed.select(wall_clock(cutoff).alias("cutoff"), "sizes.*", F.lit(n).alias("k"), "*").drop("sizes")
     log.info("collaborative recommender: %s", parquet_snapshot(report, f"{folder}/report").first().asDict())
     return lists
 
@@ -89,12 +90,12 @@ def compare_models(
     if sample_size is not None:
         truth = splits.sample_customers(truth, sample_size).where("sampled").drop("sampled")
 
-    def judge(name: str) -> DataFrame:
+    def evaluate(name: str) -> DataFrame:
         model = trainers[name](holdout.train).for_customers(truth, skip_unknown=True)
-        judged = metrics.ranking_metrics(recommend_unseen(model, holdout.train, k), truth, k)
-        return materialize(judged.select(F.lit(name).alias("model"), "*"))
+        assessed = metrics.ranking_metrics(recommend_unseen(model, holdout.train, k), truth, k)
+        return materialize(assessed.select(F.lit(name).alias("model"), "*"))
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(judge, name) for name in trainers]))
+    return reduce(DataFrame.union, concurrently(spark, [partial(evaluate, name) for name in trainers]))
 
 
 def leave_one_out_evaluation(spark: SparkSession, table: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -105,9 +106,9 @@ def leave_one_out_evaluation(spark: SparkSession, table: str, settings: AlsSetti
     products = pairs.select("stock_code").distinct().join(trained.products, "stock_code", "left")
     untrained = F.array_repeat(F.lit(0.0), settings.factors)
     catalogue = materialize(products.withColumn("factors", F.coalesce("factors", untrained)))
-    judged = metrics.leave_one_out_metrics(held_out_rank(FactorModel(trained.customers, catalogue), pairs))
+    assessed = metrics.leave_one_out_metrics(held_out_rank(FactorModel(trained.customers, catalogue), pairs))
     size = F.lit(catalogue.count()).cast("bigint")
-    return judged.select("customers", size.alias("products"), "hit_rate", "mrr", "median_rank")
+    return assessed.select("customers", size.alias("products"), "hit_rate", "mrr", "median_rank")
 
 
 def warm_start_als(

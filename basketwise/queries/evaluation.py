@@ -1,4 +1,4 @@
-"""Judging the published lists and the saved models against what was bought later."""
+"""Measuring the published lists and the saved models against what was bought later."""
 
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from basketwise.operators import metrics, scoring, splits
 from basketwise.operators.interactions import bought_pairs
 from basketwise.operators.skew import join_lookup
 from basketwise.plans.collaborative import TimeHoldout, evaluate_models, time_holdout
-from basketwise.plans.hybrid import judge
+from basketwise.plans.hybrid import evaluate
 from basketwise.queries import inputs
 from basketwise.queries.inputs import DATED_PURCHASES_SQL
 from basketwise.queries.interactions import LAST_OUT_SQL
@@ -30,7 +30,7 @@ def _metrics_sql(models: str) -> str:
     """From ``truth`` and ``lists``, the metrics of each ``model`` in a table."""
     return f"""
     models AS (SELECT DISTINCT model FROM {models}),
-    judged AS (
+    assessed AS (
         SELECT model, customer_id, count(*) AS size, count(hit) AS hits
         FROM (FROM models, truth)
         LEFT JOIN (SELECT DISTINCT model, customer_id, stock_code, 1 AS hit FROM lists)
@@ -39,7 +39,7 @@ def _metrics_sql(models: str) -> str:
     means AS (
         SELECT model, count(hits) AS customers, coalesce(avg(sign(hits)), 0) AS hit_rate,
                coalesce(avg(hits / 5), 0) AS "precision", coalesce(avg(hits / size), 0) AS recall
-        FROM models LEFT JOIN judged USING (model) GROUP BY model
+        FROM models LEFT JOIN assessed USING (model) GROUP BY model
     ),
     metrics AS (SELECT *, coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1 FROM means)"""
 
@@ -77,12 +77,15 @@ RANKING_METRICS_SQL = f"""
 
 def customer_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, how well their published hybrid list matched what they bought afterwards."""
-    return metrics.customer_metrics(inputs.past_recommendations(spark, data_dir, "hybrid"), _holdout(spark, data_dir).truth)
+    lists = inputs.past_recommendations(spark, data_dir, "hybrid")
+    return metrics.customer_metrics(lists, _holdout(spark, data_dir).truth)
 
 
 CUSTOMER_RANKING_METRICS_SQL = f"""
     WITH {TRUTH_SQL},
-    lists AS (SELECT DISTINCT customer_id, stock_code FROM past_recommendations WHERE model = 'hybrid' AND list_rank <= 5)
+    lists AS (
+        SELECT DISTINCT customer_id, stock_code FROM past_recommendations WHERE model = 'hybrid' AND list_rank <= 5
+    )
     SELECT customer_id, count(t.stock_code) AS truth_size, count(l.stock_code) AS list_size,
            count(*) FILTER (t.stock_code = l.stock_code) AS hits, hits / 5 AS "precision", hits / truth_size AS recall
     FROM truth t FULL JOIN lists l USING (customer_id, stock_code) GROUP BY customer_id HAVING truth_size > 0"""
@@ -108,7 +111,7 @@ def evaluate_saved_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.saved_hybrid(spark, data_dir)
     later = splits.time_split(inputs.interactions(spark, data_dir, require_date=True), SAVED_AT).where("split = 'test'")
     known = join_lookup(bought_pairs(later), model.products.select("stock_code"), ["stock_code"], "semi")
-    return judge(model, metrics.truth_sets(known).join(model.customers, "customer_id", "semi"))
+    return evaluate(model, metrics.truth_sets(known).join(model.customers, "customer_id", "semi"))
 
 
 EVALUATE_SAVED_HYBRID_SQL = f"""
@@ -134,7 +137,8 @@ HELD_OUT_RANK_SQL = f"WITH {HELD_OUT_RANKS_SQL} SELECT customer_id, stock_code,
 def leave_one_out_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out hit rate at ten, mean reciprocal rank and median rank of each saved collaborative model."""
     models = inputs.saved_factors(spark, data_dir)
-    return metrics.leave_one_out_metrics(scoring.held_out_rank(models, _last_out(spark, data_dir)), models=models.products)
+    ranks = scoring.held_out_rank(models, _last_out(spark, data_dir))
+    return metrics.leave_one_out_metrics(ranks, models=models.products)
 
 
 LEAVE_ONE_OUT_METRICS_SQL = f"""

@@ -20,7 +20,8 @@ from basketwise.sources.tables import warehouse_table
 # The form in which spreadsheets save dates.
 SLASHED_FORM = {"slashed": "M/d/yyyy H:mm"}
 
-STANDARD_TIME_SQL = r"""CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND invoice_date >= '0001'
+STANDARD_TIME_SQL = r"""
+    CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND invoice_date >= '0001'
     THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END"""
 BAD_DATE_SQL = f"(invoice_date IS NOT NULL AND {STANDARD_TIME_SQL} IS NULL)"
 EXACT_PRICE_SQL = "TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18, 4))"
@@ -82,7 +83,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANING_AUDIT_SQL = f"""
-    WITH judged AS (
+    WITH assessed AS (
         SELECT CASE WHEN NOT coalesce(isfinite(customer_id), false) THEN 'missing_customer'
                     WHEN row_number() OVER (PARTITION BY invoice, stock_code, description, quantity, invoice_date,
                                                          price, customer_id, country) > 1 THEN 'duplicate'
@@ -94,7 +95,7 @@ CLEANING_AUDIT_SQL = f"""
     )
     SELECT o.outcome, count(j.outcome) AS lines, coalesce(sum(amount), 0)::DOUBLE AS amount
     FROM (VALUES ('missing_customer'), ('duplicate'), ('bad_date'), ('cancelled'), ('kept')) o(outcome)
-    LEFT JOIN judged j ON j.outcome = o.outcome GROUP BY ALL"""
+    LEFT JOIN assessed j ON j.outcome = o.outcome GROUP BY ALL"""
 
 
 def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ PARSE_INVOICE_DATES_SQL = rf"""
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cleaned export to the warehouse, and return the lines and revenue per month afterwards."""
-    run, warehouse = inputs.scratch_run(spark), inputs.scratch_table(spark, warehouse_table, inputs.sales(spark, data_dir))
+    warehouse = inputs.scratch_table(spark, warehouse_table, inputs.sales(spark, data_dir))
+    run = inputs.scratch_run(spark)
     ingest.append_load(run, inputs.raw_lines(spark, data_dir), run.path("published"), warehouse)
     months = warehouse.read().groupBy(month_of(F.col("invoice_date")).alias("year_month"))
     totals = months.agg(F.count("*").alias("lines"), revenue().alias("revenue"))

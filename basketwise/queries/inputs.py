@@ -30,7 +30,9 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_invoice_lines")
 
 
-def interactions(spark: SparkSession, data_dir: str, positive_only: bool = True, require_date: bool = False) -> DataFrame:
+def interactions(
+    spark: SparkSession, data_dir: str, positive_only: bool = True, require_date: bool = False
+) -> DataFrame:
     lines = prepare_interactions(sales(spark, data_dir), positive_only, require_date)
     return lines.select(*PAIR, "quantity", "invoice_date")
 
@@ -68,7 +70,7 @@ def scratch_run(spark: SparkSession) -> Run:
     return Run(spark, scratch_folder(spark, "run"))
 
 
-def scratch_table(spark: SparkSession, kind: Callable[[SparkSession, str, str], Table], rows: DataFrame | None = None) -> Table:
+def scratch_table(spark: SparkSession, kind: Callable[..., Table], rows: DataFrame | None = None) -> Table:
     """A new catalog table that a job may change, empty or as a copy of ``rows``."""
     location = scratch_folder(spark, kind.__name__)
     table = kind(spark, f"{kind.__name__}_{_tag(location)}", location)

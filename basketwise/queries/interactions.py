@@ -22,7 +22,8 @@ TIMED_SQL = f"""{DATED_PURCHASES_SQL},
 
 LAST_OUT_SQL = f"""{DATED_PURCHASES_SQL},
     last_out AS (
-        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date DESC, stock_code, quantity) = 1 AS held
+        SELECT *,
+               row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date DESC, stock_code, quantity) = 1 AS held
         FROM dated QUALIFY count(*) OVER (PARTITION BY customer_id) > 1
     )"""
 
@@ -39,7 +40,8 @@ def _dictionaries(pairs: DataFrame) -> list[DataFrame]:
 def active_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase lines of customers who have at least five."""
     purchases = interactions.prepare_interactions(inputs.sales(spark, data_dir))
-    return interactions.filter_active_customers(purchases.select(*PAIR, F.col("quantity").cast("double"), "description"))
+    lines = purchases.select(*PAIR, F.col("quantity").cast("double"), "description")
+    return interactions.filter_active_customers(lines)
 
 
 ACTIVE_CUSTOMER_LINES_SQL = f"""
@@ -66,7 +68,8 @@ _PROFILE_SQL = """count(*) AS interactions, count(DISTINCT customer_id) AS custo
 
 INTERACTION_PROFILE_SQL = f"""
     WITH {DATED_PURCHASES_SQL}, whole AS (FROM invoice_lines)
-    SELECT 'hybrid_identity' AS data_set, {_PROFILE_SQL} FROM whole WHERE stock_code IS NOT NULL AND quantity IS NOT NULL
+    SELECT 'hybrid_identity' AS data_set, {_PROFILE_SQL}
+    FROM whole WHERE stock_code IS NOT NULL AND quantity IS NOT NULL
     UNION ALL SELECT 'collaborative', {_PROFILE_SQL} FROM dated
     UNION ALL SELECT 'hybrid_history', {_PROFILE_SQL} FROM ({ACTIVE_CUSTOMER_LINES_SQL})"""
 

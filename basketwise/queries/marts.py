@@ -13,7 +13,7 @@ from basketwise.sources.storage import scratch_folder
 
 
 def segments_sql(source: str = "invoice_lines") -> str:
-    """The common table expression ``segments``: each customer's measures, scores ``r``, ``f`` and ``m``, and segment."""
+    """The common table expression ``segments``: each customer's measures, scores (r, f, m) and segment."""
     return f"""
     measures AS (
         SELECT customer_id, max(invoice_date)::DATE AS last_day, count(DISTINCT invoice) AS frequency,
@@ -174,7 +174,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         "invoice_product": quality.check_unique(sales, ["invoice", "stock_code"]),
         "whole_row": quality.check_unique(sales, sales.columns, nulls_equal=True),
     }
-    return reduce(DataFrame.union, (found.select(F.lit(name).alias("check_name"), "*") for name, found in checks.items()))
+    labelled = (found.select(F.lit(name).alias("check_name"), "*") for name, found in checks.items())
+    return reduce(DataFrame.union, labelled)
 
 
 CHECK_UNIQUE_SQL = """

@@ -194,12 +194,14 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_RECOMMENDATIONS_SQL = f"""
     WITH {UNSEEN_RANKS_SQL},
-    published AS (SELECT customer_id, list_rank AS rank, stock_code, score FROM past_recommendations WHERE model = 'als'),
+    published AS (
+        SELECT customer_id, list_rank AS rank, stock_code, score FROM past_recommendations WHERE model = 'als'
+    ),
+    stale AS (SELECT customer_id FROM published JOIN purchases USING (customer_id, stock_code)),
     due AS (
         SELECT customer_id,
                CASE WHEN customer_id NOT IN (SELECT customer_id FROM published) THEN 'inserted'
-                    WHEN customer_id IN (SELECT customer_id FROM published JOIN purchases USING (customer_id, stock_code))
-                    THEN 'replaced' END AS action
+                    WHEN customer_id IN (FROM stale) THEN 'replaced' END AS action
         FROM customer_factors WHERE model = 'als'
     )
     SELECT * FROM unseen JOIN due USING (customer_id) WHERE rank <= 5 AND action IS NOT NULL

@@ -167,7 +167,8 @@ REVENUE_CONCENTRATION_SQL = """
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's ordered hybrid product list with their RFM segment."""
-    return reports.recommendation_lists(inputs.past_recommendations(spark, data_dir, "hybrid"), _segments(spark, data_dir))
+    recommendations = inputs.past_recommendations(spark, data_dir, "hybrid")
+    return reports.recommendation_lists(recommendations, _segments(spark, data_dir))
 
 
 RECOMMENDATION_LISTS_SQL = f"""
@@ -183,7 +184,8 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_TOP_PRODUCTS_SQL = f"""
     WITH {segments_sql()}, {inputs.PURCHASES_SQL}
-    SELECT segment, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, stock_code) AS rank, stock_code, buyers
+    SELECT segment, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, stock_code) AS rank,
+           stock_code, buyers
     FROM (
         SELECT segment, stock_code, count(DISTINCT customer_id) AS buyers
         FROM purchases JOIN segments USING (customer_id) GROUP BY ALL
@@ -201,7 +203,8 @@ DASHBOARD_REFRESH_SQL = f"""
     WITH {segments_sql()},
     sizes(table_name, row_count, has_revenue) AS (
         SELECT 'kpis', 1::BIGINT, true
-        UNION ALL SELECT 'months', count(*), true FROM (SELECT DISTINCT strftime(invoice_date, '%Y-%m') FROM invoice_lines)
+        UNION ALL SELECT 'months', count(*), true
+                  FROM (SELECT DISTINCT strftime(invoice_date, '%Y-%m') FROM invoice_lines)
         UNION ALL SELECT 'products', count(*), true FROM (SELECT DISTINCT stock_code FROM invoice_lines)
         UNION ALL SELECT 'countries', count(*), true FROM (SELECT DISTINCT country FROM invoice_lines)
         UNION ALL SELECT 'segments', count(DISTINCT segment), true FROM segments

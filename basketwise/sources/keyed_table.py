@@ -1,6 +1,7 @@
 """A stored table with one row per key, for frequent small upserts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from basketwise.sources import storage
 COMPLETE = "_complete"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """Each upsert writes only its own rows, to a numbered folder, and readers take the newest row of each key.
 
@@ -18,8 +20,11 @@ class KeyedTable:
     is written instead, which keeps reading cheap; the folders before that snapshot can then be expired.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 32):
-        self.spark, self.folder, self.schema, self.keys, self.compact_every = spark, folder, schema, keys, compact_every
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    compact_every: int = 32
 
     def version(self) -> int:
         """The newest complete version, or -1."""

@@ -20,15 +20,17 @@ class IncompleteModelError(RuntimeError):
 
 def save_model(spark: SparkSession, folder: str, parts: Mapping[str, DataFrame], parameters: Mapping[str, Any]) -> None:
     """Save a model in place of any earlier one. A save that stops half way leaves a folder that refuses to load."""
-    parts = {name: storage.materialize(part) if storage.reads_from(part, folder) else part for name, part in parts.items()}
+    parts = {
+        name: storage.materialize(part) if storage.reads_from(part, folder) else part for name, part in parts.items()
+    }
     storage.write_json(spark, f"{folder}/{MANIFEST}", None)
 
     def save_part(name: str) -> dict[str, Any]:
         parts[name].write.mode("overwrite").parquet(f"{folder}/{name}")
         return {"schema": parts[name].schema.jsonValue(), "files": storage.count_data_files(spark, f"{folder}/{name}")}
 
-    saved = concurrently(spark, [partial(save_part, name) for name in parts])
-    storage.write_json(spark, f"{folder}/{MANIFEST}", {"parameters": dict(parameters), "parts": dict(zip(parts, saved))})
+    saved = dict(zip(parts, concurrently(spark, [partial(save_part, name) for name in parts])))
+    storage.write_json(spark, f"{folder}/{MANIFEST}", {"parameters": dict(parameters), "parts": saved})
 
 
 def load_model(

@@ -13,7 +13,9 @@ from basketwise.streaming.batches import Pace, first_arrivals, start, watch_parq
 from basketwise.streaming.ingest import distinct_raw_lines
 
 MONTHS = struct(year_month=TEXT, lines=BIGINT, monthly_sales=AMOUNT_SUM)
-CUSTOMERS = struct(customer_id=BIGINT, last_purchase=WALL_CLOCK, frequency=BIGINT, monetary=AMOUNT_SUM, is_repeat=BOOLEAN)
+CUSTOMERS = struct(
+    customer_id=BIGINT, last_purchase=WALL_CLOCK, frequency=BIGINT, monetary=AMOUNT_SUM, is_repeat=BOOLEAN
+)
 PRODUCTS = struct(stock_code=TEXT, total_quantity_sold=BIGINT, total_revenue=AMOUNT_SUM)
 
 
@@ -35,7 +37,8 @@ def track_months(spark: SparkSession, lines_folder: str, folder: str, pace: Pace
     months = lines.groupBy(month_of(F.col("invoice_date")).alias("month")).agg(
         F.count("*").alias("lines"), revenue().alias("monthly_sales")
     )
-    return _upsert_into(month_table(spark, folder), months.withColumn("year_month", month_label(F.col("month"))), folder, pace)
+    labelled = months.withColumn("year_month", month_label(F.col("month")))
+    return _upsert_into(month_table(spark, folder), labelled, folder, pace)
 
 
 def track_customers(spark: SparkSession, lines_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -47,7 +50,8 @@ def track_customers(spark: SparkSession, lines_folder: str, folder: str, pace: P
     customers = events.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"), F.count("invoice").alias("frequency"), revenue().alias("monetary")
     )
-    return _upsert_into(customer_table(spark, folder), customers.withColumn("is_repeat", F.col("frequency") > 1), folder, pace)
+    flagged = customers.withColumn("is_repeat", F.col("frequency") > 1)
+    return _upsert_into(customer_table(spark, folder), flagged, folder, pace)
 
 
 def track_products(spark: SparkSession, raw_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:

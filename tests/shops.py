@@ -117,7 +117,8 @@ def themed_lines() -> tuple[list[tuple], list[tuple]]:
         liked = generator.sample(range(customer % 5, 100, 5), 12)
         for place, product in enumerate([*liked, generator.randrange(100)]):
             description = f"{THEMES[product % 5]} GIFT OF THE YEAR no{product}"
-            bought = line(customer, f"P{product}", generator.randint(1, 6), generator.randrange(300), description=description)
+            quantity, day = generator.randint(1, 6), generator.randrange(300)
+            bought = line(customer, f"P{product}", quantity, day, description=description)
             (hidden if place < 2 else shown).append(bought)
     return shown, hidden
 
@@ -129,7 +130,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     # The last two sort one way by code point and the other way in UTF-16.
     codes = [*(f"0{number}" for number in range(10, 22)), "", "010 ", "a", "A", 'x,"y"\\', "two\r\nlines", "ﬁ", "🎁"]
     parts = ["RED", "red", "Mug", "of", "THE", "1½", "no_7", "x", "CAFÉS", "ПОДАРОК", "Straße", "tin,", "青い"]
-    descriptions = [None, "", " ", "of the", "tin mug " * 400, *(" ".join(generator.choices(parts, k=4)) for _ in range(9))]
+    descriptions = [None, "", " ", "of the", "tin mug " * 400]
+    descriptions += [" ".join(generator.choices(parts, k=4)) for _ in range(9)]
     times = [datetime(2023, 3, 12, 2, 30), datetime(2023, 10, 31, 23, 59, 59, 999_999), datetime(2023, 11, 1), None]
     times += [datetime(2022, 11, 1) + timedelta(hours=generator.randrange(12_000)) for _ in range(25)]
     invoices = [None, "", "c1", " C2", *map(str, range(100, 130))]
@@ -149,7 +151,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     lines += [line(2**40, "wordless"), line(31, "011"), line(32, "011"), (*[None] * 6, 33, None, None)]
 
     date_texts = [None, "", "pending", "2024-02-30 10:15:00", "2024-01-01 24:00:00", "2024-1-1 10:00:00"]
-    date_texts += [" 2024-01-01 10:00:00", "2024-01-01 10:00:00\n", "3/10/2024 2:30", "02/09/2024 07:05", "2/30/2024 1:00"]
+    date_texts += [" 2024-01-01 10:00:00", "2024-01-01 10:00:00\n"]
+    date_texts += ["3/10/2024 2:30", "02/09/2024 07:05", "2/30/2024 1:00"]
     date_texts += [f"{time:%Y-%m-%d %H:%M:%S}" for time in times if time]
     raw = [
         (pick([*invoices[::2], "C9", "900", "901"]), pick([None, "new", "New", "newer", *codes]), pick(descriptions))
@@ -164,7 +167,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         return pick([[0.0] * 4, *([generator.randint(-2, 2) / 4 for _ in range(4)] for _ in range(5))])
 
     terms = ["red", "mug", "tin", "1½", "подарок", "unused"]
-    features = [[{"term": term, "weight": pick([0.25, 0.5])} for term in generator.sample([*terms, "lost"], 2)] for _ in range(8)]
+    features = [
+        [{"term": term, "weight": pick([0.25, 0.5])} for term in generator.sample([*terms, "lost"], 2)]
+        for _ in range(8)
+    ]
     requests = [
         (request, times[0], customer, pick([None, -1, 0, 1, 3, 2**31 - 1]))
         for request in range(12)
@@ -174,10 +180,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "invoice_lines": lines,
         "raw_invoice_lines": raw,
         "invoice_csv_lines": [
-            *((name, number, text) for name in ("a.csv", "_b c.csv") for number, text in enumerate([HEADER, "", *CSV_RECORDS], 1)),
+            *(("a.csv", number, text) for number, text in enumerate([HEADER, "", *CSV_RECORDS], 1)),
+            *(("_b c.csv", number, text) for number, text in enumerate([HEADER, *CSV_RECORDS], 1)),
             ("header only.csv", 1, HEADER),
         ],
-        "customer_factors": [(customer, model, vector()) for customer in (*range(25), 77) for model in ("als", "bpr", "x")],
+        "customer_factors": [(known, model, vector()) for known in (*range(25), 77) for model in ("als", "bpr", "x")],
         "product_factors": [(code, model, vector()) for code in codes[1:] for model in ("als", "bpr", "y")],
         "hybrid_customers": [(customer, pick([0.0, -0.5]), vector()) for customer in (*range(25), 77)],
         "hybrid_products": [(code, pick([[], *features])) for code in codes[2:]],

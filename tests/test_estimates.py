@@ -1,4 +1,3 @@
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -38,7 +37,7 @@ def test_country_reach_is_close_at_every_level(spark, folder, lines):
 
 
 def test_product_reach_is_close(spark, folder, lines):
-    groups = {code if isinstance(code, str) else None: group for code, group in lines.groupby("stock_code", dropna=False)}
+    groups = {None if pd.isna(code) else code: group for code, group in lines.groupby("stock_code", dropna=False)}
     reach = estimates.approx_product_reach(spark, folder).collect()
     assert len(reach) == len(groups)
     for row in reach:
@@ -51,7 +50,8 @@ def test_the_approximate_cutoff_is_near_four_fifths(spark, folder, lines):
     times = lines[lines.stock_code.notna() & (lines.quantity > 0)].invoice_date.dropna()
     row = estimates.approx_time_cutoff(spark, folder).first()
     assert (times < row.cutoff).mean() <= 0.801 and (times <= row.cutoff).mean() >= 0.799
-    assert (row.lines, row.train_lines, row.test_lines) == (len(times), sum(times < row.cutoff), sum(times >= row.cutoff))
+    earlier = sum(times < row.cutoff)
+    assert (row.lines, row.train_lines, row.test_lines) == (len(times), earlier, len(times) - earlier)
 
 
 def test_approximate_scores_respect_ties_and_quintiles(spark, folder):

@@ -10,7 +10,8 @@ DOCUMENTS = "stock_code string, description string"
 def test_weights_worked_out_by_hand(spark):
     documents = frame(spark, [("1", "RED MUG"), ("2", "BLUE MUG"), ("3", "THE RED BAG")], DOCUMENTS)
     vocabulary = features.term_vocabulary(documents, {"the"}, features.ALL_WORDS)
-    weights = {(row.stock_code, row.term): row.weight for row in features.tfidf(documents, vocabulary, {"the"}).collect()}
+    rows = features.tfidf(documents, vocabulary, {"the"}).collect()
+    weights = {(row.stock_code, row.term): row.weight for row in rows}
     expected = {("1", "red"): 0.707107, ("2", "blue"): 0.795961, ("3", "bag"): 0.795961}
     expected |= {("1", "mug"): 0.707107, ("2", "mug"): 0.605349, ("3", "red"): 0.605349}
     assert weights == pytest.approx(expected, abs=1e-6)
@@ -28,7 +29,8 @@ def test_a_long_description_is_read_to_its_end(spark):
 
 def test_both_ends_of_the_frequency_band_are_kept(spark):
     # In floating point, 0.7 * 90 falls just short of 63.
-    documents = [(str(number), " ".join(f"in{count}" for count in (4, 5, 63, 64) if number < count)) for number in range(90)]
+    texts = [" ".join(f"in{count}" for count in (4, 5, 63, 64) if number < count) for number in range(90)]
+    documents = [(str(number), text) for number, text in enumerate(texts)]
     settings = features.TextSettings(min_documents=5, max_share=0.7)
     vocabulary = features.term_vocabulary(frame(spark, documents, DOCUMENTS), (), settings)
     assert_same_rows(vocabulary.select("term"), [("in5",), ("in63",)])

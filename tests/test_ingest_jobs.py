@@ -26,7 +26,7 @@ def old_lines(spark):
     return frame(spark, [line(9, "OLD"), line(9, "OLD"), line(1, "GONE", day=100, invoice="500001")], INVOICE_LINES)
 
 
-def test_the_daily_job_resumes_at_its_first_unfinished_step(spark, tmp_path, new_run, new_table, raw, old_lines, monkeypatch):
+def test_the_daily_job_resumes_where_it_stopped(spark, tmp_path, new_run, new_table, raw, old_lines, monkeypatch):
     (tmp_path / "exports").mkdir()
     with open(tmp_path / "exports" / "day.csv", "w", newline="") as export:
         csv.writer(export).writerows([HEADER.split(","), *TWELVE_LINES, BAD_DATE, ("cut", "off"), NO_INVOICE])
@@ -48,7 +48,9 @@ def test_the_daily_job_resumes_at_its_first_unfinished_step(spark, tmp_path, new
     assert_same_rows(warehouse.read(), clean_sales(raw))
 
 
-@pytest.mark.parametrize("change", [lambda rows: rows.drop("country"), lambda rows: rows.withColumn("price", rows.quantity)])
+@pytest.mark.parametrize(
+    "change", [lambda rows: rows.drop("country"), lambda rows: rows.withColumn("price", rows.quantity)]
+)
 def test_a_load_with_another_schema_is_refused(tmp_path, new_table, old_lines, change):
     warehouse = new_table(warehouse_table, old_lines)
     change(old_lines).write.parquet(str(tmp_path / "published"))

@@ -28,8 +28,9 @@ def start():
 
 @pytest.fixture
 def warm_start(spark, quantities, start):
-    lines = [line(2**40 + customer, f"P{product:02}", int(quantity)) for (customer, product), quantity in np.ndenumerate(quantities)]
-    frame(spark, [*lines, line(1, None), line(2, "P00", -4), line(3, "P01", None)], INVOICE_LINES).createOrReplaceTempView("bought")
+    lines = [line(2**40 + row, f"P{column:02}", int(units)) for (row, column), units in np.ndenumerate(quantities)]
+    lines += [line(1, None), line(2, "P00", -4), line(3, "P01", None)]
+    frame(spark, lines, INVOICE_LINES).createOrReplaceTempView("bought")
     rows = [(f"P{product:02}", start[product].tolist()) for product in range(PRODUCTS - 2)] + [("retired", [9.0] * 4)]
     saved = frame(spark, rows, "stock_code string, factors array<double>")
     return lambda run: warm_start_als(run, "bought", saved, SETTINGS).collect()

@@ -40,7 +40,8 @@ def test_headline_figures_worked_out_by_hand(sales):
 
 def test_the_first_matching_rule_names_the_segment(spark):
     scores = range(1, 6)
-    triples = frame(spark, [(r, f, m) for r in scores for f in scores for m in scores], " int, ".join(rfm.SCORES) + " int")
+    schema = ", ".join(f"{name} int" for name in rfm.SCORES)
+    triples = frame(spark, [(r, f, m) for r in scores for f in scores for m in scores], schema)
     assert dict(rfm.rfm_segments(triples).groupBy("segment").count().collect()) == {
         "Champions": 4,
         "Loyal Customers": 26,
@@ -61,7 +62,8 @@ def test_scores_equal_ntile(spark, customers, tiles):
         "CAST(nullif(hash(id) % 40, 0) / 8 AS DECIMAL(38, 4)) AS monetary",
     )
     orders = ("recency DESC NULLS LAST", "frequency", "monetary")
-    expected = base.selectExpr("customer_id", *(f"ntile({tiles}) OVER (ORDER BY {order}, customer_id)" for order in orders))
+    builtin = (f"ntile({tiles}) OVER (ORDER BY {order}, customer_id)" for order in orders)
+    expected = base.selectExpr("customer_id", *builtin)
     assert_same_rows(rfm.rfm_scores(base, tiles).select("customer_id", *rfm.SCORES), expected)
 
 

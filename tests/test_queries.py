@@ -37,7 +37,9 @@ def test_odd_rows(spark, odd_dir, configure, capsys, query, sql):
     assert_matches_sql(result, sql, odd_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql("interactions", "features", "recommending", "evaluation")))
+@pytest.mark.parametrize(
+    ("query", "sql"), list(queries_with_sql("interactions", "features", "recommending", "evaluation"))
+)
 def test_plans_for_large_tables(spark, odd_dir, configure, query, sql):
     configure(TIGHT_LIMITS)
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)

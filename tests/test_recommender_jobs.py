@@ -49,14 +49,16 @@ def test_the_collaborative_job_exports_unbought_products_and_reports(spark, shop
 
 
 def test_models_are_compared_on_the_same_customers(spark, shop):
-    trainers = {name: partial(fit_als, settings=replace(SMALL_ALS, factors=size)) for name, size in (("poor", 1), ("good", 5))}
+    poor = replace(SMALL_ALS, factors=1)
+    trainers = {"poor": partial(fit_als, settings=poor), "good": partial(fit_als, settings=SMALL_ALS)}
     rows = {row.model: row for row in collaborative.compare_models(spark, shop, trainers, sample_size=100).collect()}
     assert rows["poor"].customers == rows["good"].customers == 100
     assert rows["poor"].precision < rows["good"].precision
 
 
 def test_leave_one_out_ranks_products_that_training_never_saw(spark, shop):
-    spark.table(shop).union(frame(spark, [line(1, "rare", day=900)], INVOICE_LINES)).createOrReplaceTempView("with_rare")
+    rare = frame(spark, [line(1, "rare", day=900)], INVOICE_LINES)
+    spark.table(shop).union(rare).createOrReplaceTempView("with_rare")
     row = collaborative.leave_one_out_evaluation(spark, "with_rare", SMALL_ALS).first()
     assert (row.customers, row.products) == (200, 101)
     assert row.hit_rate > 0.5 and row.mrr >= row.hit_rate / 10
@@ -81,7 +83,8 @@ def test_cross_validation_averages_its_folds_and_saves_a_model_of_everyone(spark
 
 
 def test_tuning_saves_the_first_of_the_best_settings(spark, shop, tmp_path):
-    rows = hybrid.tune_hybrid(spark, shop, {"of"}, str(tmp_path), [smaller(IDENTITY, epochs=0), IDENTITY, IDENTITY]).collect()
+    grid = [smaller(IDENTITY, epochs=0), IDENTITY, IDENTITY]
+    rows = hybrid.tune_hybrid(spark, shop, {"of"}, str(tmp_path), grid).collect()
     assert [row.is_best for row in rows] == [False, True, False]
     assert rows[1].precision == rows[2].precision
     assert HybridModel.load(spark, str(tmp_path)).parameters["epochs"] == 5
@@ -107,9 +110,10 @@ def test_a_second_refresh_changes_no_list(spark, odd_dir, new_run, new_table):
     assert_same_rows(published.read(), refreshed)
 
 
-def test_the_nightly_refresh_resumes_and_its_outputs_agree(spark, shop, exports, tmp_path, new_run, new_table, monkeypatch):
+def test_the_nightly_refresh_resumes_consistently(spark, shop, exports, tmp_path, new_run, new_table, monkeypatch):
     folders = (str(tmp_path / name) for name in ("model", "csv", "dashboards"))
-    outputs = nightly.NightlyOutputs(new_table(tables.warehouse_table, spark.table(shop)), new_table(tables.delivery_table), *folders)
+    warehouse = new_table(tables.warehouse_table, spark.table(shop))
+    outputs = nightly.NightlyOutputs(warehouse, new_table(tables.delivery_table), *folders)
     refresh = partial(nightly.nightly_refresh, new_run(), exports, {"of"}, outputs, IDENTITY)
     with stopping_in(hybrid, "train_hybrid"):
         refresh()

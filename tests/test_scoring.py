@@ -37,8 +37,9 @@ def random_search(seed, products, customers):
 
 
 def brute_force(catalogue, customer):
-    scores = {code: dot(customer["vector"], vector) for code, vector in catalogue.items() if code not in customer["excluded"]}
-    return [{"stock_code": code, "score": scores[code]} for code in sorted(scores, key=lambda code: (-scores[code], code))]
+    scores = {code: dot(customer["vector"], catalogue[code]) for code in catalogue.keys() - customer["excluded"]}
+    ranked = sorted(scores, key=lambda code: (-scores[code], code))
+    return [{"stock_code": code, "score": scores[code]} for code in ranked]
 
 
 @settings(deadline=None, max_examples=25, derandomize=True, database=None)
@@ -83,9 +84,10 @@ def test_approximate_lists_of_the_saved_model_miss_few_of_the_best(spark, data_d
 
 @pytest.fixture
 def model(spark):
+    values = "bias float, factors array<float>"
     return FactorModel(
-        frame(spark, [(1, 0.5, [1.0, 0.0]), (2, 0.0, [0.0, 1.0])], "customer_id bigint, bias float, factors array<float>"),
-        frame(spark, [("a", 0.25, [2.0, 0.0]), ("b", 0.0, [0.0, 3.0])], "stock_code string, bias float, factors array<float>"),
+        frame(spark, [(1, 0.5, [1.0, 0.0]), (2, 0.0, [0.0, 1.0])], f"customer_id bigint, {values}"),
+        frame(spark, [("a", 0.25, [2.0, 0.0]), ("b", 0.0, [0.0, 3.0])], f"stock_code string, {values}"),
     )
 
 

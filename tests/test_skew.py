@@ -20,7 +20,8 @@ def many_tasks(configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_join_equals_the_plain_join(spark, either_plan, how):
-    rows = spark.range(0, 300, 1, 6).selectExpr("id", "CASE WHEN id < 100 THEN 1 WHEN id < 150 THEN 2 WHEN id > 200 THEN id END AS key")
+    key = "CASE WHEN id < 100 THEN 1 WHEN id < 150 THEN 2 WHEN id > 200 THEN id END AS key"
+    rows = spark.range(0, 300, 1, 6).selectExpr("id", key)
     lookup = spark.range(1, 300, 2).selectExpr("id AS key", "-id AS value")
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
@@ -41,7 +42,8 @@ def test_a_table_is_measured_by_its_bytes(spark, configure):
     configure({limits.BROADCAST_BYTES.setting: 10_000})
     assert skew.fits_broadcast(spark.range(100))
     assert not skew.fits_broadcast(spark.range(1000))
-    assert not skew.fits_broadcast(spark.range(2).selectExpr("array(named_struct('text', repeat('x', 6000))) AS nested"))
+    nested = spark.range(2).selectExpr("array(named_struct('text', repeat('x', 6000))) AS nested")
+    assert not skew.fits_broadcast(nested)
 
 
 def test_narrowing_keeps_every_row_that_could_match(spark, either_plan):

@@ -12,7 +12,8 @@ SCHEMA = struct(key=TEXT, value=BIGINT)
 
 
 def session_on(master, settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=str, setCheckpointDir=str))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_the_shared_folder_is_the_one_that_the_session_names():

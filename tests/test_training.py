@@ -76,7 +76,8 @@ def test_odd_purchases_give_finite_and_repeatable_factors(spark, name):
     entries = sorted(TRAINERS[name](frame(spark, lines, INVOICE_LINES)).entries().collect())
     assert [row.id for row in entries] == ["-2", "1", str(2**50), "", "a", "b", "c"]
     assert np.isfinite([[row.bias, *row.factors] for row in entries]).all()
-    assert entries == sorted(TRAINERS[name](frame(spark, lines[::-1], INVOICE_LINES).repartition(3)).entries().collect())
+    reordered = frame(spark, lines[::-1], INVOICE_LINES).repartition(3)
+    assert entries == sorted(TRAINERS[name](reordered).entries().collect())
 
 
 @pytest.mark.parametrize("name", TRAINERS)
@@ -140,7 +141,8 @@ def warp_objective(scores):
 def test_each_pull_is_the_derivative_of_its_objective(loss, objective):
     random = np.random.default_rng(0)
     bought, drawn = 2 * random.normal(size=40) + 1, random.normal(size=(40, 4))
-    scores = losses.Comparison(bought, drawn, random.random((40, 4)) < 0.6, 1 + random.random(40), np.full(40, 3.0), 100)
+    is_unbought, weight = random.random((40, 4)) < 0.6, 1 + random.random(40)
+    scores = losses.Comparison(bought, drawn, is_unbought, weight, np.full(40, 3.0), 100)
     on_bought, on_drawn = loss(scores)
     for _ in range(5):
         nudge_bought, nudge_drawn = 1e-7 * random.normal(size=40), 1e-7 * random.normal(size=(40, 4))
@@ -152,7 +154,8 @@ def test_sparse_products_equal_dense_ones():
     random = np.random.default_rng(1)
     dense = random.normal(size=(70, 400)) * (random.random((70, 400)) < np.linspace(0, 1, 70)[:, None] ** 4)
     rows, columns = np.nonzero(dense)
-    sparse, right = SparseRows.from_entries(rows[::-1], columns[::-1], dense[rows, columns][::-1], 70), random.normal(size=(400, 3))
+    sparse = SparseRows.from_entries(rows[::-1], columns[::-1], dense[rows, columns][::-1], 70)
+    right = random.normal(size=(400, 3))
     np.testing.assert_allclose(sparse @ right, dense @ right, atol=1e-12)
     some = np.array([50, 0, 20])
     used, transposed = sparse.take(some).transposed()
