@@ -65,7 +65,7 @@ def _marts(shop: Shop) -> DataFrame:
     """build the staging view and the six marts, and test them"""
     options = shop.options
     results = shop.path("data_tests")
-    return marts.build_marts(shop.spark, shop.warehouse().name, results, options.database, options.strict)
+    return marts.build_marts(shop.spark, shop.warehouse().name, results, options.database, options.strict).summary()
 
 
 def _dashboards(shop: Shop) -> DataFrame:

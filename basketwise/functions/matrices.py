@@ -39,6 +39,12 @@ def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     return to_numpy(pc.index_in(values, known).fill_null(-1)).astype(np.int64)
 
 
+def compact(indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indexes in order, and where each index stands among them. Counting beats ``unique``'s sort."""
+    is_used = np.bincount(indexes) > 0
+    return np.flatnonzero(is_used), (np.cumsum(is_used) - 1).take(indexes)
+
+
 class SparseRows:
     """A sparse matrix stored row by row: how many entries each row has, and their columns and values."""
 
@@ -73,11 +79,11 @@ class SparseRows:
         lengths = self.lengths[rows]
         shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
         entries = np.repeat(shift, lengths) + np.arange(lengths.sum())
-        return SparseRows(lengths, self.columns[entries], self.values[entries])
+        return SparseRows(lengths, self.columns.take(entries), self.values.take(entries))
 
     def transposed(self) -> tuple[np.ndarray, SparseRows]:
         """The columns that have entries, and the matrix with one row for each of them."""
-        used, rows = np.unique(self.columns, return_inverse=True)
+        used, rows = compact(self.columns)
         return used, SparseRows.from_entries(rows, self.entry_rows(), self.values, len(used))
 
     def padded(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,8 +92,8 @@ class SparseRows:
         Equal lengths let one batched matrix product serve a whole group.
         """
         filled = np.flatnonzero(self.lengths)
-        classes = np.ceil(2 * np.log2(self.lengths[filled]))
-        for length_class in np.unique(classes):
+        classes = np.ceil(2 * np.log2(self.lengths[filled])).astype(np.uint8)
+        for length_class in np.flatnonzero(np.bincount(classes)):
             similar = filled[classes == length_class]
             slots = np.arange(self.lengths[similar].max())
             step = max(1, self.GROUP_ENTRIES // len(slots))
@@ -95,7 +101,7 @@ class SparseRows:
                 rows = similar[start : start + step]
                 real = slots < self.lengths[rows, None]
                 entries = (self.starts[rows, None] + slots) * real
-                yield rows, self.columns[entries], self.values[entries] * real
+                yield rows, self.columns.take(entries), self.values.take(entries) * real
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         product = np.zeros((len(self), dense.shape[1]), dense.dtype)

@@ -4,7 +4,11 @@ A matrix product finds the few products that can matter, and only those are scor
 order. Equal vectors therefore tie exactly, whatever batch, shard or processor they meet.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +21,31 @@ CELLS_AT_A_TIME = 500_000
 # Two ways of adding up a dot product differ by less than this share of the product of the vectors' lengths.
 ROUNDING_ERROR = 1e-12
 
-Entries = tuple[np.ndarray, np.ndarray]
 
+class Cells(NamedTuple):
+    """Places in the matrix of customers by products."""
 
-def _chunks(count: int, width: int) -> Iterator[np.ndarray]:
-    step = max(32, CELLS_AT_A_TIME // max(width, 1))
-    return (np.arange(start, min(start + step, count)) for start in range(0, count, step))
+    rows: np.ndarray
+    columns: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list[Cells]) -> Cells:
+        return cls(*np.hstack([np.empty((2, 0), np.int64), *parts]))
 
-def _joined(parts: list[Entries]) -> Entries:
-    rows, columns = zip((np.empty(0, np.int64),) * 2, *parts)
-    return np.concatenate(rows), np.concatenate(columns)
 
+@dataclass(frozen=True)
+class CustomerBatch:
+    """Customers' vectors, the products barred for each, and the ``slack`` within which two of their scores may tie."""
 
-def _exact_scores(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    scores = np.empty(len(rows))
-    for chunk in _chunks(len(rows), left.shape[1]):
-        scores[chunk] = np.cumsum(left[rows[chunk]] * right[columns[chunk]], axis=1)[:, -1]
-    return scores
+    vectors: np.ndarray
+    excluded: SparseRows
+    slack: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.vectors)
 
-def _near_top(scores: np.ndarray, n: int, slack: np.ndarray) -> Entries:
-    """A few cells of each row that include its ``n`` highest finite ones and all within ``slack`` of them."""
-    width = scores.shape[1]
-    # The n-th highest maximum over runs of columns is at most the n-th highest score, and needs no sorting of rows.
-    maxima = np.maximum.reduceat(scores, np.arange(0, width, max(1, width // (8 * n))), axis=1)
-    floor = np.sort(maxima, axis=1)[:, -min(n, width)] - slack
-    return np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(np.float64).min)[:, None]), width)
+    def take(self, rows: np.ndarray) -> CustomerBatch:
+        return CustomerBatch(self.vectors[rows], self.excluded.take(rows), self.slack[rows])
 
 
 class Catalogue:
@@ -53,142 +55,118 @@ class Catalogue:
         products = products.sort_by("stock_code")
         self.codes = products["stock_code"].combine_chunks()
         self.vectors = to_matrix(products["vector"])
-        self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
 
     def scores_of(self, customers: pa.Table) -> pa.Array:
         """For each customer, the scores of their ``wanted`` products; null without a ``vector`` or the product."""
-        known, lengths = to_numpy(customers["vector"].is_valid()), list_lengths(customers["wanted"])
-        vectors, rows = to_matrix(customers["vector"].drop_null()), np.repeat(np.cumsum(known) - 1, lengths)
+        has_vector = to_numpy(customers["vector"].is_valid())
+        vectors = to_matrix(customers["vector"].drop_null())
+        lengths = list_lengths(customers["wanted"])
+        rows = np.repeat(np.cumsum(has_vector) - 1, lengths)
         columns = positions_in(pc.list_flatten(customers["wanted"]), self.codes)
-        found, scores = np.repeat(known, lengths) & (columns >= 0), np.zeros(len(columns))
-        scores[found] = _exact_scores(vectors, rows[found], self.vectors, columns[found])
-        return to_lists(pa.array(scores, mask=~found), lengths)
+        known = np.repeat(has_vector, lengths) & (columns >= 0)
+        scores = np.zeros(len(columns))
+        scores[known] = _dot_products(vectors, self.vectors, Cells(rows[known], columns[known]))
+        return to_lists(pa.array(scores, mask=~known), lengths)
 
     def top_lists(self, customers: pa.Table, decimals: int | None = None) -> pa.Array:
         """For each customer ``vector``, its ``top_n`` best products outside ``excluded`` as (stock_code, score)."""
-        vectors = to_matrix(customers["vector"])
-        excluded = SparseRows.from_lists(customers["excluded"], None, self.codes)
+        batch = self._batch(customers, 0 if decimals is None else 10.0**-decimals)
         lengths = np.clip(to_numpy(customers["top_n"]), 0, len(self.codes))
-        slack = self._slack(vectors) + (0 if decimals is None else 10.0**-decimals)
         found = []
         for n in np.unique(lengths[lengths > 0]):
             asking = np.flatnonzero(lengths == n)
-            rows, columns = self.candidates(vectors[asking], excluded.take(asking), int(n), slack[asking])
-            found.append((asking[rows], columns))
-        best = self._best_of(vectors, _joined(found), lengths, decimals)
+            cells = self.candidates(batch.take(asking), int(n))
+            found.append(Cells(asking[cells.rows], cells.columns))
+        best = self.best_of(batch, Cells.joined(found), lengths, decimals)
         items = pa.StructArray.from_arrays([self.codes.take(best.columns), best.values], ["stock_code", "score"])
         return to_lists(items, best.lengths)
 
-    def candidates(self, vectors: np.ndarray, excluded: SparseRows, n: int, slack: np.ndarray) -> Entries:
-        """Customer rows and product columns that include each customer's ``n`` best."""
-        found = []
-        for chunk, scores in self._scores(vectors, excluded):
-            rows, columns = _near_top(scores, n, slack[chunk])
-            found.append((chunk[rows], columns))
-        return _joined(found)
-
     def products_ahead(self, customers: pa.Table) -> pa.Array:
         """For each customer, how many products come before their ``stock_code``, whose vector is ``target``.
 
         Products in ``excluded`` come last and all tie, the target too if it is a ``repurchase``.
         """
-        vectors, everyone = to_matrix(customers["vector"]), np.arange(len(customers))
-        excluded = SparseRows.from_lists(customers["excluded"], None, self.codes)
-        target_score = _exact_scores(vectors, everyone, to_matrix(customers["target"]), everyone)
+        batch = self._batch(customers)
+        everyone = np.arange(len(batch))
+        target_score = _dot_products(batch.vectors, to_matrix(customers["target"]), Cells(everyone, everyone))
         target_column = np.searchsorted(to_numpy(self.codes), to_numpy(customers["stock_code"]))
-        lower_excluded = excluded.entry_rows()[excluded.columns < np.repeat(target_column, excluded.lengths)]
-        ahead = len(self.codes) - excluded.lengths + np.bincount(lower_excluded, minlength=len(customers))
-
-        first_time = np.flatnonzero(~to_numpy(customers["repurchase"]) & (len(self.codes) > 0))
-        for chunk, scores in self._scores(vectors[first_time], excluded.take(first_time)):
-            asking = first_time[chunk]
-            score, slack = target_score[asking], self._slack(vectors[asking])
-            clearly = scores > (score + slack)[:, None]
-            rows, columns = np.nonzero((scores >= (score - slack)[:, None]) & ~clearly)
-            exact = _exact_scores(vectors, asking[rows], self.vectors, columns)
-            narrowly = (exact > score[rows]) | ((exact == score[rows]) & (columns < target_column[asking[rows]]))
-            ahead[asking] = clearly.sum(axis=1) + np.bincount(rows[narrowly], minlength=len(asking))
-        return pa.array(ahead, pa.int64())
-
-    def _scores(self, vectors: np.ndarray, excluded: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in _chunks(len(vectors), len(self.codes)):
-            scores, barred = vectors[chunk] @ self.vectors.T, excluded.take(chunk)
+
+        ahead = np.zeros(len(batch), np.int64)
+        for chunk, scores in self._scores(batch):
+            lead = scores - target_score[chunk, None]
+            slack = batch.slack[chunk, None]
+            close = _cells_where(np.abs(lead) <= slack)
+            rows = chunk[close.rows]
+            exact_lead = _dot_products(batch.vectors, self.vectors, Cells(rows, close.columns)) - target_score[rows]
+            wins = (exact_lead > 0) | ((exact_lead == 0) & (close.columns < target_column[rows]))
+            ahead[chunk] = (lead > slack).sum(axis=1) + np.bincount(close.rows[wins], minlength=len(chunk))
+
+        buyers = batch.excluded.entry_rows()
+        lower_excluded = np.bincount(buyers[batch.excluded.columns < target_column[buyers]], minlength=len(batch))
+        ahead_of_repurchase = len(self.codes) - batch.excluded.lengths + lower_excluded
+        return pa.array(np.where(to_numpy(customers["repurchase"]), ahead_of_repurchase, ahead))
+
+    def candidates(self, batch: CustomerBatch, n: int) -> Cells:
+        """A few cells for each customer that include their ``n`` best."""
+        found = []
+        for chunk, scores in self._scores(batch):
+            cells = near_top(scores, n, batch.slack[chunk])
+            found.append(Cells(chunk[cells.rows], cells.columns))
+        return Cells.joined(found)
+
+    def best_of(self, batch: CustomerBatch, cells: Cells, lengths: np.ndarray, decimals: int | None) -> SparseRows:
+        """Each customer's best cells in rank order, at most as many as their length, with the exact scores."""
+        scores = _dot_products(batch.vectors, self.vectors, cells)
+        merit = scores if decimals is None else np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
+        order = np.lexsort((cells.columns, -merit, cells.rows))
+        counts = np.bincount(cells.rows, minlength=len(batch))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        kept = order[place < np.repeat(lengths, counts)]
+        return SparseRows(np.minimum(counts, lengths), cells.columns[kept], scores[kept])
+
+    def _batch(self, customers: pa.Table, tolerance: float = 0) -> CustomerBatch:
+        vectors = to_matrix(customers["vector"])
+        longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
+        slack = ROUNDING_ERROR * longest * np.linalg.norm(vectors, axis=1) + tolerance
+        return CustomerBatch(vectors, SparseRows.from_lists(customers["excluded"], None, self.codes), slack)
+
+    def _scores(self, batch: CustomerBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time, with their scores for all products. Excluded products score minus infinity."""
+        if not len(self.codes):
+            return
+        for chunk in _chunks(len(batch), len(self.codes)):
+            scores = batch.vectors[chunk] @ self.vectors.T
+            barred = batch.excluded.take(chunk)
             scores[barred.entry_rows(), barred.columns] = -np.inf
             yield chunk, scores
 
-    def _slack(self, vectors: np.ndarray) -> np.ndarray:
-        return ROUNDING_ERROR * self.longest * np.linalg.norm(vectors, axis=1)
 
-    def _best_of(self, vectors: np.ndarray, found: Entries, lengths: np.ndarray, decimals: int | None) -> SparseRows:
-        """Each customer's best candidates in rank order, with their exact scores."""
-        rows, columns = found
-        scores = _exact_scores(vectors, rows, self.vectors, columns)
-        merit = scores if decimals is None else np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
-        order = np.lexsort((columns, -merit, rows))
-        counts = np.bincount(rows, minlength=len(vectors))
-        place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-        kept = order[place < np.repeat(lengths, counts)]
-        return SparseRows(np.minimum(counts, lengths), columns[kept], scores[kept])
+def near_top(scores: np.ndarray, n: int, slack: np.ndarray) -> Cells:
+    """A few cells of each row that include its ``n`` highest finite ones, and those that rounding could lift past."""
+    width = scores.shape[1]
+    # The n-th highest maximum over runs of columns is at most the n-th highest score, and needs no sorting of rows.
+    maxima = np.maximum.reduceat(scores, np.arange(0, width, max(1, width // (8 * n))), axis=1)
+    floor = np.sort(maxima, axis=1)[:, -min(n, width)]
+    near = scores >= np.maximum(floor - slack, np.finfo(np.float64).min)[:, None]
+    # Where much of the catalogue ties, as it does for a zero vector, only the first n of the tied can be chosen.
+    crowded = np.flatnonzero(np.count_nonzero(maxima >= floor[:, None], axis=1) > n)
+    tied = scores[crowded] == floor[crowded, None]
+    near[crowded] &= ~tied | (np.cumsum(tied, axis=1) <= n)
+    return _cells_where(near)
 
 
-class ClusteredCatalogue(Catalogue):
-    """Approximate search: products are clustered by direction, and a customer meets only their best clusters.
+def _cells_where(condition: np.ndarray) -> Cells:
+    return Cells(*np.divmod(np.flatnonzero(condition), condition.shape[1]))
 
-    How many clusters that takes is measured on a few customers of each batch, whose exact lists are computed. A
-    catalogue without clusters thus costs time and not accuracy.
-    """
 
-    RECALL = 0.98
-    TRIAL_CUSTOMERS = 64
-    CLUSTERING_PASSES = 6
+def _chunks(count: int, width: int) -> Iterator[np.ndarray]:
+    step = max(32, CELLS_AT_A_TIME // max(width, 1))
+    return (np.arange(start, min(start + step, count)) for start in range(0, count, step))
 
-    def __init__(self, products: pa.Table):
-        super().__init__(products)
-        count = len(self.codes)
-        self.cluster = np.arange(count) % max(1, round(count**0.5))
-        for _ in range(self.CLUSTERING_PASSES if count else 0):
-            sums = self._members() @ self.vectors
-            directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(np.float64).tiny)
-            self.cluster = np.unique((self.vectors @ directions.T).argmax(axis=1), return_inverse=True)[1]
-        members = self._members()
-        self.centres = (members @ self.vectors) / members.lengths[:, None]
-        self.members = np.split(members.columns, members.starts[1:])
-
-    def _members(self) -> SparseRows:
-        count = len(self.cluster)
-        return SparseRows.from_entries(self.cluster, np.arange(count), np.ones(count), self.cluster.max(initial=-1) + 1)
-
-    def candidates(self, vectors: np.ndarray, excluded: SparseRows, n: int, slack: np.ndarray) -> Entries:
-        preference = np.argsort(np.argsort(-(vectors @ self.centres.T), axis=1), axis=1)
-        probes = self._probes_needed(vectors, excluded, n, slack, preference)
-        scores = np.full((len(vectors), probes, n), -np.inf)
-        products = np.zeros(scores.shape, np.int64)
-        barred_rows, barred_cluster = excluded.entry_rows(), self.cluster[excluded.columns]
-        in_reach = preference[barred_rows, barred_cluster] < probes
-        for cluster, members in enumerate(self.members):
-            rows = np.flatnonzero(preference[:, cluster] < probes)
-            met = vectors[rows] @ self.vectors[members].T
-            barred = in_reach & (barred_cluster == cluster)
-            barred_members = np.searchsorted(members, excluded.columns[barred])
-            met[np.searchsorted(rows, barred_rows[barred]), barred_members] = -np.inf
-            keep = min(n, len(members))
-            best = np.argpartition(met, -keep, axis=1)[:, -keep:]
-            scores[rows, preference[rows, cluster], :keep] = np.take_along_axis(met, best, axis=1)
-            products[rows, preference[rows, cluster], :keep] = members[best]
-        rows, slots = _near_top(scores.reshape(len(vectors), -1), n, slack)
-        columns = products.reshape(len(vectors), -1)[rows, slots]
-
-        # Whoever has bought nearly all of their best clusters is searched exactly, so that no list comes out short.
-        is_short = np.bincount(rows, minlength=len(vectors)) < n
-        short, served = np.flatnonzero(is_short), ~is_short[rows]
-        short_rows, short_columns = super().candidates(vectors[short], excluded.take(short), n, slack[short])
-        return _joined([(rows[served], columns[served]), (short[short_rows], short_columns)])
-
-    def _probes_needed(
-        self, vectors: np.ndarray, excluded: SparseRows, n: int, slack: np.ndarray, preference: np.ndarray
-    ) -> int:
-        trial = np.unique(np.linspace(0, len(vectors) - 1, self.TRIAL_CUSTOMERS).astype(np.int64))
-        found = super().candidates(vectors[trial], excluded.take(trial), n, slack[trial])
-        best = self._best_of(vectors[trial], found, np.full(len(trial), n), None)
-        depths = preference[trial[best.entry_rows()], self.cluster[best.columns]]
-        return 1 + int(np.quantile(np.append(depths, 0), self.RECALL, method="higher"))
+
+def _dot_products(left: np.ndarray, right: np.ndarray, cells: Cells) -> np.ndarray:
+    """The given cells of ``left @ right.T``, each added up from its first term to its last."""
+    scores = np.empty(len(cells.rows))
+    for chunk in _chunks(len(scores), left.shape[1]):
+        scores[chunk] = np.cumsum(left[cells.rows[chunk]] * right[cells.columns[chunk]], axis=1)[:, -1]
+    return scores

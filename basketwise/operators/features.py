@@ -65,13 +65,13 @@ def tfidf(
 ) -> DataFrame:
     """A row per document and known term: count times idf, scaled so that the document has length 1."""
     terms = description_terms(_by_document(documents), stop_words, word_pairs)
-    known = join_lookup(terms, vocabulary.select("term", "idf"), ["term"])
+    known = join_lookup(terms, vocabulary.where("idf > 0").select("term", "idf"), ["term"])
     weight = F.col("tf") * F.col("idf")
     # Adding in a fixed order gives equal documents equal lengths, down to the last bit.
     in_order = Window.partitionBy(*DOCUMENT).orderBy("term")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length = F.sqrt(F.sum(weight * weight).over(whole))
-    return known.select(*DOCUMENT, "term", F.try_divide(weight, length).alias("weight"))
+    return known.select(*DOCUMENT, "term", (weight / length).alias("weight"))
 
 
 def product_features(document_weights: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def product_features(document_weights: DataFrame) -> DataFrame:
     weight = F.col("weight")
     summed = materialize(document_weights.groupBy("stock_code", "term").agg(_orderless_sum(weight).alias("weight")))
     lengths = summed.groupBy("stock_code").agg(F.sqrt(_orderless_sum(weight * weight)).alias("length"))
-    scaled = F.try_divide(weight, F.col("length"))
+    scaled = weight / F.col("length")
     return join_lookup(summed, lengths, ["stock_code"]).select("stock_code", "term", scaled.alias("weight"))
 
 

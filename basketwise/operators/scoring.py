@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from basketwise.functions.hashing import bucket
 from basketwise.limits import BROADCAST_VECTORS, task_count
 from basketwise.models.factors import FactorModel
-from basketwise.operators.catalogue import Catalogue, ClusteredCatalogue
+from basketwise.operators.catalogue import Catalogue
+from basketwise.operators.clustered_catalogue import ClusteredCatalogue
 from basketwise.operators.interactions import PAIR, by_customer, product_sets
 from basketwise.operators.skew import join_lookup
 from basketwise.schemas import BIGINT, DOUBLE, TEXT, struct

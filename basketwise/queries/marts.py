@@ -121,7 +121,8 @@ RFM_SEGMENTS_SQL = f"""
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the staging view and the six marts; return each view's size, revenue and test failures."""
     table = inputs.warehouse_name(spark, data_dir)
-    return amounts_as_double(mart_build.build_marts(spark, table, scratch_folder(spark, "data-tests")))
+    build = mart_build.build_marts(spark, table, scratch_folder(spark, "data-tests"))
+    return amounts_as_double(build.summary())
 
 
 BUILD_MARTS_SQL = """

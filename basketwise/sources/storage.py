@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import unquote, urlparse
 
@@ -17,6 +18,8 @@ from basketwise.limits import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives the loss of any of them."""
@@ -32,18 +35,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new folder inside the shared one. It is removed with its ``scratch_scope``, or when the application ends."""
+    parent = _scope_folder.get() or shared_folder(spark).rstrip("/")
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     files, path = _resolve(spark, folder)
     files.mkdirs(path)
-    files.deleteOnExit(path)
+    if not _scope_folder.get():
+        files.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, so that a stream doesn't pile them up."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder that is removed again when the block succeeds, and kept for recovery when it fails."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
+    """Make a folder with a new random name. It is removed when the block succeeds, and kept for recovery otherwise."""
+    folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
     files, path = _resolve(spark, folder)
     files.mkdirs(path)
     yield folder

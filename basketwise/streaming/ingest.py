@@ -10,6 +10,7 @@ from basketwise.operators import cleaning
 from basketwise.parallel import concurrently
 from basketwise.schemas import BIGINT, INVOICE_LINES, RAW_LINES, TEXT, struct
 from basketwise.sources import csv_exports
+from basketwise.sources.storage import scratch_scope
 from basketwise.streaming.batches import Pace, append_batch, first_arrivals, read_batches, start, watch_parquet
 
 LEDGER = struct(file_name=TEXT, records=BIGINT, malformed=BIGINT, landed=BIGINT)
@@ -18,6 +19,7 @@ LEDGER = struct(file_name=TEXT, records=BIGINT, malformed=BIGINT, landed=BIGINT)
 def land_exports(spark: SparkSession, csv_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Land each CSV file once: its records in ``raw``, its malformed ones in ``quarantine``, and a ``ledger`` row."""
 
+    @scratch_scope(spark)
     def land(scanned: DataFrame, batch_id: int) -> None:
         checked = csv_exports.check_records(csv_exports.number_lines(scanned))
         records, malformed = F.count("*"), F.count("reason")

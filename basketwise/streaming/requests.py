@@ -10,7 +10,7 @@ from basketwise.operators.interactions import bought_pairs
 from basketwise.operators.scoring import answer_requests
 from basketwise.operators.skew import narrow_to
 from basketwise.schemas import BIGINT, REQUESTS, TEXT, struct
-from basketwise.sources.storage import materialize
+from basketwise.sources.storage import materialize, scratch_scope
 from basketwise.streaming.batches import Pace, append_batch, first_arrivals, read_batches, start, watch_parquet
 
 ANSWERS = struct(request_id=BIGINT, customer_id=BIGINT, status=TEXT, items=ArrayType(TEXT))
@@ -26,6 +26,7 @@ def serve_requests(
     bought = materialize(bought_pairs(sales))
     calls = watch_parquet(sales.sparkSession, requests_folder, REQUESTS, pace).drop("requested_at")
 
+    @scratch_scope(sales.sparkSession)
     def answer(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch)
         answers = answer_requests(model, asked, narrow_to(bought, asked, "customer_id"))

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from basketwise.models.factors import FactorModel
 from basketwise.operators import scoring
-from basketwise.operators.catalogue import Catalogue, ClusteredCatalogue
+from basketwise.operators.catalogue import Catalogue
+from basketwise.operators.clustered_catalogue import ClusteredCatalogue
 from basketwise.queries import recommending
 from tests.comparing import assert_same_rows
 from tests.shops import frame

@@ -29,6 +29,14 @@ def test_stored_frames_lie_in_the_shared_folder(spark):
     assert storage.reads_from(storage.materialize(spark.range(3)), storage.shared_folder(spark))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    earlier = storage.scratch_folder(spark, "earlier")
+    with storage.scratch_scope(spark):
+        inner = storage.scratch_folder(spark, "inner")
+    later = storage.scratch_folder(spark, "later")
+    assert [storage.exists(spark, folder) for folder in (earlier, inner, later)] == [True, False, True]
+
+
 def test_a_keyed_table_holds_the_newest_row_of_each_key_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2), {}
     assert table.read().isEmpty()
