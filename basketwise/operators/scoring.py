@@ -1,23 +1,14 @@
-"""Scores, top-N lists and ranks from a factor model, with no row ever made for each customer and product.
+"""Scores, top-N lists and ranks from a factor model."""
 
-Customers stream through tasks that hold product vectors. A catalogue that is checked to be small is broadcast. A
-larger one is cut into shards, each block of customers meets each shard, and the partial answers are merged.
-"""
+from functools import partial
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
-from basketwise.functions.hashing import bucket
-from basketwise.limits import BROADCAST_VECTORS, task_count
 from basketwise.models.factors import FactorModel
 from basketwise.operators.catalogue import Catalogue
+from basketwise.operators.catalogue_scan import Question, scan_catalogue
 from basketwise.operators.clustered_catalogue import ClusteredCatalogue
 from basketwise.operators.interactions import PAIR, by_customer, product_sets
 from basketwise.operators.skew import join_lookup
@@ -25,7 +16,6 @@ from basketwise.schemas import BIGINT, DOUBLE, TEXT, struct
 from basketwise.sources.storage import materialize
 
 DEFAULT_REQUEST_LENGTH = 10
-CUSTOMERS_PER_BLOCK = 50_000
 ITEMS = ArrayType(struct(stock_code=TEXT, score=DOUBLE))
 
 
@@ -37,7 +27,8 @@ def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     asking = product_sets(pairs, "wanted").join(model.customer_vectors(), "customer_id", "left")
     answers = F.collect_list("answer")
     merged = F.aggregate(answers, answers[0], lambda left, right: F.zip_with(left, right, F.ifnull))
-    scored = _ask_catalogue(model, asking, ["customer_id", "wanted"], Catalogue.scores_of, ArrayType(DOUBLE), merged)
+    question = Question(Catalogue.scores_of, ArrayType(DOUBLE), ["customer_id", "wanted"])
+    scored = scan_catalogue(model, asking, question, merged)
     return scored.select("customer_id", F.inline(F.arrays_zip("wanted", "answer"))).toDF(*PAIR, "score")
 
 
@@ -102,7 +93,7 @@ def held_out_rank(model: FactorModel, pairs: DataFrame) -> DataFrame:
     targets = model.product_vectors().withColumnRenamed("vector", "target")
     asking = join_lookup(customers, targets, [*model.keys, "stock_code"])
     keys = [*model.keys, "customer_id", "stock_code"]
-    counted = _ask_catalogue(model, asking, keys, Catalogue.products_ahead, BIGINT, F.sum("answer"))
+    counted = scan_catalogue(model, asking, Question(Catalogue.products_ahead, BIGINT, keys), F.sum("answer"))
     return counted.select(*keys, (F.col("answer") + 1).alias("rank"))
 
 
@@ -126,55 +117,6 @@ def _top_lists(
 
     ordered = F.sort_array(F.transform(F.flatten(F.collect_list("answer")), sortable))["item"]
     merged = F.slice(ordered, 1, F.greatest("top_n", F.lit(0)))
-    question = partial(Catalogue.top_lists, decimals=decimals)
-    lists = _ask_catalogue(model, asking, keys, question, ITEMS, merged, search)
+    question = Question(partial(Catalogue.top_lists, decimals=decimals), ITEMS, keys, search)
+    lists = scan_catalogue(model, asking, question, merged)
     return lists.withColumnRenamed("answer", "items")
-
-
-def _ask_catalogue(
-    model: FactorModel,
-    customers: DataFrame,
-    keys: Sequence[str],
-    question: Callable[[Catalogue, pa.Table], pa.Array],
-    answer_type: DataType,
-    merge: Column,
-    search: type[Catalogue] = Catalogue,
-) -> DataFrame:
-    """Each customer's ``keys`` with the catalogue's ``answer``. ``merge`` aggregates the answers of several shards."""
-    spark, products, by_model = customers.sparkSession, model.product_vectors(), bool(model.keys)
-    schema = StructType([*(customers.schema[key] for key in keys), StructField("answer", answer_type)])
-    limit = BROADCAST_VECTORS.get(spark)
-
-    def answer(catalogue: Catalogue, batch: pa.Table) -> pa.Table:
-        return batch.select(keys).append_column("answer", question(catalogue, batch))
-
-    held = products.limit(limit + 1).toArrow()
-    if held.num_rows <= limit:
-        shared = spark.sparkContext.broadcast(held)
-
-        def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            catalogue_of = cache(lambda name: search(_of_model(shared.value, name)))
-            for batch in map(pa.table, batches):
-                for name in batch["model"].unique().to_pylist() if by_model else [None]:
-                    yield from answer(catalogue_of(name), _of_model(batch, name)).to_batches()
-
-        return customers.mapInArrow(answer_batches, schema)
-
-    shards = math.ceil(products.count() / limit)
-    blocks = math.ceil(max(model.customers.count() / CUSTOMERS_PER_BLOCK, task_count(spark) / shards))
-    cell = [*model.keys, "_block", "_shard"]
-    left = customers.withColumns({"_block": bucket("customer_id", blocks), "_shard": _each_of(shards)})
-    right = products.repartition(task_count(spark), "stock_code").withColumns(
-        {"_block": _each_of(blocks), "_shard": bucket("stock_code", shards)}
-    )
-    cells = left.groupBy(*cell).cogroup(right.groupBy(*cell))
-    answers = cells.applyInArrow(lambda batch, shard: answer(search(shard), batch), schema)
-    return answers.groupBy(*keys).agg(merge.alias("answer"))
-
-
-def _of_model(rows: pa.Table, name: str | None) -> pa.Table:
-    return rows if name is None else rows.filter(pc.equal(rows["model"], name))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

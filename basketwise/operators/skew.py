@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
@@ -13,6 +13,8 @@ from basketwise.limits import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 WORD_BYTES = 8
 # What a broadcast hash table spends on a row besides its values.
 ROW_OVERHEAD_BYTES = 32
+# A stage of costly groups has at most this many times the usual number of tasks.
+MAX_WAVES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -88,6 +90,15 @@ def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     return large.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("_wanted")), "semi")
 
 
+def even_groups(rows: DataFrame, column: str, count: int, *keys: str) -> GroupedData:
+    """Group by a column of numbers below ``count``, and by ``keys``, dealing the numbers out to tasks in turn.
+
+    Hashing a few costly groups would leave some tasks with several of them and others with none.
+    """
+    partitions = min(count, MAX_WAVES * task_count(rows.sparkSession))
+    return rows.repartitionById(partitions, column).groupBy(column, *keys)
+
+
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which numbers identical rows from 1 and so makes every row distinct.
 

@@ -87,8 +87,8 @@ def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -
 
 def kfold_split(lines: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add a random ``fold`` from 1. The folds differ by at most one line, the earlier ones being larger."""
-    drawn, order = _with_draw(lines, lines.columns, seed), ["draw", *lines.columns, "copy"]
-    tiled = with_tile(drawn, order, folds, ranges=f"floor(draw * {range_count(lines)})")
+    drawn = materialize(_with_draw(lines, lines.columns, seed))
+    tiled = with_tile(drawn, ["draw", *lines.columns, "copy"], folds, ranges=f"floor(draw * {range_count(lines)})")
     return tiled.select(*lines.columns, F.col("tile").alias("fold"))
 
 

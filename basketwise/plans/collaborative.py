@@ -18,6 +18,7 @@ from basketwise.operators.interactions import PAIR, interaction_matrix, is_inter
 from basketwise.operators.scoring import held_out_rank, recommend_unseen
 from basketwise.parallel import concurrently
 from basketwise.plans.run import Run
+from basketwise.schemas import frame_of
 from basketwise.sources.snapshots import export_recommendations_csv, parquet_snapshot
 from basketwise.sources.storage import materialize
 from basketwise.sources.tables import scan_sales
@@ -135,4 +136,4 @@ def warm_start_als(
         return number, problem().objective(swept), problem().totals.customers, problem().product_count
 
     rows = [run.step(f"sweep-{number}", partial(sweep, number)) for number in range(1, settings.iterations + 1)]
-    return spark.createDataFrame(rows, "sweep int, objective double, customers bigint, products bigint")
+    return frame_of(spark, rows, "sweep int, objective double, customers bigint, products bigint")

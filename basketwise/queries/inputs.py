@@ -72,7 +72,7 @@ def scratch_run(spark: SparkSession) -> Run:
 
 def scratch_table(spark: SparkSession, kind: Callable[..., Table], rows: DataFrame | None = None) -> Table:
     """A new catalog table that a job may change, empty or as a copy of ``rows``."""
-    location = scratch_folder(spark, kind.__name__)
+    location = f"{scratch_folder(spark, 'catalog')}/{kind.__name__}"
     table = kind(spark, f"{kind.__name__}_{_tag(location)}", location)
     if rows is not None:
         table.append(rows)

@@ -1,6 +1,10 @@
 """The declared schemas of the tables that cross the library's boundary."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -38,6 +42,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A frame of a few rows. Unlike one made from a Python list, it starts no Python worker when it is read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 RAW_LINES = struct(
     invoice=TEXT,
     stock_code=TEXT,

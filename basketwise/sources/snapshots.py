@@ -1,8 +1,12 @@
 """Whole-folder outputs. Each write replaces the folder's older content."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketwise.parallel import concurrently
 from basketwise.schemas import RECOMMENDATIONS
 from basketwise.sources.csv_exports import DIALECT
 
@@ -20,6 +24,12 @@ def publish_dataset(frame: DataFrame, uri: str) -> None:
     frame.write.mode("overwrite").parquet(uri)
 
 
+def publish_datasets(frames: Mapping[str, DataFrame], parent: str) -> None:
+    """Write several frames at the same time, each to the folder of its name under ``parent``."""
+    spark = next(iter(frames.values())).sparkSession
+    concurrently(spark, [partial(publish_dataset, frame, f"{parent}/{name}") for name, frame in frames.items()])
+
+
 def export_recommendations_csv(recommendations: DataFrame, folder: str, with_rank: bool = True) -> None:
     """Write CSV files, each with the header ``customer_id,stock_code,score`` and optionally ``rank``."""
     recommendations.select(*_csv_schema(with_rank).names).write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -49,7 +49,12 @@ class Table:
     schema: StructType
     partitioning: Partitioning | None = None
 
-    def open(self) -> "Table":
+    @property
+    def changes_folder(self) -> str:
+        """Beside the table's folder, so that this holds nothing but current data."""
+        return f"{self.location.rstrip('/')}_changes"
+
+    def open(self) -> Self:
         """Create the table, or register the files that are already at its location."""
         partitioned = f"PARTITIONED BY ({self.partitioning.column} INT)" if self.partitioning else ""
         self.spark.sql(
@@ -76,6 +81,7 @@ class Table:
             raise TableNotEmptyError(f"{self.name} already holds rows")
 
     def replace(self, rows: DataFrame) -> None:
+        self._finish_pending()
         if storage.reads_from(rows, self.location):
             rows = storage.materialize(rows)
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.location, "overwrite")
@@ -89,7 +95,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: DataFrame, change_id: str) -> None:
         """Replace the stored rows that match ``keys``, a stored table of distinct keys, by ``rows``.
 
-        Only the files that hold such a row are rewritten. Their old versions are kept under ``_replaced``.
+        Only the files that hold such a row are rewritten. Their old versions are kept in the ``changes_folder``.
         """
         if self._is_applied(change_id):
             return
@@ -101,24 +107,24 @@ class Table:
 
     def _is_applied(self, change_id: str) -> bool:
         self._finish_pending()
-        return storage.exists(self.spark, f"{self.location}/_applied/{change_id}")
+        return storage.exists(self.spark, f"{self.changes_folder}/applied/{change_id}")
 
     def _commit(self, change_id: str, rows: DataFrame, replaced_files: list[str]) -> None:
-        with storage.staging_folder(self.spark, f"{self.location}/_staged") as staged:
+        with storage.staging_folder(self.spark, f"{self.changes_folder}/staged") as staged:
             self._writer(rows).parquet(staged, "append")
             change = {"staged": staged, "replaced_files": replaced_files}
-            storage.write_marker(self.spark, f"{self.location}/_pending/{change_id}", change)
+            storage.write_marker(self.spark, f"{self.changes_folder}/pending/{change_id}", change)
             self._finish_pending()
 
     def _finish_pending(self) -> None:
-        for change_id in storage.list_names(self.spark, f"{self.location}/_pending"):
-            marker = f"{self.location}/_pending/{change_id}"
+        for change_id in storage.list_names(self.spark, f"{self.changes_folder}/pending"):
+            marker = f"{self.changes_folder}/pending/{change_id}"
             change = storage.read_json(self.spark, marker)
             for number, file in enumerate(change["replaced_files"]):
                 if storage.exists(self.spark, file):
-                    storage.rename(self.spark, file, f"{self.location}/_replaced/{change_id}/{number}.parquet")
+                    storage.rename(self.spark, file, f"{self.changes_folder}/replaced/{change_id}/{number}.parquet")
             self._move_in(change["staged"], self.location)
-            storage.rename(self.spark, marker, f"{self.location}/_applied/{change_id}")
+            storage.rename(self.spark, marker, f"{self.changes_folder}/applied/{change_id}")
             self._refresh()
 
     def _move_in(self, source: str, target: str) -> None:

@@ -11,7 +11,6 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,11 +65,6 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
-
-
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     for name, schema in DATASET_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")

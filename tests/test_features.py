@@ -1,14 +1,14 @@
 import pytest
 
 from basketwise.operators import features
+from basketwise.schemas import frame_of
 from tests.comparing import assert_same_rows
-from tests.shops import frame
 
 DOCUMENTS = "stock_code string, description string"
 
 
 def test_weights_worked_out_by_hand(spark):
-    documents = frame(spark, [("1", "RED MUG"), ("2", "BLUE MUG"), ("3", "THE RED BAG")], DOCUMENTS)
+    documents = frame_of(spark, [("1", "RED MUG"), ("2", "BLUE MUG"), ("3", "THE RED BAG")], DOCUMENTS)
     vocabulary = features.term_vocabulary(documents, {"the"}, features.ALL_WORDS)
     rows = features.tfidf(documents, vocabulary, {"the"}).collect()
     weights = {(row.stock_code, row.term): row.weight for row in rows}
@@ -18,12 +18,13 @@ def test_weights_worked_out_by_hand(spark):
 
 
 def test_pairs_bridge_stop_words_single_characters_and_punctuation(spark):
-    terms = features.description_terms(frame(spark, [("1", "Tin of x, TIN-mug")], DOCUMENTS), {"of"}, word_pairs=True)
+    documents = frame_of(spark, [("1", "Tin of x, TIN-mug")], DOCUMENTS)
+    terms = features.description_terms(documents, {"of"}, word_pairs=True)
     assert_same_rows(terms.select("term", "tf"), [("tin", 2), ("mug", 1), ("tin tin", 1), ("tin mug", 1)])
 
 
 def test_a_long_description_is_read_to_its_end(spark):
-    terms = features.description_terms(frame(spark, [("1", "tin " * 5000 + "last")], DOCUMENTS), word_pairs=True)
+    terms = features.description_terms(frame_of(spark, [("1", "tin " * 5000 + "last")], DOCUMENTS), word_pairs=True)
     assert_same_rows(terms.select("term", "tf"), [("tin", 5000), ("last", 1), ("tin tin", 4999), ("tin last", 1)])
 
 
@@ -32,5 +33,5 @@ def test_both_ends_of_the_frequency_band_are_kept(spark):
     texts = [" ".join(f"in{count}" for count in (4, 5, 63, 64) if number < count) for number in range(90)]
     documents = [(str(number), text) for number, text in enumerate(texts)]
     settings = features.TextSettings(min_documents=5, max_share=0.7)
-    vocabulary = features.term_vocabulary(frame(spark, documents, DOCUMENTS), (), settings)
+    vocabulary = features.term_vocabulary(frame_of(spark, documents, DOCUMENTS), (), settings)
     assert_same_rows(vocabulary.select("term"), [("in5",), ("in63",)])

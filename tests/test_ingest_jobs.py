@@ -5,11 +5,11 @@ import pytest
 
 from basketwise.operators.cleaning import clean_sales
 from basketwise.plans import ingest
-from basketwise.schemas import INVOICE_LINES, RAW_LINES
+from basketwise.schemas import INVOICE_LINES, RAW_LINES, frame_of
 from basketwise.sources import csv_exports, tables
 from basketwise.sources.tables import SchemaMismatchError, Table, warehouse_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.shops import HEADER, TWELVE_LINES, frame, line, stopping_in
+from tests.shops import HEADER, TWELVE_LINES, line, stopping_in
 
 BAD_DATE = ("500011", "10001", "RED MUG", 1, "2010-02-30 10:00:00", 2.5, 1.0, "UK")
 NO_INVOICE = (None, "10001", "RED MUG", 1, None, 2.5, 1.0, "UK")
@@ -17,13 +17,13 @@ NO_INVOICE = (None, "10001", "RED MUG", 1, None, 2.5, 1.0, "UK")
 
 @pytest.fixture
 def raw(spark):
-    return frame(spark, [*TWELVE_LINES, BAD_DATE, NO_INVOICE], RAW_LINES)
+    return frame_of(spark, [*TWELVE_LINES, BAD_DATE, NO_INVOICE], RAW_LINES)
 
 
 @pytest.fixture
 def old_lines(spark):
     """Two copies of an unrelated line, and a line of an exported invoice that is alone in its month."""
-    return frame(spark, [line(9, "OLD"), line(9, "OLD"), line(1, "GONE", day=100, invoice="500001")], INVOICE_LINES)
+    return frame_of(spark, [line(9, "OLD"), line(9, "OLD"), line(1, "GONE", day=100, invoice="500001")], INVOICE_LINES)
 
 
 def test_the_daily_job_resumes_where_it_stopped(spark, tmp_path, new_run, new_table, raw, old_lines, monkeypatch):

@@ -5,8 +5,8 @@ from basketwise import limits
 from basketwise.models.als import AlsSettings, LeastSquares
 from basketwise.models.factors import FactorModel
 from basketwise.plans.collaborative import warm_start_als
-from basketwise.schemas import INVOICE_LINES
-from tests.shops import frame, line, stopping_in
+from basketwise.schemas import INVOICE_LINES, frame_of
+from tests.shops import line, stopping_in
 
 SETTINGS = AlsSettings(factors=4, iterations=2)
 CUSTOMERS, PRODUCTS = 30, 12
@@ -30,9 +30,9 @@ def start():
 def warm_start(spark, quantities, start):
     lines = [line(2**40 + row, f"P{column:02}", int(units)) for (row, column), units in np.ndenumerate(quantities)]
     lines += [line(1, None), line(2, "P00", -4), line(3, "P01", None)]
-    frame(spark, lines, INVOICE_LINES).createOrReplaceTempView("bought")
+    frame_of(spark, lines, INVOICE_LINES).createOrReplaceTempView("bought")
     rows = [(f"P{product:02}", start[product].tolist()) for product in range(PRODUCTS - 2)] + [("retired", [9.0] * 4)]
-    saved = frame(spark, rows, "stock_code string, factors array<double>")
+    saved = frame_of(spark, rows, "stock_code string, factors array<double>")
     return lambda run: warm_start_als(run, "bought", saved, SETTINGS).collect()
 
 

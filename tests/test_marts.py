@@ -8,16 +8,16 @@ from basketwise.plans.customer_mart import CustomerMart
 from basketwise.plans.dashboards import refresh_dashboards
 from basketwise.plans.marts import DataTestError, build_marts
 from basketwise.queries import inputs
-from basketwise.schemas import INVOICE_LINES, RAW_LINES
+from basketwise.schemas import INVOICE_LINES, RAW_LINES, frame_of
 from basketwise.sources.keyed_table import KeyedTable
 from basketwise.sources.tables import warehouse_table
 from tests.comparing import assert_same_rows
-from tests.shops import TWELVE_LINES, frame, line, stopping_in
+from tests.shops import TWELVE_LINES, line, stopping_in
 
 
 @pytest.fixture
 def sales(spark):
-    return clean_sales(frame(spark, TWELVE_LINES, RAW_LINES))
+    return clean_sales(frame_of(spark, TWELVE_LINES, RAW_LINES))
 
 
 def test_segments_worked_out_by_hand(sales):
@@ -41,7 +41,7 @@ def test_headline_figures_worked_out_by_hand(sales):
 def test_the_first_matching_rule_names_the_segment(spark):
     scores = range(1, 6)
     schema = ", ".join(f"{name} int" for name in rfm.SCORES)
-    triples = frame(spark, [(r, f, m) for r in scores for f in scores for m in scores], schema)
+    triples = frame_of(spark, [(r, f, m) for r in scores for f in scores for m in scores], schema)
     assert dict(rfm.rfm_segments(triples).groupBy("segment").count().collect()) == {
         "Champions": 4,
         "Loyal Customers": 26,
@@ -73,13 +73,13 @@ def test_views_follow_the_warehouse_and_are_visible_to_other_sessions(spark, sal
     build_marts(spark, warehouse.name, str(tmp_path / "results"), "followed", strict=True)
     assert [row.passed for row in spark.read.parquet(str(tmp_path / "results")).collect()] == [True] * 7
 
-    warehouse.append(frame(spark, [line(customer, "NEW", customer) for customer in range(10, 20)], INVOICE_LINES))
+    warehouse.append(frame_of(spark, [line(customer, "NEW", customer) for customer in range(10, 20)], INVOICE_LINES))
     assert_same_rows(spark.table("followed.rfm"), rfm.rfm(warehouse.read()))
     assert spark.newSession().table("followed.clv").count() == 16
 
 
 def test_strict_mode_stops_before_the_marts(spark, new_table, tmp_path):
-    warehouse = new_table(warehouse_table, frame(spark, [line(1, None)], INVOICE_LINES))
+    warehouse = new_table(warehouse_table, frame_of(spark, [line(1, None)], INVOICE_LINES))
     spark.sql("CREATE DATABASE stopped")
     with pytest.raises(DataTestError, match="stock_code"):
         build_marts(spark, warehouse.name, str(tmp_path / "results"), "stopped", strict=True)
@@ -103,8 +103,8 @@ def test_dashboard_tables_hold_the_figures_of_the_reports(spark, odd_dir, tmp_pa
 
 
 def test_the_stored_mart_counts_an_invoice_once_across_stops_and_repeats(spark, sales, tmp_path, either_plan):
-    new = frame(spark, [line(1, "A", 3), line(9, "A", None, country=None)], INVOICE_LINES)
-    export = new.union(frame(spark, [line(1, "A", invoice="500001"), line(1, "A", invoice=None)], INVOICE_LINES))
+    new = frame_of(spark, [line(1, "A", 3), line(9, "A", None, country=None)], INVOICE_LINES)
+    export = new.union(frame_of(spark, [line(1, "A", invoice="500001"), line(1, "A", invoice=None)], INVOICE_LINES))
     mart = CustomerMart(spark, str(tmp_path))
     mart.create(sales)
     with stopping_in(KeyedTable, "upsert"):

@@ -11,11 +11,11 @@ from basketwise.operators.interactions import PAIR
 from basketwise.operators.splits import per_customer_split
 from basketwise.plans import collaborative, hybrid, ingest, nightly, publishing
 from basketwise.queries import inputs
-from basketwise.schemas import INVOICE_LINES
+from basketwise.schemas import INVOICE_LINES, frame_of
 from basketwise.sources import tables
 from basketwise.sources.snapshots import read_recommendations_csv
 from tests.comparing import assert_same_rows, rows_of
-from tests.shops import HEADER, TWELVE_LINES, frame, line, stopping_in, themed_lines
+from tests.shops import HEADER, TWELVE_LINES, line, stopping_in, themed_lines
 from tests.test_training import smaller
 
 SMALL_ALS = AlsSettings(factors=5, iterations=3)
@@ -26,7 +26,7 @@ IDENTITY, HISTORY = smaller(IDENTITY_HYBRID, epochs=5), smaller(HISTORY_HYBRID,
 def shop(spark):
     """The name of a table of 2,600 themed purchases and four odd lines."""
     odd = [line(500, "P1", day=1), line(501, "returned", -1), line(502, None), line(503, "P1", None)]
-    frame(spark, [*sum(themed_lines(), []), *odd], INVOICE_LINES).createOrReplaceTempView("themed_shop")
+    frame_of(spark, [*sum(themed_lines(), []), *odd], INVOICE_LINES).createOrReplaceTempView("themed_shop")
     return "themed_shop"
 
 
@@ -57,7 +57,7 @@ def test_models_are_compared_on_the_same_customers(spark, shop):
 
 
 def test_leave_one_out_ranks_products_that_training_never_saw(spark, shop):
-    rare = frame(spark, [line(1, "rare", day=900)], INVOICE_LINES)
+    rare = frame_of(spark, [line(1, "rare", day=900)], INVOICE_LINES)
     spark.table(shop).union(rare).createOrReplaceTempView("with_rare")
     row = collaborative.leave_one_out_evaluation(spark, "with_rare", SMALL_ALS).first()
     assert (row.customers, row.products) == (200, 101)

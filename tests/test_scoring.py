@@ -9,8 +9,8 @@ from basketwise.operators import scoring
 from basketwise.operators.catalogue import Catalogue
 from basketwise.operators.clustered_catalogue import ClusteredCatalogue
 from basketwise.queries import recommending
+from basketwise.schemas import frame_of
 from tests.comparing import assert_same_rows
-from tests.shops import frame
 
 
 def dot(left, right):
@@ -87,8 +87,8 @@ def test_approximate_lists_of_the_saved_model_miss_few_of_the_best(spark, data_d
 def model(spark):
     values = "bias float, factors array<float>"
     return FactorModel(
-        frame(spark, [(1, 0.5, [1.0, 0.0]), (2, 0.0, [0.0, 1.0])], f"customer_id bigint, {values}"),
-        frame(spark, [("a", 0.25, [2.0, 0.0]), ("b", 0.0, [0.0, 3.0])], f"stock_code string, {values}"),
+        frame_of(spark, [(1, 0.5, [1.0, 0.0]), (2, 0.0, [0.0, 1.0])], f"customer_id bigint, {values}"),
+        frame_of(spark, [("a", 0.25, [2.0, 0.0]), ("b", 0.0, [0.0, 3.0])], f"stock_code string, {values}"),
     )
 
 

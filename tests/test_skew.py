@@ -3,9 +3,9 @@ from pyspark.sql import functions as F
 
 from basketwise import limits
 from basketwise.operators import skew
+from basketwise.schemas import frame_of
 from tests.comparing import assert_same_rows, rows_of
 from tests.conftest import TIGHT_LIMITS
-from tests.shops import frame
 
 
 def largest_task_share(rows):
@@ -32,7 +32,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, many_tasks):
 
 
 def test_a_large_group_of_copies_is_numbered_by_many_tasks(spark, many_tasks):
-    numbered = skew.number_copies(frame(spark, [(None,)] * 1005 + [("a",)] * 10 + [("b",)], "value string"))
+    numbered = skew.number_copies(frame_of(spark, [(None,)] * 1005 + [("a",)] * 10 + [("b",)], "value string"))
     expected = [(value, copy + 1) for value, copies in ((None, 1005), ("a", 10), ("b", 1)) for copy in range(copies)]
     assert_same_rows(numbered, expected)
     assert largest_task_share(numbered) < 0.3
@@ -47,5 +47,5 @@ def test_a_table_is_measured_by_its_bytes(spark, configure):
 
 
 def test_narrowing_keeps_every_row_that_could_match(spark, either_plan):
-    large, small = frame(spark, [(1,), (1,), (2,), (None,)], "key int"), frame(spark, [(1,), (None,)], "key int")
+    large, small = frame_of(spark, [(1,), (1,), (2,), (None,)], "key int"), frame_of(spark, [(1,), (None,)], "key int")
     assert [row for row in rows_of(skew.narrow_to(large, small, "key")) if row != (2,)] == [(1,), (1,), (None,)]

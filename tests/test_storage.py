@@ -2,11 +2,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from basketwise.schemas import BIGINT, TEXT, struct
+from basketwise.schemas import BIGINT, TEXT, frame_of, struct
 from basketwise.sources import storage
 from basketwise.sources.keyed_table import KeyedTable
 from tests.comparing import assert_same_rows
-from tests.shops import frame, stopping_in
+from tests.shops import stopping_in
 
 SCHEMA = struct(key=TEXT, value=BIGINT)
 
@@ -41,15 +41,15 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key_across_snapshots(spark,
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2), {}
     assert table.read().isEmpty()
     for version, changes in enumerate([{"a": 1, None: 2}, {"b": 3}, {None: 4}, {}, {"a": None}]):
-        table.upsert(frame(spark, changes.items(), SCHEMA), version)
+        table.upsert(frame_of(spark, changes.items(), SCHEMA), version)
         expected |= changes
         assert_same_rows(table.read(), expected.items())
 
 
 def test_a_keyed_table_ignores_unfinished_and_repeated_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.upsert(frame(spark, [("a", 1)], SCHEMA), 0)
+    table.upsert(frame_of(spark, [("a", 1)], SCHEMA), 0)
     with stopping_in(storage, "write_marker"):
-        table.upsert(frame(spark, [("a", 2)], SCHEMA), 1)
-    table.upsert(frame(spark, [("a", 3)], SCHEMA), 0)
+        table.upsert(frame_of(spark, [("a", 2)], SCHEMA), 1)
+    table.upsert(frame_of(spark, [("a", 3)], SCHEMA), 0)
     assert_same_rows(table.read(), [("a", 1)])

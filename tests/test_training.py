@@ -15,8 +15,8 @@ from basketwise.operators.popularity import popular_unseen
 from basketwise.operators.scoring import recommend_top_n, recommend_unseen
 from basketwise.plans.hybrid import all_lines, train_hybrid
 from basketwise.queries import inputs
-from basketwise.schemas import INVOICE_LINES
-from tests.shops import THEMES, frame, line, themed_lines
+from basketwise.schemas import INVOICE_LINES, frame_of
+from tests.shops import THEMES, line, themed_lines
 
 
 def smaller(settings, epochs=10):
@@ -39,12 +39,12 @@ TRAINERS = {
 
 @pytest.fixture(scope="module")
 def shown(spark):
-    return frame(spark, themed_lines()[0], INVOICE_LINES)
+    return frame_of(spark, themed_lines()[0], INVOICE_LINES)
 
 
 @pytest.fixture(scope="module")
 def recall(spark):
-    truth = metrics.truth_sets(frame(spark, themed_lines()[1], INVOICE_LINES))
+    truth = metrics.truth_sets(frame_of(spark, themed_lines()[1], INVOICE_LINES))
     return lambda lists: metrics.ranking_metrics(lists, truth).first().recall
 
 
@@ -64,7 +64,8 @@ def test_a_catalogue_too_large_to_broadcast_is_learnt_too(shown, recall, configu
 
 
 def test_a_product_that_was_never_sold_goes_to_those_who_like_its_theme(spark, shown):
-    listed = frame(spark, [line(0, f"new {theme}", description=f"{theme} novelty") for theme in THEMES], INVOICE_LINES)
+    novelties = [line(0, f"new {theme}", description=f"{theme} novelty") for theme in THEMES]
+    listed = frame_of(spark, novelties, INVOICE_LINES)
     model = hybrid(shown, smaller(IDENTITY_HYBRID)).for_new_products(listed.union(shown))
     firsts = recommend_top_n(model.factor_model(), 1).collect()
     assert np.mean([row.stock_code == f"new {THEMES[row.customer_id % 5]}" for row in firsts]) > 0.95
@@ -73,20 +74,20 @@ def test_a_product_that_was_never_sold_goes_to_those_who_like_its_theme(spark, s
 @pytest.mark.parametrize("name", ["als", "bpr", "lmf"])
 def test_odd_purchases_give_finite_and_repeatable_factors(spark, name):
     lines = [line(1, code, 2**62) for code in "abc" for _ in range(3)] + [line(-2, "a"), line(2**50, "")]
-    entries = sorted(TRAINERS[name](frame(spark, lines, INVOICE_LINES)).entries().collect())
+    entries = sorted(TRAINERS[name](frame_of(spark, lines, INVOICE_LINES)).entries().collect())
     assert [row.id for row in entries] == ["-2", "1", str(2**50), "", "a", "b", "c"]
     assert np.isfinite([[row.bias, *row.factors] for row in entries]).all()
-    reordered = frame(spark, lines[::-1], INVOICE_LINES).repartition(3)
+    reordered = frame_of(spark, lines[::-1], INVOICE_LINES).repartition(3)
     assert entries == sorted(TRAINERS[name](reordered).entries().collect())
 
 
 @pytest.mark.parametrize("name", TRAINERS)
 def test_no_purchases_give_an_empty_model(spark, name):
-    assert TRAINERS[name](frame(spark, [], INVOICE_LINES)).entries().isEmpty()
+    assert TRAINERS[name](frame_of(spark, [], INVOICE_LINES)).entries().isEmpty()
 
 
 def test_a_shop_without_descriptions_gets_zero_product_vectors(spark):
-    model = TRAINERS["identity"](frame(spark, [line(1, "a"), line(2, "b")], INVOICE_LINES))
+    model = TRAINERS["identity"](frame_of(spark, [line(1, "a"), line(2, "b")], INVOICE_LINES))
     assert [[row.bias, *row.factors] for row in model.products.collect()] == [[0.0] * 9] * 2
 
 
