@@ -98,7 +98,7 @@ def interaction_profile(lines: DataFrame, subsets: Mapping[str, Column]) -> Data
 
 def id_dictionary(frame: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of a column, with ``idx`` numbering them from 0 in ascending order."""
-    ids = materialize(frame.select(column).dropna().distinct())
+    ids = frame.select(column).dropna().distinct()
     return with_position(ids, [column]).select(column, (F.col("position") - 1).alias("idx"))
 
 

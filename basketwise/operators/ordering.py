@@ -4,65 +4,66 @@ The order is cut into ranges. A window works inside each range, and the totals o
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import wall_clock
-from basketwise.functions.hashing import uniform
 from basketwise.limits import task_count
+from basketwise.sources.storage import materialize
 
 RANGES_PER_TASK = 16
 MAX_RANGES = 32_768
 
+Order = Sequence[Column | str]
 
-def running_totals(
-    frame: DataFrame,
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    by: Sequence[str] = (),
-    ranges: str | None = None,
-) -> DataFrame:
-    """Add each amount's sum up to and including the row under its name, and its whole sum as ``<name>_total``.
 
-    The frame is read several times, so pass a stored table where it is costly.
+def running_totals(frame: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each amount's sum up to and including the row under its name, and its whole sum as ``<name>_total``.
 
-    Args:
-        order: SQL expressions, ascending with nulls first. They must tell all rows of a group apart.
-        amounts: values that are never null.
-        by: columns of a few large groups that are totalled separately.
-        ranges: SQL for a small integer that never falls along the order, if one is known; else ranges are sampled.
+    The order must tell all rows apart, so that no value can overfill a range, and the amounts must never be null.
     """
-    ranged = frame.selectExpr("*", *([f"{ranges} AS _range"] if ranges else sample_ranges(frame, [*by, *order])))
-    in_order = Window.partitionBy(*by, "_range").orderBy(*map(F.expr, order))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    joined = within.join(_range_offsets(ranged, amounts, by), [*by, "_range"])
-    running = [(F.col(name) + F.col(f"{name}_before")).alias(name) for name in amounts]
-    return joined.select(*frame.columns, *running, *(f"{name}_total" for name in amounts))
+    # Spark samples new boundaries each time a plan runs, so the rows are stored with the range they fell into.
+    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    dealt = ranged.repartitionById(task_count(frame.sparkSession), "_range")
+    return _add_up(dealt, _range_offsets(ranged, amounts), order, amounts)
 
 
-def with_position(
-    frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), ranges: str | None = None
-) -> DataFrame:
+def with_position(frame: DataFrame, order: Order) -> DataFrame:
     """Add ``position``, from 1, and the number of rows as ``position_total``. See ``running_totals``."""
-    return running_totals(frame, order, {"position": F.lit(1)}, by, ranges)
+    return running_totals(frame, order, {"position": F.lit(1)})
+
+
+def with_group_position(frame: DataFrame, group: str, order: Order, ranges: Column) -> DataFrame:
+    """``with_position`` within each of a few large groups. ``ranges`` is a small integer that follows the order."""
+    ranged = frame.withColumn("_range", ranges)
+    rows, whole = F.count("*"), Window.partitionBy(group)
+    offsets = ranged.groupBy(group, "_range").agg(
+        (F.sum(rows).over(whole.orderBy("_range")) - rows).alias("position_before"),
+        F.sum(rows).over(whole).alias("position_total"),
+    )
+    return _add_up(ranged, offsets, order, {"position": F.lit(1)}, group)
 
 
-def with_tile(frame: DataFrame, order: Sequence[str], tiles: int, ranges: str) -> DataFrame:
-    """Add SQL's ``ntile`` as ``tile``. Only the few ranges in which a tile ends are shuffled and sorted."""
-    ranged = frame.selectExpr("*", f"{ranges} AS _range")
-    placed = ranged.join(_range_offsets(ranged, {"rows": F.lit(1)}, ()), "_range")
-    first, last = (F.expr(tile(f"rows_before + {place}", "rows_total", tiles)) for place in (1, "rows_inside"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.expr, order)))
-    divided = placed.where(first != last).withColumn("_place", place)
-    numbered = placed.where(first == last).withColumn("_place", F.lit(1)).unionByName(divided)
-    return numbered.select(*frame.columns, F.expr(tile("rows_before + _place", "rows_total", tiles)).alias("tile"))
+def with_tile(frame: DataFrame, order: Order, tiles: int, ranges: Column) -> DataFrame:
+    """Add SQL's ``ntile`` to a stored table as ``tile``. Only the few ranges in which a tile ends are sorted."""
+    ranged = frame.withColumn("_range", ranges)
+    placed = ranged.join(F.broadcast(_range_offsets(ranged, {"rows": F.lit(1)})), "_range")
+
+    def tile_at(place: str) -> Column:
+        return F.expr(tile(f"rows_before + {place}", "rows_total", tiles))
+
+    is_divided = tile_at("1") != tile_at("rows_inside")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    divided = placed.where(is_divided).withColumn("_place", place)
+    undivided = placed.where(~is_divided).withColumn("_place", F.lit(1))
+    return undivided.unionByName(divided).select(*frame.columns, tile_at("_place").alias("tile"))
 
 
 def tile(position: str, total: str, tiles: int) -> str:
@@ -73,48 +74,33 @@ def tile(position: str, total: str, tiles: int) -> str:
                            ({position} - 1 - {longer_runs}) div {size}) AS INT)"""
 
 
-def range_count(frame: DataFrame) -> int:
-    return min(RANGES_PER_TASK * task_count(frame.sparkSession), MAX_RANGES)
+def range_count(spark: SparkSession) -> int:
+    """Into how many ranges to cut an order of which only a few ranges will be sorted."""
+    return min(RANGES_PER_TASK * task_count(spark), MAX_RANGES)
 
 
-def sample_ranges(frame: DataFrame, order: Sequence[str]) -> list[str]:
-    """SQL select items that end in ``_range``: the steps of a binary search among sampled, literal boundaries.
+def _add_up(
+    ranged: DataFrame, offsets: DataFrame, order: Order, amounts: Mapping[str, Column], *groups: str
+) -> DataFrame:
+    in_order = Window.partitionBy(*groups, "_range").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    # The offsets have one row per range, however large the data is.
+    joined = within.join(F.broadcast(offsets), [*groups, "_range"])
+    running = [(F.col(name) + F.col(f"{name}_before")).alias(name) for name in amounts]
+    return joined.select(*ranged.drop("_range").columns, *running, *(f"{name}_total" for name in amounts))
 
-    The boundaries decide how evenly the tasks are loaded but never the result, so the SQL stays right as data changes.
-    """
-    key = "struct(" + ", ".join(f"{part} AS part{number}" for number, part in enumerate(order)) + ") AS _key"
-    keys = frame.selectExpr(key)
-    sample = keys.where(uniform(0, "_key") * keys.count() < range_count(frame)).select(F.to_json("_key")).collect()
-    packed = f"[{','.join(row[0] for row in sample)}]".encode().hex()
-    boundaries = f"sort_array(from_json(string(X'{packed}'), 'array<{keys.dtypes[0][1]}>')) AS _boundaries"
-    items, low = [key, boundaries], "0"
-    for bit in reversed(range(len(sample).bit_length())):
-        items.append(f"{low} + IF(get(_boundaries, {low} + {(1 << bit) - 1}) <= _key, {1 << bit}, 0) AS _low{bit}")
-        low = f"_low{bit}"
-    return [*items, f"{low} AS _range"]
-
-
-def _range_offsets(ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    """Each amount's sum ``_before`` each range, ``_inside`` it and in ``_total``.
-
-    The number of ranges is bounded whatever the size of the data, so this table is broadcast.
-    """
-    inside = [F.sum(amount).alias(f"{name}_inside") for name, amount in amounts.items()]
-    sums = ranged.groupBy(*by, "_range").agg(*inside)
-    if by:
-        group = Window.partitionBy(*by)
-        for name in amounts:
-            own = F.col(f"{name}_inside")
-            before, total = F.sum(own).over(group.orderBy("_range")) - own, F.sum(own).over(group)
-            sums = sums.withColumns({f"{name}_before": before, f"{name}_total": total})
-        return F.broadcast(sums)
+
+def _range_offsets(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """A row per range with each amount's sum ``_before`` the range, ``_inside`` it and in ``_total``."""
+    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(f"{name}_inside") for name, amount in amounts.items()))
     table = sums.toArrow().sort_by("_range")
     for name in amounts:
-        own = table[f"{name}_inside"]
-        *before, total = accumulate(own.to_pylist(), initial=0)
-        table = table.append_column(f"{name}_before", pa.array(before, own.type))
-        table = table.append_column(f"{name}_total", pa.array([total] * len(before), own.type))
-    return F.broadcast(ranged.sparkSession.createDataFrame(table))
+        inside = table[f"{name}_inside"]
+        *before, total = accumulate(inside.to_pylist(), initial=0)
+        table = table.append_column(f"{name}_before", pa.array(before, inside.type))
+        table = table.append_column(f"{name}_total", pa.array([total] * len(before), inside.type))
+    return ranged.sparkSession.createDataFrame(table)
 
 
 def time_quantile(frame: DataFrame, column: str, share: float) -> datetime | None:
@@ -124,19 +110,27 @@ def time_quantile(frame: DataFrame, column: str, share: float) -> datetime | Non
     whatever the number of rows, and the later ones read only the files that overlap what is left.
     """
     moment = F.col(column)
-    candidates, wanted = frame.where(moment.isNotNull()), None
-    for unit in ([moment.cast("date")], [F.hour(moment), F.minute(moment), F.second(moment)], [moment]):
-        spans = candidates.groupBy(*unit).agg(F.struct(F.min(moment), F.max(moment), F.count("*")).alias("span"))
-        histogram = sorted(row.span for row in spans.select("span").collect())
-        if not histogram:
-            return None
-        if wanted is None:
-            wanted = math.ceil(Fraction(str(share)) * (sum(rows for _, _, rows in histogram) - 1))
-        for first, last, rows in histogram:
-            if wanted < rows:
-                break
-            wanted -= rows
-        if first == last:
-            break
-        candidates = frame.where(moment.between(wall_clock(first), wall_clock(last)))
-    return first
+    spans = _time_spans(frame.where(moment.isNotNull()), moment, [moment.cast("date")])
+    if not spans:
+        return None
+    place = math.ceil(Fraction(str(share)) * (sum(span.rows for span in spans) - 1))
+    span, place = _span_holding(spans, place)
+    for unit in ([F.hour(moment), F.minute(moment), F.second(moment)], [moment]):
+        if span.first < span.last:
+            left = frame.where(moment.between(wall_clock(span.first), wall_clock(span.last)))
+            span, place = _span_holding(_time_spans(left, moment, unit), place)
+    return span.first
+
+
+def _time_spans(frame: DataFrame, moment: Column, unit: Sequence[Column]) -> list[Row]:
+    spans = frame.groupBy(*unit).agg(
+        F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("rows")
+    )
+    return sorted(spans.select("first", "last", "rows").collect())
+
+
+def _span_holding(spans: list[Row], place: int) -> tuple[Row, int]:
+    """The span with the row at a place from 0, and the row's place within that span."""
+    starts = list(accumulate((span.rows for span in spans), initial=0))
+    number = bisect_right(starts, place) - 1
+    return spans[number], place - starts[number]

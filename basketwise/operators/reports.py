@@ -12,7 +12,6 @@ from basketwise.operators.interactions import bought_pairs
 from basketwise.operators.marts import repeat_purchase_rate
 from basketwise.operators.ordering import running_totals
 from basketwise.operators.rfm import SCORES
-from basketwise.sources.storage import materialize
 
 
 def order_count() -> Column:
@@ -122,8 +121,8 @@ def top_customers(staged: DataFrame, segments: DataFrame, n: int = 10) -> DataFr
 def revenue_concentration(staged: DataFrame) -> DataFrame:
     """All customers by descending value, with the share of revenue that they and those before them bring."""
     value = F.col("lifetime_value")
-    customers = materialize(staged.groupBy("customer_id").agg(F.coalesce(revenue(), F.lit(0)).alias("lifetime_value")))
-    ranked = running_totals(customers, ["-lifetime_value", "customer_id"], {"position": F.lit(1), "revenue": value})
+    customers = staged.groupBy("customer_id").agg(F.coalesce(revenue(), F.lit(0)).alias("lifetime_value"))
+    ranked = running_totals(customers, [value.desc(), "customer_id"], {"position": F.lit(1), "revenue": value})
     share = ratio(F.col("revenue"), F.col("revenue_total"))
     return ranked.select("customer_id", "position", value, share.alias("cumulative_share"))
 

@@ -1,9 +1,9 @@
 """Recency, frequency and monetary (RFM) scores, and the customer segments built on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.operators.ordering import sample_ranges, tile
+from basketwise.operators.ordering import range_count, tile
 from basketwise.sources.storage import materialize
 
 TILES = 5
@@ -31,28 +31,34 @@ RFM_BASE = """
 
 # Each measure's order from the worst customer to the best: an unknown recency sorts last, and an unknown amount first.
 # The keys have one type, so that the three orders can be stacked and searched together.
-_KEYS = {
-    "recency": "struct(coalesce(-bigint(recency), 1) AS level, NULL::DECIMAL(38, 4) AS amount, customer_id)",
-    "frequency": "struct(frequency AS level, NULL::DECIMAL(38, 4) AS amount, customer_id)",
-    "monetary": "struct(0L AS level, monetary::DECIMAL(38, 4) AS amount, customer_id)",
-}
-_STACKED = f"SELECT posexplode(array({', '.join(_KEYS.values())})) AS (measure, key) FROM {{base}}"
-
-# The keys at which a new tile starts, for each measure. Counting the customers in each range of an order shows which
-# few ranges hold such a key; these are broadcast, and only their customers are sorted.
+_KEY_TYPE = "STRUCT<measure: INT, level: BIGINT, amount: DECIMAL(38, 4), customer_id: BIGINT>"
+_KEYS = (
+    f"CAST((0, coalesce(-recency, 1), NULL, customer_id) AS {_KEY_TYPE})",
+    f"CAST((1, frequency, NULL, customer_id) AS {_KEY_TYPE})",
+    f"CAST((2, 0, monetary, customer_id) AS {_KEY_TYPE})",
+)
+
+# The keys at which a new tile starts, for each measure. A bounded sample of the keys cuts the orders into ranges, and
+# the ranges' sizes show which few of them hold such a key. Only these are broadcast, and only their keys are sorted.
 _TILE_STARTS = """
-    WITH ranged AS (SELECT measure, key, _range FROM (SELECT *, {ranges} FROM ({stacked}))),
+    WITH keys AS (SELECT explode(array({keys})) AS key FROM {{base}}),
+    sampled AS (
+        SELECT sort_array(collect_list(key)) FROM keys
+        WHERE abs(xxhash64(key) / pow(2, 63)) * (SELECT 3 * COUNT(*) FROM {{base}}) < {sample_size}
+    ),
+    searched AS (SELECT key, {search} FROM (SELECT key, (TABLE sampled) AS boundaries FROM keys)),
+    ranged AS (SELECT key, key.measure, part FROM searched),
     counted AS (
-        SELECT measure, _range, COUNT(*) AS inside,
-               SUM(COUNT(*)) OVER (PARTITION BY measure ORDER BY _range) - COUNT(*) AS earlier,
+        SELECT measure, part, COUNT(*) AS inside,
+               SUM(COUNT(*)) OVER (PARTITION BY measure ORDER BY part) - COUNT(*) AS earlier,
                SUM(COUNT(*)) OVER (PARTITION BY measure) AS total
-        FROM ranged GROUP BY measure, _range
+        FROM ranged GROUP BY measure, part
     ),
     divided AS (SELECT * FROM counted WHERE {tile_before_range} < {tile_after_range}),
     ranked AS (
         SELECT /*+ BROADCAST(divided) */ measure, key, total,
-               earlier + ROW_NUMBER() OVER (PARTITION BY measure, _range ORDER BY key) AS position
-        FROM ranged JOIN divided USING (measure, _range)
+               earlier + ROW_NUMBER() OVER (PARTITION BY measure, part ORDER BY key) AS position
+        FROM ranged JOIN divided USING (measure, part)
     )
     SELECT array({starts}) FROM ranked WHERE {tile_before_row} < {tile_of_row}"""
 
@@ -66,11 +72,13 @@ def rfm_base(staged: DataFrame) -> DataFrame:
     return staged.sparkSession.sql(RFM_BASE, staged=staged)
 
 
-def scores_template(base: DataFrame, tiles: int = TILES) -> str:
-    """SQL that scores the table ``{base}``, with its work balanced for a table like this one."""
+def scores_template(spark: SparkSession, tiles: int = TILES) -> str:
+    """SQL that scores the table ``{base}`` as ``NTILE`` would, but without sorting all customers in one task."""
+    ranges = range_count(spark)
     tile_starts = _TILE_STARTS.format(
-        stacked=_STACKED,
-        ranges=", ".join(sample_ranges(base.sparkSession.sql(_STACKED, base=base), ["measure", "key"])),
+        keys=", ".join(_KEYS),
+        sample_size=ranges * 3 // 4,
+        search=_binary_search(ranges),
         tile_before_range=tile("greatest(earlier, 1)", "total", tiles),
         tile_after_range=tile("earlier + inside", "total", tiles),
         tile_before_row=tile("greatest(position - 1, 1)", "total", tiles),
@@ -78,18 +86,27 @@ def scores_template(base: DataFrame, tiles: int = TILES) -> str:
         starts=", ".join(f"collect_list(key) FILTER (WHERE measure = {measure})" for measure in range(len(_KEYS))),
     )
     scores = []
-    for measure, (name, key) in enumerate(_KEYS.items()):
+    for measure, (key, score) in enumerate(zip(_KEYS, SCORES)):
         reached = (f" + IF(get(starts[{measure}], {start}) <= {key}, 1, 0)" for start in range(tiles - 1))
-        scores.append(f"1{''.join(reached)} AS {name}_score")
+        scores.append(f"1{''.join(reached)} AS {score}")
     return _SCORES.format(scores=", ".join(scores), tile_starts=tile_starts)
 
 
+def _binary_search(ranges: int) -> str:
+    """Select items, one per step, that end in ``part``: how many of the sorted ``boundaries`` are at most ``key``."""
+    items, low = [], "0"
+    for bit in reversed(range((ranges - 1).bit_length())):
+        items.append(f"{low} + IF(get(boundaries, {low} + {2**bit - 1}) <= key, {2**bit}, 0) AS low{bit}")
+        low = f"low{bit}"
+    return ", ".join([*items, f"{low} AS part"])
+
+
 def rfm_scores(base: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add to a stored ``rfm_base`` a score from 1 to ``tiles`` (best) per measure, and their digits as ``rfm_segment``.
 
     The tiles are equal in size, with ties going by customer id, so equal values can get different scores.
     """
-    return base.sparkSession.sql(scores_template(base, tiles), base=base)
+    return base.sparkSession.sql(scores_template(base.sparkSession, tiles), base=base)
 
 
 def rfm(staged: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.dates import newest_first, wall_clock
 from basketwise.functions.hashing import uniform
 from basketwise.operators.interactions import PAIR, by_customer, filter_active_customers
-from basketwise.operators.ordering import range_count, time_quantile, with_position, with_tile
+from basketwise.operators.ordering import range_count, time_quantile, with_group_position, with_tile
 from basketwise.operators.skew import hot_keys, join_lookup, number_copies, with_slices
 from basketwise.sources.storage import materialize
 
@@ -78,7 +78,7 @@ def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -
     else:
         sliced = with_slices(lines, hot, ["customer_id"])
         small, large = (_with_draw(sliced.where(size), lines.columns, seed) for size in ("slices = 1", "slices > 1"))
-        ranked = with_position(large, order, by=["customer_id"], ranges="floor(draw * slices)")
+        ranked = with_group_position(large, "customer_id", order, ranges=F.floor(F.col("draw") * F.col("slices")))
         placed = small.withColumns(places).unionByName(ranked)
     exact, total = Fraction(str(share)), F.col("position_total")
     is_train = (F.col("position").cast("bigint") * exact.denominator <= total * exact.numerator) | (total == 1)
@@ -88,7 +88,8 @@ def per_customer_split(lines: DataFrame, share: float = 0.9, seed: int = SEED) -
 def kfold_split(lines: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add a random ``fold`` from 1. The folds differ by at most one line, the earlier ones being larger."""
     drawn = materialize(_with_draw(lines, lines.columns, seed))
-    tiled = with_tile(drawn, ["draw", *lines.columns, "copy"], folds, ranges=f"floor(draw * {range_count(lines)})")
+    ranges = F.floor(F.col("draw") * range_count(lines.sparkSession))
+    tiled = with_tile(drawn, ["draw", *lines.columns, "copy"], folds, ranges)
     return tiled.select(*lines.columns, F.col("tile").alias("fold"))
 
 
