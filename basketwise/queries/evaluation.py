@@ -13,6 +13,7 @@ from basketwise.queries import inputs
 from basketwise.queries.inputs import DATED_PURCHASES_SQL
 from basketwise.queries.interactions import LAST_OUT_SQL
 from basketwise.queries.recommending import FACTOR_SCORES_SQL, hybrid_ranks_sql
+from basketwise.sources.storage import materialize
 
 # When the dataset's models were saved and its past lists were shown.
 SAVED_AT = datetime(2023, 11, 1)
@@ -111,7 +112,7 @@ def evaluate_saved_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.saved_hybrid(spark, data_dir)
     later = splits.time_split(inputs.interactions(spark, data_dir, require_date=True), SAVED_AT).where("split = 'test'")
     known = join_lookup(bought_pairs(later), model.products.select("stock_code"), ["stock_code"], "semi")
-    return evaluate(model, metrics.truth_sets(known).join(model.customers, "customer_id", "semi"))
+    return evaluate(model, materialize(metrics.truth_sets(known).join(model.customers, "customer_id", "semi")))
 
 
 EVALUATE_SAVED_HYBRID_SQL = f"""

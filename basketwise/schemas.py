@@ -37,6 +37,10 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    return StructType([schema[name] for name in names])
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of a declared schema."""
     return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))

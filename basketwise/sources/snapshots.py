@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketwise.parallel import concurrently
-from basketwise.schemas import RECOMMENDATIONS
+from basketwise.schemas import RECOMMENDATIONS, columns_of
 from basketwise.sources.csv_exports import DIALECT
 
 _CSV_OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n"}
@@ -43,4 +43,4 @@ def read_recommendations_csv(spark: SparkSession, folder: str, with_rank: bool =
 
 def _csv_schema(with_rank: bool) -> StructType:
     names = ["customer_id", "stock_code", "score"] + (["rank"] if with_rank else [])
-    return StructType([RECOMMENDATIONS[name] for name in names])
+    return columns_of(RECOMMENDATIONS, *names)

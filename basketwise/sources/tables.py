@@ -38,9 +38,9 @@ BY_MONTH = Partitioning("invoice_month", "coalesce(year(invoice_date) * 100 + mo
 class Table:
     """A table with a declared schema, and one writer at a time.
 
-    An append or upsert writes its files aside and is noted as pending before it touches the table. Whoever next opens
-    or writes the table finishes a pending change, and a ``change_id`` that was applied before is skipped, so a job
-    that stopped can simply repeat its last step.
+    A change writes its files aside and is noted as pending before it touches the table. Whoever next opens or writes
+    the table finishes a pending change, and a ``change_id`` that was applied before is skipped, so a job that stopped
+    can simply repeat its last step. Superseded files are kept in the ``changes_folder``.
     """
 
     spark: SparkSession
@@ -82,10 +82,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         self._finish_pending()
-        if storage.reads_from(rows, self.location):
-            rows = storage.materialize(rows)
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.location, "overwrite")
-        self._refresh()
+        self._commit(uuid.uuid4().hex, rows, [unquote(path) for path in self.read().inputFiles()])
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         change_id = change_id or uuid.uuid4().hex
@@ -95,7 +92,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: DataFrame, change_id: str) -> None:
         """Replace the stored rows that match ``keys``, a stored table of distinct keys, by ``rows``.
 
-        Only the files that hold such a row are rewritten. Their old versions are kept in the ``changes_folder``.
+        Only the files that hold such a row are rewritten.
         """
         if self._is_applied(change_id):
             return

@@ -7,7 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from basketwise.functions.dates import month_label, month_of
 from basketwise.functions.money import revenue
 from basketwise.operators import cleaning
-from basketwise.schemas import AMOUNT_SUM, BIGINT, BOOLEAN, INVOICE_LINES, RAW_LINES, TEXT, WALL_CLOCK, struct
+from basketwise.schemas import (
+    AMOUNT_SUM,
+    BIGINT,
+    BOOLEAN,
+    INVOICE_LINES,
+    RAW_LINES,
+    TEXT,
+    WALL_CLOCK,
+    columns_of,
+    struct,
+)
 from basketwise.sources.keyed_table import KeyedTable
 from basketwise.streaming.batches import Pace, first_arrivals, start, watch_parquet
 from basketwise.streaming.ingest import distinct_raw_lines
@@ -33,7 +43,7 @@ def product_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def track_months(spark: SparkSession, lines_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``month_table`` current. A late line corrects the month of its own date."""
-    lines = watch_parquet(spark, lines_folder, INVOICE_LINES, pace)
+    lines = watch_parquet(spark, lines_folder, columns_of(INVOICE_LINES, "invoice_date", "total_price"), pace)
     months = lines.groupBy(month_of(F.col("invoice_date")).alias("month")).agg(
         F.count("*").alias("lines"), revenue().alias("monthly_sales")
     )
@@ -43,10 +53,11 @@ def track_months(spark: SparkSession, lines_folder: str, folder: str, pace: Pace
 
 def track_customers(spark: SparkSession, lines_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``customer_table`` current. An invoice that is spread over batches counts as one order."""
-    lines = watch_parquet(spark, lines_folder, INVOICE_LINES, pace)
+    schema = columns_of(INVOICE_LINES, "customer_id", "invoice", "invoice_date", "total_price")
+    lines = watch_parquet(spark, lines_folder, schema, pace)
     # Each order is a state key of its own, so a trade account's invoices never form one large value.
     orders = first_arrivals(lines.select("customer_id", "invoice").dropna(subset="invoice"))
-    events = lines.select("customer_id", "invoice_date", "total_price").unionByName(orders, allowMissingColumns=True)
+    events = lines.drop("invoice").unionByName(orders, allowMissingColumns=True)
     customers = events.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"), F.count("invoice").alias("frequency"), revenue().alias("monetary")
     )

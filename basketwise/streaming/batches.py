@@ -22,6 +22,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,7 +39,7 @@ class Pace:
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder or below it."""
+    """The rows of the Parquet files that arrive in or below a folder. A stream reads every column of its schema."""
     return pace.reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 

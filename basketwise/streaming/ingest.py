@@ -39,10 +39,11 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_raw_lines(raw: DataFrame) -> DataFrame:
-    """A stream of raw lines without its repeats."""
-    # Streaming state compares bytes, which would tell -0.0 from 0.0 and one NaN from another.
-    canonical = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in ("price", "customer_id")}
-    return first_arrivals(raw.withColumns(canonical))
+    """A stream of raw lines without its repeats. The state keeps a 32-byte digest of each line, not its text."""
+    # Adding 0.0 turns -0.0 into 0.0, which it equals but isn't written like.
+    canonical = raw.withColumns({name: F.col(name) + 0.0 for name in ("price", "customer_id")})
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+    return first_arrivals(canonical.withColumn("digest", digest), ["digest"]).drop("digest")
 
 
 def clean_lines(spark: SparkSession, raw_folder: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:

@@ -2,6 +2,7 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from basketwise.operators.cleaning import clean_sales
 from basketwise.plans import ingest
@@ -60,6 +61,15 @@ def test_a_load_with_another_schema_is_refused(tmp_path, new_table, old_lines, c
     assert_same_rows(warehouse.read(), old_lines)
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows(new_table, old_lines):
+    warehouse = new_table(warehouse_table, old_lines)
+    with pytest.raises(SparkRuntimeException):
+        warehouse.replace(warehouse.read().where("raise_error('stop') IS NULL"))
+    assert_same_rows(warehouse.read(), old_lines)
+    warehouse.replace(warehouse.read().where("stock_code = 'OLD'"))
+    assert_same_rows(warehouse.read(), old_lines.where("stock_code = 'OLD'"))
+
+
 def test_an_append_that_stopped_half_way_adds_each_line_once(new_run, new_table, raw, tmp_path):
     run, warehouse = new_run(), new_table(warehouse_table, clean_sales(raw))
     with stopping_in(Table, "_move_in", after_calls=2):
