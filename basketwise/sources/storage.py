@@ -80,11 +80,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a location, with its file system."""
+    files, path = _resolve(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full address."""
     files, path = _resolve(spark, folder)
     files.mkdirs(path)
-    return files.makeQualified(path).toString()
+    return qualified(spark, folder)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

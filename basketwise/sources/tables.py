@@ -1,5 +1,6 @@
 """Catalog tables over plain Parquet folders, which any engine can read."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -61,6 +62,11 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet {partitioned} LOCATION :at",
             {"at": storage.make_folder(self.spark, self.location)},
         )
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+        registered = json.loads(described).get("location", self.name)
+        if storage.qualified(self.spark, registered) != storage.qualified(self.spark, self.location):
+            raise ValueError(f"{self.name} is already registered at {registered}, not at {self.location}")
+        self._checked(self.read())
         self._finish_pending()
         self._refresh()
         return self

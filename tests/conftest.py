@@ -79,7 +79,7 @@ def new_run(spark, tmp_path):
 def new_table(spark, tmp_path):
     def create(kind, rows=None):
         name = f"table_{uuid.uuid4().hex}"
-        table = kind(spark, name, str(tmp_path / name))
+        table = kind(spark, name, str(tmp_path / f"the shop's {name}"))
         if rows is not None:
             table.append(rows)
         return table

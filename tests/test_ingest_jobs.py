@@ -61,6 +61,11 @@ def test_a_load_with_another_schema_is_refused(tmp_path, new_table, old_lines, c
     assert_same_rows(warehouse.read(), old_lines)
 
 
+def test_a_name_that_belongs_to_another_location_is_refused(spark, new_table, tmp_path):
+    with pytest.raises(ValueError, match="already registered"):
+        warehouse_table(spark, new_table(warehouse_table).name, str(tmp_path / "elsewhere"))
+
+
 def test_a_replacement_that_fails_leaves_the_old_rows(new_table, old_lines):
     warehouse = new_table(warehouse_table, old_lines)
     with pytest.raises(SparkRuntimeException):
