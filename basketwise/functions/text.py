@@ -17,6 +17,11 @@ def words(text: Column, stop_words: Collection[str] = ()) -> Column:
 
 def with_word_pairs(found: Column) -> Column:
     """The words, followed by each two neighbours joined with a space."""
-    following = F.slice(found, 2, F.size(found))
-    pairs = F.zip_with(found, following, lambda first, second: F.concat(first, F.lit(" "), second))
-    return F.concat(found, F.array_compact(pairs))
+
+    def extended(listed: Column) -> Column:
+        following = F.slice(listed, 2, F.size(listed))
+        pairs = F.zip_with(listed, following, lambda first, second: F.concat(first, F.lit(" "), second))
+        return F.concat(listed, F.array_compact(pairs))
+
+    # Binding the words to a lambda's argument computes them once for all of their uses.
+    return F.transform(F.array(found), extended)[0]

@@ -1,7 +1,7 @@
 """Product features from descriptions (TF-IDF), and customer features from identity or purchase history."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,11 +36,7 @@ def product_documents(lines: DataFrame) -> DataFrame:
 
 def description_terms(documents: DataFrame, stop_words: Collection[str] = (), word_pairs: bool = False) -> DataFrame:
     """A row per document and ``term``, with its count ``tf``. Pairs are formed after stop words are removed."""
-    terms = words(F.col("description"), stop_words)
-    if word_pairs:
-        documents, terms = documents.withColumn("words", terms), with_word_pairs(F.col("words"))
-    # Exploding a plain column would make Spark test it for emptiness at the scan, tokenizing every line.
-    return documents.withColumn("term", F.explode(terms)).groupBy(*DOCUMENT, "term").agg(F.count("*").alias("tf"))
+    return _term_counts(documents, DOCUMENT, stop_words, word_pairs)
 
 
 def term_vocabulary(documents: DataFrame, stop_words: Collection[str], settings: TextSettings) -> DataFrame:
@@ -50,7 +46,7 @@ def term_vocabulary(documents: DataFrame, stop_words: Collection[str], settings:
     """
     total = documents.count()
     most = math.floor(Fraction(str(settings.max_share)) * total)
-    terms = description_terms(_by_document(documents), stop_words, settings.word_pairs)
+    terms = documents.select(F.explode(F.array_distinct(_terms(stop_words, settings.word_pairs))).alias("term"))
     kept = terms.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df").between(settings.min_documents, most))
     return materialize(kept.withColumn("idf", F.log((1 + total) / (1 + F.col("df"))) + 1))
 
@@ -64,23 +60,21 @@ def tfidf(
     documents: DataFrame, vocabulary: DataFrame, stop_words: Collection[str] = (), word_pairs: bool = False
 ) -> DataFrame:
     """A row per document and known term: count times idf, scaled so that the document has length 1."""
-    terms = description_terms(_by_document(documents), stop_words, word_pairs)
-    known = join_lookup(terms, vocabulary.where("idf > 0").select("term", "idf"), ["term"])
-    weight = F.col("tf") * F.col("idf")
-    # Adding in a fixed order gives equal documents equal lengths, down to the last bit.
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("term")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    length = F.sqrt(F.sum(weight * weight).over(whole))
-    return known.select(*DOCUMENT, "term", (weight / length).alias("weight"))
+    return _document_weights(documents, DOCUMENT, vocabulary, stop_words, word_pairs)
 
 
-def product_features(document_weights: DataFrame) -> DataFrame:
+def product_features(
+    documents: DataFrame, vocabulary: DataFrame, stop_words: Collection[str] = (), word_pairs: bool = False
+) -> DataFrame:
     """One vector per product: the sum of its documents' ``tfidf`` vectors, scaled to length 1 again.
 
     A product with personalised descriptions can have any number of terms, so they are never gathered in one window.
     """
+    # A digest tells the documents apart without a copy of a long text beside each of its terms.
+    digested = documents.withColumn("digest", F.unhex(F.sha2("description", 256)))
+    weights = _document_weights(digested, ("stock_code", "digest"), vocabulary, stop_words, word_pairs)
     weight = F.col("weight")
-    summed = materialize(document_weights.groupBy("stock_code", "term").agg(_orderless_sum(weight).alias("weight")))
+    summed = materialize(weights.groupBy("stock_code", "term").agg(_orderless_sum(weight).alias("weight")))
     lengths = summed.groupBy("stock_code").agg(F.sqrt(_orderless_sum(weight * weight)).alias("length"))
     scaled = weight / F.col("length")
     return join_lookup(summed, lengths, ["stock_code"]).select("stock_code", "term", scaled.alias("weight"))
@@ -96,7 +90,7 @@ def fit_product_features(
     variants = materialize(lines.select(*DOCUMENT).dropna(subset="stock_code").distinct())
     documents = variants.dropna()
     vocabulary = term_vocabulary(documents, stop_words, settings)
-    weights = product_features(tfidf(documents, vocabulary, stop_words, settings.word_pairs))
+    weights = product_features(documents, vocabulary, stop_words, settings.word_pairs)
     products, described = (rows.select("stock_code").distinct() for rows in (variants, weights))
     wordless = products.join(described, "stock_code", "anti")
     return vocabulary, weights.unionByName(wordless.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
@@ -105,7 +99,7 @@ def fit_product_features(
 def new_product_features(lines: DataFrame, known_products: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Word vectors, from a saved vocabulary, for the products of ``lines`` that ``known_products`` lacks."""
     unknown = join_lookup(lines.select(*DOCUMENT), known_products.select("stock_code"), ["stock_code"], "anti")
-    return product_features(tfidf(product_documents(unknown), vocabulary))
+    return product_features(product_documents(unknown), vocabulary)
 
 
 def identity_features(pairs: DataFrame) -> DataFrame:
@@ -119,9 +113,26 @@ def history_features(pairs: DataFrame) -> DataFrame:
     return pairs.select("customer_id", F.col("stock_code").alias("feature"), F.lit(1.0).alias("weight"))
 
 
-def _by_document(documents: DataFrame) -> DataFrame:
-    """Shuffle whole documents once, so that counting and scaling their terms needs no shuffle of a text per term."""
-    return documents.repartition(*DOCUMENT)
+def _terms(stop_words: Collection[str], word_pairs: bool) -> Column:
+    found = words(F.col("description"), stop_words)
+    return with_word_pairs(found) if word_pairs else found
+
+
+def _term_counts(documents: DataFrame, key: Sequence[str], stop_words: Collection[str], word_pairs: bool) -> DataFrame:
+    terms = documents.select(*key, F.explode(_terms(stop_words, word_pairs)).alias("term"))
+    return terms.groupBy(*key, "term").agg(F.count("*").alias("tf"))
+
+
+def _document_weights(
+    documents: DataFrame, key: Sequence[str], vocabulary: DataFrame, stop_words: Collection[str], word_pairs: bool
+) -> DataFrame:
+    # Whole documents are shuffled once, so that counting and scaling their terms needs no shuffle.
+    terms = _term_counts(documents.repartition(*key), key, stop_words, word_pairs)
+    known = join_lookup(terms, vocabulary.where("idf > 0").select("term", "idf"), ["term"])
+    weight = F.col("tf") * F.col("idf")
+    # Adding in a fixed order gives equal documents equal lengths, down to the last bit.
+    whole = Window.partitionBy(*key).orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return known.select(*key, "term", (weight / F.sqrt(F.sum(weight * weight).over(whole))).alias("weight"))
 
 
 def _orderless_sum(value: Column) -> Column:

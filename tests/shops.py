@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketwise.models.hybrid import HybridSettings
 from basketwise.schemas import DATASET_TABLES
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -117,6 +119,11 @@ def themed_lines() -> tuple[list[tuple], list[tuple]]:
     return shown, hidden
 
 
+def smaller(settings: HybridSettings, epochs: int = 10) -> HybridSettings:
+    """Five themes need few components and few epochs."""
+    return replace(settings, descent=replace(settings.descent, components=8, epochs=epochs))
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """A shop full of nulls, repeats, ties, look-alike text and one customer with a third of the lines."""
     generator = random.Random(3)

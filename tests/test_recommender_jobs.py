@@ -15,8 +15,7 @@ from basketwise.schemas import INVOICE_LINES, frame_of
 from basketwise.sources import tables
 from basketwise.sources.snapshots import read_recommendations_csv
 from tests.comparing import assert_same_rows, rows_of
-from tests.shops import HEADER, TWELVE_LINES, line, stopping_in, themed_lines
-from tests.test_training import smaller
+from tests.shops import HEADER, TWELVE_LINES, line, smaller, stopping_in, themed_lines
 
 SMALL_ALS = AlsSettings(factors=5, iterations=3)
 IDENTITY, HISTORY = smaller(IDENTITY_HYBRID, epochs=5), smaller(HISTORY_HYBRID, epochs=5)

@@ -16,12 +16,7 @@ from basketwise.operators.scoring import recommend_top_n, recommend_unseen
 from basketwise.plans.hybrid import all_lines, train_hybrid
 from basketwise.queries import inputs
 from basketwise.schemas import INVOICE_LINES, frame_of
-from tests.shops import THEMES, line, themed_lines
-
-
-def smaller(settings, epochs=10):
-    """Five themes need few components and few epochs."""
-    return replace(settings, descent=replace(settings.descent, components=8, epochs=epochs))
+from tests.shops import THEMES, line, smaller, themed_lines
 
 
 def hybrid(lines, settings):
