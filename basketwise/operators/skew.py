@@ -1,14 +1,13 @@
 """Joins and row numbering that stay balanced when one key, or one repeated row, holds much of a table."""
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from basketwise.limits import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
+from basketwise.sources.storage import materialize
 
 WORD_BYTES = 8
 # What a broadcast hash table spends on a row besides its values.
@@ -46,37 +45,52 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     threshold, tasks = HOT_KEY_ROWS.get(spark), task_count(spark)
     counted = rows.groupBy(*keys).count().where(F.col("count") > threshold)
-    hottest = counted.orderBy(F.desc("count")).limit(tasks).toArrow()
-    if not hottest.num_rows:
+    hottest = materialize(counted.orderBy(F.desc("count")).limit(tasks))
+    hot_rows = sum(row["count"] for row in hottest.select("count").collect())
+    if not hot_rows:
         return None
-    counts = hottest["count"].to_pylist()
-    slice_rows = max(threshold, sum(counts) / (2 * tasks))
-    slices = pa.array([math.ceil(count / slice_rows) for count in counts], pa.int32())
-    return spark.createDataFrame(hottest.select(keys).append_column("slices", slices))
+    slice_rows = max(threshold, hot_rows / (2 * tasks))
+    return hottest.select(*keys, F.ceil(F.col("count") / slice_rows).cast("int").alias("slices"))
 
 
-def with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's number of ``slices`` from ``hot_keys``; 1 for the other keys. Null can be a hot key too."""
-    hot = hot.select(F.struct(*keys).alias("_hot_key"), "slices")
-    joined = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return joined.drop("_hot_key").fillna({"slices": 1})
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str = "slices") -> DataFrame:
+    """Add each row's number of slices from ``hot_keys``; 1 for the other keys. Null can be a hot key too."""
+    hot_key = unused_name("_hot_key", rows)
+    hot = hot.select(F.struct(*keys).alias(hot_key), F.col("slices").alias(name))
+    joined = rows.join(F.broadcast(hot), F.struct(*keys) == F.col(hot_key), "left")
+    return joined.drop(hot_key).withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, however skewed, to a table with at most one row per key: inner, left, semi or anti.
 
-    A lookup that is measured to be small is broadcast. Otherwise the rows of each hot key are dealt out over several
-    tasks, and its lookup row is repeated for each. The lookup is read twice, so pass a stored table.
+    A lookup that is measured to be small is broadcast, and a larger one goes through ``join_salted``. The lookup is
+    read twice, so pass a stored table.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the rows of each hot key out over several tasks and repeats its few lookup rows."""
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
+    slices, salt = unused_name("_slices", rows, lookup), unused_name("_salt", rows, lookup)
     # The input partition parts identical rows too and, unlike a random salt, stays the same when a task is retried.
-    dealt = with_slices(rows, hot, keys).withColumn("_salt", F.spark_partition_id() % F.col("slices"))
-    repeated = with_slices(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return dealt.drop("slices").join(repeated.drop("slices"), [*keys, "_salt"], how).drop("_salt")
+    dealt = with_slices(rows, hot, keys, slices).withColumn(salt, F.spark_partition_id() % F.col(slices))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
+    repeated = with_slices(lookup, hot, keys, slices).withColumn(salt, every_salt)
+    return dealt.drop(slices).join(repeated.drop(slices), [*keys, salt], how).drop(salt)
 
 
 def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
