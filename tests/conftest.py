@@ -57,6 +57,8 @@ def either_plan(request, configure):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
