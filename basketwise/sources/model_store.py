@@ -1,6 +1,6 @@
-"""A saved model is a folder with one Parquet table per part, and a manifest that is written last."""
+"""A saved model is a folder of Parquet tables, one per part, and a manifest that names them and is written last."""
 
-import json
+import uuid
 from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from basketwise.parallel import concurrently
 from basketwise.sources import storage
 
-MANIFEST = "manifest.json"
+MANIFESTS = "manifests"
 
 
 class IncompleteModelError(RuntimeError):
@@ -19,38 +19,36 @@ class IncompleteModelError(RuntimeError):
 
 
 def save_model(spark: SparkSession, folder: str, parts: Mapping[str, DataFrame], parameters: Mapping[str, Any]) -> None:
-    """Save a model in place of any earlier one. A save that stops half way leaves a folder that refuses to load."""
-    parts = {
-        name: storage.materialize(part) if storage.reads_from(part, folder) else part for name, part in parts.items()
-    }
-    storage.write_json(spark, f"{folder}/{MANIFEST}", None)
+    """Save a model in place of any earlier one.
+
+    The parts are written beside the earlier ones, which are served until the save has finished, or if it never does.
+    """
+    version = uuid.uuid4().hex
 
     def save_part(name: str) -> dict[str, Any]:
-        parts[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-        return {"schema": parts[name].schema.jsonValue(), "files": storage.count_data_files(spark, f"{folder}/{name}")}
+        location = f"{folder}/{version}/{name}"
+        parts[name].write.parquet(location)
+        return {"schema": parts[name].schema.jsonValue(), "files": storage.count_data_files(spark, location)}
 
     saved = dict(zip(parts, concurrently(spark, [partial(save_part, name) for name in parts])))
-    storage.write_json(spark, f"{folder}/{MANIFEST}", {"parameters": dict(parameters), "parts": saved})
+    manifest = {"version": version, "parameters": dict(parameters), "parts": saved}
+    storage.commit_version(spark, f"{folder}/{MANIFESTS}", manifest)
 
 
 def load_model(
     spark: SparkSession, folder: str, required: Collection[str] = ()
 ) -> tuple[dict[str, DataFrame], dict[str, Any]]:
     """The parts and the parameters of a saved model. A folder that lacks a part, or a file of one, is refused."""
-    location = f"{folder}/{MANIFEST}"
-    try:
-        manifest = storage.read_json(spark, location) if storage.exists(spark, location) else None
-    except json.JSONDecodeError:
-        manifest = None
+    manifest = storage.latest_version(spark, f"{folder}/{MANIFESTS}")
     if manifest is None:
         raise IncompleteModelError(f"{folder} holds no finished model")
-    listed = manifest["parts"]
+    listed, saved = manifest["parts"], f"{folder}/{manifest['version']}"
     missing = [name for name in required if name not in listed]
-    missing += [name for name in listed if storage.count_data_files(spark, f"{folder}/{name}") != listed[name]["files"]]
+    missing += [name for name in listed if storage.count_data_files(spark, f"{saved}/{name}") != listed[name]["files"]]
     if missing:
         raise IncompleteModelError(f"the model in {folder} lacks all or some of: {', '.join(missing)}")
     parts = {
-        name: spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{folder}/{name}")
+        name: spark.read.schema(StructType.fromJson(part["schema"])).parquet(f"{saved}/{name}")
         for name, part in listed.items()
     }
     return parts, manifest["parameters"]

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +67,28 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a scratch Parquet table that later steps can prune and read many times."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _stored(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+class RollingTable:
+    """The changing state of a loop, as scratch tables of which only the latest ``keep`` stay."""
+
+    def __init__(self, keep: int = 1):
+        self._keep, self._folders = keep, []
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``. Once the frame is written, the oldest table that this object made is removed."""
+        self._folders.append(scratch_folder(frame.sparkSession, "state"))
+        stored = _stored(frame, self._folders[-1])
+        if len(self._folders) > self._keep:
+            files, path = _resolve(frame.sparkSession, self._folders.pop(0))
+            files.delete(path, True)
+        return stored
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -119,13 +136,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def reads_from(frame: DataFrame, folder: str) -> bool:
-    """Whether computing the frame reads a file inside the folder."""
-    files, path = _resolve(frame.sparkSession, folder)
-    prefix = files.makeQualified(path).toUri().getPath() + "/"
-    return any(unquote(urlparse(name).path).startswith(prefix) for name in frame.inputFiles())
-
-
 def write_marker(spark: SparkSession, location: str, content: Any = None) -> None:
     """Create a new small JSON file that appears whole or not at all."""
     draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
@@ -133,6 +143,23 @@ def write_marker(spark: SparkSession, location: str, content: Any = None) -> Non
     rename(spark, draft, location)
 
 
+def commit_version(spark: SparkSession, folder: str, content: Any, label: str = "version") -> None:
+    """Add a marker that supersedes all earlier ones in the folder."""
+    earlier = list_names(spark, folder)
+    number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+    write_marker(spark, f"{folder}/{number:010}-{label}", content)
+
+
+def latest_version(spark: SparkSession, folder: str) -> Any:
+    """The content of the last ``commit_version``; None if there was none."""
+    names = list_names(spark, folder)
+    return read_json(spark, f"{folder}/{names[-1]}") if names else None
+
+
+def version_labels(spark: SparkSession, folder: str) -> list[str]:
+    return [name.partition("-")[2] for name in list_names(spark, folder)]
+
+
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     files, path = _resolve(spark, location)
     stream = files.create(path)

@@ -1,11 +1,10 @@
-"""Catalog tables over plain Parquet folders, which any engine can read."""
+"""Catalog tables that change all at once or not at all."""
 
 import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +38,10 @@ BY_MONTH = Partitioning("invoice_month", "coalesce(year(invoice_date) * 100 + mo
 class Table:
     """A table with a declared schema, and one writer at a time.
 
-    A change writes its files aside and is noted as pending before it touches the table. Whoever next opens or writes
-    the table finishes a pending change, and a ``change_id`` that was applied before is skipped, so a job that stopped
-    can simply repeat its last step. Superseded files are kept in the ``changes_folder``.
+    Every change writes its rows once, as new partitions of the Parquet table ``<name>_loads``. ``name`` is a view of
+    the partitions that are current, so one catalog update switches all readers and no file is ever moved. Each change
+    is noted in the ``changes_folder``, from which any catalog can be set up again. A ``change_id`` that was applied
+    before is skipped, so a job that stopped can simply repeat its last step. Superseded partitions are left in place.
     """
 
     spark: SparkSession
@@ -52,23 +52,21 @@ class Table:
 
     @property
     def changes_folder(self) -> str:
-        """Beside the table's folder, so that this holds nothing but current data."""
-        return f"{self.location.rstrip('/')}_changes"
+        return f"{self.location.rstrip('/')}/_changes"
 
     def open(self) -> Self:
-        """Create the table, or register the files that are already at its location."""
-        partitioned = f"PARTITIONED BY ({self.partitioning.column} INT)" if self.partitioning else ""
+        """Create the table, or register the rows that are already at its location."""
+        own_partitions = f", {self.partitioning.column} INT" if self.partitioning else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet {partitioned} LOCATION :at",
+            f"""CREATE TABLE IF NOT EXISTS {self._loads} ({self.schema.toDDL()}) USING parquet
+                PARTITIONED BY (load_id STRING{own_partitions}) LOCATION :at""",
             {"at": storage.make_folder(self.spark, self.location)},
         )
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        registered = json.loads(described).get("location", self.name)
+        registered = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._loads} AS JSON").first()[0])["location"]
         if storage.qualified(self.spark, registered) != storage.qualified(self.spark, self.location):
             raise ValueError(f"{self.name} is already registered at {registered}, not at {self.location}")
-        self._checked(self.read())
-        self._finish_pending()
-        self._refresh()
+        self._checked(self.spark.table(self._loads).drop("load_id", *self._partition_columns))
+        self._show(self._current())
         return self
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -82,60 +80,74 @@ class Table:
         return [value for (value,) in rows.selectExpr(self.partitioning.expression).distinct().collect()]
 
     def require_empty(self) -> None:
-        self._finish_pending()
+        self._show(self._current())
         if not self.read().isEmpty():
             raise TableNotEmptyError(f"{self.name} already holds rows")
 
     def replace(self, rows: DataFrame) -> None:
-        self._finish_pending()
-        self._commit(uuid.uuid4().hex, rows, [unquote(path) for path in self.read().inputFiles()])
+        self._commit(uuid.uuid4().hex, rows, kept=[])
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        change_id = change_id or uuid.uuid4().hex
-        if not self._is_applied(change_id):
-            self._commit(change_id, rows, replaced_files=[])
+        if change_id is None or not self._is_applied(change_id):
+            self._commit(change_id or uuid.uuid4().hex, rows, kept=self._current())
 
     def upsert(self, rows: DataFrame, keys: DataFrame, change_id: str) -> None:
         """Replace the stored rows that match ``keys``, a stored table of distinct keys, by ``rows``.
 
-        Only the files that hold such a row are rewritten.
+        Only the partitions that hold such a row are written again.
         """
         if self._is_applied(change_id):
             return
-        located = self.spark.table(self.name).select(*keys.columns, "_metadata.file_path")
-        matching = join_lookup(located, keys, keys.columns, "semi")
-        files = [unquote(path) for (path,) in matching.select("file_path").distinct().collect()]
-        kept = join_lookup(self.spark.read.schema(self.schema).parquet(*files), keys, keys.columns, "anti")
-        self._commit(change_id, kept.unionByName(self._checked(rows)), files)
+        loads, current = self.spark.table(self._loads), self._current()
+        matching = join_lookup(loads.where(self._is_among(current)), keys, keys.columns, "semi")
+        touched = [folder for (folder,) in matching.selectExpr(self._folder).distinct().collect()]
+        others = join_lookup(loads.where(self._is_among(touched)).select(self.schema.names), keys, keys.columns, "anti")
+        self._commit(change_id, others.unionByName(self._checked(rows)), kept=sorted(set(current) - set(touched)))
+
+    @property
+    def _loads(self) -> str:
+        return f"{self.name}_loads"
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partitioning.column] if self.partitioning else []
+
+    @property
+    def _folder(self) -> str:
+        """SQL for a row's partition, written like its folder."""
+        return " || '/' || ".join(f"'{name}=' || string({name})" for name in ["load_id", *self._partition_columns])
+
+    def _is_among(self, folders: Sequence[str]) -> str:
+        return f"({self._folder}) IN ({', '.join(map(repr, folders))})" if folders else "false"
+
+    def _current(self) -> list[str]:
+        return storage.latest_version(self.spark, self.changes_folder) or []
 
     def _is_applied(self, change_id: str) -> bool:
-        self._finish_pending()
-        return storage.exists(self.spark, f"{self.changes_folder}/applied/{change_id}")
-
-    def _commit(self, change_id: str, rows: DataFrame, replaced_files: list[str]) -> None:
-        with storage.staging_folder(self.spark, f"{self.changes_folder}/staged") as staged:
-            self._writer(rows).parquet(staged, "append")
-            change = {"staged": staged, "replaced_files": replaced_files}
-            storage.write_marker(self.spark, f"{self.changes_folder}/pending/{change_id}", change)
-            self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        for change_id in storage.list_names(self.spark, f"{self.changes_folder}/pending"):
-            marker = f"{self.changes_folder}/pending/{change_id}"
-            change = storage.read_json(self.spark, marker)
-            for number, file in enumerate(change["replaced_files"]):
-                if storage.exists(self.spark, file):
-                    storage.rename(self.spark, file, f"{self.changes_folder}/replaced/{change_id}/{number}.parquet")
-            self._move_in(change["staged"], self.location)
-            storage.rename(self.spark, marker, f"{self.changes_folder}/applied/{change_id}")
-            self._refresh()
-
-    def _move_in(self, source: str, target: str) -> None:
-        for name in storage.list_names(self.spark, source):
-            if name.endswith(".parquet"):
-                storage.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
-            else:
-                self._move_in(f"{source}/{name}", f"{target}/{name}")
+        """Whether a change was noted before. If so, the view is updated, in case its job stopped short of that."""
+        if applied := change_id in storage.version_labels(self.spark, self.changes_folder):
+            self._show(self._current())
+        return applied
+
+    def _commit(self, change_id: str, rows: DataFrame, kept: list[str]) -> None:
+        load = f"load_id={uuid.uuid4().hex}"
+        self._writer(rows).parquet(f"{self.location}/{load}")
+        written = [load]
+        if self.partitioning:
+            written = [f"{load}/{name}" for name in storage.list_names(self.spark, f"{self.location}/{load}")]
+        storage.commit_version(self.spark, self.changes_folder, kept + written, change_id)
+        self._show(kept + written)
+
+    def _show(self, folders: Sequence[str]) -> None:
+        """Register these partitions, and make them the rows of the view."""
+        if folders:
+            specs = (", ".join("{}='{}'".format(*level.split("=")) for level in own.split("/")) for own in folders)
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS {partitions}")
+        columns = ", ".join([*self.schema.names, *self._partition_columns])
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        current_rows = f"SELECT {columns} FROM {self._loads} WHERE {self._is_among(folders)}"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {current_rows}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._checked(rows)
@@ -152,11 +164,6 @@ class Table:
             raise SchemaMismatchError(f"{self.name} has the columns {declared}, not {dict(rows.dtypes)}")
         return rows.select(*declared)
 
-    def _refresh(self) -> None:
-        if self.partitioning:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
-
 
 def warehouse_table(spark: SparkSession, name: str, location: str) -> Table:
     """A table of clean invoice lines, with a folder per month."""

@@ -14,7 +14,7 @@ def test_saving_again_replaces_the_model_even_from_its_own_files(spark, tmp_path
     assert_same_rows(parts["ids"], [(1,), (2,)])
 
 
-@pytest.mark.parametrize("lost", ["manifest.json", "ids/part-00000*"])
+@pytest.mark.parametrize("lost", ["manifests/0*", "*/ids/part-00000*"])
 def test_a_folder_that_lost_a_file_is_refused(spark, tmp_path, lost):
     save_model(spark, str(tmp_path), {"ids": spark.range(10)}, {})
     next(tmp_path.glob(lost)).unlink()
@@ -28,10 +28,11 @@ def test_another_kind_of_model_is_refused(spark, tmp_path):
         load_model(spark, str(tmp_path), required=["ids", "terms"])
 
 
-def test_a_save_that_failed_leaves_no_mixture_of_two_models(spark, tmp_path):
+def test_a_save_that_failed_leaves_the_earlier_model_whole(spark, tmp_path):
     save_model(spark, str(tmp_path), {"ids": spark.range(1)}, {})
     with pytest.raises(SparkRuntimeException):
         failing = spark.range(1).selectExpr("int(raise_error('stop')) AS id")
-        save_model(spark, str(tmp_path), {"ids": spark.range(5), "more": failing}, {})
-    with pytest.raises(IncompleteModelError):
-        load_model(spark, str(tmp_path))
+        save_model(spark, str(tmp_path), {"ids": spark.range(5), "more": failing}, {"new": True})
+    parts, parameters = load_model(spark, str(tmp_path))
+    assert list(parts) == ["ids"] and parameters == {}
+    assert_same_rows(parts["ids"], [(0,)])

@@ -26,7 +26,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_stored_frames_lie_in_the_shared_folder(spark):
-    assert storage.reads_from(storage.materialize(spark.range(3)), storage.shared_folder(spark))
+    files = storage.materialize(spark.range(3)).inputFiles()
+    assert files and all(storage.shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
