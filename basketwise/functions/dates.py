@@ -1,5 +1,6 @@
 """Wall-clock times. No expression here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from basketwise.schemas import WALL_CLOCK
 
-# The standard form, yyyy-MM-dd HH:mm:ss. A cast alone would also take padded or partial text, and the year 0.
+STANDARD_PATTERN = "yyyy-MM-dd HH:mm:ss"
+STANDARD_ONLY = (STANDARD_PATTERN,)
+# The text that has the standard form. A cast alone would also take padded or partial text, and the year 0.
 STANDARD_FORM = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 EPOCH = datetime(1970, 1, 1)
@@ -18,9 +21,9 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast(WALL_CLOCK)
 
 
-def parse_time(text: Column, pattern: str | None = None) -> Column:
-    """The time that the whole text spells in the standard form, or in a Spark datetime ``pattern``; else null."""
-    if pattern is None:
+def parse_time(text: Column, pattern: str = STANDARD_PATTERN) -> Column:
+    """The time that the whole text spells in a Spark datetime ``pattern``; else null."""
+    if pattern == STANDARD_PATTERN:
         return F.when(text.rlike(STANDARD_FORM), text.try_cast(WALL_CLOCK))
     # Only the zoned parser can fail softly. Pinning it to UTC keeps daylight saving out of the result.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
@@ -28,9 +31,14 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     return F.when(F.year(moment).between(1, 9999), moment)
 
 
-def is_unreadable_time(text: Column) -> Column:
-    """True for text that is no real time in the standard form. Missing text is not an error."""
-    return text.isNotNull() & parse_time(text).isNull()
+def parse_any_time(text: Column, forms: Sequence[str] = STANDARD_ONLY) -> Column:
+    """The time that the text spells in the first of the patterns that fits; else null."""
+    return F.coalesce(*(parse_time(text, pattern) for pattern in forms))
+
+
+def is_unreadable_time(text: Column, forms: Sequence[str] = STANDARD_ONLY) -> Column:
+    """True for text that is no real time in any of the forms. Missing text is not an error."""
+    return text.isNotNull() & parse_any_time(text, forms).isNull()
 
 
 def newest_first(moment: Column) -> Column:

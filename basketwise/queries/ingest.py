@@ -23,19 +23,23 @@ SLASHED_FORM = {"slashed": "M/d/yyyy H:mm"}
 STANDARD_TIME_SQL = r"""
     CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND invoice_date >= '0001'
     THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END"""
+SLASHED_TIME_SQL = r"""
+    CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')
+    THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END"""
 BAD_DATE_SQL = f"(invoice_date IS NOT NULL AND {STANDARD_TIME_SQL} IS NULL)"
 EXACT_PRICE_SQL = "TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(18, 4))"
 LINE_TOTAL_SQL = f"TRY_CAST(CAST(quantity AS DECIMAL(20, 0)) * {EXACT_PRICE_SQL} AS DECIMAL(28, 4))"
 
 
-def clean_sql(source: str = "raw_invoice_lines") -> str:
+def clean_sql(source: str = "raw_invoice_lines", time: str = STANDARD_TIME_SQL) -> str:
     """The common table expression ``clean``."""
     return f"""
     clean(invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, total_price) AS (
-        SELECT invoice, stock_code, description, quantity, {STANDARD_TIME_SQL}, {EXACT_PRICE_SQL},
+        SELECT invoice, stock_code, description, quantity, {time}, {EXACT_PRICE_SQL},
                TRY_CAST(round(customer_id) AS BIGINT), country, {LINE_TOTAL_SQL}
         FROM (SELECT DISTINCT * FROM {source})
-        WHERE isfinite(customer_id) AND NOT coalesce(starts_with(invoice, 'C'), false) AND NOT {BAD_DATE_SQL}
+        WHERE isfinite(customer_id) AND NOT coalesce(starts_with(invoice, 'C'), false)
+          AND (invoice_date IS NULL OR {time} IS NOT NULL)
     )"""
 
 
@@ -59,7 +63,7 @@ CSV_RECORDS_SQL = r"""
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list each CSV record that can't be loaded, with its file, line number and reason."""
-    checked = csv_exports.check_records(read_table(spark, data_dir, "invoice_csv_lines"))
+    checked = csv_exports.examine(read_table(spark, data_dir, "invoice_csv_lines"))
     return parquet_snapshot(csv_exports.reject_report(checked), scratch_folder(spark, "quarantine"))
 
 
@@ -104,11 +108,10 @@ def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("invoice", "stock_code", "date_text", "form", "invoice_date")
 
 
-PARSE_INVOICE_DATES_SQL = rf"""
+PARSE_INVOICE_DATES_SQL = f"""
     WITH parsed AS (
         SELECT invoice, stock_code, invoice_date AS date_text, {STANDARD_TIME_SQL} AS standard,
-               CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d')
-                    THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END AS slashed
+               {SLASHED_TIME_SQL} AS slashed
         FROM raw_invoice_lines
     )
     SELECT invoice, stock_code, date_text,

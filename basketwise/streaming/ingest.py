@@ -10,7 +10,7 @@ from basketwise.operators import cleaning
 from basketwise.parallel import concurrently
 from basketwise.schemas import BIGINT, INVOICE_LINES, RAW_LINES, TEXT, struct
 from basketwise.sources import csv_exports
-from basketwise.sources.storage import scratch_scope
+from basketwise.sources.storage import materialize, scratch_scope
 from basketwise.streaming.batches import Pace, append_batch, first_arrivals, read_batches, start, watch_parquet
 
 LEDGER = struct(file_name=TEXT, records=BIGINT, malformed=BIGINT, landed=BIGINT)
@@ -21,11 +21,12 @@ def land_exports(spark: SparkSession, csv_folder: str, folder: str, pace: Pace =
 
     @scratch_scope(spark)
     def land(scanned: DataFrame, batch_id: int) -> None:
-        checked = csv_exports.check_records(csv_exports.number_lines(scanned))
-        records, malformed = F.count("*"), F.count("reason")
+        examined = materialize(csv_exports.examine_files(scanned))
+        checked = csv_exports.record_lines(csv_exports.number_lines(examined))
+        records, malformed = F.count("*"), F.count_if(csv_exports.is_malformed())
         outputs = {
-            "raw": csv_exports.parse_records(checked),
-            "quarantine": checked.dropna(subset="reason"),
+            "raw": csv_exports.raw_records(examined),
+            "quarantine": checked.where(csv_exports.is_malformed()),
             "ledger": checked.groupBy("file_name").agg(records, malformed, records - malformed).toDF(*LEDGER.names),
         }
         writes = [partial(append_batch, rows, f"{folder}/{name}", batch_id) for name, rows in outputs.items()]

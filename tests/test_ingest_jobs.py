@@ -1,19 +1,24 @@
 import csv
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from basketwise.functions.dates import STANDARD_PATTERN
 from basketwise.operators.cleaning import clean_sales
 from basketwise.plans import ingest
 from basketwise.schemas import INVOICE_LINES, RAW_LINES, frame_of
-from basketwise.sources import csv_exports, tables
+from basketwise.sources import csv_exports, storage, tables
 from basketwise.sources.tables import SchemaMismatchError, Table, warehouse_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.shops import HEADER, TWELVE_LINES, line, stopping_in
 
 BAD_DATE = ("500011", "10001", "RED MUG", 1, "2010-02-30 10:00:00", 2.5, 1.0, "UK")
 NO_INVOICE = (None, "10001", "RED MUG", 1, None, 2.5, 1.0, "UK")
+at_each_stop = pytest.mark.parametrize(
+    "stop", [(storage, "commit_version"), (Table, "_show")], ids=["files written", "change noted"]
+)
 
 
 @pytest.fixture
@@ -38,7 +43,7 @@ def test_the_daily_job_resumes_where_it_stopped(spark, tmp_path, new_run, new_ta
         ingest.daily_ingest(run, *arguments)
     assert_same_rows(warehouse.read(), old_lines)
     with monkeypatch.context() as patch:
-        patch.delattr(csv_exports, "read_export_lines")
+        patch.delattr(csv_exports, "scan_files")
         ingest.daily_ingest(run, *arguments)
     assert_same_rows(warehouse.read(), clean_sales(raw))
 
@@ -75,17 +80,19 @@ def test_a_replacement_that_fails_leaves_the_old_rows(new_table, old_lines):
     assert_same_rows(warehouse.read(), old_lines.where("stock_code = 'OLD'"))
 
 
-def test_an_append_that_stopped_half_way_adds_each_line_once(new_run, new_table, raw, tmp_path):
+@at_each_stop
+def test_an_append_that_stopped_half_way_adds_each_line_once(new_run, new_table, raw, tmp_path, stop):
     run, warehouse = new_run(), new_table(warehouse_table, clean_sales(raw))
-    with stopping_in(Table, "_move_in", after_calls=2):
+    with stopping_in(*stop):
         ingest.append_load(run, raw, str(tmp_path / "published"), warehouse)
     ingest.append_load(run, raw, str(tmp_path / "published"), warehouse)
     assert_same_rows(warehouse.read(), rows_of(clean_sales(raw)) * 2)
 
 
-def test_a_merge_that_stopped_half_way_neither_loses_nor_doubles_lines(new_run, new_table, raw, old_lines, either_plan):
+@at_each_stop
+def test_a_stopped_merge_neither_loses_nor_doubles_lines(new_run, new_table, raw, old_lines, either_plan, stop):
     run, warehouse = new_run(), new_table(warehouse_table, old_lines)
-    with stopping_in(Table, "_move_in", after_calls=2):
+    with stopping_in(*stop):
         ingest.merge_new_lines(run, raw, warehouse)
     assert_same_rows(ingest.merge_new_lines(run, raw, warehouse), clean_sales(raw))
     assert ingest.merge_new_lines(new_run(), raw, warehouse).isEmpty()
@@ -105,7 +112,7 @@ def test_an_upsert_replaces_whole_invoices_and_can_be_repeated(spark, new_run, n
 def test_opening_a_table_finishes_an_upsert_that_stopped_half_way(spark, new_run, new_table, raw, old_lines):
     run, warehouse = new_run(), new_table(warehouse_table, old_lines)
     untouched = set(warehouse.read().where("stock_code = 'OLD'").selectExpr("input_file_name()").collect())
-    with stopping_in(Table, "_move_in"):
+    with stopping_in(Table, "_show"):
         ingest.upsert_invoices(run, raw, warehouse)
     reopened = warehouse_table(spark, f"{warehouse.name}_again", warehouse.location)
     assert_same_rows(reopened.read().where("invoice = '500001'").select("stock_code"), [("10001",), ("10002A",)])
@@ -117,3 +124,43 @@ def test_a_scan_pushes_its_filter_and_columns_down(spark, new_table, old_lines,
     tables.scan_sales(spark, new_table(warehouse_table, old_lines).name, ["customer_id"], "quantity > 0").explain()
     plan = capsys.readouterr().out
     assert "GreaterThan(quantity,0)" in plan and "ReadSchema: struct<quantity:bigint,customer_id:bigint>" in plan
+
+
+@at_each_stop
+def test_any_reader_sees_the_old_rows_after_a_stopped_replacement(spark, new_table, raw, old_lines, stop):
+    warehouse, reader = new_table(warehouse_table, old_lines), spark.newSession()
+    with stopping_in(*stop):
+        warehouse.replace(clean_sales(raw))
+    assert_same_rows(reader.table(warehouse.name).drop("invoice_month"), old_lines)
+    warehouse.replace(clean_sales(raw))
+    assert_same_rows(reader.table(warehouse.name).drop("invoice_month"), clean_sales(raw))
+
+
+def test_a_change_makes_no_more_file_system_calls_for_more_files(spark, new_table, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    calls = []
+    for files in (1, 30):
+        rows = frame_of(spark, [line(1, "A")] * files, INVOICE_LINES)
+        warehouse = new_table(warehouse_table, rows)
+        with mock.patch.object(storage, "_resolve", wraps=storage._resolve) as resolve:
+            warehouse.replace(rows)
+        assert len(warehouse.read().selectExpr("input_file_name()").distinct().collect()) == files
+        calls.append(resolve.call_count)
+    assert calls[0] == calls[1]
+
+
+def test_other_date_forms_load_when_named_and_never_empty_the_warehouse(tmp_path, new_run, new_table, old_lines):
+    (tmp_path / "exports").mkdir()
+    dates = ["3/9/2024 8:05", "03/09/2024 08:05", "2/30/2024 8:05", ""]
+    (tmp_path / "exports" / "day.csv").write_text("\n".join([HEADER, *(f"1,A,,2,{date},1.5,7.0,UK" for date in dates)]))
+    warehouse = new_table(warehouse_table, old_lines)
+    arguments = str(tmp_path / "exports"), str(tmp_path / "published"), warehouse
+    with pytest.raises(ingest.UnreadableExportError):
+        ingest.daily_ingest(new_run(), *arguments)
+    assert_same_rows(warehouse.read(), old_lines)
+
+    run = new_run()
+    ingest.daily_ingest(run, *arguments, date_forms=[STANDARD_PATTERN, "M/d/yyyy H:mm"])
+    assert_same_rows(warehouse.read().selectExpr("string(invoice_date)"), [("2024-03-09 08:05:00",)] * 2 + [(None,)])
+    rejects = run.spark.read.parquet(run.path("quarantine/records"))
+    assert_same_rows(rejects.select("line_no", "reason"), [(4, "invoice_date")])
