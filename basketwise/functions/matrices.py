@@ -34,6 +34,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its single-precision values, which Spark moves far faster than a list."""
+    packed = np.ascontiguousarray(matrix, np.float32)
+    offsets = np.arange(len(packed) + 1, dtype=np.int32) * np.int32(packed.itemsize * packed.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(offsets), pa.py_buffer(packed.ravel())])
+
+
+def unpack_rows(column: ArrowColumn, width: int) -> np.ndarray:
+    """The read-only matrix of ``pack_rows``."""
+    return np.frombuffer(b"".join(to_numpy(column)), np.float32).reshape(-1, width)
+
+
 def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     """Where each value stands in ``known``, or -1."""
     return to_numpy(pc.index_in(values, known).fill_null(-1)).astype(np.int64)

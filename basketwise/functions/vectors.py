@@ -12,18 +12,5 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def scale(vector: Column, factor: Column) -> Column:
-    return F.transform(vector, lambda value: value * factor)
-
-
-def add(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
-
-
-def add_all(vectors: Column) -> Column:
-    """The sum of a non-empty array of equally long vectors, in array order and double precision."""
-    return F.aggregate(vectors, zeros(F.size(vectors[0])), add)
-
-
 def zeros(length: Column | int) -> Column:
     return F.array_repeat(F.lit(0.0), length)

@@ -1,82 +1,73 @@
 """How training is laid out on a cluster.
 
-Customers, who grow with the data, are hashed into blocks of bounded size, one block per partition of a checkpointed
-table. Product-side vectors are shared by all blocks: broadcast while their number is checked to be small, and else
-joined to the blocks that use them. What the blocks learn about a shared vector is added up in a tree, so a product
-that everybody buys never gathers all blocks in one task.
+Customers, who grow with the data, are hashed into blocks of bounded size, one block per partition. Product-side
+vectors are shared by all blocks: broadcast while their number is checked to be small, and else joined to the blocks
+that use them. Both plans give the same model.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwise.functions.hashing import bucket
-from basketwise.functions.matrices import from_matrix
-from basketwise.functions.vectors import add_all
-from basketwise.limits import BLOCK_PAIRS, BROADCAST_VECTORS
+from basketwise.limits import BLOCK_PAIRS, BROADCAST_BYTES, BROADCAST_VECTORS
 from basketwise.operators.interactions import by_customer
-from basketwise.sources.storage import checkpoint, materialize
+from basketwise.sources.storage import RollingTable, checkpoint
 
-# How many blocks' results meet in one task.
-FAN_IN = 16
 # A customer's own vector takes about as much memory in a task as this many pairs.
 PAIRS_PER_CUSTOMER = 8
-# Below this many pairs a further block costs more than it saves.
-MIN_BLOCK_PAIRS = 2_500
+# Small data is cut into this many blocks, as long as each gets enough pairs to be worth a task.
+SMALL_DATA_BLOCKS, MIN_BLOCK_PAIRS = 8, 2_500
 
 BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def baskets(pairs: DataFrame, weight: Column) -> DataFrame:
-    """One row per customer of distinct pairs, with the ``products`` of positive weight and their ``weights``."""
-    bought = F.sort_array(F.collect_list(F.when(weight > 0, F.struct("stock_code", weight.alias("weight")))))
-    gathered = by_customer(pairs).groupBy("customer_id").agg(bought.alias("bought"))
-    return gathered.selectExpr("customer_id", "bought.stock_code AS products", "bought.weight AS weights")
+def baskets(pairs: DataFrame, weight: Column, repeats: Column | int = 1) -> DataFrame:
+    """One row per customer of distinct pairs, with their ``products`` and each one's ``weights`` and ``repeats``.
 
-
-def assign_blocks(customers: DataFrame) -> tuple[DataFrame, int]:
-    """Add a ``block`` to stored ``baskets``. There are enough blocks to bound each one and to use every core."""
-    spark = customers.sparkSession
-    load = customers.agg(F.sum(F.size("products") + PAIRS_PER_CUSTOMER)).first()[0] or 1
-    useful_cores = min(spark.sparkContext.defaultParallelism, load / MIN_BLOCK_PAIRS)
-    count = math.ceil(max(load / BLOCK_PAIRS.get(spark), useful_cores))
-    return customers.withColumn("block", bucket("customer_id", count)), count
+    A pair makes ``repeats`` of the customer's ``examples``. Pairs without a positive weight or example are left out.
+    """
+    repeats = F.when(weight > 0, F.lit(repeats)).otherwise(0)
+    pair = F.when(repeats > 0, F.struct("stock_code", weight.alias("weight"), repeats.alias("repeats")))
+    by_id = by_customer(pairs).groupBy("customer_id")
+    gathered = by_id.agg(F.sum(repeats).alias("examples"), F.sort_array(F.collect_list(pair)).alias("bought"))
+    lists = ["bought.stock_code AS products", "bought.weight AS weights", "bought.repeats AS repeats"]
+    return gathered.selectExpr("customer_id", "examples", *lists)
 
 
-def store_blocks(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """Checkpoint rows with one ``block`` per partition, in an order that makes training repeatable."""
-    return checkpoint(rows.repartitionById(count, "block").sortWithinPartitions(*order))
+def count_blocks(spark: SparkSession, load: int) -> int:
+    """Enough blocks to bound each one. The number follows from the data, so every cluster trains the same model."""
+    return math.ceil(max(load / BLOCK_PAIRS.get(spark), min(SMALL_DATA_BLOCKS, load / MIN_BLOCK_PAIRS)))
 
 
-def sum_vectors(rows: DataFrame, keys: Sequence[str], parts: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Add up ``vector`` per key over the parts, numbered from 0 in ``part``, at most ``FAN_IN`` of them at a time.
-
-    The ``carry`` columns are equal within a key and are passed on.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("part", "vector")))["vector"]
-    while True:
-        groups = rows.groupBy(*keys, F.expr(f"part div {FAN_IN}").alias("group"))
-        rows = groups.agg(add_all(ordered).alias("vector"), *(F.any_value(name).alias(name) for name in carry))
-        rows, parts = rows.withColumnRenamed("group", "part"), math.ceil(parts / FAN_IN)
-        if parts == 1:
-            return rows.drop("part")
+def store_blocks(customers: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint stored ``baskets`` with one ``block`` per partition, in a fixed order. Also returns their number."""
+    load = customers.agg(F.sum(F.col("examples") + PAIRS_PER_CUSTOMER)).first()[0] or 1
+    count = count_blocks(customers.sparkSession, load)
+    placed = customers.select(bucket("customer_id", count).alias("block"), "customer_id", "products", "weights")
+    return checkpoint(placed.repartitionById(count, "block").sortWithinPartitions("customer_id")), count
 
 
 class BroadcastVectors:
-    """Shared vectors that every executor holds whole. The blocks are read where they lie, with no shuffle."""
+    """Shared vectors that every executor holds whole."""
 
     def __init__(self, frame: DataFrame):
         self.spark, self.schema, self.table = frame.sparkSession, frame.schema, frame.toArrow()
+        self.broadcasts = []
 
     def replaced_by(self, frame: DataFrame) -> BroadcastVectors:
-        return BroadcastVectors(frame)
+        """The next vectors. Frames from earlier calls of ``map_blocks`` can't be computed again after this."""
+        successor = BroadcastVectors(frame)
+        while self.broadcasts:
+            self.broadcasts.pop().destroy()
+        return successor
 
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.table, self.schema)
@@ -85,9 +76,12 @@ class BroadcastVectors:
         """The sum of a vector-valued measure over any parts of the table."""
         return measure(self.table)
 
-    def map_blocks(self, blocks: DataFrame, compute: BlockFunction, schema: StructType | str) -> DataFrame:
-        """Call ``compute`` with each block's rows and with shared rows that include the ones it wants."""
+    def map_blocks(
+        self, blocks: DataFrame, wanted: DataFrame, compute: BlockFunction, schema: StructType | str
+    ) -> DataFrame:
+        """Call ``compute`` with each block's rows and with shared rows that include each ``key`` it has ``wanted``."""
         shared = self.spark.sparkContext.broadcast(self.table)
+        self.broadcasts.append(shared)
 
         def compute_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if block := list(batches):
@@ -99,25 +93,27 @@ class BroadcastVectors:
 class JoinedVectors:
     """Shared vectors that stay in a table. Each block is sent only the rows that it wants."""
 
-    def __init__(self, frame: DataFrame, wanted: DataFrame, block_count: int):
-        self.stored, self.wanted, self.block_count = materialize(frame), wanted, block_count
+    def __init__(self, frame: DataFrame, block_count: int, versions: RollingTable):
+        self.stored, self.block_count, self.versions = versions.replace(frame), block_count, versions
 
     def replaced_by(self, frame: DataFrame) -> JoinedVectors:
-        return JoinedVectors(frame, self.wanted, self.block_count)
+        return JoinedVectors(frame, self.block_count, self.versions)
 
     def frame(self) -> DataFrame:
         return self.stored
 
     def total(self, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-        def measure_part(rows: pa.Table) -> pa.Table:
-            return pa.table({"part": rows["part"][:1], "vector": from_matrix(measure(rows)[None])})
+        def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for values in map(measure, map(pa.table, batches)):
+                yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
-        parts = self.stored.withColumn("part", bucket("key", self.block_count)).groupBy("part")
-        measured = parts.applyInArrow(measure_part, "part int, vector array<double>")
-        return np.array(sum_vectors(measured, [], self.block_count).first().vector)
+        sums = self.stored.mapInArrow(measure_batches, "place bigint, value double").groupBy("place").sum("value")
+        return sums.toArrow().sort_by("place")[1].to_numpy()
 
-    def map_blocks(self, blocks: DataFrame, compute: BlockFunction, schema: StructType | str) -> DataFrame:
-        sent = self.wanted.join(self.stored, "key").withColumnRenamed("block", "recipient")
+    def map_blocks(
+        self, blocks: DataFrame, wanted: DataFrame, compute: BlockFunction, schema: StructType | str
+    ) -> DataFrame:
+        sent = wanted.distinct().join(self.stored, "key").withColumnRenamed("block", "recipient")
         left = blocks.repartitionById(self.block_count, "block").groupBy("block")
         right = sent.repartitionById(self.block_count, "recipient").groupBy("recipient")
         return left.cogroup(right).applyInArrow(lambda block, shared: compute(block, shared), schema)
@@ -126,8 +122,9 @@ class JoinedVectors:
 SharedVectors = BroadcastVectors | JoinedVectors
 
 
-def share_vectors(frame: DataFrame, count: int, wanted: DataFrame, block_count: int) -> SharedVectors:
-    """Share a table of ``count`` rows, one per ``key``. ``wanted`` says which ``block`` uses which ``key``."""
-    if count <= BROADCAST_VECTORS.get(frame.sparkSession):
+def share_vectors(frame: DataFrame, count: int, vector_bytes: int, block_count: int) -> SharedVectors:
+    """Share a table of ``count`` vectors, one per ``key``. Vectors stay usable until their successor is replaced."""
+    spark = frame.sparkSession
+    if count <= BROADCAST_VECTORS.get(spark) and count * vector_bytes <= BROADCAST_BYTES.get(spark):
         return BroadcastVectors(frame)
-    return JoinedVectors(frame, materialize(wanted.distinct()), block_count)
+    return JoinedVectors(frame, block_count, RollingTable(keep=2))

@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,9 @@ from basketwise import limits
 from basketwise.models.als import AlsSettings, LeastSquares
 from basketwise.models.factors import FactorModel
 from basketwise.plans.collaborative import warm_start_als
+from basketwise.queries import inputs, recommending
 from basketwise.schemas import INVOICE_LINES, frame_of
+from tests.comparing import assert_same_rows
 from tests.shops import line, stopping_in
 
 SETTINGS = AlsSettings(factors=4, iterations=2)
@@ -51,7 +55,7 @@ def dense_sweep(quantities, products):
 @pytest.mark.parametrize(
     "layout",
     [{}, {limits.BLOCK_PAIRS.setting: 20}, {limits.BLOCK_PAIRS.setting: 150, limits.BROADCAST_VECTORS.setting: 5}],
-    ids=["one block", "tree of blocks", "joined products"],
+    ids=["one block", "many blocks", "joined products"],
 )
 def test_sweeps_equal_the_dense_solution(spark, configure, new_run, warm_start, quantities, start, layout):
     configure(layout)
@@ -72,3 +76,58 @@ def test_a_stopped_run_goes_on_from_its_last_sweep(new_run, warm_start, monkeypa
     monkeypatch.setattr(LeastSquares, "sweep", lambda *arguments: sweeps.append(1) or sweep(*arguments))
     assert warm_start(run) == expected
     assert len(sweeps) == 1
+
+
+def exact_solution(confidence, fixed):
+    """One vector's normal equations, solved in rational arithmetic."""
+    exact = np.vectorize(Fraction, otypes=[object])
+    fixed, bought, confidence = exact(fixed), confidence > 0, exact(np.maximum(confidence, 1))
+    system = fixed.T * confidence @ fixed + exact(0.1 * np.eye(4))
+    rows = np.column_stack([system, confidence[bought] @ fixed[bought]])
+    for place in range(4):
+        pivot = rows[place] / rows[place, place]
+        rows -= np.outer(rows[:, place], pivot)
+        rows[place] = pivot
+    return rows[:, -1].astype(float)
+
+
+@pytest.mark.parametrize("block_pairs", [150, 500_000])
+def test_enormous_quantities_count_in_full(spark, configure, quantities, start, block_pairs):
+    configure({limits.BLOCK_PAIRS.setting: block_pairs})
+    weights = quantities.astype(float)
+    weights[0, :] = 1e13 * np.arange(1, PRODUCTS + 1) ** 4
+    weights[5:15, 0] = 1e14 * np.arange(1, 11)
+    pairs = [(row, f"P{column:02}", float(weight)) for (row, column), weight in np.ndenumerate(weights)]
+    problem = LeastSquares(frame_of(spark, pairs, "customer_id bigint, stock_code string, weight double"), SETTINGS)
+    saved = [(f"P{number:02}", vector.tolist()) for number, vector in enumerate(start)]
+    before = problem.start(frame_of(spark, saved, "stock_code string, factors array<double>"))
+    model = problem.model(before, problem.sweep(before))
+    sides = (sorted(side.collect()) for side in (model.customers, model.products))
+    customers, products = (np.array([factors for _, factors in side]) for side in sides)
+    np.testing.assert_allclose(customers, [exact_solution(own, start) for own in weights], rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose(products, [exact_solution(own, customers) for own in weights.T], rtol=1e-6, atol=1e-9)
+
+
+def test_only_a_hot_product_travels_as_a_triangle(spark):
+    codes = "explode(IF(id < 2, array('hot', 'rare'), array('hot'))) AS stock_code"
+    problem = LeastSquares(spark.range(12_000).selectExpr("id AS customer_id", codes, "2D AS weight"), SETTINGS)
+    sent = problem.tiles(problem.start()).selectExpr("inline(arrays_zip(products, counts))").groupBy("products").sum()
+    assert dict(sent.collect()) == {"hot": problem.block_count * (SETTINGS.factors + 1), "rare": 2}
+
+
+@pytest.mark.parametrize("dataset", ["data_dir", "odd_dir", "empty_dir"])
+def test_new_customers_get_the_lists_of_their_exact_vectors(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    saved, lines = inputs.saved_als(spark, folder), inputs.interactions(spark, folder).toPandas()
+    products = dict(sorted(saved.products.collect()))
+    codes, vectors = list(products), np.array(list(products.values()))
+    lines = lines[lines.stock_code.isin(codes) & ~lines.customer_id.isin(saved.customers.toPandas().customer_id)]
+    expected = []
+    for customer, own in lines.groupby("customer_id"):
+        units = own.groupby("stock_code").quantity.sum().reindex(codes, fill_value=0).to_numpy()
+        system = vectors.T * np.maximum(units, 1) @ vectors + 0.1 * np.eye(vectors.shape[1])
+        scores = vectors @ np.linalg.solve(system, units @ vectors)
+        best = sorted(np.flatnonzero(units == 0), key=(-scores.round(6)).__getitem__)[:5]
+        expected += [(customer, rank, codes[place], float(scores[place])) for rank, place in enumerate(best, 1)]
+    assert expected or dataset != "data_dir"
+    assert_same_rows(recommending.recommend_new_customers(spark, folder), expected)

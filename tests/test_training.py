@@ -1,12 +1,17 @@
 from dataclasses import replace
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from basketwise import limits
-from basketwise.functions.matrices import SparseRows
+from basketwise.functions.matrices import SparseRows, pack_rows, unpack_rows
 from basketwise.models import losses
 from basketwise.models.als import AlsSettings, fit_als
+from basketwise.models.block_rows import merge_changes
 from basketwise.models.collaborative import BPR, LOGISTIC_MF, fit_bpr, fit_logistic_mf
 from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID, describe_products, fit_hybrid
 from basketwise.operators import metrics
@@ -16,6 +21,8 @@ from basketwise.operators.scoring import recommend_top_n, recommend_unseen
 from basketwise.plans.hybrid import all_lines, train_hybrid
 from basketwise.queries import inputs
 from basketwise.schemas import INVOICE_LINES, frame_of
+from basketwise.sources.storage import shared_folder
+from tests.comparing import assert_same_rows
 from tests.shops import THEMES, line, smaller, themed_lines
 
 
@@ -58,6 +65,45 @@ def test_a_catalogue_too_large_to_broadcast_is_learnt_too(shown, recall, configu
     assert recall(recommend_unseen(TRAINERS["history"](shown), interaction_matrix(shown))) > 0.3
 
 
+@pytest.mark.parametrize("name", ["bpr", "lmf", "identity", "history"])
+def test_the_model_is_the_same_on_another_cluster_and_without_broadcasts(shown, configure, name):
+    configure({limits.BLOCK_PAIRS.setting: 1000})
+    expected = TRAINERS[name](shown).entries().collect()
+    configure({limits.BROADCAST_VECTORS.setting: 10, "spark.sql.shuffle.partitions": 3})
+    with mock.patch.object(SparkContext, "defaultParallelism", 5):
+        assert_same_rows(TRAINERS[name](shown).entries(), expected)
+
+
+def test_each_line_is_one_example_even_of_a_customer_who_is_spread_over_blocks(spark, shown, configure, monkeypatch):
+    configure({limits.BLOCK_PAIRS.setting: 4000})
+    lines = shown.union(frame_of(spark, [line(7, f"P{number % 2}", 50) for number in range(9001)], INVOICE_LINES))
+    examples, warp = spark.sparkContext.accumulator(0), losses.warp
+
+    def counting(scores):
+        examples.add(int((scores.weight == 1).sum()))
+        return warp(scores)
+
+    monkeypatch.setattr(losses, "warp", counting)
+    assert hybrid(lines, smaller(IDENTITY_HYBRID, epochs=2)).customers.count() == 200
+    assert examples.value == 2 * lines.count()
+
+
+def test_only_the_last_merge_stays_in_shared_storage(spark, shown):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("state-*"))
+    fit_bpr(interaction_matrix(shown), replace(BPR, components=2, epochs=3, epochs_per_merge=1))
+    assert len(set(folder.glob("state-*")) - earlier) == 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 7])
+def test_small_changes_add_up_and_settled_ones_are_averaged(batch_rows):
+    rows = [("a", 10, None), ("a", 1, 0.2), ("a", 2, 0.3), ("b", 5, None), ("c", 0, None), ("c", 4, 1), ("c", 2, 1)]
+    keys, states, progress = zip(*rows)
+    table = pa.table({"key": keys, "state": pack_rows(np.array(states)[:, None]), "progress": progress})
+    merged = pa.Table.from_batches(merge_changes(table.to_batches(batch_rows), size=1))
+    assert dict(zip(merged["key"].to_pylist(), unpack_rows(merged["state"], 1).ravel())) == {"a": 13, "b": 5, "c": 3}
+
+
 def test_a_product_that_was_never_sold_goes_to_those_who_like_its_theme(spark, shown):
     novelties = [line(0, f"new {theme}", description=f"{theme} novelty") for theme in THEMES]
     listed = frame_of(spark, novelties, INVOICE_LINES)
