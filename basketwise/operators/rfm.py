@@ -20,14 +20,17 @@ SEGMENT_RULES = {
 }
 OTHER_SEGMENT = "Others"
 
+# Going through ``inline`` keeps Spark from trimming the aggregate differently for each of its readers. They then share
+# one shuffle, and the lines are scanned once however often a query names this table.
 RFM_BASE = """
-    SELECT customer_id, datediff((SELECT MAX(invoice_date) FROM {staged}), last_purchase) AS recency,
-           frequency, monetary
-    FROM (
-        SELECT customer_id, MAX(invoice_date) AS last_purchase, COUNT(DISTINCT invoice) AS frequency,
-               SUM(total_price) AS monetary
+    WITH customers AS (
+        SELECT inline(array(struct(customer_id, MAX(invoice_date) AS last_purchase,
+                                   COUNT(DISTINCT invoice) AS frequency, SUM(total_price) AS monetary)))
         FROM {staged} GROUP BY customer_id
-    )"""
+    )
+    SELECT customer_id, datediff((SELECT MAX(last_purchase) FROM customers), last_purchase) AS recency,
+           frequency, monetary
+    FROM customers"""
 
 # Each measure's order from the worst customer to the best: an unknown recency sorts last, and an unknown amount first.
 # The keys have one type, so that the three orders can be stacked and searched together.

@@ -11,6 +11,15 @@ from basketwise.plans import marts as mart_build
 from basketwise.queries import inputs
 from basketwise.sources.storage import scratch_folder
 
+SEGMENT_NAME_SQL = """
+    CASE WHEN r = 5 AND f >= 4 AND m >= 4 THEN 'Champions'
+         WHEN r >= 4 AND f >= 3 THEN 'Loyal Customers'
+         WHEN r >= 3 AND f >= 2 AND m >= 2 THEN 'Potential Loyalists'
+         WHEN r = 5 AND f = 1 THEN 'New Customers'
+         WHEN r <= 2 AND f >= 2 AND m >= 2 THEN 'At Risk'
+         WHEN r <= 2 AND f <= 2 AND m <= 2 THEN 'Hibernating'
+         ELSE 'Others' END"""
+
 
 def segments_sql(source: str = "invoice_lines") -> str:
     """The common table expression ``segments``: each customer's measures, scores (r, f, m) and segment."""
@@ -26,16 +35,7 @@ def segments_sql(source: str = "invoice_lines") -> str:
                ntile(5) OVER (ORDER BY monetary NULLS FIRST, customer_id)::INT AS m
         FROM measures
     ),
-    segments AS (
-        SELECT *, CASE WHEN r = 5 AND f >= 4 AND m >= 4 THEN 'Champions'
-                       WHEN r >= 4 AND f >= 3 THEN 'Loyal Customers'
-                       WHEN r >= 3 AND f >= 2 AND m >= 2 THEN 'Potential Loyalists'
-                       WHEN r = 5 AND f = 1 THEN 'New Customers'
-                       WHEN r <= 2 AND f >= 2 AND m >= 2 THEN 'At Risk'
-                       WHEN r <= 2 AND f <= 2 AND m <= 2 THEN 'Hibernating'
-                       ELSE 'Others' END AS segment
-        FROM scores
-    )"""
+    segments AS (SELECT *, {SEGMENT_NAME_SQL} AS segment FROM scores)"""
 
 
 def stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,29 @@ RFM_SEGMENTS_SQL = f"""
     SELECT customer_id, r AS recency_score, f AS frequency_score, m AS monetary_score, segment FROM segments"""
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from each RFM segment to each other one, month by month."""
+    table = inputs.warehouse_name(spark, data_dir)
+    return mart_build.track_segments(spark, table, scratch_folder(spark, "monthly-segments"))
+
+
+SEGMENT_MIGRATION_SQL = f"""
+    WITH dated AS (SELECT *, strftime(invoice_date, '%Y-%m') AS sold FROM invoice_lines WHERE invoice_date IS NOT NULL),
+    scores AS (
+        SELECT year_month, customer_id,
+               ntile(5) OVER (PARTITION BY year_month ORDER BY max(invoice_date)::DATE, customer_id) AS r,
+               ntile(5) OVER (PARTITION BY year_month ORDER BY count(DISTINCT invoice), customer_id) AS f,
+               ntile(5) OVER (PARTITION BY year_month ORDER BY sum(total_price) NULLS FIRST, customer_id) AS m
+        FROM dated JOIN (SELECT DISTINCT sold AS year_month FROM dated) ON sold <= year_month
+        GROUP BY year_month, customer_id
+    ),
+    history AS (
+        SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY year_month) AS previous_segment
+        FROM (SELECT *, {SEGMENT_NAME_SQL} AS segment FROM scores)
+    )
+    SELECT year_month, previous_segment, segment, count(*) AS customers FROM history GROUP BY ALL"""
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the staging view and the six marts; return each view's size, revenue and test failures."""
     table = inputs.warehouse_name(spark, data_dir)

@@ -6,7 +6,7 @@ from basketwise.operators import marts, reports, rfm
 from basketwise.operators.cleaning import clean_sales
 from basketwise.plans.customer_mart import CustomerMart
 from basketwise.plans.dashboards import refresh_dashboards
-from basketwise.plans.marts import DataTestError, build_marts
+from basketwise.plans.marts import DataTestError, build_marts, register_marts
 from basketwise.queries import inputs
 from basketwise.schemas import INVOICE_LINES, RAW_LINES, frame_of
 from basketwise.sources.keyed_table import KeyedTable
@@ -78,6 +78,23 @@ def test_views_follow_the_warehouse_and_are_visible_to_other_sessions(spark, sal
     assert spark.newSession().table("followed.clv").count() == 16
 
 
+def test_the_rfm_view_reads_each_line_once(spark, tmp_path):
+    lines = [line(customer % 40, "A", customer, day=customer) for customer in range(100)]
+    frame_of(spark, lines, INVOICE_LINES).write.parquet(str(tmp_path / "lines"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    stored.mapInArrow(counted, INVOICE_LINES).createOrReplaceTempView("counted_lines")
+    view = register_marts(spark, "counted_lines")["rfm"]
+    assert len(view.collect()) == 40
+    assert read.value == len(lines)
+
+
 def test_strict_mode_stops_before_the_marts(spark, new_table, tmp_path):
     warehouse = new_table(warehouse_table, frame_of(spark, [line(1, None)], INVOICE_LINES))
     spark.sql("CREATE DATABASE stopped")
