@@ -19,19 +19,33 @@ from basketwise.functions.hashing import bucket
 from basketwise.limits import BROADCAST_VECTORS, task_count
 from basketwise.models.factors import FactorModel
 from basketwise.operators.catalogue import Catalogue
+from basketwise.operators.clustered_catalogue import ClusteredCatalogue, cluster_products
 from basketwise.operators.skew import even_groups
+from basketwise.sources.storage import materialize
 
 CUSTOMERS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
 class Question:
-    """What a task asks its catalogue about a batch of customers, and which of their columns the answer keeps."""
+    """What a task asks its catalogue about a batch of customers, and which of their columns the answer keeps.
+
+    With ``trial`` customers the search is approximate. Each shard is then clustered, and tuned on them, once.
+    """
 
     ask: Callable[[Catalogue, pa.Table], pa.Array]
     answer_type: DataType
     keys: Sequence[str]
-    search: type[Catalogue] = Catalogue
+    trial: pa.Table | None = None
+
+    def search(self, products: pa.Table) -> Catalogue:
+        return Catalogue(products) if self.trial is None else ClusteredCatalogue(products)
+
+    def prepare(self, products: pa.Table) -> pa.Table:
+        if self.trial is None:
+            return products
+        names = _model_names(products) or [None]
+        return pa.concat_tables(cluster_products(_of_model(products, own), _of_model(self.trial, own)) for own in names)
 
     def answer(self, catalogue: Catalogue, customers: pa.Table) -> pa.Table:
         return customers.select(self.keys).append_column("answer", self.ask(catalogue, customers))
@@ -50,13 +64,12 @@ def scan_catalogue(model: FactorModel, customers: DataFrame, question: Question,
 
 
 def _ask_broadcast(products: pa.Table, customers: DataFrame, question: Question) -> DataFrame:
-    shared = customers.sparkSession.sparkContext.broadcast(products)
-    several_models = "model" in products.column_names
+    shared = customers.sparkSession.sparkContext.broadcast(question.prepare(products))
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         catalogue_of = cache(lambda name: question.search(_of_model(shared.value, name)))
         for batch in map(pa.table, batches):
-            for name in batch["model"].unique().to_pylist() if several_models else [None]:
+            for name in _model_names(batch):
                 yield from question.answer(catalogue_of(name), _of_model(batch, name)).to_batches()
 
     return customers.mapInArrow(answer_batches, question.schema(customers))
@@ -71,7 +84,13 @@ def _ask_shards(model: FactorModel, customers: DataFrame, question: Question, sh
     first_cell = bucket("customer_id", blocks) * shards
     asking = customers.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + (shards - 1))))
     shard_cells = F.sequence(bucket("stock_code", shards), F.lit(cells - 1), F.lit(shards))
-    offered = model.product_vectors().repartition(tasks, "stock_code").withColumn("shard_cell", F.explode(shard_cells))
+    products = model.product_vectors()
+    if question.trial is not None:
+        sharded = products.withColumn("shard", bucket("stock_code", shards))
+        clustered = f"{sharded.schema.toDDL()}, cluster bigint, probes bigint"
+        products = even_groups(sharded, "shard", shards).applyInArrow(lambda shard: question.prepare(shard), clustered)
+        products = materialize(products)
+    offered = products.repartition(tasks, "stock_code").withColumn("shard_cell", F.explode(shard_cells))
     customer_groups = even_groups(asking, "cell", cells, *model.keys)
     product_groups = even_groups(offered, "shard_cell", cells, *model.keys)
 
@@ -81,5 +100,9 @@ def _ask_shards(model: FactorModel, customers: DataFrame, question: Question, sh
     return customer_groups.cogroup(product_groups).applyInArrow(answer_cell, question.schema(customers))
 
 
+def _model_names(rows: pa.Table) -> list[str | None]:
+    return rows["model"].unique().to_pylist() if "model" in rows.column_names else [None]
+
+
 def _of_model(rows: pa.Table, name: str | None) -> pa.Table:
     return rows if name is None else rows.filter(pc.equal(rows["model"], name))

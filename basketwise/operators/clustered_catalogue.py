@@ -5,37 +5,49 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from basketwise.functions.matrices import SparseRows, compact
+from basketwise.functions.matrices import SparseRows, compact, positions_in, to_matrix, to_numpy
 from basketwise.operators.catalogue import Catalogue, Cells, CustomerBatch, near_top
 
 RECALL = 0.98
-TRIAL_CUSTOMERS = 64
+TRIAL_CUSTOMERS = 256
 CLUSTERING_PASSES = 6
 
 
-class ClusteredCatalogue(Catalogue):
-    """Products are clustered by direction, and a customer meets only the clusters whose centres they score highest.
+def cluster_products(products: pa.Table, trial: pa.Table) -> pa.Table:
+    """Add each product's ``cluster``, by direction, and the number of ``probes``: clusters that a customer must meet.
 
-    How many clusters that takes is measured on a few customers of each batch, whose exact lists are computed. A
-    catalogue without clusters thus costs time and not accuracy.
+    That number is measured on the exact lists of the ``trial`` customers. A catalogue without clusters thus costs time
+    and not accuracy.
     """
+    products = products.sort_by("stock_code")
+    exact, count = Catalogue(products), len(products)
+    cluster, probes = np.arange(count) % max(1, math.isqrt(count)), 1
+    for _ in range(CLUSTERING_PASSES if count else 0):
+        sums = _membership(cluster) @ exact.vectors
+        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(np.float64).tiny)
+        nearest = [(some @ directions.T).argmax(axis=1) for some in np.array_split(exact.vectors, len(directions))]
+        _, cluster = compact(np.concatenate(nearest))
+    if count and len(trial):
+        lists = exact.top_lists(trial)
+        best = positions_in(lists.flatten().field("stock_code"), exact.codes)
+        preference = _preference(to_matrix(trial["vector"]), _centres(cluster, exact.vectors))
+        depths = preference[to_numpy(lists.value_parent_indices()), cluster[best]]
+        probes += int(np.quantile(np.append(depths, 0), RECALL, method="higher"))
+    return products.append_column("cluster", pa.array(cluster)).append_column("probes", pa.repeat(probes, count))
+
+
+class ClusteredCatalogue(Catalogue):
+    """The result of ``cluster_products``. A customer meets only the clusters whose centres they score highest."""
 
     def __init__(self, products: pa.Table):
+        products = products.sort_by("stock_code")
         super().__init__(products)
-        count = len(self.codes)
-        self.cluster = np.arange(count) % max(1, math.isqrt(count))
-        for _ in range(CLUSTERING_PASSES if count else 0):
-            sums = self._membership() @ self.vectors
-            directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(np.float64).tiny)
-            _, self.cluster = compact((self.vectors @ directions.T).argmax(axis=1))
-        membership = self._membership()
-        self.centres = (membership @ self.vectors) / membership.lengths[:, None]
+        self.cluster, self.probes = to_numpy(products["cluster"]), to_numpy(products["probes"]).max(initial=1)
+        self.centres, membership = _centres(self.cluster, self.vectors), _membership(self.cluster)
         self.members = np.split(membership.columns, membership.starts[1:])
 
     def candidates(self, batch: CustomerBatch, n: int) -> Cells:
-        # Each cluster's place in each customer's order of preference, from 0.
-        preference = np.argsort(np.argsort(-(batch.vectors @ self.centres.T), axis=1), axis=1)
-        found = self._probe(batch, n, preference, self._probes_needed(batch, n, preference))
+        found = self._probe(batch, n, _preference(batch.vectors, self.centres), self.probes)
 
         # Whoever has bought nearly all of their best clusters is searched exactly, so that no list comes out short.
         is_short = np.bincount(found.rows, minlength=len(batch)) < n
@@ -44,17 +56,6 @@ class ClusteredCatalogue(Catalogue):
         served = ~is_short[found.rows]
         return Cells.joined([Cells(found.rows[served], found.columns[served]), Cells(short[exact.rows], exact.columns)])
 
-    def _membership(self) -> SparseRows:
-        count = len(self.cluster)
-        return SparseRows.from_entries(self.cluster, np.arange(count), np.ones(count), self.cluster.max(initial=-1) + 1)
-
-    def _probes_needed(self, batch: CustomerBatch, n: int, preference: np.ndarray) -> int:
-        rows = np.unique(np.linspace(0, len(batch) - 1, TRIAL_CUSTOMERS).astype(np.int64))
-        trial = batch.take(rows)
-        best = self.best_of(trial, super().candidates(trial, n), np.full(len(trial), n), None)
-        depths = preference[rows[best.entry_rows()], self.cluster[best.columns]]
-        return 1 + int(np.quantile(np.append(depths, 0), RECALL, method="higher"))
-
     def _probe(self, batch: CustomerBatch, n: int, preference: np.ndarray, probes: int) -> Cells:
         """Each customer's best products within their first ``probes`` clusters."""
         scores = np.full((len(batch), probes, min(n, max(map(len, self.members)))), -np.inf)
@@ -75,3 +76,20 @@ class ClusteredCatalogue(Catalogue):
 
         slots = near_top(scores.reshape(len(batch), -1), n, batch.slack)
         return Cells(slots.rows, products.reshape(len(batch), -1)[slots])
+
+
+def _membership(cluster: np.ndarray) -> SparseRows:
+    return SparseRows.from_entries(cluster, np.arange(len(cluster)), np.ones(len(cluster)), cluster.max(initial=-1) + 1)
+
+
+def _centres(cluster: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    membership = _membership(cluster)
+    return (membership @ vectors) / membership.lengths[:, None]
+
+
+def _preference(customers: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each cluster's place in each customer's order of preference, from 0."""
+    order = np.argsort(-(customers @ centres.T), axis=1)
+    places = np.empty(order.shape, np.int32)
+    np.put_along_axis(places, order, np.arange(len(centres), dtype=np.int32), axis=1)
+    return places

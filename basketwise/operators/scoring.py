@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from basketwise.models.factors import FactorModel
 from basketwise.operators.catalogue import Catalogue
 from basketwise.operators.catalogue_scan import Question, scan_catalogue
-from basketwise.operators.clustered_catalogue import ClusteredCatalogue
+from basketwise.operators.clustered_catalogue import TRIAL_CUSTOMERS
 from basketwise.operators.interactions import PAIR, by_customer, product_sets
 from basketwise.operators.skew import join_lookup
 from basketwise.schemas import BIGINT, DOUBLE, TEXT, struct
@@ -41,15 +41,16 @@ def recommend_top_n(model: FactorModel, n: int = DEFAULT_REQUEST_LENGTH, decimal
     return recommendation_table(_top_lists(model, customers, None, decimals).drop("top_n"))
 
 
-def recommend_unseen(model: FactorModel, bought: DataFrame, n: int = 5, approximate: bool = False) -> DataFrame:
+def recommend_unseen(
+    model: FactorModel, bought: DataFrame, n: int = 5, approximate: bool = False, decimals: int | None = None
+) -> DataFrame:
     """Like ``recommend_top_n``, but leaving out the distinct customer and product pairs in ``bought``.
 
     With ``approximate`` only the most promising part of the catalogue is scored. Lists are as long and scores as
     exact, but about one in fifty of the best products is missed.
     """
     customers = model.customer_vectors().withColumn("top_n", F.lit(n))
-    search = ClusteredCatalogue if approximate else Catalogue
-    return recommendation_table(_top_lists(model, customers, bought, search=search).drop("top_n"))
+    return recommendation_table(_top_lists(model, customers, bought, decimals, approximate).drop("top_n"))
 
 
 def recommendation_table(lists: DataFrame) -> DataFrame:
@@ -97,19 +98,26 @@ def held_out_rank(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return counted.select(*keys, (F.col("answer") + 1).alias("rank"))
 
 
+def _with_excluded(customers: DataFrame, bought: DataFrame | None) -> DataFrame:
+    if bought is None:
+        return by_customer(customers).withColumn("excluded", F.lit(None).cast("array<string>"))
+    return by_customer(customers).join(product_sets(bought, "excluded"), "customer_id", "left")
+
+
 def _top_lists(
     model: FactorModel,
     customers: DataFrame,
     bought: DataFrame | None,
     decimals: int | None = None,
-    search: type[Catalogue] = Catalogue,
+    approximate: bool = False,
 ) -> DataFrame:
     """Replace each customer's ``vector`` by their ``top_n`` best ``items``."""
     keys = customers.drop("vector").columns
-    if bought is None:
-        asking = by_customer(customers).withColumn("excluded", F.lit(None).cast("array<string>"))
-    else:
-        asking = by_customer(customers).join(product_sets(bought, "excluded"), "customer_id", "left")
+    asking, trial = _with_excluded(customers, bought), None
+    if approximate:
+        chosen = customers.orderBy(F.xxhash64("customer_id"), *keys).limit(TRIAL_CUSTOMERS)
+        theirs = bought.join(F.broadcast(chosen.select("customer_id")), "customer_id", "semi")
+        trial = _with_excluded(chosen, theirs).toArrow()
 
     def sortable(item: Column) -> Column:
         merit = item["score"] if decimals is None else F.round(item["score"], decimals)
@@ -117,6 +125,6 @@ def _top_lists(
 
     ordered = F.sort_array(F.transform(F.flatten(F.collect_list("answer")), sortable))["item"]
     merged = F.slice(ordered, 1, F.greatest("top_n", F.lit(0)))
-    question = Question(partial(Catalogue.top_lists, decimals=decimals), ITEMS, keys, search)
+    question = Question(partial(Catalogue.top_lists, decimals=decimals), ITEMS, keys, trial)
     lists = scan_catalogue(model, asking, question, merged)
     return lists.withColumnRenamed("answer", "items")

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from basketwise.models.factors import FactorModel
 from basketwise.operators import scoring
 from basketwise.operators.catalogue import Catalogue
-from basketwise.operators.clustered_catalogue import ClusteredCatalogue
+from basketwise.operators.clustered_catalogue import ClusteredCatalogue, cluster_products
 from basketwise.queries import recommending
 from basketwise.schemas import frame_of
 from tests.comparing import assert_same_rows
@@ -68,8 +68,8 @@ def test_ranks_equal_brute_force(seed, products):
 def test_approximate_lists_are_whole_and_mostly_right_even_without_clusters(products):
     catalogue, table, asking = random_search(1, products, 400)
     asking = [customer | {"top_n": 5} for customer in asking]
-    good = []
-    for customer, found in zip(asking, ClusteredCatalogue(table).top_lists(pa.Table.from_pylist(asking)).to_pylist()):
+    good, clustered = [], ClusteredCatalogue(cluster_products(table, pa.Table.from_pylist(asking[:64])))
+    for customer, found in zip(asking, clustered.top_lists(pa.Table.from_pylist(asking)).to_pylist()):
         exact = brute_force(catalogue, customer)
         assert len(found) == len(exact[:5]) and found == [item for item in exact if item in found]
         good += [item["score"] >= exact[:5][-1]["score"] for item in found]
@@ -83,6 +83,18 @@ def test_approximate_lists_of_the_saved_model_miss_few_of_the_best(spark, data_d
     assert np.mean([row.score >= row.fifth for row in found]) >= 0.9
 
 
+def test_approximate_lists_do_not_depend_on_the_partitioning(spark, configure):
+    def side(rows, key):
+        factors = f"transform(sequence(1, 8), n -> hash(id, n, {rows}) / 1e9) AS factors"
+        return spark.range(rows).selectExpr(key, factors)
+
+    model = FactorModel(side(600, "id AS customer_id"), side(900, "string(id) AS stock_code"))
+    bought = spark.range(600).selectExpr("id AS customer_id", "string(id) AS stock_code")
+    expected = scoring.recommend_unseen(model, bought, approximate=True).collect()
+    configure({"spark.sql.shuffle.partitions": 7, "spark.sql.execution.arrow.maxRecordsPerBatch": 11})
+    assert_same_rows(scoring.recommend_unseen(model, bought, approximate=True), expected)
+
+
 @pytest.fixture
 def model(spark):
     values = "bias float, factors array<float>"
