@@ -16,8 +16,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \t\n\r\f\v", "one", "One two", "ÉTÉ été\u00a0x\u2003y 😀 日本語", "a\x00b c\x1fd", "\n\nx\n\nx\n"]
 # Names that operators use for results or while they work, and one that needs quoting.
 CLASHING = (
-    "key _key _found _row _leads _record _scores _salt _slices id row count place line kind value label shard fingerprint "
-    "SCORE host rule n_words kept findings n_replaced part a.b"
+    "key _key _found _row _leads _record _scores _salt _slices id row count place line kind value label shard "
+    "fingerprint SCORE host rule n_words kept findings n_replaced part a.b"
 ).split()
 
 
@@ -27,7 +27,7 @@ def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(arrow, struct)
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence | None = None, source="site") -> DataFrame:
+def documents(spark: SparkSession, texts: Sequence, ids: Sequence | None = None, source="site") -> DataFrame:
     rows = [(id_, text, "en", source, text and len(text) or 0) for id_, text in zip(ids or range(len(texts)), texts)]
     return table(spark, DOCUMENTS, rows)
 
@@ -39,7 +39,9 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 def prose(words: int, seed: int, vocabulary: int = 2000) -> str:
     """Lower-case nonsense words in sentences."""
     draw, syllables = random.Random(seed), [first + second for first in "bdfgklmnprstvz" for second in "aeiou"]
-    numbers = [int(vocabulary ** draw.random()) if draw.random() < 0.5 else draw.randrange(vocabulary) for _ in range(words)]
+    numbers = [
+        int(vocabulary ** draw.random()) if draw.random() < 0.5 else draw.randrange(vocabulary) for _ in range(words)
+    ]
     return " ".join(syllables[n % 70] + syllables[n // 70 % 70] + "." * (draw.random() < 0.1) for n in numbers)
 
 

@@ -51,7 +51,7 @@ def test_odd_rows(spark, either_plan):
     items = [(1, question), (1, question), (2, ten), (3, "日本語"), (4, None), (5, "?!"), (None, other)]
     texts = [*ODD_TEXTS, nine, ten.upper().replace(" ", ",\n"), other, f"{prose(50_000, 3)} {question}", *[ten] * 30]
     ids = [*range(len(ODD_TEXTS)), None, None, 1, 2, *[3] * 30]
-    docs, benchmark = with_clashing_columns(documents(spark, texts, ids)), with_clashing_columns(table(spark, ITEMS, items))
+    docs, benchmark = map(with_clashing_columns, (documents(spark, texts, ids), table(spark, ITEMS, items)))
     expected = [plain_search(doc_id, text, items) for doc_id, text in zip(ids, texts)]
     assert_same_rows(find_contamination(docs, benchmark), expected)
     kept = drop_contaminated(docs, benchmark)

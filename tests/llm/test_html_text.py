@@ -53,11 +53,11 @@ def test_smoothing_and_clustering():
     assert two_means_threshold(np.array([9, 0, 1, 7, 2, 8.0])) == 7
 
 
-FRAGMENTS = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> </tr> <article> <main> <nav> <h1> <svg> </svg> <br> <![x <!-- <"
+TAGS = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> </tr> <article> <main> <nav> <h1> <svg> </svg> <br> <![x <!-- <"
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<a href=x>", "<i role=main>", "word ", "&#x110000;"]), max_size=30))
+@given(st.lists(st.sampled_from([*TAGS.split(), "<a href=x>", "<i role=main>", "word ", "&#x110000;"]), max_size=30))
 def test_no_markup_is_too_broken(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())

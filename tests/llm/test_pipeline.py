@@ -15,7 +15,8 @@ LEAK = prose(150, 1001) + " password={} " + prose(150, 1002)
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     long = prose(5000, 1003)
-    planted = [long, f"{long} more", graded_text(100), f"{prose(80, 1004)} {QUESTION}", LEAK.format("9f2c4e7a1b8d03f6c5")]
+    planted = [long, f"{long} more", graded_text(100), f"{prose(80, 1004)} {QUESTION}"]
+    planted += [LEAK.format("9f2c4e7a1b8d03f6c5")]
     tables = {
         "documents": documents(spark, [*map(graded_text, range(200)), *planted]),
         "labels": table(spark, LABELS, [(n, 1 - n % 2) for n in range(160)]),

@@ -45,11 +45,13 @@ def test_odd_rows_and_labels_give_the_same_model_in_any_layout(spark):
 @pytest.mark.parametrize(("labels", "score"), [([], 1.0), ([(0, 0), (9, 1)], 0.0)])
 def test_without_both_labels_the_score_is_fixed(spark, labels, score):
     docs = documents(spark, ["a", "b"])
-    assert {row.score for row in score_quality(docs, fit_quality_model(docs, table(spark, LABELS, labels))).collect()} == {score}
+    model = fit_quality_model(docs, table(spark, LABELS, labels))
+    assert {row.score for row in score_quality(docs, model).collect()} == {score}
 
 
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
-    vectors = fit_word_vectors(documents(spark, ["my small cat sleeps well", "my small dog sleeps well", "a b tax c d"]))
+    corpus = documents(spark, ["my small cat sleeps well", "my small dog sleeps well", "a b tax c d"])
+    vectors = fit_word_vectors(corpus)
     cat, dog, tax = vectors.pool(documents(spark, ["cat", "dog", "tax"]).toArrow()["text"].combine_chunks())[:, :64]
     assert cat @ dog > 0.4 > abs(cat @ tax)
 

@@ -27,4 +27,5 @@ def test_words_are_those_of_a_regular_expression_and_hash_alike_only_if_equal(te
 
 
 def test_texts_longer_than_a_run_stay_whole():
-    assert [len(own) for own in words_and_hashes(["x " * RUN_BYTES, None, "y", "z" * RUN_BYTES])] == [RUN_BYTES, 0, 1, 1]
+    texts = ["x " * RUN_BYTES, None, "y", "z" * RUN_BYTES]
+    assert [len(own) for own in words_and_hashes(texts)] == [RUN_BYTES, 0, 1, 1]
