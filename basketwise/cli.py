@@ -9,9 +9,11 @@ from datetime import UTC, datetime
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwise.functions.dates import STANDARD_ONLY
 from basketwise.models.hybrid import HybridModel
-from basketwise.plans import collaborative, dashboards, hybrid, ingest, marts, nightly, publishing
+from basketwise.plans import collaborative, dashboards, hybrid, ingest, marts, nightly, publishing, selection
 from basketwise.plans.run import Run
+from basketwise.plans.serving import LIST_LENGTH, Recommender
 from basketwise.schemas import RECOMMENDATIONS, conform
 from basketwise.session import build_session
 from basketwise.sources import tables
@@ -50,15 +52,16 @@ class Shop:
 def _ingest(shop: Shop) -> None:
     """clean a folder of CSV exports and load it into the warehouse"""
     run, exports, published = shop.run(), shop.options.exports, shop.path("published")
+    forms = shop.options.date_forms
     match shop.options.mode:
         case "replace":
-            ingest.daily_ingest(run, exports, published, shop.warehouse())
+            ingest.daily_ingest(run, exports, published, shop.warehouse(), forms)
         case "append":
-            ingest.append_load(run, ingest.extract(run, exports), published, shop.warehouse())
+            ingest.append_load(run, ingest.extract(run, exports, forms), published, shop.warehouse(), forms)
         case "merge":
-            ingest.merge_new_lines(run, ingest.extract(run, exports), shop.warehouse())
+            ingest.merge_new_lines(run, ingest.extract(run, exports, forms), shop.warehouse(), forms)
         case "upsert":
-            ingest.upsert_invoices(run, ingest.extract(run, exports), shop.warehouse())
+            ingest.upsert_invoices(run, ingest.extract(run, exports, forms), shop.warehouse(), forms)
 
 
 def _marts(shop: Shop) -> DataFrame:
@@ -74,11 +77,28 @@ def _dashboards(shop: Shop) -> DataFrame:
     return dashboards.refresh_dashboards(shop.spark, shop.warehouse().name, lists, shop.path("dashboards"))
 
 
+def _migration(shop: Shop) -> DataFrame:
+    """write every customer's segment for each month, and count the moves between segments"""
+    return marts.track_segments(shop.spark, shop.warehouse().name, shop.path("monthly_segments"))
+
+
 def _collaborative(shop: Shop) -> DataFrame:
-    """fit least squares on the earlier purchases and export five unbought products per customer"""
+    """fit least squares on the earlier purchases, save it, and export five unbought products per customer"""
     return collaborative.recommend_from_purchases(shop.spark, shop.warehouse().name, shop.path("collaborative"))
 
 
+def _recommend(shop: Shop) -> DataFrame:
+    """ask the model that the collaborative job saved about one customer or a few"""
+    saved = Recommender.load(shop.spark, shop.path("collaborative/model"))
+    return saved.recommend(shop.options.customers, shop.options.top_n)
+
+
+def _select(shop: Shop) -> DataFrame:
+    """compare least squares, the hybrid and popularity on one time split, and save the winners"""
+    table = shop.warehouse().name
+    return selection.select_best_recommender(shop.spark, table, shop.stop_words(), shop.path("selection"))
+
+
 def _compare(shop: Shop) -> DataFrame:
     """compare the three collaborative models on a time split"""
     return collaborative.compare_models(shop.spark, shop.warehouse().name, sample_size=shop.options.sample)
@@ -86,7 +106,7 @@ def _compare(shop: Shop) -> DataFrame:
 
 def _leave_one_out(shop: Shop) -> DataFrame:
     """measure how high each customer's hidden latest purchase ranks"""
-    return collaborative.leave_one_out_evaluation(shop.spark, shop.warehouse().name)
+    return collaborative.leave_one_out_evaluation(shop.spark, shop.warehouse().name, sample_size=shop.options.sample)
 
 
 def _holdout(shop: Shop) -> DataFrame:
@@ -120,23 +140,26 @@ def _nightly(shop: Shop) -> DataFrame:
         dashboard_folder=shop.path("dashboards"),
         mart_database=shop.options.database,
     )
-    exports, strict = shop.options.exports, shop.options.strict
-    return nightly.nightly_refresh(shop.run(), exports, shop.stop_words(), outputs, strict=strict)
+    exports, strict, forms = shop.options.exports, shop.options.strict, shop.options.date_forms
+    return nightly.nightly_refresh(shop.run(), exports, shop.stop_words(), outputs, strict=strict, date_forms=forms)
 
 
 # Each job, and the options that it takes besides the root and the database.
 JOBS: dict[str, tuple[Callable[[Shop], DataFrame | None], Sequence[str]]] = {
-    "ingest": (_ingest, ["--exports", "--mode", "--run-id"]),
+    "ingest": (_ingest, ["--exports", "--date-forms", "--mode", "--run-id"]),
     "marts": (_marts, ["--strict"]),
     "dashboards": (_dashboards, []),
+    "migration": (_migration, []),
     "collaborative": (_collaborative, []),
+    "recommend": (_recommend, ["--customers", "--top-n"]),
+    "select": (_select, ["--stop-words"]),
     "compare": (_compare, ["--sample"]),
-    "leave-one-out": (_leave_one_out, []),
+    "leave-one-out": (_leave_one_out, ["--sample"]),
     "holdout": (_holdout, ["--stop-words"]),
     "cross-validate": (_cross_validate, ["--stop-words"]),
     "tune": (_tune, ["--stop-words"]),
     "score": (_score, []),
-    "nightly": (_nightly, ["--exports", "--run-id", "--stop-words", "--strict"]),
+    "nightly": (_nightly, ["--exports", "--date-forms", "--run-id", "--stop-words", "--strict"]),
 }
 
 
@@ -145,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         "--root": {"required": True, "help": "folder or URI of the tables, models and runs"},
         "--database": {"default": "retail", "help": "catalog database of the tables and views"},
         "--exports": {"required": True, "help": "folder of CSV exports"},
+        "--date-forms": {"nargs": "+", "default": STANDARD_ONLY, "help": "the dates' Spark datetime patterns"},
+        "--customers": {"required": True, "nargs": "+", "type": int, "help": "customer ids"},
+        "--top-n": {"type": int, "default": LIST_LENGTH, "help": "length of each list"},
         "--mode": {"choices": ["replace", "append", "merge", "upsert"], "default": "replace"},
         "--run-id": {"default": f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", "help": "id of a stopped run to resume"},
         "--strict": {"action": "store_true", "help": "stop if a staging test fails"},

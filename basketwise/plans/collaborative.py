@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, partial, reduce
 
@@ -18,6 +18,7 @@ from basketwise.operators.interactions import PAIR, interaction_matrix, is_inter
 from basketwise.operators.scoring import held_out_rank, recommend_unseen
 from basketwise.parallel import concurrently
 from basketwise.plans.run import Run
+from basketwise.plans.serving import Recommender
 from basketwise.schemas import frame_of
 from basketwise.sources.snapshots import export_recommendations_csv, parquet_snapshot
 from basketwise.sources.storage import materialize
@@ -38,8 +39,8 @@ class TimeHoldout:
     truth: DataFrame
 
 
-def dated_purchases(spark: SparkSession, table: str) -> DataFrame:
-    return scan_sales(spark, table, [*PAIR, "quantity", "invoice_date"], is_interaction(require_date=True))
+def dated_purchases(spark: SparkSession, table: str, *more: str) -> DataFrame:
+    return scan_sales(spark, table, [*PAIR, "quantity", "invoice_date", *more], is_interaction(require_date=True))
 
 
 def time_holdout(lines: DataFrame, cutoff: datetime | None) -> TimeHoldout:
@@ -54,18 +55,28 @@ def evaluate_models(models: FactorModel, holdout: TimeHoldout, k: int = metrics.
     return metrics.ranking_metrics_by_model(lists, holdout.truth, models.products, k)
 
 
+def train_recommender(
+    spark: SparkSession, table: str, folder: str, settings: AlsSettings = AlsSettings()
+) -> Recommender:
+    """Fit least squares on the earlier 80% of purchases, and save it with those purchases for serving."""
+    lines = dated_purchases(spark, table)
+    train = splits.side_of(splits.split_pairs(splits.time_split(lines, splits.time_cutoff(lines))), "train")
+    return Recommender(fit_als(train, settings), train).save(folder)
+
+
 def recommend_from_purchases(
     spark: SparkSession, table: str, folder: str, settings: AlsSettings = AlsSettings(), n: int = 5
 ) -> DataFrame:
     """Fit least squares on the earlier 80% of purchases and return ``n`` unbought products per training customer.
 
-    The folder gets the lists as ``lists`` (Parquet) and ``csv``, and a one-row ``report`` of the cutoff, the sizes of
-    both splits and the lists' metrics on the later 20%.
+    The folder gets the ``Recommender`` as ``model``, the lists as ``lists`` (Parquet) and ``csv``, and a one-row
+    ``report`` of the cutoff, the sizes of both splits and the lists' metrics on the later 20%.
     """
     lines = dated_purchases(spark, table)
     cutoff = splits.time_cutoff(lines)
     holdout = time_holdout(lines, cutoff)
-    lists = parquet_snapshot(recommend_unseen(fit_als(holdout.train, settings), holdout.train, n), f"{folder}/lists")
+    recommender = Recommender(fit_als(holdout.train, settings), holdout.train).save(f"{folder}/model")
+    lists = parquet_snapshot(recommender.lists(n), f"{folder}/lists")
     export_recommendations_csv(lists, f"{folder}/csv", with_rank=False)
     sizes = holdout.pairs.select(F.struct(*(F.sum(name).alias(name) for name in ("train_lines", "test_lines"))))
     assessed = metrics.ranking_metrics(lists, holdout.truth, n).withColumn("sizes", sizes.scalar())
@@ -87,27 +98,44 @@ def compare_models(
     """
     lines = dated_purchases(spark, table)
     holdout = time_holdout(lines, splits.time_cutoff(lines))
-    truth = holdout.truth
     if sample_size is not None:
-        truth = splits.sample_customers(truth, sample_size).where("sampled").drop("sampled")
+        holdout = replace(holdout, truth=_sample(holdout.truth, sample_size))
+    return _report(_lists_by_model(holdout, trainers, k), holdout.truth, k)
 
-    def evaluate(name: str) -> DataFrame:
-        model = trainers[name](holdout.train).for_customers(truth, skip_unknown=True)
-        assessed = metrics.ranking_metrics(recommend_unseen(model, holdout.train, k), truth, k)
-        return materialize(assessed.select(F.lit(name).alias("model"), "*"))
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(evaluate, name) for name in trainers]))
+def compare_by_customer(
+    spark: SparkSession, table: str, folder: str, trainers: Mapping[str, Trainer] = TRAINERS, k: int = metrics.TOP_K
+) -> DataFrame:
+    """``compare_models`` in detail: per ``model`` and evaluated customer, their ``truth_size``, ``items`` and ``hits``.
+
+    The figures of any sample of customers can be read off these rows. Those over everybody are written to the folder.
+    """
+    lines = dated_purchases(spark, table)
+    holdout = time_holdout(lines, splits.time_cutoff(lines))
+    lists = _lists_by_model(holdout, trainers, k)
+    for row in parquet_snapshot(_report(lists, holdout.truth, k), folder).collect():
+        log.info("model comparison: %s", row.asDict())
+    return _side_by_side({name: metrics.customer_hits(own, holdout.truth) for name, own in lists.items()})
 
 
-def leave_one_out_evaluation(spark: SparkSession, table: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """Hide each customer's latest purchase, fit least squares on the rest, and measure how high it ranks."""
+def leave_one_out_evaluation(
+    spark: SparkSession, table: str, settings: AlsSettings = AlsSettings(), sample_size: int | None = None
+) -> DataFrame:
+    """Hide each customer's latest purchase, fit least squares on the rest, and measure how high it ranks.
+
+    Everyone with a hidden purchase is evaluated, unless ``sample_size`` asks for a quick look at so many of them.
+    """
     pairs = materialize(splits.leave_last_out_pairs(dated_purchases(spark, table)))
     trained = fit_als(pairs.where("lines > 0"), settings)
     # A product whose only lines were hidden is still in the catalogue, and scores 0.
     products = pairs.select("stock_code").distinct().join(trained.products, "stock_code", "left")
     untrained = F.array_repeat(F.lit(0.0), settings.factors)
     catalogue = materialize(products.withColumn("factors", F.coalesce("factors", untrained)))
-    assessed = metrics.leave_one_out_metrics(held_out_rank(FactorModel(trained.customers, catalogue), pairs))
+    model = FactorModel(trained.customers, catalogue)
+    if sample_size is not None:
+        chosen = _sample(pairs.where("held_out").select("customer_id"), sample_size)
+        model = model.for_customers(chosen, skip_unknown=True)
+    assessed = metrics.leave_one_out_metrics(held_out_rank(model, pairs))
     size = F.lit(catalogue.count()).cast("bigint")
     return assessed.select("customers", size.alias("products"), "hit_rate", "mrr", "median_rank")
 
@@ -137,3 +165,25 @@ def warm_start_als(
 
     rows = [run.step(f"sweep-{number}", partial(sweep, number)) for number in range(1, settings.iterations + 1)]
     return frame_of(spark, rows, "sweep int, objective double, customers bigint, products bigint")
+
+
+def _sample(customers: DataFrame, size: int) -> DataFrame:
+    return splits.sample_customers(customers, size).where("sampled").drop("sampled")
+
+
+def _lists_by_model(holdout: TimeHoldout, trainers: Mapping[str, Trainer], k: int) -> dict[str, DataFrame]:
+    """Train the models at the same time, and store each one's unbought products for the evaluated customers."""
+
+    def lists(train: Trainer) -> DataFrame:
+        return materialize(Recommender(train(holdout.train), holdout.train).lists(k, holdout.truth))
+
+    actions = [partial(lists, train) for train in trainers.values()]
+    return dict(zip(trainers, concurrently(holdout.train.sparkSession, actions)))
+
+
+def _report(lists: Mapping[str, DataFrame], truth: DataFrame, k: int) -> DataFrame:
+    return _side_by_side({name: metrics.ranking_metrics(own, truth, k) for name, own in lists.items()})
+
+
+def _side_by_side(frames: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("model"), "*") for name, rows in frames.items()))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.models.als import fold_in
 from basketwise.operators import popularity, scoring
-from basketwise.operators.interactions import PAIR, bought_pairs
+from basketwise.operators.interactions import PAIR, bought_pairs, interaction_matrix
 from basketwise.plans import publishing
 from basketwise.queries import inputs
 from basketwise.queries.features import NEW_PRODUCT_FEATURES_SQL
 from basketwise.queries.inputs import PURCHASES_SQL
 from basketwise.sources import snapshots, tables
 from basketwise.sources.datasets import read_table
-from basketwise.sources.storage import scratch_folder
+from basketwise.sources.storage import materialize, scratch_folder
 
 FACTOR_SCORES_SQL = """
     factor_scores AS (
@@ -90,6 +91,12 @@ def approx_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.recommend_unseen(inputs.saved_als(spark, data_dir), bought, approximate=True)
 
 
+def recommend_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unbought products for each buyer whom the saved least-squares model has never seen, without retraining."""
+    matrix = materialize(interaction_matrix(inputs.interactions(spark, data_dir)))
+    return scoring.recommend_unseen(fold_in(inputs.saved_als(spark, data_dir), matrix), matrix, decimals=6)
+
+
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved hybrid's top products for each customer named in a request."""
     model, requests = inputs.saved_hybrid(spark, data_dir), read_table(spark, data_dir, "recommendation_requests")

@@ -7,7 +7,9 @@ from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID
 from basketwise.operators.interactions import interaction_matrix
 from basketwise.plans import collaborative as collaborative_jobs
 from basketwise.plans import hybrid as hybrid_jobs
+from basketwise.plans import selection
 from basketwise.queries import inputs
+from basketwise.sources.datasets import read_table
 from basketwise.sources.storage import scratch_folder
 
 
@@ -67,6 +69,24 @@ def compare_collaborative_models(spark: SparkSession, data_dir: str) -> DataFram
     return collaborative_jobs.compare_models(spark, inputs.warehouse_name(spark, data_dir))
 
 
+def sampled_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collaborative model's list and hits for every evaluated customer, so that any sample can be read off."""
+    table = inputs.warehouse_name(spark, data_dir)
+    return collaborative_jobs.compare_by_customer(spark, table, scratch_folder(spark, "comparison"))
+
+
+def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all calls, from a least-squares model that is first trained and saved with its purchases."""
+    table, folder = inputs.warehouse_name(spark, data_dir), scratch_folder(spark, "model")
+    saved = collaborative_jobs.train_recommender(spark, table, folder)
+    return saved.answer(read_table(spark, data_dir, "recommendation_requests"))
+
+
+def select_best_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision of least squares, the hybrid and popularity on one time split, with and without repurchases."""
+    return selection.select_best_recommender(spark, *_hybrid_arguments(spark, data_dir))
+
+
 def leave_one_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each customer's hidden latest purchase ranks after training on the rest."""
     return collaborative_jobs.leave_one_out_evaluation(spark, inputs.warehouse_name(spark, data_dir))

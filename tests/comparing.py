@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from basketwise.schemas import DATASET_TABLES
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -38,9 +36,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as database:
-        for name in DATASET_TABLES:
-            table = Path(data_dir, f"{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
         result = database.sql(sql)
         assert frame.columns == result.columns
         assert_same_rows(frame, result.fetchall())

@@ -9,9 +9,10 @@ from basketwise.models.als import AlsSettings, fit_als
 from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID, HybridModel
 from basketwise.operators.interactions import PAIR
 from basketwise.operators.splits import per_customer_split
-from basketwise.plans import collaborative, hybrid, ingest, nightly, publishing
+from basketwise.plans import collaborative, hybrid, ingest, nightly, publishing, selection
+from basketwise.plans.serving import Recommender
 from basketwise.queries import inputs
-from basketwise.schemas import INVOICE_LINES, frame_of
+from basketwise.schemas import INVOICE_LINES, REQUESTS, frame_of
 from basketwise.sources import tables
 from basketwise.sources.snapshots import read_recommendations_csv
 from tests.comparing import assert_same_rows, rows_of
@@ -63,6 +64,46 @@ def test_leave_one_out_ranks_products_that_training_never_saw(spark, shop):
     assert row.hit_rate > 0.5 and row.mrr >= row.hit_rate / 10
 
 
+def test_leave_one_out_can_look_at_a_sample(spark, shop):
+    assert collaborative.leave_one_out_evaluation(spark, shop, SMALL_ALS, sample_size=40).first().customers == 40
+
+
+def test_a_saved_recommender_answers_calls_without_the_warehouse(spark, shop, tmp_path, capsys):
+    folder = str(tmp_path / "collaborative" / "model")
+    collaborative.train_recommender(spark, shop, folder, SMALL_ALS)
+    saved = Recommender.load(spark, folder)
+    calls = [(1, None, 3, None), (1, None, 3, None), (1, None, None, 2)]
+    calls += [(2, None, 3, 500), (2, None, 999, 2), (3, None, 4, 0)]
+    answers = saved.answer(frame_of(spark, calls, REQUESTS))
+    unbought = 100 - saved.bought.where("customer_id = 3").count()
+    expected = [(1, 3, "ok", 5), (2, 3, "ok", unbought), (3, 4, "ok", 0)]
+    expected += [(1, None, "unknown_customer", 0), (2, 999, "unknown_customer", 0)]
+    assert_same_rows(answers.drop("items", "scores"), expected)
+    short, long = answers.where("customer_id = 3").orderBy("request_id").collect()
+    assert short["items"] == long["items"][:5] == saved.recommend(3).first()["items"]
+    assert long.scores == sorted(long.scores, reverse=True)
+
+    cli.main(["recommend", "--root", str(tmp_path), "--customers", "3", "999", "--top-n", "2"])
+    printed = capsys.readouterr().out
+    assert f"[{', '.join(short['items'][:2])}]" in printed and "unknown_customer" in printed
+
+
+def test_the_saved_winners_give_the_lists_that_won(spark, shop, tmp_path):
+    rows = selection.select_best_recommender(spark, shop, {"of"}, str(tmp_path), SMALL_ALS, IDENTITY).collect()
+    for bought_allowed, contest in selection.CONTESTS.items():
+        rivals = [row for row in rows if row.bought_allowed == bought_allowed]
+        (best,) = [row for row in rivals if row.is_best]
+        assert len(rivals) == 3 and best.precision == max(row.precision for row in rivals)
+        lists = spark.read.parquet(f"{tmp_path}/{contest}/lists/{best.model}")
+        assert_same_rows(Recommender.load(spark, f"{tmp_path}/{contest}/winner").lists(customers=lists), lists)
+
+
+def test_without_purchases_the_first_name_wins(spark, empty_dir, tmp_path):
+    table = inputs.warehouse_name(spark, empty_dir)
+    rows = selection.select_best_recommender(spark, table, {"of"}, str(tmp_path), SMALL_ALS, IDENTITY).collect()
+    assert {(row.customers, row.precision, row.is_best == (row.model == "als")) for row in rows} == {(0, 0.0, True)}
+
+
 def test_the_holdout_keeps_test_purchases_out_of_the_features(spark, shop, tmp_path):
     row = hybrid.evaluate_holdout(spark, shop, {"of"}, str(tmp_path), HISTORY).first()
     assert row[:4] == (200, 100, 200 * 11, 200 * 2)
