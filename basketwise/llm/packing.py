@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.hashing import bucket
-from basketwise.llm.columns import attach, named, text_of
+from basketwise.llm.columns import named, text_of
 from basketwise.llm.tokens import Vocabulary
 from basketwise.llm.words import unfold
-from basketwise.operators.skew import even_groups
+from basketwise.operators.skew import even_groups, join_lookup, number_copies
 from basketwise.sources.storage import materialize
 
 # What a training step spends on a sequence: a fixed overhead, the tokens, and attention between them.
@@ -92,15 +92,16 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
 
 
 def _with_shards(texts: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard``. The rows of a much-repeated id may be identical, so their place in the input parts them."""
-    key = F.struct("id")
-    repeated = materialize(texts.groupBy(key.alias("key")).count().where(F.col("count") > MAX_ROWS_PER_ID))
-    spread = F.lit(None)
-    if not repeated.isEmpty():
-        placed = texts.withColumn("place", F.monotonically_increasing_id())
-        texts = attach(placed, key, repeated, lambda found: {"place": F.when(found.isNotNull(), F.col("place"))})
-        spread = F.col("place")
-    return texts.select("id", "text", bucket(F.xxhash64("id", "text", spread), shards).alias("shard"))
+    """Add ``shard``. The rows of a much-repeated id may be identical, so they are numbered to part them."""
+    keyed = texts.withColumn("key", F.struct("id"))
+    repeated = materialize(keyed.groupBy("key").count().where(F.col("count") > MAX_ROWS_PER_ID))
+    if repeated.isEmpty():
+        numbered = texts.withColumn("copy", F.lit(1))
+    else:
+        rare, common = (join_lookup(keyed, repeated, ["key"], how).drop("key") for how in ("anti", "semi"))
+        numbered = rare.withColumn("copy", F.lit(1)).unionByName(number_copies(common))
+    identity = F.xxhash64("id", "text", F.col("copy").cast("long"))
+    return numbered.select("id", "text", bucket(identity, shards).alias("shard"))
 
 
 def _pack_shard(shard: pa.Table, vocabulary: Vocabulary, costs: Mapping[int, float]) -> pa.Table:
