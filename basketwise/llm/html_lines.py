@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
@@ -117,7 +118,9 @@ class LineReader(HTMLParser):
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     classes, role, style = (attributes.get(name) or "" for name in ("class", "role", "style"))
-    words = {word.lower() for word in NAME_WORD.findall(f"{classes} {role} {attributes.get('id') or ''}")}
+    # A heading's id is usually made from its words, such as "related-work", and says nothing about its purpose.
+    name = "" if tag in HEADINGS else attributes.get("id") or ""
+    words = {word.lower() for word in NAME_WORD.findall(f"{classes} {role} {name}")}
     is_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and not (parent.article or parent.main)
     furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or is_header
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(HIDING_STYLE.search(style))

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.llm.columns import text_of
-from basketwise.llm.html_lines import Element, Line, LineReader
+from basketwise.llm.html_lines import HEADINGS, Element, Line, LineReader
 
-HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # A line with less than this share of its characters outside links is a link, not prose.
 MIN_PLAIN_SHARE = 0.2
 

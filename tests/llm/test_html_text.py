@@ -48,6 +48,10 @@ def test_references_inline_markup_and_white_space():
     assert main_text(page) == "A&B Aold <p> x y"
 
 
+def test_a_heading_is_not_judged_by_its_anchor():
+    assert main_text('<article><p>One</p><h2 id="related-work">Two</h2><p id="related">No</article>') == "One Two"
+
+
 def test_smoothing_and_clustering():
     assert smooth(np.eye(7)[3], 1.0).round(2).tolist() == [0, 0.05, 0.24, 0.4, 0.24, 0.05, 0]
     assert two_means_threshold(np.array([9, 0, 1, 7, 2, 8.0])) == 7
