@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Nulls in any column, e
 extra columns and empty tables are all accepted, with the results that each stage's operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from basketwise.llm.secret_scan import fit_secret_forest, scan_secrets
 from basketwise.llm.simhash import drop_near_duplicates
 from basketwise.llm.starter_findings import starter_findings
 from basketwise.llm.tokens import Vocabulary
+from basketwise.session import build_session
 from basketwise.sources.storage import materialize
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
