@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from basketwise.functions.hashing import bucket
-from basketwise.limits import BROADCAST_VECTORS, task_count
+from basketwise.limits import BROADCAST_BYTES, BROADCAST_VECTORS, task_count
 from basketwise.models.factors import FactorModel
 from basketwise.operators.catalogue import Catalogue
 from basketwise.operators.clustered_catalogue import ClusteredCatalogue, cluster_products
@@ -58,7 +58,8 @@ def scan_catalogue(model: FactorModel, customers: DataFrame, question: Question,
     """Each customer's keys with the ``answer`` of the model's products. ``merge`` aggregates those of the shards."""
     limit = BROADCAST_VECTORS.get(customers.sparkSession)
     products = model.product_vectors().limit(limit + 1).toArrow()
-    if products.num_rows <= limit:
+    is_small = products.num_rows <= limit and products.nbytes <= BROADCAST_BYTES.get(customers.sparkSession)
+    if is_small or not products.num_rows:
         return _ask_broadcast(products, customers, question)
     return _ask_shards(model, customers, question, limit).groupBy(*question.keys).agg(merge.alias("answer"))
 
