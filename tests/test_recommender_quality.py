@@ -2,10 +2,13 @@
 
 import pytest
 
+from basketwise import limits
+from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID
 from basketwise.operators import metrics, splits
 from basketwise.operators.popularity import popularity_model
 from basketwise.operators.scoring import held_out_rank, recommend_unseen
-from basketwise.plans.collaborative import dated_purchases, time_holdout
+from basketwise.plans.collaborative import TRAINERS, compare_models, dated_purchases, time_holdout
+from basketwise.plans.hybrid import tune_hybrid
 from basketwise.queries import inputs, training
 
 
@@ -25,13 +28,22 @@ def popular(holdout):
     return metrics.ranking_metrics(lists, holdout.truth).first()
 
 
+@pytest.fixture(scope="module")
+def precisions(spark, data_dir):
+    return {row.model: row.precision for row in training.compare_collaborative_models(spark, data_dir).collect()}
+
+
+@pytest.fixture(scope="module")
+def tuned(spark, data_dir):
+    return {(row.components, row.feature_set): row for row in training.tune_hybrid(spark, data_dir).collect()}
+
+
 def test_the_collaborative_recommender(spark, data_dir, holdout, popular):
     lists = training.collaborative_recommender(spark, data_dir)
     assert metrics.ranking_metrics(lists, holdout.truth).first().precision > 2 * popular.precision
 
 
-def test_the_three_collaborative_models_overall_and_by_customer(spark, data_dir, popular):
-    precisions = {row.model: row.precision for row in training.compare_collaborative_models(spark, data_dir).collect()}
+def test_the_three_collaborative_models_overall_and_by_customer(spark, data_dir, popular, precisions):
     assert set(precisions) == {"als", "bpr", "lmf"} and min(precisions.values()) > 2 * popular.precision
     detailed = training.sampled_model_comparison(spark, data_dir).toPandas()
     assert len(detailed) == 3 * popular.customers and (detailed.hits <= detailed.truth_size).all()
@@ -44,12 +56,28 @@ def test_leave_one_out(spark, data_dir, lines):
     assert training.leave_one_out_evaluation(spark, data_dir).first().hit_rate > baseline.hit_rate
 
 
-@pytest.mark.parametrize("job", [training.hybrid_holdout, training.hybrid_cross_validation, training.tune_hybrid])
+@pytest.mark.parametrize("job", [training.hybrid_holdout, training.hybrid_cross_validation])
 def test_the_hybrid_jobs(spark, data_dir, job):
     rows = job(spark, data_dir).collect()
     assert rows and all(row.precision > row.baseline_precision for row in rows)
 
 
+def test_tuning(tuned):
+    assert len(tuned) == 4 and all(row.precision > row.baseline_precision for row in tuned.values())
+
+
+def test_many_blocks_and_a_joined_catalogue_cost_little_precision(
+    spark, data_dir, precisions, tuned, configure, tmp_path
+):
+    configure({limits.BLOCK_PAIRS.setting: 2500, limits.BROADCAST_VECTORS.setting: 300})
+    table, stop_words = inputs.warehouse_name(spark, data_dir), inputs.stop_words(spark, data_dir)
+    compared = compare_models(spark, table, {name: TRAINERS[name] for name in ("bpr", "lmf")}).collect()
+    hybrids = tune_hybrid(spark, table, stop_words, str(tmp_path), [IDENTITY_HYBRID, HISTORY_HYBRID]).collect()
+    kept = {row.model: row.precision / precisions[row.model] for row in compared}
+    kept |= {row.feature_set: row.precision / tuned[row.components, row.feature_set].precision for row in hybrids}
+    assert len(kept) == 4 and min(kept.values()) >= 0.9, kept
+
+
 def test_the_contest_between_the_recommenders(spark, data_dir, popular):
     rows = training.select_best_recommender(spark, data_dir).toPandas()
     precisions = rows.pivot(index="bought_allowed", columns="model", values="precision")
