@@ -7,13 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from basketwise.llm.words import SPACE
+
 # The split that byte-level BPE vocabularies of the GPT-2 family are trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The bytes with which the UTF-8 form of a white-space or control character can begin.
-WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The bytes with which the UTF-8 form of white space beyond ASCII can begin.
+WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+ORDINARY_WORD = r"^ [^\p{Z}\p{Cc}]"
 # Merging takes time with the square of a word's length, so longer runs without a space are encoded in slices.
 MAX_RUN_CHARS = 8192
 
@@ -42,20 +46,40 @@ class Vocabulary:
         No token reaches back across the space before a word, so each distinct word is encoded only once.
         """
         data, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        raw = np.frombuffer(data + b"  ", np.uint8)
-        is_cut = (raw[:-1] == ord(" ")) & ~np.isin(np.arange(256), WHITE_SPACE_LEADS)[raw[1:]]
+        is_cut = _opens_word(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words, encoding = words.dictionary_encode(), self.encoding()
-        encoded = [_encode_run(encoding, word) for word in words.dictionary.to_pylist()]
-        tokens = pa.array(encoded, pa.large_list(pa.int32())).take(words.indices)
+        words = words.dictionary_encode()
+        tokens = self._encode_each(words.dictionary).take(words.indices)
         bounds = tokens.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         return np.insert(tokens.values.to_numpy(), bounds[1:], self.end_of_text), np.diff(bounds) + 1
 
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """The tokens of each word. Ordinary ones are encoded as one text, and parted again by their lengths."""
+        encoding = self.encoding()
+        is_ordinary = pc.match_substring_regex(words, ORDINARY_WORD).to_numpy(zero_copy_only=False)
+        is_ordinary = is_ordinary & (pc.binary_length(words).to_numpy() <= MAX_RUN_CHARS)
+        ordinary, others = words.filter(is_ordinary), words.filter(~is_ordinary)
+        tokens = encoding.encode_to_numpy("".join(ordinary.to_numpy(zero_copy_only=False))).astype(np.int32)
+        token_bytes = np.zeros(self.end_of_text, np.int64)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+        ends = np.searchsorted(token_bytes[tokens].cumsum(), pc.binary_length(ordinary).to_numpy().cumsum(), "right")
+        together = pa.LargeListArray.from_arrays(np.append(0, ends), tokens)
+        apart = pa.array([_encode_run(encoding, word) for word in others.to_pylist()], together.type)
+        return pa.concat_arrays([together, apart]).take(np.argsort(np.argsort(~is_ordinary, kind="stable")))
+
+
+def _opens_word(data: bytes) -> np.ndarray:
+    """For each position up to the end: is it a space before something that is not white space?"""
+    raw = np.frombuffer(data + b"  ", np.uint8)
+    following = raw[1:]
+    opens = (raw[:-1] == SPACE) & (following > SPACE)
+    for lead in WHITE_SPACE_LEADS:
+        opens &= following != lead
+    return opens
+
 
 def _encode_run(encoding: tiktoken.Encoding, run: str) -> list[int]:
-    if len(run) <= MAX_RUN_CHARS:
-        return encoding.encode_ordinary(run)
     slices = (run[start : start + MAX_RUN_CHARS] for start in range(0, len(run), MAX_RUN_CHARS))
     return [token for part in slices for token in encoding.encode_ordinary(part)]
