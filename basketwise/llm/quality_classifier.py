@@ -62,16 +62,22 @@ def fit_quality_model(
         return QualityModel(fixed_score=min(seen, default=1.0))
 
     vectors = fit_word_vectors(texts, indexing)
+    features, targets = _examples(texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "id"), vectors)
+    pa.default_memory_pool().release_unused()
+    return QualityModel(vectors, fit_network(features, targets, hidden_units, steps, indexing.seed))
+
+
+def _examples(labelled: DataFrame, vectors: WordVectors) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of a bounded number of ids, in their order. Texts are pooled where they lie."""
 
     @F.arrow_udf("binary")
     def pooled(batch: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in vectors.pool(batch)], pa.binary())
 
-    examples = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "id")
-    examples = examples.select("id", "label", pooled("text").alias("features"))
+    examples = labelled.select("id", "label", pooled("text").alias("features"))
     table = examples.groupBy("id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("id")
     features = np.stack([np.frombuffer(row.as_buffer(), np.float32) for row in table["features"]])
-    return QualityModel(vectors, fit_network(features, table["label"].to_numpy(), hidden_units, steps, indexing.seed))
+    return features, table["label"].to_numpy()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:

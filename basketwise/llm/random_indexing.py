@@ -121,11 +121,13 @@ def fit_word_vectors(docs: DataFrame, indexing: Indexing = Indexing(), text_colu
                         np.add.at(cells, word * dimensions + minus[neighbour], -1)
 
     contexts = tally(docs.select(text_of(text_column)), (indexing.word_rows + SHAPES, dimensions), add_contexts)
-    plus, minus = indexing.index_cells()
-    own = np.eye(dimensions)[plus] - np.eye(dimensions)[minus]
-    table = _unit(_unit(contexts) + _unit(own)).astype(np.float32)
-    return WordVectors(indexing, docs.sparkSession.sparkContext.broadcast(table))
+    table = _scale_to_unit(contexts.astype(np.float32))
+    for cells, sign in zip(indexing.index_cells(), (1, -1)):
+        table[np.arange(len(table)), cells] += sign / np.sqrt(2)
+    return WordVectors(indexing, docs.sparkSession.sparkContext.broadcast(_scale_to_unit(table)))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+def _scale_to_unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("rd,rd->r", vectors, vectors, dtype=np.float64))
+    vectors /= np.maximum(lengths, 1e-9)[:, None]
+    return vectors

@@ -36,6 +36,7 @@ def tally(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa
     cells = np.zeros(math.prod(shape), np.int64)
     for start, counts in _slices(summed.toArrow()):
         cells[start : start + len(counts)] = counts
+    pa.default_memory_pool().release_unused()
     return cells.reshape(shape)
 
 
