@@ -88,6 +88,14 @@ def test_each_line_is_one_example_even_of_a_customer_who_is_spread_over_blocks(s
     assert examples.value == 2 * lines.count()
 
 
+@pytest.mark.parametrize("name", ["als", "lmf", "history"])
+def test_blocks_without_customers_and_shards_without_products(spark, configure, name):
+    configure({limits.BLOCK_PAIRS.setting: 4, "spark.sql.shuffle.partitions": 5})
+    entries = TRAINERS[name](frame_of(spark, [line(1, "a"), line(2, "b")], INVOICE_LINES)).entries().collect()
+    assert sorted(row.id for row in entries) == ["1", "2", "a", "b"]
+    assert np.isfinite([[row.bias, *row.factors] for row in entries]).all()
+
+
 def test_only_the_last_merge_stays_in_shared_storage(spark, shown):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(folder.glob("state-*"))
