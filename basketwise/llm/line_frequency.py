@@ -41,7 +41,7 @@ def remove_frequent_lines(
     table gives an empty result.
 
     Only hashes of lines are counted, each task adding up its own before the shuffle, so neither a host nor a line
-    can be too large.
+    can be too large. A text that a host has under very many ids is all boilerplate, so drop duplicates first.
     """
     host, text = text_of(host_column), text_of(text_column)
     key = row_key(id_column, host, text)
