@@ -3,19 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A candidate is a value of eight or more characters after = or :, or a long token with a digit or an inner capital.
 TOKEN = r"[A-Za-z0-9+/_-]"
-ASSIGNMENT = r"""[:=][ \t]{0,2}["'`]?"""
-CANDIDATE = (
-    r"(?<![\p{L}\p{N}+/_-])(?=[!-~]{8})(?:"
-    rf"""(?<={ASSIGNMENT})(?!//)[!-~&&[^"'`,;:=()]]{{8,}}+"""
-    rf"|(?={TOKEN}[a-z+/_-]*+[0-9A-Z]){TOKEN}{{16,}}+(?:\.{TOKEN}{{16,}}+){{0,2}}(?!\p{{L}})"
-    r")(?:={1,2}+(?![!-~&&[^\"'`,;)]]|[\"'`][A-Za-z0-9]))?"
-)
+ASSIGNMENT = r"""(?:[:=]|=>)[ \t]{0,8}["'`]?"""
+URL_USER, URL_PARAMETER = r"://[^\s/:@]{0,32}:", r"[?&][\w.-]{1,32}="
+ARMOUR = "-----{} [A-Z0-9 ]{{1,40}}-----"
+# Where several fit, the first is taken.
+CANDIDATE_SHAPES = {
+    "armoured block": ARMOUR.format("BEGIN") + r"(?:[\s!-,.-~]++|-(?!----))*+" + ARMOUR.format("END"),
+    "password in a URL": rf"(?<=:)(?<={URL_USER})[!-~&&[^/@]]{{4,}}+(?=@)",
+    "parameter of a URL": rf"""(?<==)(?<={URL_PARAMETER})[!-~&&[^"'`,;:=()\&#]]{{8,}}+""",
+    "content of an element": r"(?<=\w>)[!-~&&[^<>]]{8,}+(?=</)",
+    "value of an option": r"""(?<=--(?:password|secret|token|api-key) ["']?)(?!-)[!-~&&[^"'`]]{8,}+""",
+    "assigned value": rf"""(?<={ASSIGNMENT})(?<!{URL_PARAMETER})(?!//)[!-~&&[^"'`,;:=()]]{{8,}}+""",
+    "long token with a digit or an inner capital": rf"(?={TOKEN}[a-z+/_-]*+[0-9A-Z]){TOKEN}{{16,}}+"
+    rf"(?:\.{TOKEN}{{16,}}+){{0,2}}(?!\p{{L}})",
+}
+PADDING = r"(?:={1,2}+(?![!-~&&[^\"'`,;)\&]]|[\"'`][A-Za-z0-9]))?"
+CANDIDATE = r"(?<![\p{L}\p{N}+/_-])(?=[!-~]{8})(?:" + "|".join(CANDIDATE_SHAPES.values()) + ")" + PADDING
 CONTEXT_CHARS = 40
 
 # The published beginnings of well-known kinds of keys and tokens.
 ISSUER_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ rk_live_ sk- npm_ hf_ eyJ"
+PRIVATE_KEY_HEADER = "-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY"
 # The most frequent pairs of letters in English, German, French and Spanish.
 COMMON_PAIRS = (
     "ad ai al an ar as at au be bl ce ch ci co de di do ea ed ei el en er es et eu ge ha he hi ic ie in io is it la le "
@@ -31,14 +40,17 @@ DICTIONARY = (
     "test token true type undefined update user util value version your"
 )
 SECRET_WORDS = "auth bearer credential key passphrase passwd password pwd secret token"
-HARMLESS_WORDS = "checksum commit digest etag example hash id integrity md5 revision sha sha1 sha256 uuid version"
+HARMLESS_WORDS = (
+    "base64 checksum commit digest etag example hash id integrity md5 revision sha sha1 sha256 ssh-ed25519 ssh-rsa "
+    "uuid version"
+)
 SAMPLE_PATH_WORDS = "doc example fixture lock mock readme sample test"
 SETTINGS_PATH_WORDS = "conf credential deploy env properties secret settings"
 
 
 def issuer(value: Column) -> Column:
     """The well-known prefix of a value; empty if it has none."""
-    return F.regexp_extract(value, f"^(?:{_any_of(ISSUER_PREFIXES)})", 0)
+    return F.regexp_extract(value, f"^(?:{_any_of(ISSUER_PREFIXES)}|{PRIVATE_KEY_HEADER})", 0)
 
 
 def features(value: Column, before: Column, after: Column, path: Column) -> Column:
@@ -47,6 +59,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
     before = F.lower(F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1))
     after = F.lower(F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1))
     harmless = f"(?<![a-z])(?:{_any_of(HARMLESS_WORDS)})(?![a-z])"
+    secret = f"(?:{_any_of(SECRET_WORDS)})[a-z_]{{0,6}} *[^a-z0-9]{{1,6}} *$"
+    is_url_password = before.rlike(f"{URL_USER}$") & after.startswith("@")
 
     def rate(text: Column, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / length
@@ -58,6 +72,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         "separators": rate(value, "[_./-]"),
         "brackets": value.rlike(r"[<>{}\[\]]"),
         "has an issuer's prefix": issuer(value) != "",
+        "is a certificate or public key": value.startswith("-----BEGIN ") & (issuer(value) == ""),
         "changes between kinds of character": rate(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
         "steps to the same character": rate(value, r"(.)(?=\1)"),
         "steps that are common in words": rate(lower, f"(?={_any_of(COMMON_PAIRS)})"),
@@ -65,7 +80,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         "path of a sample": F.lower(path).rlike(_any_of(SAMPLE_PATH_WORDS)),
         "path of settings": F.lower(path).rlike(_any_of(SETTINGS_PATH_WORDS)),
         "is assigned": before.rlike(f"{ASSIGNMENT}$"),
-        "follows a word for a secret": before.rlike(f"(?:{_any_of(SECRET_WORDS)})[a-z_]{{0,6}}[^a-z0-9]{{1,6}}$"),
+        "is a parameter of a URL": before.rlike(f"{URL_PARAMETER}$"),
+        "follows a word for a secret, or a URL's user": before.rlike(secret) | is_url_password,
         "follows a harmless word": before.rlike(f"{harmless}[^a-z0-9]{{1,6}}$"),
         "precedes a harmless word": after.rlike(harmless),
     }

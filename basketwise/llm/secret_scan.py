@@ -65,8 +65,8 @@ def scan_secrets(
 
     A candidate is a secret from a score of ``threshold`` up. ``findings`` has, in the order of the text, each secret's
     ``score``, ``length`` and well-known ``issuer`` prefix, but never its value. A text without secrets, null and empty
-    ones included, comes back unchanged. Texts of any length are read whole, a null path counts as empty, and an empty
-    table gives an empty result.
+    ones included, comes back unchanged. A private key goes as one secret, from its BEGIN line to its END line. Texts of
+    any length are read whole, a null path counts as empty, and an empty table gives an empty result.
     """
     text, path = text_of(text_column), text_of(path_column)
     found, scores = unused_name("_found", docs), unused_name("_scores", docs)

@@ -10,12 +10,21 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.llm.secret_features import COMMON_PAIRS, DICTIONARY, HARMLESS_WORDS, ISSUER_PREFIXES, SECRET_WORDS
+from basketwise.llm.secret_features import (
+    COMMON_PAIRS,
+    DICTIONARY,
+    HARMLESS_WORDS,
+    ISSUER_PREFIXES,
+    SECRET_WORDS,
+    URL_PARAMETER,
+)
 
 HEX, BASE32, BASE62 = "0123456789abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits
 SYLLABLES = [*COMMON_PAIRS.split(), *(first + second for first in "bfgjkmvwz" for second in "aeiou")]
 PLAIN_PATHS = ["", "crawl", "src/app.py", "notes.txt"]
 SETTINGS_PATHS = [".env", "config/production.yml", "deploy/run.sh"]
+PRIVATE_BLOCKS = ["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"]
+PUBLIC_BLOCKS = ["CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE"]
 SAMPLE_PATHS = ["README.md", "tests/fixtures.py", "docs/setup.md", "package-lock.json"]
 
 
@@ -36,9 +45,15 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     def either(*options: Column) -> Column:
         return F.elt(number(len(options)) + 1, *options)
 
-    words, signs = DICTIONARY.split(), ["=", " = ", ' = "', ": ", '": "', "='"]
+    def armoured(labels: Sequence[str]) -> Column:
+        body = F.repeat(F.concat(run(BASE62 + "+/", 64, 76), F.lit("\n")), 1 + number(30))
+        return F.printf(F.lit("-----BEGIN %1$s-----\n%2$s-----END %1$s-----"), pick(labels), body)
+
+    words, signs = DICTIONARY.split(), ["=", " = ", ' = "', ": ", '": "', "='", "' => '"]
     prose = F.concat(run([*SYLLABLES, " ", " ", " the "], 0, 15), F.lit(" "))
-    keyed = F.concat(prose, pick(SECRET_WORDS.split()), pick(signs))
+    keyings = [*(f"%s{sign}" for sign in signs), "?%s=", "<%s>", "--password "]
+    keyed = F.concat(prose, F.printf(pick(keyings), pick(SECRET_WORDS.split())))
+    parameter = F.concat(prose, pick(["/watch?", "/?page=2&"]), run(SYLLABLES, 1, 3), F.lit("="))
     labelled = F.concat(prose, pick(HARMLESS_WORDS.split()), pick([" ", *signs]))
     assigned = F.concat(prose, run(SYLLABLES, 2, 4), pick(signs))
     anywhere = either(prose, prose, keyed, assigned)
@@ -53,6 +68,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (run(BASE62 + "+/", 20, 64), anywhere),
         (either(run(BASE62 + "!@#$%&*", 8, 20), run(string.ascii_lowercase + string.digits, 8, 32)), keyed),
         (F.concat(F.initcap(run(SYLLABLES, 3, 5)), run(string.digits, 1, 4), pick(["", "!", "#"])), keyed),
+        (armoured(PRIVATE_BLOCKS), anywhere),
     ]
     look_alikes = [
         (run(HEX, 16, 64), either(labelled, prose)),
@@ -64,6 +80,8 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (either(long_word, F.upper(long_word), F.concat(long_word, F.initcap(long_word))), either(prose, assigned)),
         (either(run(SYLLABLES, 4, 8), F.initcap(run(SYLLABLES, 4, 8))), assigned),
         (either(run(string.digits, 8, 24), date_like), either(prose, labelled, assigned)),
+        (armoured(PUBLIC_BLOCKS), anywhere),
+        (run(BASE62 + "_-", 8, 40), parameter),
     ]
     kinds = [*secrets, *look_alikes]
     kind = (F.col("id") % len(kinds)).cast("int")
@@ -71,10 +89,14 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     any_path = pick([*PLAIN_PATHS, *PLAIN_PATHS, *SETTINGS_PATHS, *SAMPLE_PATHS])
     typical_path = F.when(is_secret, pick(SETTINGS_PATHS)).otherwise(pick(SAMPLE_PATHS))
     remark = F.when(~is_secret & (number(8) == 0), " # example").otherwise("")
-    return spark.range(rows, numPartitions=1).select(
+    findings = spark.range(rows, numPartitions=1).select(
         F.elt(kind + 1, *(value for value, _ in kinds)).alias("value"),
         F.elt(kind + 1, *(before for _, before in kinds)).alias("before"),
         F.concat(remark, F.lit(" "), prose).alias("after"),
         either(any_path, any_path, typical_path).alias("path"),
         is_secret.alias("is_secret"),
     )
+    value, before = F.col("value"), F.col("before")
+    escaped = F.when(before.rlike(f"{URL_PARAMETER}$"), F.regexp_replace(value, "[&#]", "%26")).otherwise(value)
+    closing_tag = F.replace(F.regexp_extract(before, "<[a-z]+>$", 0), F.lit("<"), F.lit("</"))
+    return findings.withColumns({"value": escaped, "after": F.concat(closing_tag, "after")})

@@ -15,12 +15,29 @@ from tests.llm.corpora import ODD_TEXTS, assert_built_ins_only, documents, prose
 
 DRAW = random.Random(0)
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
+
+
+def armoured(label, header=""):
+    body = base64.encodebytes(random.Random(label).randbytes(1201)).decode()
+    return f"-----BEGIN {label}-----\n{header}{body}-----END {label}-----"
+
+
 SECRETS = {
     "the id is {} now": "AKIA" + "".join(DRAW.choices(BASE32, k=16)),
     "export GIT_TOKEN={}\nnext": "ghp_" + "".join(DRAW.choices(BASE62, k=36)),
     '{{"api_key": "{}", "n": 1}}': DRAW.randbytes(16).hex(),
     "DB_PASSWORD='{}';": "Gr8!vex#Plum92",
     "Authorization: Bearer {}": base64.b64encode(DRAW.randbytes(31)).decode(),
+    "save this:\n{}\nand go on": armoured("OPENSSH PRIVATE KEY"),
+    "{}": armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0F\n\n"),
+    '{{"private_key": "{}"}}': armoured("PRIVATE KEY").replace("\n", "\\n"),
+    "postgres://shop:{}@db.example.com:5432/sales": "Xk29fjq7Lm",
+    "redis://:{}@localhost/0": "vex42Q",
+    "https://example.com/v1?api_key={}&format=json&page=2": "9f8e7d6c5b4a39281706f5e4d3c2b1a0",
+    "connect --password {} --host db": "Zq8!mmT4x2",
+    "<password>{}</password>": "Zq8mwT4x2k",
+    "'password' => '{}',": "Zq8mwT4x2k",
+    "password    =    {}": "Zq8mwT4x2k",
 }
 LOOK_ALIKES = [
     f"commit {DRAW.randbytes(20).hex()}",
@@ -32,6 +49,13 @@ LOOK_ALIKES = [
     "new AbstractRequestHandlerFactory()",
     "INTERNATIONALISATION and Donaudampfschifffahrt, see https://example.com/docs/getting-started/v2",
     "Note: something happened",
+    armoured("CERTIFICATE"),
+    f"key: {armoured('PUBLIC KEY')}",
+    "postgres://user:password@localhost/db and mysql://root:${DATABASE_PASSWORD}@localhost/db",
+    "https://example.com/watch?v=dK4w7HgXcB&list=PLx0sYbCqOb8TBPRdmBHs5Iftvv9TPboYG",
+    f"data:image/png;base64,{base64.b64encode(DRAW.randbytes(90)).decode()}",
+    f"ssh-ed25519 {base64.b64encode(DRAW.randbytes(51)).decode()} me@host",
+    "<title>Understanding</title>",
 ]
 
 
@@ -69,7 +93,7 @@ def test_a_teams_own_findings_teach_the_forest_its_paths(spark):
 
 def test_odd_rows_and_an_empty_table(spark, forest):
     line = prose(50, 0) + " password={}\n"
-    pairs = [(text, text) for text in [*ODD_TEXTS, "a" * 10**6, "=" * 10**5]]
+    pairs = [(text, text) for text in [*ODD_TEXTS, "a" * 10**6, "=" * 10**5, "-----BEGIN A----- a-b" * 10**4]]
     pairs += [(line.format(DRAW.randbytes(9).hex()) * 2000, line.format("[SECRET]") * 2000)] * 2
     docs = with_clashing_columns(documents(spark, [text for text, _ in pairs], [None] * len(pairs), source=None))
     assert_same_rows(scan_secrets(docs, forest).select("text", "_found"), [(text, "extra") for _, text in pairs])
