@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketwise.llm.columns import total
+from basketwise.llm.columns import let, total
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
@@ -17,26 +17,41 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra"
+NAME_PARTICLES = "da de del den der di du la le van von"
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 COUNTRY_CODE = r"^\+[0-9]{1,3}(?![0-9])|^\+[0-9]"
+HEX = "[0-9A-Fa-f]"
+HEXTET = f"(?::{HEX}{{1,4}})"
 # Where several fit, the first is taken.
-FORMATS = {
+MIXED_FORMATS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",
+    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+    r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}))",
+    "ipv6": f"[23Ff]{HEX}{{3}}(?:{HEXTET}{{7}}|{HEXTET}{{0,5}}:{HEXTET}{{1,6}})",
+    "mac": f"{HEX}{{2}}(?::{HEX}{{2}}){{5}}",
+}
+DIGIT_FORMATS = {
     "ip": rf"(?<![0-9]\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.[0-9])",
     "card": r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{4}"
     r"|\+[0-9](?:[ .-]?[0-9]){7,14}|[2-9][0-9]{2}-[0-9]{4}",
 }
+FORMATS = MIXED_FORMATS | DIGIT_FORMATS
 # The look-ahead spares ordinary words the formats that begin with a digit.
-FORMATTED = FORMATS["email"] + "|(?=[0-9+(])(?:" + "|".join(list(FORMATS.values())[1:]) + ")"
+FORMATTED = "|".join(MIXED_FORMATS.values()) + "|(?=[0-9+(])(?:" + "|".join(DIGIT_FORMATS.values()) + ")"
 
 NAME = r"\p{Lu}\p{Ll}[\p{Lu}\p{Ll}]*+"
-GIVEN, TITLE = ("|".join(words.split()) for words in (" ".join(GIVEN_NAMES.values()), TITLES))
-PERSON = rf"(?={NAME}\.? \p{{Lu}})(?:(?:(?:{TITLE})\.? ){{1,3}}(?:(?:{GIVEN}) ){{0,3}}|(?:(?:{GIVEN}) ){{1,3}})"
-PERSON += rf"{NAME}(?:-{NAME})?"
+GIVEN, TITLE, PARTICLE = ("|".join(words.split()) for words in (" ".join(GIVEN_NAMES.values()), TITLES, NAME_PARTICLES))
+# Titles or given names, then any initials and particles, then up to three further names.
+PERSON = (
+    rf"(?={NAME}\.? (?:\p{{Lu}}|(?:{PARTICLE}) ))"
+    rf"(?:(?:(?:{TITLE})\.? ){{1,3}}(?:(?:{GIVEN}) ){{0,3}}|(?:(?:{GIVEN})[ -]){{1,3}})"
+    rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{PARTICLE}) ){{0,2}}"
+    rf"(?:[DO]['’])?{NAME}(?:[ -](?!(?:{TITLE}){WORD_END})(?:[DO]['’])?{NAME}){{0,2}}"
+)
 
 
 def has_personal_data(text: Column) -> Column:
@@ -56,7 +71,12 @@ def mention_pattern(text: Column) -> Column:
 
 
 def entity_of(mention: Column) -> Column:
-    """A mention's ``kind``, and the ``value`` that all its spellings share. A number that is no card has no kind."""
+    """A mention's ``kind``, and the ``value`` that all its spellings share.
+
+    What looks like a card number or an IBAN but fails its checksum has no kind, unless it is an IBAN in groups of four.
+    """
+    plain = F.translate(F.lower(mention), " :", "")
+    is_account = mention.contains(" ") | (iban_remainder(plain) == 1)
     digits = F.regexp_replace(F.regexp_replace(mention, COUNTRY_CODE, ""), "[^0-9]", "")
 
     def entity(kind: str | None, value: Column) -> Column:
@@ -67,6 +87,9 @@ def entity_of(mention: Column) -> Column:
 
     return (
         F.when(is_a("email"), entity("email", F.lower(mention)))
+        .when(is_a("iban"), F.when(is_account, entity("iban", plain)).otherwise(entity(None, plain)))
+        .when(is_a("ipv6"), entity("ipv6", _written_out(F.lower(mention))))
+        .when(is_a("mac"), entity("mac", plain))
         .when(is_a("ip"), entity("ip", mention))
         .when(is_a("card"), F.when(luhn_sum(digits) % 10 == 0, entity("card", digits)).otherwise(entity(None, digits)))
         .when(is_a("ssn"), entity("ssn", digits))
@@ -84,3 +107,20 @@ def luhn_sum(digits: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     return total(F.transform(F.split(F.reverse(digits), ""), weighted))
+
+
+def iban_remainder(account: Column) -> Column:
+    """The checksum (ISO 7064, modulo 97) of a string of letters and digits, which is 1 for an IBAN."""
+    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+    numbers = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, own: (rest * F.when(own < 10, 10).otherwise(100) + own) % 97)
+
+
+def _written_out(address: Column) -> Column:
+    """All 32 digits of an IPv6 address."""
+
+    def padded(groups: Column) -> Column:
+        gap = F.repeat(F.lit("0000"), 9 - F.size(groups))
+        return F.transform(groups, lambda group: F.when(group == "", gap).otherwise(F.lpad(group, 4, "0")))
+
+    return F.array_join(let(F.split(address, ":"), padded), "")

@@ -24,10 +24,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the text with surrogates, and add ``n_replaced`` and the ``replaced_kinds`` in the order of the text.
 
-    E-mail and IPv4 addresses, phone, card and social security numbers and people's names are replaced. All spellings
-    of an entity get the same surrogate in every document, and two entities never share one. Apart from given names,
-    which are swapped among themselves, no surrogate is a real value of the corpus. Without ``key``, a surrogate cannot
-    be traced back. The key shows in query plans, and the scratch tables hold real values until the application ends.
+    E-mail, IP and MAC addresses, IBANs, phone, card and social security numbers and people's names are replaced. All
+    spellings of an entity get the same surrogate in every document, and two entities never share one. Apart from given
+    names, which are swapped among themselves, no surrogate is a real value of the corpus. Without ``key``, a surrogate
+    cannot be traced back. The key shows in query plans, and scratch tables hold real values until the application ends.
 
     A text without personal data, null and empty ones included, comes back unchanged and is never shuffled. Texts of
     any length are read whole, ids may be null or repeated, and an empty table gives an empty result.

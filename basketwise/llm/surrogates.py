@@ -2,12 +2,13 @@
 
 import hashlib
 import hmac
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketwise.llm.columns import interleave, let
-from basketwise.llm.personal_data import COUNTRY_CODE, GIVEN_NAMES, luhn_sum
+from basketwise.llm.personal_data import COUNTRY_CODE, GIVEN_NAMES, iban_remainder, luhn_sum
 
 # A character is replaced from the first alphabet whose pattern it fits. Vowels stay vowels, so names stay speakable.
 ALPHABETS = {
@@ -20,11 +21,18 @@ ALPHABETS = {
     r"\p{IsGreek}": "βγδθκλμνπρτφχ",
     r"\p{IsArabic}": "بتجحدرسعفقكلمنه",
     r"\p{IsHebrew}": "אבגדהזחטלסעקרשת",
+    r"\p{IsArmenian}": "աբգդելկմնոպսվտր",
+    r"\p{IsDevanagari}": "कखगचजटतदनपबमयरलस",
+    r"\p{IsThai}": "กขคงจชดตทนบปมรลส",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
     r"\p{IsHan}": "山川木林田中大小天石文明安平東西",
     r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
 # Endings that show the gender of a family name. They are kept.
 GENDER_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ου|ης|ας|ová|ova|ska|ski)$"
+HEX_DIGITS = "0123456789abcdef"
 SHA256_BLOCK_BYTES = 64
 
 
@@ -33,6 +41,7 @@ def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int
 
     It keeps the value's length unless there is ``slack``, which makes room once the look-alikes of that length are
     used up. Given names have just one surrogate, from a keyed rotation of the names of their script and gender.
+    An IPv6 address keeps its zeros, so that its surrogate can be shortened in all the same ways.
     """
 
     def from_seed(seed: Column) -> Column:
@@ -43,6 +52,9 @@ def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int
 
         return (
             F.when(kind == "email", keeping("^", r"\.[^.]+$", "ba"))
+            .when(kind == "iban", let(keeping("^....", "$", "0"), _with_iban_check))
+            .when(kind == "ipv6", _redrawn(value, seed, {"[^0]": HEX_DIGITS[1:]}))
+            .when(kind == "mac", _redrawn(value, seed, {".": HEX_DIGITS}))
             .when(kind == "ip", _address(value, seed, slack))
             .when(kind == "card", let(keeping("^3.|^.", "$", "0"), _with_check_digit))
             .when(kind.isin("ssn", "phone"), keeping("^.", "$", "0"))
@@ -62,7 +74,17 @@ def styled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     word = F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), cased), "")
-    return F.when(kind.isin("card", "ssn", "phone"), number).otherwise(word)
+
+    def code(slot: str, characters: Column) -> Column:
+        filled = interleave(F.split(mention, slot), F.split(characters, ""))
+        return F.when(mention.rlike("[A-Z]"), F.upper(filled)).otherwise(filled)
+
+    return (
+        F.when(kind.isin("card", "ssn", "phone"), number)
+        .when(kind.isin("iban", "mac"), code("[^ :]", surrogate))
+        .when(kind == "ipv6", code("[^0:]", F.replace(surrogate, F.lit("0"))))
+        .otherwise(word)
+    )
 
 
 def keyed_digest(message: Column, key: bytes) -> Column:
@@ -78,11 +100,11 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return (F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") % choices).cast("int")
 
 
-def _redrawn(text: Column, seed: Column) -> Column:
+def _redrawn(text: Column, seed: Column, alphabets: Mapping[str, str] = ALPHABETS) -> Column:
     """Replace every letter and digit by a drawn one of its own kind."""
 
     def redraw(character: Column, place: Column) -> Column:
-        fitting = [F.when(character.rlike(pattern), letters) for pattern, letters in ALPHABETS.items()]
+        fitting = [F.when(character.rlike(pattern), letters) for pattern, letters in alphabets.items()]
         own = F.coalesce(*fitting, character)
         return let(own, lambda letters: F.substring(letters, _draw(seed, place, F.length(letters)) + 1, 1))
 
@@ -102,6 +124,11 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _with_iban_check(account: Column) -> Column:
+    check = 98 - iban_remainder(F.overlay(account, F.lit("00"), 3))
+    return F.overlay(account, F.lpad(check.cast("string"), 2, "0"), 3)
+
+
 def _given_name_rotation(key: bytes) -> Column:
     pairs = []
     for names in GIVEN_NAMES.values():

@@ -31,6 +31,13 @@ SHAPES = {
     r"([A-Z][a-z]{4})\. Ms\. (?=[A-Z]{5})(?i:\2), \1, left \4\.",
     "Ольга Тестова": rf"({RUSSIAN}) [А-Я][а-я]{{3}}ова",
     "Νικόλαος Δοκιμάκης": rf"({GREEK}) [Α-Ω][α-ω]{{6}}ης",
+    "GB82 WEST 1234 5698 7654 32 BIC is GB82WEST12345698765432": r"(GB\d\d) ([A-Z]{4}) (\d{4}) (\d{4}) (\d{4}) (\d\d) "
+    r"BIC is \1\2\3\4\5\6",
+    "2001:db8::7a is 2001:0DB8:0:0:0:0:0:007A": r"(\w00\w):(\w{3})::(\w\w) is (?![^a-f]*[a-f])(?i:\1:0\2(:0){5}:00\3)",
+    "00:00:00:00:00:00": r"[0-9a-f]{2}(:[0-9a-f]{2}){5}",
+    "Mrs. Zelda O'Marrow": r"Mrs\. (?!Zelda)[A-Z][a-z]{4} O'(?!Marrow)[A-Z][a-z]{5}",
+    "John F. Tallow and Greta van der Wick": rf"({MALE}) F\. (?!Tallow)\w{{6}} and ({FEMALE}) van der (?!Wick)\w{{4}}",
+    "さくら.민수@example.jp": r"[あ-そ]{3}\.[가-하]{2}@[a-z]{7}\.jp",
 }
 
 
@@ -58,6 +65,8 @@ def test_surrogates_hold_across_documents_pass_checksums_and_depend_on_the_key(s
     texts = list(surrogates.values())
     assert texts[1].strip("()").lower() in texts[0]
     assert is_card(texts[6][-16:])
+    account = texts[11][-22:]
+    assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
     assert all(one != other for one, other in zip(texts, rewritten(spark, list(SHAPES), b"another key")))
 
 
@@ -77,7 +86,7 @@ def test_the_digest_is_a_standard_hmac(spark):
 
 def test_odd_rows_and_look_alikes(spark, either_plan):
     harmless = [*ODD_TEXTS, "Order 4111111111111112, version 1.2.3.4.5, 999.1.1.1, 2024-01-15, The Hague, a@b"]
-    harmless += ["a" * 10**5]
+    harmless += ["a" * 10**5, "GB83WEST12345698765432 at 12:30:45, 2024:10:01, std::face, UK20 WILL OPEN SOON"]
     personal = [*["a@example.com"] * 2, "b@example.com c@example.com", f"{prose(9, 0)} a@example.com " * 5000]
     docs = documents(spark, [*harmless, *personal], [None] * len(harmless) + [1, 1, 1, None])
     replaced = replace_personal_data(with_clashing_columns(docs), KEY)
