@@ -1,5 +1,7 @@
 """Answering calls for recommendations as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ from basketwise.sources.storage import materialize, scratch_scope
 from basketwise.streaming.batches import Pace, append_batch, first_arrivals, read_batches, start, watch_parquet
 
 ANSWERS = struct(request_id=BIGINT, customer_id=BIGINT, status=TEXT, items=ArrayType(TEXT))
+# A batch with at most this many customers hands their ids to the scans, and a larger one is joined.
+MAX_LISTED_CUSTOMERS = 5_000
 
 
 def serve_requests(
@@ -21,19 +25,31 @@ def serve_requests(
 ) -> StreamingQuery:
     """Append to ``answers`` one list of unbought products per request and customer, however often the call comes.
 
-    Purchases are taken as they stand when the job starts.
+    Purchases and customer vectors are taken as they stand when the job starts. They are stored in the order of the
+    customers, so that a batch reads only the stretches that hold its own.
     """
-    bought = materialize(bought_pairs(sales))
+    stored = [materialize(rows.orderBy("customer_id")) for rows in (model.customers, bought_pairs(sales))]
     calls = watch_parquet(sales.sparkSession, requests_folder, REQUESTS, pace).drop("requested_at")
 
     @scratch_scope(sales.sparkSession)
     def answer(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch)
-        answers = answer_requests(model, asked, narrow_to(bought, asked, "customer_id"))
+        customers, bought = rows_of_callers(asked, *stored)
+        answers = answer_requests(replace(model, customers=customers), asked, bought)
         append_batch(answers.withColumn("items", F.col("items.stock_code")), f"{folder}/answers", batch_id)
 
     return start(first_arrivals(calls, ["request_id", "customer_id"]), folder, answer, pace)
 
 
+def rows_of_callers(asked: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Of each stored table, at least the rows of the customers in ``asked``. A null customer is nobody."""
+    callers = asked.select("customer_id").dropna().distinct()
+    listed = callers.take(MAX_LISTED_CUSTOMERS + 1)
+    if len(listed) > MAX_LISTED_CUSTOMERS:
+        return [narrow_to(table, callers, "customer_id") for table in tables]
+    ids = ", ".join(f"{row.customer_id:d}L" for row in listed)
+    return [table.where(f"customer_id IN ({ids or 'NULL'})") for table in tables]
+
+
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/answers", ANSWERS)

@@ -14,6 +14,7 @@ from basketwise.queries import inputs
 from basketwise.schemas import DATASET_TABLES
 from basketwise.sources.csv_exports import read_sales_csv
 from basketwise.sources.datasets import read_table
+from basketwise.sources.storage import materialize
 from basketwise.streaming import aggregates, ingest, requests
 from basketwise.streaming.batches import Pace
 from tests.comparing import assert_same_rows
@@ -92,3 +93,15 @@ def test_each_call_is_answered_once(spark, play, odd_dir):
     expected = answer_requests(model, read_table(spark, odd_dir, "recommendation_requests"), bought_pairs(sales))
     assert_same_rows(requests.read_answers(spark, folder), expected.withColumn("items", F.col("items.stock_code")))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("callers", [[], [None], [-3, 7, 7, None, *range(500, 540)]])
+def test_a_batch_reads_the_rows_of_its_callers_whether_listed_or_joined(spark, monkeypatch, callers):
+    stored = materialize(spark.range(-10, 1000).toDF("customer_id"))
+    asked = spark.range(1).select(F.explode(F.lit(callers).cast("array<bigint>")).alias("customer_id"))
+    expected = [(caller,) for caller in set(callers) - {None}]
+    [listed] = requests.rows_of_callers(asked, stored)
+    assert_same_rows(listed, expected)
+    assert not expected or "PushedFilters: [In(customer_id" in listed._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(requests, "MAX_LISTED_CUSTOMERS", 1)
+    assert_same_rows(*requests.rows_of_callers(asked, stored), expected)
