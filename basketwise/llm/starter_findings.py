@@ -30,7 +30,12 @@ SAMPLE_PATHS = ["README.md", "tests/fixtures.py", "docs/setup.md", "package-lock
 
 def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``, the same on every call."""
-    draws = count()
+    draws, parts = count(), {}
+
+    def shared(name: str, value: Column) -> Column:
+        """A part that many kinds use becomes a column, so that the plan holds it once."""
+        parts[name] = value
+        return F.col(name)
 
     def number(choices: int, *place: Column) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(next(draws)), *place), F.lit(choices)).cast("int")
@@ -50,15 +55,16 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         return F.printf(F.lit("-----BEGIN %1$s-----\n%2$s-----END %1$s-----"), pick(labels), body)
 
     words, signs = DICTIONARY.split(), ["=", " = ", ' = "', ": ", '": "', "='", "' => '"]
-    prose = F.concat(run([*SYLLABLES, " ", " ", " the "], 0, 15), F.lit(" "))
+    prose = shared("prose", F.concat(run([*SYLLABLES, " ", " ", " the "], 0, 15), F.lit(" ")))
     keyings = [*(f"%s{sign}" for sign in signs), "?%s=", "<%s>", "--password "]
-    keyed = F.concat(prose, F.printf(pick(keyings), pick(SECRET_WORDS.split())))
+    keyed = shared("keyed", F.concat(prose, F.printf(pick(keyings), pick(SECRET_WORDS.split()))))
     parameter = F.concat(prose, pick(["/watch?", "/?page=2&"]), run(SYLLABLES, 1, 3), F.lit("="))
-    labelled = F.concat(prose, pick(HARMLESS_WORDS.split()), pick([" ", *signs]))
-    assigned = F.concat(prose, run(SYLLABLES, 2, 4), pick(signs))
-    anywhere = either(prose, prose, keyed, assigned)
-    long_word = run(SYLLABLES, 8, 14)
-    identifier = either(F.replace(F.initcap(run(words, 3, 5, " ")), F.lit(" ")), F.upper(run(words, 3, 5, "_")))
+    labelled = shared("labelled", F.concat(prose, pick(HARMLESS_WORDS.split()), pick([" ", *signs])))
+    assigned = shared("assigned", F.concat(prose, run(SYLLABLES, 2, 4), pick(signs)))
+    anywhere = shared("anywhere", either(prose, prose, keyed, assigned))
+    long_word = shared("long_word", run(SYLLABLES, 8, 14))
+    camel_case = F.replace(F.initcap(run(words, 3, 5, " ")), F.lit(" "))
+    identifier = shared("compound", either(camel_case, F.upper(run(words, 3, 5, "_"))))
     placeholder = F.printf(pick(["${%s}", "<%s>", "{{%s}}"]), identifier)
     date_like = run(["01", "12", "2024", "555"], 3, 5, "-")
     secrets = [
@@ -89,7 +95,10 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     any_path = pick([*PLAIN_PATHS, *PLAIN_PATHS, *SETTINGS_PATHS, *SAMPLE_PATHS])
     typical_path = F.when(is_secret, pick(SETTINGS_PATHS)).otherwise(pick(SAMPLE_PATHS))
     remark = F.when(~is_secret & (number(8) == 0), " # example").otherwise("")
-    findings = spark.range(rows, numPartitions=1).select(
+    findings = spark.range(rows, numPartitions=1)
+    for name, part in parts.items():
+        findings = findings.withColumn(name, part)
+    findings = findings.select(
         F.elt(kind + 1, *(value for value, _ in kinds)).alias("value"),
         F.elt(kind + 1, *(before for _, before in kinds)).alias("before"),
         F.concat(remark, F.lit(" "), prose).alias("after"),
