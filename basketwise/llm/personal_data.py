@@ -47,7 +47,7 @@ NAME = r"\p{Lu}\p{Ll}[\p{Lu}\p{Ll}]*+"
 GIVEN, TITLE, PARTICLE = ("|".join(words.split()) for words in (" ".join(GIVEN_NAMES.values()), TITLES, NAME_PARTICLES))
 # Titles or given names, then any initials and particles, then up to three further names.
 PERSON = (
-    rf"(?={NAME}\.? (?:\p{{Lu}}|(?:{PARTICLE}) ))"
+    rf"(?={NAME}\.?[ -](?:\p{{Lu}}|(?:{PARTICLE}) ))"
     rf"(?:(?:(?:{TITLE})\.? ){{1,3}}(?:(?:{GIVEN}) ){{0,3}}|(?:(?:{GIVEN})[ -]){{1,3}})"
     rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{PARTICLE}) ){{0,2}}"
     rf"(?:[DO]['’])?{NAME}(?:[ -](?!(?:{TITLE}){WORD_END})(?:[DO]['’])?{NAME}){{0,2}}"

@@ -37,6 +37,7 @@ SHAPES = {
     "00:00:00:00:00:00": r"[0-9a-f]{2}(:[0-9a-f]{2}){5}",
     "Mrs. Zelda O'Marrow": r"Mrs\. (?!Zelda)[A-Z][a-z]{4} O'(?!Marrow)[A-Z][a-z]{5}",
     "John F. Tallow and Greta van der Wick": rf"({MALE}) F\. (?!Tallow)\w{{6}} and ({FEMALE}) van der (?!Wick)\w{{4}}",
+    "Anna-Maria Thorn": rf"(?!Anna-)({FEMALE})-({FEMALE}) (?!Thorn)[A-Z][a-z]{{4}}",
     "さくら.민수@example.jp": r"[あ-そ]{3}\.[가-하]{2}@[a-z]{7}\.jp",
 }
 
