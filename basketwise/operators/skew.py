@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from basketwise.limits import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from basketwise.sources.storage import materialize
@@ -23,8 +23,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes(F.map_entries(value), ArrayType(entry))
     elif isinstance(kind, StructType):
         content = sum(_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):

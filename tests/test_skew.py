@@ -46,6 +46,13 @@ def test_a_table_is_measured_by_its_bytes(spark, configure):
     assert not skew.fits_broadcast(nested)
 
 
+@pytest.mark.parametrize("shape", ["binary({})", "array(binary({}))", "map(1, {})", "map({}, 1)"])
+def test_binary_values_and_maps_count_with_their_whole_size(spark, configure, shape):
+    configure({limits.BROADCAST_BYTES.setting: 10_000})
+    small, large = (spark.range(2).selectExpr(shape.format(f"repeat('x', {n})") + " AS value") for n in (4000, 6000))
+    assert skew.fits_broadcast(small) and not skew.fits_broadcast(large)
+
+
 def test_narrowing_keeps_every_row_that_could_match(spark, either_plan):
     large, small = frame_of(spark, [(1,), (1,), (2,), (None,)], "key int"), frame_of(spark, [(1,), (None,)], "key int")
     assert [row for row in rows_of(skew.narrow_to(large, small, "key")) if row != (2,)] == [(1,), (1,), (None,)]
