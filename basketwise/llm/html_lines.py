@@ -24,12 +24,16 @@ ENDS_OPEN["tr"] = {"td", "th", "tr"}
 # What surrounds an article, by tag or by a word in the class, id or role.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply search share sidebar social sponsor sponsored subscribe widget".split()
+    "ad adbox ads adsbygoogle adslot adunit advert advertisement advertising adverts alert alertdialog breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer "
+    "gdpr menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Classes that tell an element's state or topic, such as "has-comments" or "tag-cookies", and not what it is.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 # These mark the page's header outside an article, and the article's own heading inside it.
 HEADER_WORDS = frozenset({"banner", "header", "masthead"})
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -52,12 +56,16 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text, its characters outside links, and the tags in it and since the line before."""
+    """A block's text, its characters outside links, and the tags in it and since the line before.
+
+    A headline is an ``h1``, or any heading that makes up most of the page's title.
+    """
 
     text: str
     plain_chars: int
     tags: int
     element: Element
+    is_headline: bool
 
 
 class LineReader(HTMLParser):
@@ -66,7 +74,7 @@ class LineReader(HTMLParser):
         self.current = root = Element("")
         root.container = root.block = root
         self.elements, self.lines, self.open_tags = [root], [], Counter()
-        self.parts, self.plain_chars, self.tags = [], 0, 0
+        self.parts, self.plain_chars, self.tags, self.title = [], 0, 0, ""
 
     def read(self, html: str) -> "LineReader":
         self.feed(html)
@@ -96,6 +104,8 @@ class LineReader(HTMLParser):
         if not self.current.unseen:
             self.parts.append(data)
             self.plain_chars += 0 if self.current.in_link else len(data.strip())
+        elif self.current.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers skip any ``<![`` up to the next ``>``, where some versions of the parser would raise."""
@@ -111,7 +121,9 @@ class LineReader(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.plain_chars, self.tags, self.current.block))
+            block = self.current.block
+            is_title = block.tag in HEADINGS and 2 * len(text) > len(self.title) and text in self.title
+            self.lines.append(Line(text, self.plain_chars, self.tags, block, block.tag == "h1" or is_title))
             self.tags = 0
         self.parts, self.plain_chars = [], 0
 
@@ -120,8 +132,9 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     classes, role, style = (attributes.get(name) or "" for name in ("class", "role", "style"))
     # A heading's id is usually made from its words, such as "related-work", and says nothing about its purpose.
     name = "" if tag in HEADINGS else attributes.get("id") or ""
-    words = {word.lower() for word in NAME_WORD.findall(f"{classes} {role} {name}")}
-    is_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and not (parent.article or parent.main)
+    words = {word.lower() for word in NAME_WORD.findall(f"{DESCRIPTIVE_CLASS.sub('', classes)} {role} {name}")}
+    in_article = parent.article or parent.main or not words.isdisjoint(ARTICLE_WORDS)
+    is_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and not in_article
     furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or is_header
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(HIDING_STYLE.search(style))
     unseen = parent.unseen or hidden or tag in UNSEEN_TAGS or (furniture and tag not in BLOCK_TAGS)

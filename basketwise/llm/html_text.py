@@ -3,22 +3,17 @@
 Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means clustering finds the threshold
 between content and the rest. The lines above it pick the regions of the page that are kept. Markup helps in two ways:
 text in links and in declared menus, adverts and the like doesn't count as text, and a region reaches as far as the
-element that holds it, so an article keeps its short lines.
+element that holds it, so an article keeps its short lines. Among dense regions, the one under the headline is favoured.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.llm.columns import text_of
-from basketwise.llm.html_lines import HEADINGS, Element, Line, LineReader
-
-# A line with less than this share of its characters outside links is a link, not prose.
-MIN_PLAIN_SHARE = 0.2
+from basketwise.llm.html_layout import eligible_lines, stray_links, widen
+from basketwise.llm.html_lines import LineReader
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, html_column: str = "html") -> DataFrame:
@@ -39,7 +34,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, html_column: str = "
 def main_text(html: str, sigma: float = 1.0) -> str:
     page = LineReader().read(html)
     lines = page.lines
-    eligible = _eligible(lines, page.elements)
+    eligible = eligible_lines(lines, page.elements)
     # The logarithm keeps one very long paragraph from forming a cluster of its own.
     ratios = np.log1p([line.plain_chars / max(line.tags, 1) for line in lines]) * eligible
     if not ratios.any():
@@ -48,7 +43,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     above = smoothed >= two_means_threshold(np.append(smoothed, 0))
     strongest = np.argmax(smoothed * (ratios > 0))
     above[strongest] = True
-    kept = _regions(lines, above & (ratios > 0)) & eligible & ~_link_lists(lines)
+    kept = widen(lines, above & (ratios > 0), eligible) & eligible & ~stray_links(lines)
     return " ".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
@@ -64,73 +59,3 @@ def two_means_threshold(values: np.ndarray) -> float:
     below = np.arange(1, len(ordered))
     separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (len(ordered) - below))
     return ordered[separation.argmax() + 1]
-
-
-def _eligible(lines: Sequence[Line], elements: Sequence[Element]) -> np.ndarray:
-    """Which lines can be content: those outside furniture and, if the page declares its article, inside that."""
-    chars, titled = Counter(), {line.element for line in lines if line.element.tag == "h1"}
-    wrappers = {element for element in elements if element is element.main}
-    wrappers |= {element.article for element in titled if element.article}
-    for line in lines:
-        chars[line.element] += line.plain_chars
-    for element in reversed(elements):
-        chars[element.parent] += chars[element]
-        for marked in (titled, wrappers):
-            if element in marked:
-                marked.add(element.parent)
-
-    # A form or a "with-sidebar" block around the article itself is layout, not furniture.
-    furniture = set()
-    for element in elements:
-        holds_most = element in titled and element.tag in ("div", "form") and 2 * chars[element] > chars[None]
-        if element.parent in furniture or (element.furniture and element not in wrappers and not holds_most):
-            furniture.add(element)
-    eligible = np.array([line.element not in furniture for line in lines], bool)
-
-    sizes, is_title = np.array([line.plain_chars for line in lines]), [line.element.tag == "h1" for line in lines]
-    for declared in ([line.element.main for line in lines], [line.element.article for line in lines]):
-        inside = eligible & np.array([element is not None for element in declared], bool)
-        outside = eligible & ~inside
-        are_teasers = outside[is_title].any() and not inside[is_title].any() and sizes @ outside > sizes @ inside
-        if inside.any() and not are_teasers:
-            eligible = inside
-    return eligible
-
-
-def _regions(lines: Sequence[Line], dense: np.ndarray) -> np.ndarray:
-    """Widen the dense lines to the element that holds most of their text, and to dense siblings that look like it."""
-    held = Counter(line.element.container for line in lines)
-    held.update([inner.parent.container for inner in held if inner.parent])
-
-    def region(element: Element) -> Element:
-        container = element.container
-        is_paragraph = held[container] == 1 and container.parent
-        return element.article or element.main or (container.parent.container if is_paragraph else container)
-
-    weights = Counter()
-    for line, is_dense in zip(lines, dense):
-        if is_dense:
-            weights[region(line.element)] += line.plain_chars
-    best = max(weights, key=weights.get)
-    if best.parent is None:
-        kept = dense.copy()
-    else:
-        chosen = {best, *(own for own in weights if _are_alike(own, best))}
-        places = [place for place, line in enumerate(lines) if chosen & {region(line.element), line.element.container}]
-        kept = np.zeros(len(lines), bool)
-        kept[places[0] : places[-1] + 1] = True
-    for place in reversed(range(len(lines) - 1)):
-        kept[place] |= kept[place + 1] and lines[place].element.tag in HEADINGS
-    return kept
-
-
-def _are_alike(one: Element, other: Element) -> bool:
-    """Siblings of the same kind. That two are plain layout elements without a class says nothing."""
-    is_telling = bool(one.classes) or one.tag in ("article", "section")
-    return is_telling and (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-
-
-def _link_lists(lines: Sequence[Line]) -> np.ndarray:
-    """The links that stand next to another. A link on its own between paragraphs belongs to the article."""
-    is_link = np.pad([line.plain_chars < MIN_PLAIN_SHARE * len(line.text) for line in lines], 1)
-    return is_link[1:-1] & (is_link[:-2] | is_link[2:])

@@ -17,6 +17,8 @@ BLOCKS = ["A title", prose(80, 1), "Short.", prose(50, 2), prose(60, 3), "The en
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(6)) + "</ul>"
 REMARKS = "".join(f'<div><div><a href="/u">reader</a></div><p>{prose(40, n)}</p></div>' for n in range(4))
+HEADLINE, LEAD, *REST = re.findall("<.*?</.*?>", ARTICLE)
+BODY, LONG = "".join(REST), f"<p>{prose(300, 7)}</p><p>{prose(300, 8)}</p>"
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}<aside>{prose(200, 4)}"
     f"</aside></article><section>{REMARKS}</section></main><footer>{prose(30, 5)}</footer>",
@@ -28,6 +30,24 @@ LAYOUTS = {
     "wrapped whole": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><div class="sidebar">{prose(50, 4)}</div>',
     "a block each": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>{MENU}</div>",
     "links inside": f"<article><header>{ARTICLE.replace('</h1>', '</h1></header>')}{MENU}</article>",
+    "longer remarks in a list": f"<div>{ARTICLE}</div><div><ol>{f'<li><i>reader</i><p>{prose(70, 4)}' * 8}</ol></div>",
+    "one longer remark": f'<div>{ARTICLE}</div><div><div><a href="/u">reader</a></div><div>{LONG}</div></div>',
+    "a longer legal text": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>{LONG}</div>",
+    "remarks as articles": f"<article>{ARTICLE}</article><section>{f'<article>{LONG}</article>' * 3}</section>",
+    "nested articles": f"<article>{ARTICLE}{f'<article><p>{prose(30, 4)}</article>' * 3}</article>",
+    "remarks under a heading": f"<article>{ARTICLE}<section><h2>2 Comments</h2>{LONG}</section></article>",
+    "teasers beside it": f"<main><article>{ARTICLE}</article><article><h2>Next</h2><p>{prose(90, 4)}</article></main>",
+    "parted by an advert": f'<div><div class="a1">{HEADLINE}{LEAD}</div><div class="q7"><a href="/b">Buy this</a></div>'
+    f'<div class="a1">{BODY}</div></div>',
+    "adverts inside": f'<article>{HEADLINE}{LEAD}<div class="adslot">Buy this</div>{BODY}</article>',
+    "in plain parts": f"<div>{MENU}</div><div><div>{HEADLINE}{LEAD}{REST[0]}</div><div>{''.join(REST[1:])}</div></div>",
+    "a standfirst": f'<div>{MENU}</div><div class="a">{HEADLINE}{LEAD}</div><div class="b">{BODY}</div>',
+    "a body within": f"<div>{MENU}</div><div>{HEADLINE}{LEAD}<div>{BODY}</div></div><div>{MENU}</div>",
+    "descriptive classes": f'{HEADLINE}<div class="post has-comments category-social tag-cookies">{LEAD}{BODY}</div>',
+    "a header by class": f'<header>{MENU}</header><div class="post-header">{HEADLINE}</div><div>{LEAD}{BODY}</div>',
+    "a header by tag": f"<header><h1>Site</h1></header><div><header>{HEADLINE}</header>{LEAD}{BODY}</div>",
+    "an unmarked masthead": f"<div><h1>Site</h1></div><div>{ARTICLE}</div>",
+    "a plain sidebar": f"<div><div>{ARTICLE}</div><div><h3>About us</h3>{LONG}</div></div>",
 }
 
 
@@ -37,6 +57,19 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == " ".join(BLOCKS)
 
 
+def test_the_page_title_marks_a_lesser_heading_as_the_headline():
+    page = f"<title>A title | Me</title><div>{ARTICLE.replace('h1', 'h2')}</div><div>{MENU}</div><div>{LONG}</div>"
+    assert main_text(page) == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("words", [10, 400])
+def test_sections_go_with_their_introduction_whichever_is_longer(words):
+    sections = [("First", prose(words, 4), prose(40, 5)), ("Second", prose(words, 6), prose(40, 7))]
+    marked_up = "".join("<section><h2>{}</h2><p>{}<p>{}</section>".format(*section) for section in sections)
+    page = f"<div>{MENU}</div><div>{HEADLINE}{LEAD}{marked_up}</div><div>{MENU}</div>"
+    assert main_text(page) == " ".join([*BLOCKS[:2], *sections[0], *sections[1]])
+
+
 def test_the_threshold_alone_decides_on_a_page_without_containers():
     body = [prose(70, seed) for seed in range(3)]
     page = f"<p><i><b>Hi</b></i>{MENU}{''.join(f'<p>{block}' for block in body)}{MENU}<p><i>Bye</i>"
@@ -58,6 +91,7 @@ def test_smoothing_and_clustering():
 
 
 TAGS = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> </tr> <article> <main> <nav> <h1> <svg> </svg> <br> <![x <!-- <"
+TAGS += " <header> </header> <section> </section> <h2> Comments <title> </title>"
 
 
 @settings(deadline=None, max_examples=500)
