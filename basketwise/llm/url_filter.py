@@ -54,12 +54,15 @@ def filter_urls(
     scored like any other, as is a URL of any length. An empty table gives an empty result.
     """
     url = text_of(url_column)
-    urls = pages.select(url.alias("key")).distinct()
-    held_out = bucket("key", CALIBRATION_FOLDS) == 0
-    urls = materialize(urls.withColumns({"label": _ruling(F.col("key"), rules)["verdict"], "held_out": held_out}))
-    grams = urls.withColumn("gram", F.explode(_grams(F.col("key"), order)))
+    facts = {
+        "key": _digest(F.col("url")),
+        "label": _ruling(F.col("url"), rules)["verdict"],
+        "held_out": bucket("url", CALIBRATION_FOLDS) == 0,
+    }
+    urls = materialize(pages.select(url.alias("url")).distinct().withColumns(facts))
+    grams = urls.select(*facts, F.explode(_grams(F.col("url"), order)).alias("gram"))
     scored = join_lookup(grams, materialize(log_ratios(grams, order)), ["gram"])
-    scores = materialize(scored.groupBy(*urls.columns).agg((F.sum("units") / F.count("*") / UNITS).alias("log_ratio")))
+    scores = materialize(scored.groupBy(*facts).agg((F.sum("units") / F.count("*") / UNITS).alias("log_ratio")))
     chances = scores.select("key", "log_ratio", _calibrated(scores).alias("chance"))
 
     def results(found: Column) -> dict[str, Column]:
@@ -74,7 +77,7 @@ def filter_urls(
             "verdict": F.coalesce(ruling["verdict"], learned),
         }
 
-    return attach(pages, url, chances, results)
+    return attach(pages, _digest(url), chances, results)
 
 
 def url_host(url: Column) -> Column:
@@ -115,6 +118,11 @@ def log_ratios(grams: DataFrame, order: int) -> DataFrame:
     return stacked.select("gram", F.round(F.log(blocked / allowed) * UNITS).cast("long").alias("units"))
 
 
+def _digest(url: Column) -> Column:
+    """The 128 bits that stand for a URL beside each of its grams. The URL itself would cost its length squared."""
+    return F.unhex(F.left(F.sha2(url, 256), F.lit(32)))
+
+
 def _grams(url: Column, order: int) -> Column:
     """Each byte of the lower-cased URL, and its end, with the bytes before it."""
 

@@ -8,6 +8,7 @@ import xxhash
 from basketwise.llm import queries
 from basketwise.llm.url_filter import Rule, filter_urls
 from tests.comparing import assert_same_rows
+from tests.conftest import TIGHT_LIMITS
 from tests.llm.corpora import assert_agrees_with_sql, assert_built_ins_only, table, with_clashing_columns
 
 
@@ -77,6 +78,12 @@ def test_the_models_match_a_plain_count_and_judge_unseen_hosts(spark, either_pla
     assert [row.log_ratio for row in rows] == pytest.approx([blocked(r.url) - allowed(r.url) for r in rows], abs=1e-6)
 
 
+def test_a_url_of_a_megabyte_is_scored_by_a_model_too_large_to_broadcast(spark, configure):
+    configure(TIGHT_LIMITS)
+    judged = filter_urls(pages_of(spark, ["https://a.org/" + "0123456789" * 100_000]), queries.URL_RULES)
+    assert math.isfinite(judged.first().log_ratio)
+
+
 def test_without_rules_or_rows_nothing_is_blocked(spark):
     assert filter_urls(pages_of(spark, ["https://a.test/"]), []).first().verdict == "allow"
     assert filter_urls(pages_of(spark, []), queries.URL_RULES).collect() == []
