@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Both sides keep the smallest hash among the word k-grams of each window of words. A window that a document shares with
-a benchmark item has the same smallest k-gram on both sides, so joining the kept hashes cannot miss it. Each joined pair
-is then extended word by word in both directions, which rejects chance matches and gives the exact shared span.
+a benchmark item has the same smallest k-gram on both sides, so joining the kept hashes cannot miss it. Each hit is then
+extended in both directions to the windows around it. Comparing their words rejects chance matches, and uniting the
+windows that agree gives the exact shared spans.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.llm.columns import attach, let, row_key, text_of, total
+from basketwise.llm.columns import attach, let, places, row_key, text_of, total
 from basketwise.llm.words import HASH_BASE, Words, alphabet, scramble, split_words, unfold
 from basketwise.operators.skew import join_lookup, join_salted, unused_name
 from basketwise.sources.storage import materialize
@@ -118,9 +119,9 @@ def _search(
     occurrences = winnowed.select("key", F.inline("anchors"))
     context = ["fingerprint", "width", "before", "gram", "after"]
     matches = materialize(_extend(occurrences.select(context).distinct(), item_anchors))
-    hits = join_lookup(occurrences, matches, context).select("key", "position", F.inline("matches"))
-    position = F.col("position")
-    span = F.struct((position - F.col("back")).alias("begin"), (position + F.col("ahead")).alias("end"))
+    hits = join_lookup(occurrences, matches, context).select("key", "position", "width", F.inline("matches"))
+    begin = F.col("position") - F.col("back")
+    span = F.struct(begin.alias("begin"), (begin + F.col("width")).alias("end"))
     findings = hits.groupBy("key").agg(
         _merged(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
@@ -175,20 +176,33 @@ def _winnowed(text: Column, widths: Sequence[int], gram: int, sieve: Broadcast |
 
 
 def _extend(contexts: DataFrame, item_anchors: DataFrame) -> DataFrame:
-    """Add ``matches``: the items that share a whole window, and how far ``back`` and ``ahead`` they agree."""
+    """Add ``matches``: the items that share a whole window around the k-gram, and how far ``back`` each window begins.
 
-    def words(phrase: str) -> Column:
-        return F.array_remove(F.split(F.col(phrase).cast("string"), " "), "")
+    Hits are extended before they are paired. A stock phrase that many items and many documents have, each in other
+    surroundings, therefore costs a few rows for each of them and not one for each pair.
+    """
+    shared = materialize(item_anchors.select("fingerprint").distinct())
+    hits = join_lookup(contexts, shared, ["fingerprint"], "semi").select("*", _windows())
+    items = item_anchors.select("fingerprint", "item_id", _windows()).drop("back").distinct()
+    pairs = join_salted(hits, items, ["fingerprint", "window"])
+    return pairs.groupBy(contexts.columns).agg(F.collect_set(F.struct("item_id", "back")).alias("matches"))
+
+
+def _windows() -> Column:
+    """A row for each way to extend an anchor to a whole ``window``, which begins ``back`` words before the k-gram."""
+
+    def words(*phrases: str) -> Column:
+        return F.array_remove(F.split(F.concat_ws(" ", *(F.col(name).cast("string") for name in phrases)), " "), "")
+
+    def slide(around: Column) -> Column:
+        def window(start: Column) -> Column:
+            phrase = F.array_join(F.slice(around, start + 1, width), " ")
+            return F.struct(phrase.alias("window"), (F.size(words("before")) - start).alias("back"))
 
-    def agreeing(own: Column, other: Column) -> Column:
-        return F.array_position(F.array_append(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False), False) - 1
+        return F.transform(places(F.size(around) - width + 1), window)
 
-    items = item_anchors.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    back = agreeing(F.reverse(words("before")), F.reverse(words("item_before")))
-    ahead = F.size(words("gram")) + agreeing(words("after"), words("item_after"))
-    pairs = join_salted(contexts, items, ["fingerprint", "width", "gram"]).withColumns({"back": back, "ahead": ahead})
-    whole = pairs.where(F.col("back") + F.col("ahead") >= F.col("width"))
-    return whole.groupBy(contexts.columns).agg(F.collect_set(F.struct("item_id", "back", "ahead")).alias("matches"))
+    width = F.col("width").cast("int")
+    return F.inline(let(words("before", "gram", "after"), slide))
 
 
 def _merged(spans: Column) -> Column:

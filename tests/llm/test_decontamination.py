@@ -59,6 +59,15 @@ def test_odd_rows(spark, either_plan):
     assert_same_rows(kept.select("text"), [(text,) for text, row in zip(texts, expected) if not row[3]])
 
 
+def test_a_stock_phrase_of_all_items_and_documents_does_not_pair_them_up(spark):
+    def around_the_phrase(word, id_column):
+        text = f"replace('# # which of the following best describes the given # #', '#', {word} || id) AS text"
+        return spark.range(30_000).selectExpr(f"id AS {id_column}", text)
+
+    docs, benchmark = around_the_phrase("IF(id = 7, 'item', 'doc')", "doc_id"), around_the_phrase("'item'", "item_id")
+    assert_same_rows(find_contamination(docs, benchmark).where("n_hit > 0"), [(7, 12, [(0, 12)], 12, [7])])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b"]), table(spark, ITEMS, [(1, "a b")])
     assert_same_rows(find_contamination(docs, benchmark.limit(0)), [(0, 2, [], 0, [])])
