@@ -1,5 +1,8 @@
 """Finding personal data in text, and telling which mentions stand for the same entity."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +24,15 @@ NAME_PARTICLES = "da de del den der di du la le van von"
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-COUNTRY_CODE = r"^\+[0-9]{1,3}(?![0-9])|^\+[0-9]"
+# What is dialled before a number itself: the country code from abroad, or the trunk zero at home.
+DIALLING_PREFIX = r"^\+[0-9]{1,3}(?![0-9])(?: ?\(0\))?|^\+[0-9]|^0(?![0-9]{2}[.-])"
+# These count only where no further groups of digits stand next to them, as they would in a table.
+NATIONAL_PHONES = {
+    "France": r"0[1-9](?:[ .][0-9]{2}){4}",
+    "Germany": r"0[1-9][0-9]{1,3}[ /][0-9]{6,8}",
+    "North America": r"[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}",
+    "United Kingdom": r"0[1-9][0-9]{1,2} [0-9]{3,4} [0-9]{4}",
+}
 HEX = "[0-9A-Fa-f]"
 HEXTET = f"(?::{HEX}{{1,4}})"
 # Where several fit, the first is taken.
@@ -37,47 +48,71 @@ DIGIT_FORMATS = {
     "card": r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{4}"
-    r"|\+[0-9](?:[ .-]?[0-9]){7,14}|[2-9][0-9]{2}-[0-9]{4}",
+    r"|\+[0-9]{1,3} ?\(0\)(?:[ .-]?[0-9]){7,12}|\+[0-9](?:[ .-]?[0-9]){7,14}|[2-9][0-9]{2}-[0-9]{4}"
+    rf"|(?<![0-9][ .,/-])(?:{'|'.join(NATIONAL_PHONES.values())})(?![ .,/-][0-9])",
 }
 FORMATS = MIXED_FORMATS | DIGIT_FORMATS
 # The look-ahead spares ordinary words the formats that begin with a digit.
 FORMATTED = "|".join(MIXED_FORMATS.values()) + "|(?=[0-9+(])(?:" + "|".join(DIGIT_FORMATS.values()) + ")"
 
 NAME = r"\p{Lu}\p{Ll}[\p{Lu}\p{Ll}]*+"
-GIVEN, TITLE, PARTICLE = ("|".join(words.split()) for words in (" ".join(GIVEN_NAMES.values()), TITLES, NAME_PARTICLES))
-# Titles or given names, then any initials and particles, then up to three further names.
-PERSON = (
-    rf"(?={NAME}\.?[ -](?:\p{{Lu}}|(?:{PARTICLE}) ))"
-    rf"(?:(?:(?:{TITLE})\.? ){{1,3}}(?:(?:{GIVEN}) ){{0,3}}|(?:(?:{GIVEN})[ -]){{1,3}})"
-    rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{PARTICLE}) ){{0,2}}"
-    rf"(?:[DO]['’])?{NAME}(?:[ -](?!(?:{TITLE}){WORD_END})(?:[DO]['’])?{NAME}){{0,2}}"
-)
+TITLE, PARTICLE = ("|".join(words.split()) for words in (TITLES, NAME_PARTICLES))
+
+
+@dataclass(frozen=True)
+class GivenNames:
+    """The given names that mark a person, in ``pools`` of one script and gender. A name is swapped within its pool."""
+
+    pools: Sequence[Sequence[str]] = tuple(names.split() for names in GIVEN_NAMES.values())
+
+    def __post_init__(self) -> None:
+        names = [name for pool in self.pools for name in pool]
+        if any(len(pool) < 2 for pool in self.pools) or len(set(names)) < len(names) or not names:
+            raise ValueError("give pools of at least two names each, and no name twice")
+        if not all(name.isalpha() and name.istitle() and len(name) > 1 for name in names):
+            raise ValueError("a given name is a capital followed by small letters")
+
+    @property
+    def pattern(self) -> str:
+        return "|".join(name for pool in self.pools for name in pool)
+
+    @property
+    def person(self) -> str:
+        """The pattern for titles or given names, then any initials and particles, then up to three further names."""
+        return (
+            rf"(?={NAME}\.?[ -](?:\p{{Lu}}|(?:{PARTICLE}) ))"
+            rf"(?:(?:(?:{TITLE})\.? ){{1,3}}(?:(?:{self.pattern}) ){{0,3}}|(?:(?:{self.pattern})[ -]){{1,3}})"
+            rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{PARTICLE}) ){{0,2}}"
+            rf"(?:[DO]['’])?{NAME}(?:[ -](?!(?:{TITLE}){WORD_END})(?:[DO]['’])?{NAME}){{0,2}}"
+        )
 
 
-def has_personal_data(text: Column) -> Column:
-    return text.rlike(f"{WORD_START}(?:{FORMATTED}|{PERSON}){WORD_END}")
+def has_personal_data(text: Column, given: GivenNames) -> Column:
+    return text.rlike(f"{WORD_START}(?:{FORMATTED}|{given.person}){WORD_END}")
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, given: GivenNames) -> Column:
     """The regular expression for this text's mentions.
 
     A person is recognised by a title or a given name. Each word of the name then counts wherever the text has it, so
-    that a later bare "Schmidt" goes with "Anna Schmidt".
+    that a later bare "Schmidt" goes with "Anna Schmidt". So does every other given name in such a text, or a bare
+    "Julia" would merge with an Anna who has become Julia.
     """
-    people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(WORD_START + PERSON + WORD_END), 0))
+    people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(WORD_START + given.person + WORD_END), 0))
     names = F.array_except(F.regexp_extract_all(people, F.lit(NAME), 0), F.lit(TITLES.split()))
     spellings = F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name)))
+    spellings = let(spellings, lambda own: F.when(F.size(own) > 0, F.array_append(own, given.pattern)))
     return F.concat(F.concat_ws("|", F.lit(f"{WORD_START}(?:{FORMATTED}"), spellings), F.lit(f"){WORD_END}"))
 
 
-def entity_of(mention: Column) -> Column:
+def entity_of(mention: Column, given: GivenNames) -> Column:
     """A mention's ``kind``, and the ``value`` that all its spellings share.
 
     What looks like a card number or an IBAN but fails its checksum has no kind, unless it is an IBAN in groups of four.
     """
     plain = F.translate(F.lower(mention), " :", "")
     is_account = mention.contains(" ") | (iban_remainder(plain) == 1)
-    digits = F.regexp_replace(F.regexp_replace(mention, COUNTRY_CODE, ""), "[^0-9]", "")
+    digits = F.regexp_replace(F.regexp_replace(mention, DIALLING_PREFIX, ""), "[^0-9]", "")
 
     def entity(kind: str | None, value: Column) -> Column:
         return F.struct(F.lit(kind).cast("string").alias("kind"), value.alias("value"))
@@ -94,7 +129,7 @@ def entity_of(mention: Column) -> Column:
         .when(is_a("card"), F.when(luhn_sum(digits) % 10 == 0, entity("card", digits)).otherwise(entity(None, digits)))
         .when(is_a("ssn"), entity("ssn", digits))
         .when(is_a("phone"), entity("phone", digits))
-        .when(mention.rlike(f"(?iu)^(?:{GIVEN})$"), entity("given_name", F.lower(mention)))
+        .when(mention.rlike(f"(?iu)^(?:{given.pattern})$"), entity("given_name", F.lower(mention)))
         .otherwise(entity("family_name", F.lower(mention)))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.llm.columns import attach, interleave, row_key, text_of
-from basketwise.llm.personal_data import entity_of, has_personal_data, mention_pattern
+from basketwise.llm.personal_data import GivenNames, entity_of, has_personal_data, mention_pattern
 from basketwise.llm.surrogates import propose, styled_like
 from basketwise.operators.skew import join_lookup
 from basketwise.sources.storage import materialize
@@ -20,7 +20,7 @@ MAX_PASSES = 30
 
 
 def replace_personal_data(
-    docs: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text", given: GivenNames = GivenNames()
 ) -> DataFrame:
     """Rewrite the text with surrogates, and add ``n_replaced`` and the ``replaced_kinds`` in the order of the text.
 
@@ -28,6 +28,7 @@ def replace_personal_data(
     spellings of an entity get the same surrogate in every document, and two entities never share one. Apart from given
     names, which are swapped among themselves, no surrogate is a real value of the corpus. Without ``key``, a surrogate
     cannot be traced back. The key shows in query plans, and scratch tables hold real values until the application ends.
+    A person is known by a title or by one of the ``given`` names, so pass those that are common in your corpus.
 
     A text without personal data, null and empty ones included, comes back unchanged and is never shuffled. Texts of
     any length are read whole, ids may be null or repeated, and an empty table gives an empty result.
@@ -35,12 +36,12 @@ def replace_personal_data(
     if not key:
         raise ValueError("surrogates need a secret key")
     text = text_of(text_column)
-    is_affected, row = has_personal_data(text), row_key(id_column, text)
-    affected = materialize(docs.where(is_affected))
-    found = affected.select(row.alias("key"), F.regexp_extract_all(text, mention_pattern(text), 0).alias("mentions"))
+    is_affected, row = has_personal_data(text, given), row_key(id_column, text)
+    affected, pattern = materialize(docs.where(is_affected)), mention_pattern(text, given)
+    found = affected.select(row.alias("key"), F.regexp_extract_all(text, pattern, 0).alias("mentions"))
     mentions = found.distinct().select("key", F.posexplode("mentions").alias("place", "mention"))
-    mentions = materialize(mentions.select("*", F.inline(F.array(entity_of(F.col("mention"))))))
-    surrogates = assign_surrogates(mentions.where(F.col("kind").isNotNull()).select(ENTITY).distinct(), key)
+    mentions = materialize(mentions.select("*", F.inline(F.array(entity_of(F.col("mention"), given)))))
+    surrogates = assign_surrogates(mentions.where(F.col("kind").isNotNull()).select(ENTITY).distinct(), key, given)
 
     mention, kind = F.col("mention"), F.col("kind")
     written = F.when(kind.isNull(), mention).otherwise(styled_like(mention, kind, F.col("surrogate")))
@@ -52,14 +53,14 @@ def replace_personal_data(
 
     def results(own: Column) -> dict[str, Column]:
         edited = F.coalesce(own["edits"], F.array())
-        rewritten = interleave(F.split(text, mention_pattern(text)), edited["written"])
+        rewritten = interleave(F.split(text, pattern), edited["written"])
         return {text_column: rewritten, **with_kinds(F.array_compact(edited["kind"]))}
 
     untouched = docs.where(~is_affected).withColumns(with_kinds(F.array().cast("array<string>")))
     return untouched.union(attach(affected, row, materialize(edits), results))
 
 
-def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: bytes, given: GivenNames = GivenNames()) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own.
 
     Every entity makes a few keyed proposals. Those that equal a real value or an earlier surrogate fall away, a
@@ -73,7 +74,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         if waiting.isEmpty():
             return assigned
         attempts = F.lit(list(range(number * PROPOSALS_PER_PASS, (number + 1) * PROPOSALS_PER_PASS)))
-        proposal = propose(F.col("kind"), F.col("value"), F.col("attempt"), key, number // PASSES_PER_LENGTH)
+        proposal = propose(F.col("kind"), F.col("value"), F.col("attempt"), key, number // PASSES_PER_LENGTH, given)
         proposals = materialize(waiting.withColumn("attempt", F.explode(attempts)).withColumn("surrogate", proposal))
         free = proposals.join(real.unionByName(assigned.drop("value")), ["kind", "surrogate"], "anti")
         won = free.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("by"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketwise.llm.columns import interleave, let
-from basketwise.llm.personal_data import COUNTRY_CODE, GIVEN_NAMES, iban_remainder, luhn_sum
+from basketwise.llm.personal_data import DIALLING_PREFIX, GivenNames, iban_remainder, luhn_sum
 
 # A character is replaced from the first alphabet whose pattern it fits. Vowels stay vowels, so names stay speakable.
 ALPHABETS = {
@@ -36,7 +36,7 @@ HEX_DIGITS = "0123456789abcdef"
 SHA256_BLOCK_BYTES = 64
 
 
-def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int) -> Column:
+def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int, given: GivenNames) -> Column:
     """A surrogate for an entity's value, and another for each attempt.
 
     It keeps the value's length unless there is ``slack``, which makes room once the look-alikes of that length are
@@ -58,7 +58,7 @@ def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int
             .when(kind == "ip", _address(value, seed, slack))
             .when(kind == "card", let(keeping("^3.|^.", "$", "0"), _with_check_digit))
             .when(kind.isin("ssn", "phone"), keeping("^.", "$", "0"))
-            .when(kind == "given_name", F.try_element_at(_given_name_rotation(key), value))
+            .when(kind == "given_name", F.try_element_at(_given_name_rotation(key, given), value))
             .otherwise(keeping("^", GENDER_ENDING, "ba"))
         )
 
@@ -66,9 +66,9 @@ def propose(kind: Column, value: Column, attempt: Column, key: bytes, slack: int
 
 
 def styled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """Write a surrogate with the mention's own capitals, separators and country code."""
-    gaps = F.split(F.regexp_replace(mention, COUNTRY_CODE, ""), "[0-9]")
-    number = F.concat(F.regexp_extract(mention, COUNTRY_CODE, 0), interleave(gaps, F.split(surrogate, "")))
+    """Write a surrogate with the mention's own capitals, separators and dialling prefix."""
+    gaps = F.split(F.regexp_replace(mention, DIALLING_PREFIX, ""), "[0-9]")
+    number = F.concat(F.regexp_extract(mention, DIALLING_PREFIX, 0), interleave(gaps, F.split(surrogate, "")))
 
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
@@ -129,9 +129,9 @@ def _with_iban_check(account: Column) -> Column:
     return F.overlay(account, F.lpad(check.cast("string"), 2, "0"), 3)
 
 
-def _given_name_rotation(key: bytes) -> Column:
+def _given_name_rotation(key: bytes, given: GivenNames) -> Column:
     pairs = []
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names.lower().split(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+    for pool in given.pools:
+        ring = sorted(map(str.lower, pool), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         pairs += [f"{name}:{successor}" for name, successor in zip(ring, [*ring[1:], ring[0]])]
     return F.str_to_map(F.lit(",".join(pairs)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwise.llm import queries
-from basketwise.llm.personal_data import GIVEN_NAMES
+from basketwise.llm.personal_data import GIVEN_NAMES, GivenNames
 from basketwise.llm.pseudonyms import assign_surrogates, replace_personal_data
 from basketwise.llm.surrogates import keyed_digest
 from tests.comparing import assert_same_rows
@@ -39,6 +39,11 @@ SHAPES = {
     "John F. Tallow and Greta van der Wick": rf"({MALE}) F\. (?!Tallow)\w{{6}} and ({FEMALE}) van der (?!Wick)\w{{4}}",
     "Anna-Maria Thorn": rf"(?!Anna-)({FEMALE})-({FEMALE}) (?!Thorn)[A-Z][a-z]{{4}}",
     "さくら.민수@example.jp": r"[あ-そ]{3}\.[가-하]{2}@[a-z]{7}\.jp",
+    "020 7946 0958 is +44 20 7946 0958 or +44 (0)20 7946 0958": r"0(?!20 7946 0958)(2\d \d{4} \d{4}) is \+44 \1 or "
+    r"\+44 \(0\)\1",
+    "030/2312500 is +49 30 2312500": r"0(3\d)/(\d{7}) is \+49 \1 \2",
+    "01 99 00 12 34 is +33 1 99 00 12 34": r"0(1(?: \d\d){4}) is \+33 \1",
+    "202 555 0143 is 202-555-0143": r"(2\d\d) (\d{3}) (\d{4}) is \1-\2-\3",
 }
 
 
@@ -47,8 +52,9 @@ def is_card(number):
     return number[0] in "23456" and checksum % 10 == 0
 
 
-def rewritten(spark, texts, key=KEY):
-    return [row.text for row in replace_personal_data(documents(spark, texts), key).orderBy("doc_id").collect()]
+def rewritten(spark, texts, key=KEY, **options):
+    replaced = replace_personal_data(documents(spark, texts), key, **options)
+    return [row.text for row in replaced.orderBy("doc_id").collect()]
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +85,19 @@ def test_entities_stay_distinct_when_few_look_alikes_exist(spark):
     assert len({surrogate for _, surrogate in pairs} - set(names)) == len(names)
 
 
+def test_own_given_names_mark_people_and_no_surrogate_merges_with_a_bare_name(spark):
+    given = GivenNames([["Aiko", "Yumi"], ["Kenji", "Taro"]])
+    texts = ["Aiko Quill met Yumi and Taro.", "Taro is a root."]
+    with_people, without = rewritten(spark, texts, given=given)
+    assert re.fullmatch(r"Yumi (?!Quill)\w{5} met Aiko and Kenji\.", with_people) and without == texts[1]
+
+
+@pytest.mark.parametrize("pools", [[], [["Aiko"]], [["Aiko", "Yumi"], ["Aiko", "Taro"]], [["Aiko", "Y.*"]]])
+def test_unusable_given_names_are_refused(pools):
+    with pytest.raises(ValueError):
+        GivenNames(pools)
+
+
 def test_the_digest_is_a_standard_hmac(spark):
     for key in (KEY, KEY * 9):
         found = spark.range(1).select(keyed_digest(F.lit("é"), key)).first()[0]
@@ -88,6 +107,7 @@ def test_the_digest_is_a_standard_hmac(spark):
 def test_odd_rows_and_look_alikes(spark, either_plan):
     harmless = [*ODD_TEXTS, "Order 4111111111111112, version 1.2.3.4.5, 999.1.1.1, 2024-01-15, The Hague, a@b"]
     harmless += ["a" * 10**5, "GB83WEST12345698765432 at 12:30:45, 2024:10:01, std::face, UK20 WILL OPEN SOON"]
+    harmless += ["On 01.02.2024 we drew 01 02 03 04 05 06 and counted 300 400 5000 6000"]
     personal = [*["a@example.com"] * 2, "b@example.com c@example.com", f"{prose(9, 0)} a@example.com " * 5000]
     docs = documents(spark, [*harmless, *personal], [None] * len(harmless) + [1, 1, 1, None])
     replaced = replace_personal_data(with_clashing_columns(docs), KEY)
