@@ -41,7 +41,7 @@ def widen(lines: Sequence[Line], dense: np.ndarray, eligible: np.ndarray) -> np.
     weights = Counter()
     for line, region in compress(zip(lines, regions), dense):
         weights[region] += line.plain_chars
-    bonuses = _headline_bonuses(lines, regions, eligible)
+    bonuses = _headline_bonuses(list(compress(lines, eligible)), list(compress(regions, eligible)))
     weights.update(dict.fromkeys(bonuses, 0))
     best = max(weights, key=lambda region: weights[region] + bonuses[region])
     if best.parent is None:
@@ -120,15 +120,22 @@ def _regions(lines: Sequence[Line]) -> list[Element]:
     return [region(line.element) for line in lines]
 
 
-def _headline_bonuses(lines: Sequence[Line], regions: Sequence[Element], eligible: np.ndarray) -> Counter:
-    """What the regions at a headline gain. Their longest paragraph gains nothing, as it may be only a standfirst."""
-    openings = [pair for pair in compress(pairwise(lines), eligible) if pair[0].is_headline]
+def _headline_bonuses(lines: Sequence[Line], regions: Sequence[Element]) -> Counter:
+    """What the regions at a headline gain, given only the eligible lines.
+
+    Where prose goes on right after a region, its longest paragraph may be only a standfirst, and gains nothing.
+    """
+    openings = [pair for pair in pairwise(lines) if pair[0].is_headline]
     titled = {line.element.article or line.element.container for pair in openings for line in pair}
-    paragraphs = defaultdict(list)
-    for line, region in compress(zip(lines, regions), eligible):
+    paragraphs, ends = defaultdict(list), {region: place + 1 for place, region in enumerate(regions)}
+    for line, region in zip(lines, regions):
         if region in titled and region.parent and line.element.tag not in HEADINGS:
             paragraphs[region].append(line.plain_chars)
-    return Counter({region: HEADLINE_BONUS * (sum(sizes) - max(sizes)) for region, sizes in paragraphs.items()})
+    bonuses = Counter()
+    for region, sizes in paragraphs.items():
+        goes_on = sum(line.plain_chars > 0 for line in lines[ends[region] : ends[region] + 2]) == 2
+        bonuses[region] = HEADLINE_BONUS * (sum(sizes) - goes_on * max(sizes))
+    return bonuses
 
 
 def _kin(best: Element, weights: Counter) -> list[Element]:

@@ -62,6 +62,11 @@ def test_the_page_title_marks_a_lesser_heading_as_the_headline():
     assert main_text(page) == " ".join(BLOCKS)
 
 
+def test_an_article_of_one_paragraph_outweighs_longer_remarks():
+    page = f"<div>{MENU}</div><div>{HEADLINE}<p>{prose(15, 1)}</div><div>{REMARKS}</div><div>{prose(30, 4)}</div>"
+    assert main_text(page) == f"{BLOCKS[0]} {prose(15, 1)}"
+
+
 @pytest.mark.parametrize("words", [10, 400])
 def test_sections_go_with_their_introduction_whichever_is_longer(words):
     sections = [("First", prose(words, 4), prose(40, 5)), ("Second", prose(words, 6), prose(40, 7))]
