@@ -16,14 +16,17 @@ from basketwise.sources.storage import materialize
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is boilerplate if more than ``max_documents`` and more than ``max_share`` of a host's documents have it.
+    """A line is boilerplate if more than ``max_documents`` of a host's documents have it, however large the host is.
 
-    A document is depleted if it loses over ``max_loss`` of the characters in its lines.
+    A line of up to ``short_chars`` characters, such as "Yes." or a closing brace, recurs by chance as a host grows, so
+    it must also be in more than ``max_share`` of the documents. A document is depleted if it loses over ``max_loss``
+    of the characters in its lines.
     """
 
     max_documents: int = 5
     max_share: float = 0.005
     max_loss: float = 0.7
+    short_chars: int = 10
 
 
 def remove_frequent_lines(
@@ -35,7 +38,7 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Add ``clean_text`` without the host's boilerplate, ``n_removed_lines``, ``n_removed_chars`` and ``depleted``.
 
-    Lines are compared by a 64-bit hash, ignoring case, the amount of white space and the values of numbers. Lines
+    Lines are compared by a 63-bit hash, ignoring case, the amount of white space and the values of numbers. Lines
     without a word are never counted or removed. Rows equal in id, host and text are one document, and a null host is
     the host without a name. Null counts as the empty text, which loses nothing and so is not depleted. An empty
     table gives an empty result.
@@ -45,7 +48,7 @@ def remove_frequent_lines(
     """
     host, text = text_of(host_column), text_of(text_column)
     key = row_key(id_column, host, text)
-    digests = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), _line_digests(text).alias("lines"))
+    digests = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), _line_digests(text, limits).alias("lines"))
     digests = materialize(digests.distinct())
     lines = digests.select("key", "host", F.inline("lines"))
     removed = join_lookup(lines, _frequent_lines(digests, limits), ["host", "line"], "semi")
@@ -88,12 +91,19 @@ def apply_quality_rules(
     return measured.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
-def _line_digests(text: Column) -> Column:
-    """The ``place``, the length in ``chars`` and the hash of each ``line`` that has a word."""
+def _line_digests(text: Column, limits: LineLimits) -> Column:
+    """The ``place``, the length in ``chars`` and the hash of each ``line`` that has a word.
+
+    The hash is negative if, and only if, the line is short in the form in which it is compared.
+    """
+
+    def signed_hash(compared: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(compared), 1)
+        return F.when(F.length(compared) > limits.short_chars, hashed).otherwise(F.bitwise_not(hashed))
 
     def digest(line: Column, place: Column) -> Column:
         spaced = F.trim(F.regexp_replace(F.lower(line), rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
-        hashed = F.xxhash64(F.regexp_replace(spaced, "[0-9]+", "0"))
+        hashed = let(F.regexp_replace(spaced, "[0-9]+", "0"), signed_hash)
         fields = F.struct(place.alias("place"), F.length(line).alias("chars"), hashed.alias("line"))
         return F.when(line.rlike(WORD), fields)
 
@@ -107,5 +117,6 @@ def _frequent_lines(digests: DataFrame, limits: LineLimits) -> DataFrame:
     common = materialize(counted.where(F.col("documents") > limits.max_documents))
     hosts = digests.groupBy("host").agg(F.count("*").alias("host_documents"))
     sized = join_lookup(common, materialize(hosts.where(F.col("host_documents") > limits.max_documents)), ["host"])
-    frequent = sized.where(F.col("documents") > limits.max_share * F.col("host_documents"))
+    is_short = F.col("line") < 0
+    frequent = sized.where(~is_short | (F.col("documents") > limits.max_share * F.col("host_documents")))
     return materialize(frequent.select("host", "line"))

@@ -1,7 +1,10 @@
 import random
 
+from pyspark.sql import functions as F
+
 from basketwise.llm import queries
 from basketwise.llm.line_frequency import LineLimits, apply_quality_rules, remove_frequent_lines
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_agrees_with_sql,
@@ -54,5 +57,28 @@ def test_a_line_must_be_above_both_limits(spark):
         assert (cleaned.count("in four"), cleaned.count("in five")) == (4, 0)
 
 
+def small_and_large_host(spark, *holders):
+    """Hosts of 500 and of 50,000 documents. Each has a line of its own, and each given line is in its first so many."""
+    own = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = F.concat_ws("\n", own, *(F.when(F.col("id") < count, line) for line, count in holders))
+    small, large = (spark.range(size).withColumn("source", F.lit(str(size))) for size in (500, 50_000))
+    return small.union(large).select(F.col("id").alias("doc_id"), "source", own.alias("own"), text.alias("text"))
+
+
+def test_a_repeated_passage_goes_alike_on_hosts_of_any_size(spark):
+    lines = [prose(60, 0), "All rights reserved.", "このサイトの内容の無断転載を禁じます"]
+    docs = small_and_large_host(spark, *zip(lines, (20, 6, 6)))
+    changed = apply_quality_rules(docs).where("n_removed_lines > 0")
+    counted = changed.groupBy("source", "n_removed_lines", F.expr("clean_text = own AND depleted AND NOT kept")).count()
+    assert_same_rows(counted, [(host, n, True, count) for host in ("500", "50000") for n, count in [(3, 6), (1, 14)]])
+
+
+def test_only_a_very_short_line_needs_a_share_of_the_host(spark):
+    docs = small_and_large_host(spark, ("Yes.", 20), ("Share", 251), (prose(60, 0), 5))
+    lines = remove_frequent_lines(docs).select("source", "own", F.explode(F.split("clean_text", "\n")).alias("line"))
+    left = lines.where("line != own").groupBy("source", "line").count()
+    assert_same_rows(left, [("50000", "Yes.", 20), ("50000", prose(60, 0), 5), ("500", prose(60, 0), 5)])
+
+
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
