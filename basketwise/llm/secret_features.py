@@ -3,8 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = r"[A-Za-z0-9+/_-]"
-ASSIGNMENT = r"""(?:[:=]|=>)[ \t]{0,8}["'`]?"""
+SECRET_WORDS = "auth bearer credential key passphrase passwd password pwd secret token"
+SECRET_NAME = rf"(?i:{'|'.join(SECRET_WORDS.split())})[A-Za-z_]{{0,6}}"
+TOKEN, UNQUOTED, QUOTES = r"[A-Za-z0-9+/_-]", r"""[!-~&&[^"'`,;:=()]]""", "\"'`"
+SIGN, OPTION = r"(?:[:=]|=>)[ \t]{0,8}", "--(?:password|secret|token|api-key) "
+ASSIGNMENT = f"{SIGN}[{QUOTES}]?"
+SECRET_ASSIGNMENT = rf"(?:{SECRET_NAME}[{QUOTES}]?\]?[ \t]{{0,8}}:?{SIGN}|{OPTION})"
 URL_USER, URL_PARAMETER = r"://[^\s/:@]{0,32}:", r"[?&][\w.-]{1,32}="
 ARMOUR = "-----{} [A-Z0-9 ]{{1,40}}-----"
 # Where several fit, the first is taken.
@@ -13,13 +17,30 @@ CANDIDATE_SHAPES = {
     "password in a URL": rf"(?<=:)(?<={URL_USER})[!-~&&[^/@]]{{4,}}+(?=@)",
     "parameter of a URL": rf"""(?<==)(?<={URL_PARAMETER})[!-~&&[^"'`,;:=()\&#]]{{8,}}+""",
     "content of an element": r"(?<=\w>)[!-~&&[^<>]]{8,}+(?=</)",
-    "value of an option": r"""(?<=--(?:password|secret|token|api-key) ["']?)(?!-)[!-~&&[^"'`]]{8,}+""",
-    "assigned value": rf"""(?<={ASSIGNMENT})(?<!{URL_PARAMETER})(?!//)[!-~&&[^"'`,;:=()]]{{8,}}+""",
+    "value of an option": rf"""(?<={OPTION}["']?)(?!-)[!-~&&[^"'`]]{{8,}}+""",
+    "assigned value": rf"(?<={ASSIGNMENT})(?<!{URL_PARAMETER})(?!//){UNQUOTED}{{8,}}+",
     "long token with a digit or an inner capital": rf"(?={TOKEN}[a-z+/_-]*+[0-9A-Z]){TOKEN}{{16,}}+"
     rf"(?:\.{TOKEN}{{16,}}+){{0,2}}(?!\p{{L}})",
 }
 PADDING = r"(?:={1,2}+(?![!-~&&[^\"'`,;)\&]]|[\"'`][A-Za-z0-9]))?"
-CANDIDATE = r"(?<![\p{L}\p{N}+/_-])(?=[!-~]{8})(?:" + "|".join(CANDIDATE_SHAPES.values()) + ")" + PADDING
+# From an opening quote to the closing one on the same line, past escaped and doubled quotes.
+IN_QUOTES = "|".join(rf"(?<={q})(?:(?:[^{q}\\\n]++|\\.|{q}{q})++|[^{q}\n]++)(?={q}(?!\w))" for q in QUOTES)
+# After a word for a secret, a value of any length is a candidate.
+SHORT_SHAPES = {
+    "parameter of a URL": rf"(?<==)(?<={SECRET_NAME}=)(?<={URL_PARAMETER})[{UNQUOTED}&&[^\&#]]++",
+    "content of an element": rf"(?<=>)(?<={SECRET_NAME}>)[!-~&&[^<>]]++(?=</)",
+    "value of an option": rf"(?<=[dnty] )(?<={OPTION})(?!-)[!-~&&[^{QUOTES}]]++",
+    "assigned value": rf"(?<!\w )(?<={SIGN})(?<={SECRET_ASSIGNMENT})(?<!{URL_PARAMETER})(?!//|>){UNQUOTED}++",
+}
+QUOTED_SECRET = f"(?<=[{QUOTES}])(?<={SECRET_ASSIGNMENT}.)(?:{IN_QUOTES})"
+LONG, SHORT = "|".join(CANDIDATE_SHAPES.values()), "|".join(SHORT_SHAPES.values())
+CANDIDATE = rf"(?<![\p{{L}}\p{{N}}+/_-])(?:{QUOTED_SECRET}|(?:(?=[!-~]{{8}})(?:{LONG})|{SHORT}){PADDING})"
+# Candidates that can hold others, as a quoted URL holds its password, and the pattern for those inside them.
+ENCLOSING = (
+    f"(?<=[{QUOTES}])(?:{QUOTED_SECRET}|(?<={SIGN}.)(?:{IN_QUOTES})(?<!{SIGN}[{QUOTES}][^{QUOTES}]{{0,7}}))"
+    f"|{CANDIDATE_SHAPES['armoured block']}"
+)
+ENCLOSED = rf"{CANDIDATE}|\A(?!//){UNQUOTED}{{8,}}+"
 CONTEXT_CHARS = 40
 
 # The published beginnings of well-known kinds of keys and tokens.
@@ -39,7 +60,6 @@ DICTIONARY = (
     "required resource response sample secret server service session set settings source src storage string system "
     "test token true type undefined update user util value version your"
 )
-SECRET_WORDS = "auth bearer credential key passphrase passwd password pwd secret token"
 HARMLESS_WORDS = (
     "base64 checksum commit digest etag example hash id integrity md5 revision sha sha1 sha256 ssh-ed25519 ssh-rsa "
     "uuid version"
@@ -70,6 +90,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         "digits": rate(value, "[0-9]"),
         "capitals": rate(value, "[A-Z]"),
         "separators": rate(value, "[_./-]"),
+        "spaces": rate(value, " "),
+        "is a URL": value.contains("://"),
         "brackets": value.rlike(r"[<>{}\[\]]"),
         "has an issuer's prefix": issuer(value) != "",
         "is a certificate or public key": value.startswith("-----BEGIN ") & (issuer(value) == ""),

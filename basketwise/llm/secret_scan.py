@@ -13,8 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.llm.columns import interleave, let, named, text_of
-from basketwise.llm.secret_features import CANDIDATE, features, issuer
+from basketwise.llm.columns import interleave, let, named, text_of, total
+from basketwise.llm.secret_features import CANDIDATE, ENCLOSED, ENCLOSING, features, issuer
 from basketwise.operators.skew import unused_name
 from basketwise.sources.storage import materialize
 
@@ -29,8 +29,8 @@ class Forest:
     sql: str
 
     def scores(self, described: str) -> Column:
-        """The score for each array of features in the named column."""
-        return F.expr(f"transform({described}, f -> {self.sql})")
+        """The score for each array of features in the named column, which lists them by part of the text."""
+        return F.expr(f"transform({described}, part -> transform(part, f -> {self.sql}))")
 
 
 def fit_secret_forest(
@@ -67,33 +67,88 @@ def scan_secrets(
     ``score``, ``length`` and well-known ``issuer`` prefix, but never its value. A text without secrets, null and empty
     ones included, comes back unchanged. A private key goes as one secret, from its BEGIN line to its END line. Texts of
     any length are read whole, a null path counts as empty, and an empty table gives an empty result.
+
+    An assigned value in quotes is judged whole. If it is no secret itself, each candidate inside it is judged.
     """
     text, path = text_of(text_column), text_of(path_column)
-    found, scores = unused_name("_found", docs), unused_name("_scores", docs)
-
-    def with_context(values: Column) -> Column:
-        def describe(gaps: Column) -> Column:
-            described = F.transform(values, lambda value, place: features(value, gaps[place], gaps[place + 1], path))
-            return F.struct(values.alias("values"), gaps.alias("gaps"), described.alias("features"))
-
-        return let(F.when(F.size(values) > 0, F.split(text, CANDIDATE)), describe)
+    found, verdicts = unused_name("_found", docs), unused_name("_verdicts", docs)
 
     def finding(value: Column, score: Column) -> Column:
         fields = F.struct(score.alias("score"), F.length(value).alias("length"), issuer(value).alias("issuer"))
         return F.when(score >= threshold, fields)
 
-    scanned = docs.withColumn(found, let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_context))
-    scanned = scanned.withColumn(scores, forest.scores(f"{found}.features"))
-    values, gaps = F.col(found)["values"], F.col(found)["gaps"]
-    n_secrets = F.size(F.filter(scores, lambda score: score >= threshold))
-    fillings = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, marker).otherwise(value))
+    def redacted(values: Column, gaps: Column, scores: Column) -> Column:
+        fillings = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, marker).otherwise(value))
+        findings = F.array_compact(F.zip_with(values, scores, finding))
+        return F.struct(interleave(gaps, fillings).alias("text"), findings.alias("findings"))
+
+    def judged(part: Column, scores: Column) -> Column:
+        inner = F.size(part["values"])
+        own_score = F.get(scores, inner)
+        whole = redacted(F.array(part["text"]), F.array(F.lit("")), F.array(own_score))
+        piecemeal = redacted(part["values"], part["gaps"], F.slice(scores, 1, inner))
+        return F.when(own_score >= threshold, whole).otherwise(piecemeal)
+
+    scanned = docs.withColumn(found, let(_parts(text), lambda parts: _candidates(parts, path)))
+    scanned = scanned.withColumn(verdicts, F.zip_with(found, forest.scores(f"{found}.features"), judged))
+    findings, new_text = F.flatten(F.col(verdicts)["findings"]), F.array_join(F.col(verdicts)["text"], "")
     results = {
-        text_column: F.when(n_secrets > 0, interleave(gaps, fillings)).otherwise(named(text_column)),
-        "n_candidates": F.size(values).cast("long"),
-        "n_secrets": n_secrets.cast("long"),
-        "findings": F.array_compact(F.zip_with(values, scores, finding)),
+        text_column: F.when(F.size(findings) > 0, new_text).otherwise(named(text_column)),
+        "n_candidates": total(F.col(found)["count"]),
+        "n_secrets": F.size(findings).cast("long"),
+        "findings": findings,
     }
-    return scanned.withColumns(results).drop(found, scores)
+    return scanned.withColumns(results).drop(found, verdicts)
+
+
+def _parts(text: Column) -> Column:
+    """A text cut so that every second part is an enclosing candidate."""
+
+    def around(values: Column) -> Column:
+        pairs = F.zip_with(F.split(text, ENCLOSING), values, lambda gap, value: F.array(gap, value))
+        return F.when(F.size(values) > 0, F.array_compact(F.flatten(pairs))).otherwise(F.array(text))
+
+    return let(F.regexp_extract_all(text, F.lit(ENCLOSING), 0), around)
+
+
+def _candidates(parts: Column, path: Column) -> Column:
+    """For each part: its ``text``, the candidate ``values`` in it, the ``gaps`` around them and their ``features``.
+
+    The features of an enclosing part end with its own, and ``count`` includes it unless it is its only value.
+    """
+
+    def search(part: Column, number: Column) -> Column:
+        encloses = number % 2 == 1
+
+        def cut(pattern: str) -> Column:
+            def with_gaps(values: Column) -> Column:
+                gaps = F.when(F.size(values) > 0, F.split(part, pattern)).otherwise(F.array(part))
+                return F.array(values, gaps)
+
+            return let(F.regexp_extract_all(part, F.lit(pattern), 0), with_gaps)
+
+        def describe(pieces: Column) -> Column:
+            values, gaps = pieces[0], pieces[1]
+            earlier, later = F.get(parts, number - 1), F.get(parts, number + 1)
+
+            def in_context(value: Column, place: Column) -> Column:
+                before = F.concat_ws("", F.when(place == 0, earlier), gaps[place])
+                after = F.concat_ws("", gaps[place + 1], F.when(place == F.size(values) - 1, later))
+                return F.array(value, before, after)
+
+            inner = F.transform(values, in_context)
+            every = F.when(encloses, F.array_append(inner, F.array(part, earlier, later))).otherwise(inner)
+            return F.struct(
+                part.alias("text"),
+                values.alias("values"),
+                gaps.alias("gaps"),
+                F.transform(every, lambda seen: features(seen[0], seen[1], seen[2], path)).alias("features"),
+                (F.size(values) + (encloses & ~F.array_contains(values, part)).cast("int")).alias("count"),
+            )
+
+        return let(F.when(encloses, cut(ENCLOSED)).otherwise(cut(CANDIDATE)), describe)
+
+    return F.transform(parts, search)
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

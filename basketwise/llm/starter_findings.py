@@ -15,8 +15,10 @@ from basketwise.llm.secret_features import (
     DICTIONARY,
     HARMLESS_WORDS,
     ISSUER_PREFIXES,
+    QUOTES,
     SECRET_WORDS,
     URL_PARAMETER,
+    URL_USER,
 )
 
 HEX, BASE32, BASE62 = "0123456789abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits
@@ -26,6 +28,8 @@ SETTINGS_PATHS = [".env", "config/production.yml", "deploy/run.sh"]
 PRIVATE_BLOCKS = ["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"]
 PUBLIC_BLOCKS = ["CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE"]
 SAMPLE_PATHS = ["README.md", "tests/fixtures.py", "docs/setup.md", "package-lock.json"]
+FILLERS = "a the is of to not must be for enter invalid missing please".split()
+CODE_FORMS = ["https://%s.com/%s/v%s", "redis://%s.%s:%s/0", "%s(%s, %s)", "%s:%s;top:%spx", "$(%s %s)", "{{ %s.%s }}"]
 
 
 def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -62,6 +66,13 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     labelled = shared("labelled", F.concat(prose, pick(HARMLESS_WORDS.split()), pick([" ", *signs])))
     assigned = shared("assigned", F.concat(prose, run(SYLLABLES, 2, 4), pick(signs)))
     anywhere = shared("anywhere", either(prose, prose, keyed, assigned))
+    openings = ['="', ' = "', '": "', "='", "' => '", ": `"]
+    quoted_key = shared("quoted_key", F.concat(prose, pick(SECRET_WORDS.split()), pick(openings)))
+    quoted = shared("quoted", F.concat(prose, run(SYLLABLES, 2, 4), pick(openings)))
+    phrase = shared("phrase", F.concat(run(SYLLABLES, 2, 4), F.lit(" "), run([*SYLLABLES, *[" "] * 40], 4, 16)))
+    sentence = shared("sentence", F.concat(F.initcap(pick(words)), F.lit(" "), run([*words, *FILLERS * 6], 1, 7, " ")))
+    short_word = shared("short_word", F.concat(run(SYLLABLES, 1, 2), pick(["", *"nrstx"])))
+    code = F.printf(pick(CODE_FORMS), pick(words), pick(words), run(string.digits, 1, 4))
     long_word = shared("long_word", run(SYLLABLES, 8, 14))
     camel_case = F.replace(F.initcap(run(words, 3, 5, " ")), F.lit(" "))
     identifier = shared("compound", either(camel_case, F.upper(run(words, 3, 5, "_"))))
@@ -75,6 +86,10 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (either(run(BASE62 + "!@#$%&*", 8, 20), run(string.ascii_lowercase + string.digits, 8, 32)), keyed),
         (F.concat(F.initcap(run(SYLLABLES, 3, 5)), run(string.digits, 1, 4), pick(["", "!", "#"])), keyed),
         (armoured(PRIVATE_BLOCKS), anywhere),
+        (run(BASE62 + "!@#$%&*,;:=() ", 6, 24), quoted_key),
+        (either(run(BASE62, 5, 7), F.concat(short_word, run(string.digits, 1, 3), pick(["", *"!QZx"]))), keyed),
+        (F.concat(either(phrase, F.initcap(phrase)), pick(["", "", " 7", "42!"])), quoted_key),
+        (run(BASE62, 6, 20), F.concat(prose, F.lit("mysql://"), short_word, F.lit(":"))),
     ]
     look_alikes = [
         (run(HEX, 16, 64), either(labelled, prose)),
@@ -88,6 +103,9 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (either(run(string.digits, 8, 24), date_like), either(prose, labelled, assigned)),
         (armoured(PUBLIC_BLOCKS), anywhere),
         (run(BASE62 + "_-", 8, 40), parameter),
+        (either(pick(words), F.initcap(pick(words)), short_word, run(BASE62 + "{[*$\\", 1, 2), pick(FILLERS)), keyed),
+        (either(sentence, F.lower(sentence), code), either(quoted, quoted_key)),
+        (either(phrase, F.initcap(phrase), F.concat(date_like, pick(["T10:30:00Z", " 08:15"]))), quoted),
     ]
     kinds = [*secrets, *look_alikes]
     kind = (F.col("id") % len(kinds)).cast("int")
@@ -104,8 +122,12 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.concat(remark, F.lit(" "), prose).alias("after"),
         either(any_path, any_path, typical_path).alias("path"),
         is_secret.alias("is_secret"),
+        pick(["@localhost", "@db.example.org"]).alias("host"),
     )
     value, before = F.col("value"), F.col("before")
     escaped = F.when(before.rlike(f"{URL_PARAMETER}$"), F.regexp_replace(value, "[&#]", "%26")).otherwise(value)
     closing_tag = F.replace(F.regexp_extract(before, "<[a-z]+>$", 0), F.lit("<"), F.lit("</"))
-    return findings.withColumns({"value": escaped, "after": F.concat(closing_tag, "after")})
+    closing_quote = F.regexp_extract(before, f"[{QUOTES}]$", 0)
+    host = F.when(before.rlike(f"{URL_USER}$"), F.col("host")).otherwise("")
+    after = F.concat(closing_tag, closing_quote, host, "after")
+    return findings.withColumns({"value": escaped, "after": after}).drop("host")

@@ -74,6 +74,36 @@ def test_secrets_go_and_look_alikes_stay(spark, forest):
     assert [(found.issuer, found.length) for found in rows[0].findings] == [("AKIA", 20)]
 
 
+def assert_redacted(spark, forest, cases):
+    rows = scan_secrets(documents(spark, [line.format(value) for line, value in cases]), forest).collect()
+    found = [(row.text, [finding.length for finding in row.findings]) for row in rows]
+    assert found == [(line.format("[SECRET]"), [len(value)] if value else []) for line, value in cases]
+
+
+def test_quoted_and_short_secrets_go_whole(spark, forest):
+    # These passwords are made up for the test.
+    values = ["Xk2(fjq7Lm", "vex42Q", "Zq8mwT4x2k(9fLw", "q7,Lm;X:k2=f)j"]
+    values += ["Zq8 mwT4 x2k", r"Xk2\"fjq7Lm", "Xk2'fjé7Lm"]
+    cases = [(line, value) for line in ('password="{}" next', '{{"token": "{}", "n": "1"}}') for value in values]
+    lines = ["password={} next", "run --password {} -v", "<password>{}</password>", "/login?pwd={}&page=2"]
+    cases += [(line, "vex42Q") for line in lines]
+    cases += [("passphrase: '{}'", "plum vexing gravel moon"), ("""run = "login with password='{}' now" """, values[0])]
+    assert_redacted(spark, forest, cases)
+
+
+def test_harmless_values_stay_but_hide_no_secret(spark, forest):
+    harmless = ['token = ""', "auth: true", "password = None", "key=1", 'password = "Enter your password"']
+    harmless += ['title = "A walk (in the rain), part 2"', 'at: "2024-03-09T08:05:00Z"']
+    harmless += ['href="https://example.com/a/2"']
+    # These credentials are made up for the test.
+    inside = [
+        ('url = "postgres://shop:{}@db.example.com:5432/sales"', "Xk29fjq7Lm"),
+        ('note = "ask them if the id is {} or not"', SECRETS["the id is {} now"]),
+        ("{}", armoured("PGP PRIVATE KEY BLOCK", 'Comment: "for the shop"\n\n')),
+    ]
+    assert_redacted(spark, forest, [*((line, "") for line in harmless), *inside])
+
+
 def test_accuracy_on_findings_that_training_has_not_seen(spark, forest):
     unseen = starter_findings(spark, 7500).offset(6000)
     lines = unseen.select(F.concat("before", "value", "after").alias("text"), "path", "is_secret")
