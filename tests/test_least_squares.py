@@ -1,9 +1,11 @@
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from basketwise import limits
+from basketwise.models import als
 from basketwise.models.als import AlsSettings, LeastSquares
 from basketwise.models.factors import FactorModel
 from basketwise.plans.collaborative import warm_start_als
@@ -115,6 +117,54 @@ def test_only_a_hot_product_travels_as_a_triangle(spark):
     assert dict(sent.collect()) == {"hot": problem.block_count * (SETTINGS.factors + 1), "rare": 2}
 
 
+def everyone_buys_everything(spark, customers):
+    pairs = spark.range(6 * customers)
+    return pairs.selectExpr("id div 6 AS customer_id", "string(id % 6) AS stock_code", "1D + id % 37 AS weight")
+
+
+def test_what_is_sent_for_popular_products_does_not_grow_with_their_buyers(spark, configure):
+    configure({limits.BLOCK_PAIRS.setting: 500})
+
+    def sent(customers):
+        problem = LeastSquares(everyone_buys_everything(spark, customers), SETTINGS)
+        return problem.tiles(problem.start()).selectExpr("sum(length(vectors))", "sum(length(sums))").first()
+
+    assert sent(400) == sent(1600) == (0, 8 * 6 * (10 + 4) * 8)
+
+
+@pytest.mark.parametrize("broadcast_vectors", [5, 100])
+def test_summed_rare_and_enormous_pairs_give_one_exact_solution(
+    spark, configure, monkeypatch, quantities, start, broadcast_vectors
+):
+    configure({limits.BLOCK_PAIRS.setting: 40, limits.BROADCAST_VECTORS.setting: broadcast_vectors})
+    monkeypatch.setattr(als, "SUMS_BYTES", 3 * (10 + 4) * 8)
+    weights = np.vstack([quantities, 2 * quantities]).astype(float)
+    weights[:, :5] += np.random.default_rng(7).integers(0, 9, (len(weights), 5))
+    weights[5:8, 0] = 1e14 * np.arange(1, 4)
+    pairs = [(row, f"P{column:02}", float(weight)) for (row, column), weight in np.ndenumerate(weights)]
+    problem = LeastSquares(frame_of(spark, pairs, "customer_id bigint, stock_code string, weight double"), SETTINGS)
+    assert len(problem.solver.popular) == 3 and problem.solver.popular["key"][0].as_py() == "P00"
+    saved = [(f"P{number:02}", vector.tolist()) for number, vector in enumerate(start)]
+    before = problem.start(frame_of(spark, saved, "stock_code string, factors array<double>"))
+    model = problem.model(before, problem.sweep(before))
+    sides = (sorted(side.collect()) for side in (model.customers, model.products))
+    customers, products = (np.array([factors for _, factors in side]) for side in sides)
+    np.testing.assert_allclose(products, [exact_solution(own, customers) for own in weights.T], rtol=1e-6, atol=1e-9)
+
+
+def test_a_sweep_leaves_no_shuffle_files_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path.name for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    problem = LeastSquares(everyone_buys_everything(spark, 400), SETTINGS)
+    vectors = problem.start()
+    earlier = shuffle_files()
+    problem.sweep(problem.sweep(vectors))
+    assert shuffle_files() <= earlier
+
+
 @pytest.mark.parametrize("dataset", ["data_dir", "odd_dir", "empty_dir"])
 def test_new_customers_get_the_lists_of_their_exact_vectors(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
