@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from basketwise.parallel import concurrently
 from basketwise.schemas import RECOMMENDATIONS, columns_of
 from basketwise.sources.csv_exports import DIALECT
+from basketwise.sources.storage import releasing_shuffles
 
 _CSV_OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n"}
 
@@ -21,7 +22,8 @@ def parquet_snapshot(frame: DataFrame, folder: str) -> DataFrame:
 
 def publish_dataset(frame: DataFrame, uri: str) -> None:
     """Write a frame as Parquet to any file system or object store that Spark is set up for."""
-    frame.write.mode("overwrite").parquet(uri)
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.mode("overwrite").parquet(uri)
 
 
 def publish_datasets(frames: Mapping[str, DataFrame], parent: str) -> None:

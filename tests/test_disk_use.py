@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 
 from basketwise.models.collaborative import BPR, fit_bpr
+from basketwise.models.factors import FactorModel
 from basketwise.operators.interactions import interaction_matrix
+from basketwise.plans.serving import Recommender
 from basketwise.schemas import INVOICE_LINES, frame_of
 from basketwise.sources import storage
+from basketwise.sources.snapshots import parquet_snapshot
 from tests.shops import themed_lines
 
 # Counts and sums shuffle a row per task, however large the data is.
@@ -24,6 +27,14 @@ def lines(spark):
     return frame_of(spark, sum(themed_lines(), []), INVOICE_LINES)
 
 
+@pytest.fixture(scope="module")
+def recommender(spark):
+    customers = spark.range(2_000).selectExpr("id AS customer_id", "array(sin(id), cos(id)) AS factors")
+    products = spark.range(10).selectExpr("string(id) AS stock_code", "array(sin(id), cos(id)) AS factors")
+    bought = customers.selectExpr("customer_id", "string(customer_id % 10) AS stock_code")
+    return Recommender(FactorModel(customers, products), bought)
+
+
 @pytest.fixture
 def shuffles_left(spark):
     """The sizes of this test's shuffle files that are larger than totals, once Spark has had time to remove them."""
@@ -55,3 +66,9 @@ def test_the_cleanup_setting_is_left_as_it_was_even_after_a_failure(spark, confi
         assert setting() == (choice or "true")
         raise OSError
     assert setting() == choice
+
+
+def test_published_lists_leave_no_shuffled_vectors(recommender, shuffles_left, tmp_path):
+    lists = parquet_snapshot(recommender.lists(5), str(tmp_path))
+    assert shuffles_left() == []
+    assert lists.count() == 5 * 2_000
