@@ -125,7 +125,9 @@ def _stored(frame: DataFrame, folder: str) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, keeping every row in its partition."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with releasing_shuffles(frame.sparkSession):
+        # A frame takes the setting when it is made, and the caller's own must keep its shuffles.
+        return frame.select("*").checkpoint()
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from basketwise.models.als import AlsSettings
 from basketwise.models.collaborative import BPR, fit_bpr
 from basketwise.models.factors import FactorModel
 from basketwise.operators.interactions import interaction_matrix
+from basketwise.plans import collaborative
 from basketwise.plans.serving import Recommender
 from basketwise.schemas import INVOICE_LINES, frame_of
 from basketwise.sources import storage
@@ -18,6 +20,7 @@ from tests.shops import themed_lines
 
 # Counts and sums shuffle a row per task, however large the data is.
 TOTALS_BYTES = 1_000
+SMALL_ALS = AlsSettings(factors=5, iterations=1)
 
 fit_in_three_merges = partial(fit_bpr, settings=replace(BPR, epochs=3, epochs_per_merge=1))
 
@@ -27,6 +30,12 @@ def lines(spark):
     return frame_of(spark, sum(themed_lines(), []), INVOICE_LINES)
 
 
+@pytest.fixture(scope="module")
+def shop(lines):
+    lines.createOrReplaceTempView("tidy_shop")
+    return "tidy_shop"
+
+
 @pytest.fixture(scope="module")
 def recommender(spark):
     customers = spark.range(2_000).selectExpr("id AS customer_id", "array(sin(id), cos(id)) AS factors")
@@ -72,3 +81,9 @@ def test_published_lists_leave_no_shuffled_vectors(recommender, shuffles_left, t
     lists = parquet_snapshot(recommender.lists(5), str(tmp_path))
     assert shuffles_left() == []
     assert lists.count() == 5 * 2_000
+
+
+def test_leave_one_out_training_leaves_no_shuffled_purchases(spark, shop, shuffles_left):
+    assessed = collaborative.leave_one_out_evaluation(spark, shop, SMALL_ALS)
+    assert shuffles_left() == []
+    assert assessed.first().customers == 200
