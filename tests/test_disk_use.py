@@ -87,3 +87,11 @@ def test_leave_one_out_training_leaves_no_shuffled_purchases(spark, shop, shuffl
     assessed = collaborative.leave_one_out_evaluation(spark, shop, SMALL_ALS)
     assert shuffles_left() == []
     assert assessed.first().customers == 200
+
+
+def test_a_saved_recommender_is_the_only_copy_of_its_vectors(spark, recommender, shuffles_left, tmp_path):
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
+    saved = recommender.save(str(tmp_path))
+    assert shuffles_left() == [] and set(shared.iterdir()) <= earlier
+    assert saved.recommend(7).first().item_count == 5
