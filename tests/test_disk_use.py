@@ -95,3 +95,9 @@ def test_a_saved_recommender_is_the_only_copy_of_its_vectors(spark, recommender,
     saved = recommender.save(str(tmp_path))
     assert shuffles_left() == [] and set(shared.iterdir()) <= earlier
     assert saved.recommend(7).first().item_count == 5
+
+
+def test_a_comparison_by_customer_leaves_no_shuffles_of_its_models(spark, shop, shuffles_left, tmp_path):
+    compared = collaborative.compare_by_customer(spark, shop, str(tmp_path), {"bpr": fit_in_three_merges})
+    assert shuffles_left() == []
+    assert {len(row["items"]) for row in compared.collect()} == {5}
