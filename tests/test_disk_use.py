@@ -10,13 +10,14 @@ import pytest
 from basketwise.models.als import AlsSettings
 from basketwise.models.collaborative import BPR, fit_bpr
 from basketwise.models.factors import FactorModel
+from basketwise.models.hybrid import IDENTITY_HYBRID
 from basketwise.operators.interactions import interaction_matrix
-from basketwise.plans import collaborative
+from basketwise.plans import collaborative, selection
 from basketwise.plans.serving import Recommender
 from basketwise.schemas import INVOICE_LINES, frame_of
 from basketwise.sources import storage
 from basketwise.sources.snapshots import parquet_snapshot
-from tests.shops import themed_lines
+from tests.shops import smaller, themed_lines
 
 # Counts and sums shuffle a row per task, however large the data is.
 TOTALS_BYTES = 1_000
@@ -101,3 +102,10 @@ def test_a_comparison_by_customer_leaves_no_shuffles_of_its_models(spark, shop,
     compared = collaborative.compare_by_customer(spark, shop, str(tmp_path), {"bpr": fit_in_three_merges})
     assert shuffles_left() == []
     assert {len(row["items"]) for row in compared.collect()} == {5}
+
+
+def test_a_contest_leaves_no_shuffles_of_its_entries(spark, shop, shuffles_left, tmp_path):
+    hybrid = smaller(IDENTITY_HYBRID, epochs=1)
+    contest = selection.select_best_recommender(spark, shop, {"of"}, str(tmp_path), SMALL_ALS, hybrid)
+    assert shuffles_left() == []
+    assert contest.where("is_best").count() == 2
