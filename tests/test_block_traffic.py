@@ -5,7 +5,7 @@ import pytest
 
 from basketwise.models import descent
 from basketwise.models.block_rows import train_block
-from basketwise.models.hybrid import IDENTITY_HYBRID, describe_products, fit_hybrid
+from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID, describe_products, fit_hybrid
 from basketwise.operators.interactions import interaction_matrix
 from basketwise.schemas import INVOICE_LINES, frame_of
 from tests.shops import smaller, themed_lines
@@ -37,3 +37,7 @@ def test_no_block_is_sent_a_null_list(counted):
         return sum(column.null_count for column in rows.columns if pa.types.is_list(column.type))
 
     assert counted(smaller(IDENTITY_HYBRID, epochs=6), null_lists) == 0
+
+
+def test_a_purchase_history_is_summed_into_a_vector_only_once(counted):
+    assert counted(smaller(HISTORY_HYBRID, epochs=6), lambda _, learnt: learnt["key"].null_count) == 200
