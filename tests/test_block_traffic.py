@@ -1,11 +1,15 @@
 """What travels between Spark and the tasks that train and score."""
 
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 
 from basketwise.models import descent
 from basketwise.models.block_rows import train_block
+from basketwise.models.factors import FactorModel
 from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID, describe_products, fit_hybrid
+from basketwise.operators import scoring
 from basketwise.operators.interactions import interaction_matrix
 from basketwise.schemas import INVOICE_LINES, frame_of
 from tests.shops import smaller, themed_lines
@@ -41,3 +45,12 @@ def test_no_block_is_sent_a_null_list(counted):
 
 def test_a_purchase_history_is_summed_into_a_vector_only_once(counted):
     assert counted(smaller(HISTORY_HYBRID, epochs=6), lambda _, learnt: learnt["key"].null_count) == 200
+
+
+def test_scoring_without_exclusions_sends_no_null_list(spark):
+    customers = spark.range(3).selectExpr("id AS customer_id", "array(1D) AS factors")
+    products = spark.range(4).selectExpr("string(id) AS stock_code", "array(double(id)) AS factors")
+    with mock.patch.object(scoring, "scan_catalogue", wraps=scoring.scan_catalogue) as scan:
+        lists = scoring.recommend_top_n(FactorModel(customers, products), 1)
+    assert [row.excluded for row in scan.call_args.args[1].collect()] == [[]] * 3
+    assert [row.stock_code for row in lists.collect()] == ["3"] * 3
