@@ -7,6 +7,7 @@ import pytest
 
 from basketwise.models import descent
 from basketwise.models.block_rows import train_block
+from basketwise.models.blocks import BroadcastVectors
 from basketwise.models.factors import FactorModel
 from basketwise.models.hybrid import HISTORY_HYBRID, IDENTITY_HYBRID, describe_products, fit_hybrid
 from basketwise.operators import scoring
@@ -47,6 +48,19 @@ def test_a_purchase_history_is_summed_into_a_vector_only_once(counted):
     assert counted(smaller(HISTORY_HYBRID, epochs=6), lambda _, learnt: learnt["key"].null_count) == 200
 
 
+def test_baskets_travel_to_a_merge_packed_and_arrive_whole(counted, monkeypatch):
+    shuffled, map_blocks = set(), BroadcastVectors.map_blocks
+
+    def watching(vectors, blocks, *arguments):
+        shuffled.update(row.kind for row in blocks.select("kind").collect())
+        return map_blocks(vectors, blocks, *arguments)
+
+    monkeypatch.setattr(BroadcastVectors, "map_blocks", watching)
+    examples = counted(smaller(IDENTITY_HYBRID, epochs=6), lambda rows, _: sum(map(sum, rows["repeats"].to_pylist())))
+    assert examples == 2 * len(themed_lines()[0])
+    assert shuffled - {"guest"} == {"packed", "state"}
+
+
 def test_scoring_without_exclusions_sends_no_null_list(spark):
     customers = spark.range(3).selectExpr("id AS customer_id", "array(1D) AS factors")
     products = spark.range(4).selectExpr("string(id) AS stock_code", "array(double(id)) AS factors")

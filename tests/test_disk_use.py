@@ -109,3 +109,17 @@ def test_a_contest_leaves_no_shuffles_of_its_entries(spark, shop, shuffles_left,
     contest = selection.select_best_recommender(spark, shop, {"of"}, str(tmp_path), SMALL_ALS, hybrid)
     assert shuffles_left() == []
     assert contest.where("is_best").count() == 2
+
+
+def test_a_comparison_by_customer_keeps_no_scratch_table_of_its_models(spark, shop, tmp_path):
+    vector_files = []
+
+    def fit(matrix):
+        model = fit_in_three_merges(matrix)
+        vector_files.extend(Path(name.removeprefix("file://")) for name in model.customers.inputFiles())
+        assert vector_files and all(path.exists() for path in vector_files)
+        return model
+
+    compared = collaborative.compare_by_customer(spark, shop, str(tmp_path), {"bpr": fit})
+    assert not any(path.exists() for path in vector_files)
+    assert {len(row["items"]) for row in compared.collect()} == {5}
