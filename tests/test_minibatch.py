@@ -54,3 +54,20 @@ def test_purchases_are_looked_up_exactly_in_a_table_of_any_size(monkeypatch, tab
     lookup = minibatch.BoughtPairs(sparse(bought), PRODUCTS)
     assert lookup.table.nbytes <= table_bytes
     np.testing.assert_array_equal(lookup.contains(np.arange(CUSTOMERS)[:, None], np.arange(PRODUCTS)), bought)
+
+
+@pytest.mark.parametrize("height", [0, 1, 300])
+def test_plain_sums_equal_the_product_with_ones_to_the_bit(height):
+    random = np.random.default_rng(2)
+    ones = sparse(random.random((height, 400)) < np.linspace(0, 1, height)[:, None] ** 3)
+    dense = random.normal(size=(400, 66)).astype(np.float32)
+    np.testing.assert_array_equal(ones.plain_sums(np.pad(dense, ((0, 1), (0, 0)))), ones @ dense)
+
+
+def test_the_gradients_of_a_customer_are_added_without_weighting_them(monkeypatch):
+    weighted, product = [], SparseRows.__matmul__
+    monkeypatch.setattr(SparseRows, "__matmul__", lambda rows, dense: weighted.append(rows) or product(rows, dense))
+    model = trained(losses.logistic, with_terms=False)
+    assert weighted and not any((rows.values == 1).all() for rows in weighted)
+    monkeypatch.setattr(SparseRows, "plain_sums", product)
+    np.testing.assert_array_equal(trained(losses.logistic, with_terms=False), model)
