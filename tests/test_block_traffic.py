@@ -61,6 +61,14 @@ def test_baskets_travel_to_a_merge_packed_and_arrive_whole(counted, monkeypatch)
     assert shuffled - {"guest"} == {"packed", "state"}
 
 
+def test_a_block_that_hosts_the_whole_catalogue_gets_the_terms_of_each_product_once(counted):
+    def products(rows, _):
+        return sum(kind in ("product", "guest") for kind in rows["kind"].to_pylist())
+
+    merges, blocks, catalogue_size = 2, 3, 100
+    assert counted(smaller(HISTORY_HYBRID, epochs=6), products) == merges * blocks * catalogue_size
+
+
 def test_scoring_without_exclusions_sends_no_null_list(spark):
     customers = spark.range(3).selectExpr("id AS customer_id", "array(1D) AS factors")
     products = spark.range(4).selectExpr("string(id) AS stock_code", "array(double(id)) AS factors")
