@@ -71,3 +71,66 @@ def test_the_gradients_of_a_customer_are_added_without_weighting_them(monkeypatc
     assert weighted and not any((rows.values == 1).all() for rows in weighted)
     monkeypatch.setattr(SparseRows, "plain_sums", product)
     np.testing.assert_array_equal(trained(losses.logistic, with_terms=False), model)
+
+
+def test_terms_that_always_go_together_are_summed_once_and_learn_the_same_bits(monkeypatch):
+    random = np.random.default_rng(3)
+    words = random.random((PRODUCTS, TERMS)) * (random.random((PRODUCTS, TERMS)) < 0.3)
+    terms = sparse(np.hstack([words, words / 2, words]))
+    state = np.pad(random.random((3 * TERMS, SETTINGS.components), np.float32), ((0, 0), (0, STATE_TAIL)))
+    pulls, uses = random.normal(size=(PRODUCTS, 1)).astype(np.float32), random.random(PRODUCTS)
+    entries, product = [], SparseRows.__matmul__
+
+    def counting(rows, dense):
+        entries.append(len(rows.columns))
+        return product(rows, dense)
+
+    def stepped():
+        side = Side(state, terms, PRODUCT_BIAS, SETTINGS)
+        selected, _ = side.select(np.arange(PRODUCTS))
+        side.step(selected, pulls * side.vectors(selected), uses)
+        return np.column_stack([side.state(), side.uses])
+
+    monkeypatch.setattr(SparseRows, "__matmul__", counting)
+    shared = stepped()
+    assert entries == [3 * np.count_nonzero(words), 2 * np.count_nonzero(words)]
+    np.testing.assert_allclose(shared[:, -1], uses @ np.hstack([words, words / 2, words]))
+    monkeypatch.setattr(minibatch, "WHOLE_SIDE_SHARE", 1)
+    np.testing.assert_array_equal(stepped(), shared)
+    assert entries[-1] == 3 * np.count_nonzero(words)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        ([[0, 0], [0, 0]], [0, 0]),
+        ([[1, 0], [0, 0], [0, 1], [1, 0], [1, 1], [0, 0], [1 + 2**-52, 0], [1, 1]], [0, 1, 2, 0, 3, 1, 4, 3]),
+    ],
+)
+def test_only_rows_with_equal_columns_and_values_count_as_one(rows, expected):
+    dense = np.reshape(rows, (-1, 2))
+    distinct, places = sparse(dense).distinct()
+    assert places.tolist() == expected and len(distinct) == len(set(expected))
+    np.testing.assert_array_equal((distinct @ np.eye(2))[places], dense)
+
+
+def test_a_matrix_is_cut_into_tiles_once_for_each_precision(monkeypatch):
+    cuts, tiles = [], SparseRows._tiles
+    monkeypatch.setattr(SparseRows, "_tiles", lambda matrix, size: cuts.append(size) or tiles(matrix, size))
+    weights = np.random.default_rng(4).random((PRODUCTS, TERMS))
+    matrix = sparse(weights)
+    for precision in [np.float32, np.float64] * 2:
+        np.testing.assert_array_equal(matrix @ np.eye(TERMS, dtype=precision), weights.astype(precision), strict=True)
+    assert cuts == [4 * TERMS, 8 * TERMS]
+
+
+def test_empty_rows_sum_to_zero_whatever_lies_in_unused_memory(monkeypatch):
+    einsum, leftovers = np.einsum, np.ndarray((2, 0, 4), buffer=np.full(8, np.nan), strides=(0, 0, 0))
+
+    def over_leftovers(formula, values, gathered, out):
+        return einsum(formula, values, gathered if gathered.size else leftovers, out=out)
+
+    monkeypatch.setattr(np, "einsum", over_leftovers)
+    weights = np.array([[0, 0], [0, 0], [1, 2]])
+    np.testing.assert_array_equal(sparse(weights) @ np.ones((2, 4)), weights @ np.ones((2, 4)))
